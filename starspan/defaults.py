@@ -5,3 +5,12 @@ from datetime import date, datetime
 # The last day that reports cover, and the instant at which that day closes.
 REPORT_DAY = date(2024, 6, 30)
 RUN_TIME = datetime(2024, 7, 1)
+
+# The instant at which point-in-time reports look.
+LOOK_BACK_TO = datetime(2024, 4, 16, 9)
+
+# Models learn from the items that began before this instant, and score the others.
+SCORED_FROM = datetime(2024, 4, 1)
+
+# The last day from which the intake forecast learns.
+FORECAST_AFTER = date(2024, 5, 31)

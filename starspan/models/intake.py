@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.defaults import FORECAST_AFTER
 from starspan.functions.calendar import HOLIDAYS, SUNDAY
 from starspan.functions.rows import any_of
 from starspan.plans.extracts import Extracts
@@ -15,7 +16,7 @@ _RECENT_WEEKS = 12
 
 
 def forecast_intake(
-    spark: SparkSession, data_dir: str, trained_through: date = date(2024, 5, 31), days: int = 28
+    spark: SparkSession, data_dir: str, trained_through: date = FORECAST_AFTER, days: int = 28
 ) -> DataFrame:
     """Forecast the items opened per priority on each coming day, beside the true number.
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspan.defaults import RUN_TIME
+from starspan.defaults import RUN_TIME, SCORED_FROM
 from starspan.functions.clock import days_between, instant
 from starspan.functions.text import split_tags
 from starspan.operators.screening import snapshots
@@ -22,8 +22,6 @@ from starspan.plans.tracker import ITEM_DATES, ITEM_KEY
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage
 
-SCORED_FROM = datetime(2024, 4, 1)
-
 _CATEGORIES = ("topic", "priority_id", "weekday")
 _FEATURES = (*_CATEGORIES, "log_allowance")
 _HASHED_FEATURES = 2**14

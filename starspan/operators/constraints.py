@@ -78,23 +78,15 @@ def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def key_violations(
-    table: DataFrame, key: Sequence[str], pointers: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """Check a unique key and the foreign keys that point to it, in one aggregation.
+def key_violations(keys: DataFrame, pointers: Sequence[DataFrame] = ()) -> DataFrame:
+    """Check that keys are unique and that the foreign keys pointing to them match, in one pass.
 
-    Args:
-        pointers: Foreign-key values, in the order of the key's columns. Null points nowhere.
-
-    Returns:
-        Each key ``value``, as text, whose number of rows in the table (``row_count``) is not 1.
+    All tables have just the key's columns. A null foreign key points nowhere and is no violation.
+    Returns the values whose ``row_count`` among the keys is not 1.
     """
-    held = table.select(*key, F.lit(1).alias("row_count"))
-    wanted = (rows.toDF(*key).dropna().withColumn("row_count", F.lit(0)) for rows in pointers)
     return (
-        union_all([held, *wanted])
-        .groupBy(*key)
-        .agg(F.sum("row_count").alias("row_count"))
-        .where(F.col("row_count") != 1)
-        .select(F.to_json(F.struct(*key)).alias("value"), "row_count")
+        union_all([keys.withColumn("_held", F.lit(True)), *(rows.dropna() for rows in pointers)])
+        .groupBy(*keys.columns)
+        .agg(F.count("_held").alias("row_count"))
+        .where("row_count != 1")
     )

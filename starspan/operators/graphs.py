@@ -1,7 +1,7 @@
 """Walks along links between rows: hierarchies, connected groups and random walks.
 
-Each pass is a join or an aggregation, checkpointed so that plans stay short and a lost executor
-repeats one pass at most.
+Each pass is a join and an aggregation. Checkpoints keep the plans short, and limit what has to be
+repeated when an executor is lost.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starspan.operators.skew import lookup
 from starspan.sources.scratch import cut_lineage
 
+_STEPS_PER_CHECKPOINT = 8
+
 
 def ancestors(parents: DataFrame) -> DataFrame:
     """Every ``node`` with each ``ancestor`` and the least number of steps to it, ``depth``.
@@ -99,11 +101,14 @@ def absorption_odds(
     Returns:
         ``state`` and the outcome columns. States from which no ending is in reach get no row.
     """
+    # A walk that has ended stays where it is. Each step is then one join and one shuffle.
+    stay_put = endings.selectExpr("state", "state AS next_state", "1D AS probability")
+    moves = cut_lineage(moves.unionByName(stay_put))
+    expected = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in outcomes]
     odds = endings
     for step in range(1, steps + 1):
-        ahead = moves.join(odds.withColumnRenamed("state", "next_state"), "next_state")
-        expected = (F.sum(F.col("probability") * F.col(name)).alias(name) for name in outcomes)
-        odds = endings.unionByName(ahead.groupBy("state").agg(*expected))
-        if step % 5 == 0:
+        ahead = odds.withColumnRenamed("state", "next_state").hint("shuffle_hash")
+        odds = moves.join(ahead, "next_state").groupBy("state").agg(*expected)
+        if step % _STEPS_PER_CHECKPOINT == 0:
             odds = cut_lineage(odds)
     return odds

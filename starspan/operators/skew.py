@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starspan.functions.rows import all_of
 
 _PROBE_FRACTION = 0.01
-_LEAST_HOT_ROWS = 2_000
+_LEAST_HOT_ROWS = 50_000
 _MOST_HOT_KEYS = 2_000
 _SALTS = 1_024
 

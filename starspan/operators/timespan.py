@@ -16,6 +16,7 @@ from starspan.operators.screening import best_rows
 from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.updates import upsert
 from starspan.operators.windows import SlicedWindow
+from starspan.sources.scratch import cut_lineage
 from starspan.sources.tables import union_all
 
 
@@ -110,8 +111,29 @@ def build_spans(
         hot: The source's hot entities, if the caller has found them already.
         look_ahead: Further columns of the entity's next span to add, as ``next_<column>``.
     """
-    hot = HotKeys.of(source, *spec.entity) if hot is None else hot
-    return _chain(distinct_spans(source, spec), spec, hot, look_ahead)
+    in_order = _in_order(spec, HotKeys.of(source, *spec.entity) if hot is None else hot)
+    return _chain(distinct_spans(source, spec), in_order, look_ahead)
+
+
+def state_runs(source: DataFrame, spec: TimespanSpec, hot: HotKeys | None = None) -> DataFrame:
+    """The source's spans, with those joined that follow on without a gap in the same state.
+
+    Each run has its ``run_no`` within the entity, ``start_ts``, ``end_ts`` and ``span_count``.
+    """
+    in_order = _in_order(spec, HotKeys.of(source, *spec.entity) if hot is None else hot)
+    spans = _chain(in_order.with_slices(distinct_spans(source, spec)), in_order, [spec.state])
+    same_state = F.col(f"next_{spec.state}") == F.col(spec.state)
+    goes_on = same_state & (F.col("next_start_ts") == F.col("end_ts"))
+    marked = spans.withColumn("_ends_run", F.when(goes_on, 0).otherwise(1))
+    return (
+        in_order.with_running_sum(marked, "_runs_ended", "_ends_run")
+        .groupBy(*spec.entity, F.expr("_runs_ended - _ends_run + 1 AS run_no"), spec.state)
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max(F.when(F.col("_ends_run") == 1, F.col("end_ts"))).alias("end_ts"),
+            F.count("*").alias("span_count"),
+        )
+    )
 
 
 def merge_timespan(
@@ -133,20 +155,20 @@ def timespan_changes(
     Besides the fact's columns, each row has its ``merge_action`` (``INSERT`` or ``UPDATE``) and
     the values before the merge, ``old_end_ts`` and ``was_current``.
     """
-    arrivals = deliveries(source, spec)
     if hot is None:
         entities = (rows.select(*spec.entity) for rows in (source, target) if rows is not None)
         hot = HotKeys.of(union_all(entities), *spec.entity)
+    arrivals, in_order = distinct_spans(source, spec), _in_order(spec, hot)
     values = F.struct(*(name for name in spec.columns if name not in (*spec.grain, spec.row_id)))
 
     if target is None:
-        spans = _chain(_combine(arrivals, spec), spec, hot)
-        changes = spans.withColumn("_stored", F.when(F.lit(False), values))
+        changes = _chain(arrivals, in_order).withColumn("_stored", F.when(F.lit(False), values))
     else:
+        arrivals = cut_lineage(deliveries(source, spec))
         stored = _affected_spans(target, arrivals, spec, hot).withColumn("_stored", values)
-        carried = ["_stored", *_present(spec.row_id)]
-        spans = _chain(_combine(union_all([arrivals, stored]), spec, carried), spec, hot)
-        changes = spans.where(~values.eqNullSafe(F.col("_stored")))
+        spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_present(spec.row_id)])
+        chained = _chain(cut_lineage(spans) if hot else spans, in_order)
+        changes = chained.where(~values.eqNullSafe(F.col("_stored")))
 
     changes = changes.withColumns(
         {
@@ -176,14 +198,13 @@ def _combine(rows: DataFrame, spec: TimespanSpec, carried: Sequence[str] = ()) -
     )
 
 
-def _chain(
-    spans: DataFrame, spec: TimespanSpec, hot: HotKeys, look_ahead: Sequence[str] = ()
-) -> DataFrame:
-    """End each span no later than the entity's next one starts.
+def _in_order(spec: TimespanSpec, hot: HotKeys) -> SlicedWindow:
+    """Hot entities are ordered a day at a time. A day holds at most 86,400 spans per state."""
+    return SlicedWindow(spec.entity, spec.order(), hot.slices(F.to_date("start_ts")))
 
-    Hot entities are ordered a day at a time. A day holds at most 86,400 spans per state.
-    """
-    in_order = SlicedWindow(spec.entity, spec.order(), hot.slices(F.to_date("start_ts")))
+
+def _chain(spans: DataFrame, in_order: SlicedWindow, look_ahead: Sequence[str] = ()) -> DataFrame:
+    """End each span no later than the entity's next one starts."""
     ahead = {f"next_{name}": name for name in ("start_ts", *look_ahead)}
     end = F.least("reported_end_ts", "next_start_ts")
     return in_order.with_next(spans, ahead).withColumns(

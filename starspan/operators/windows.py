@@ -28,50 +28,47 @@ class SlicedWindow:
     order: Sequence[Column | str]
     slice_by: Column | None
 
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Mark each row's slice up front, so that several of the steps below share one shuffle."""
+        if self.slice_by is None or _SLICE in rows.columns:
+            return rows
+        return rows.withColumn(_SLICE, self.slice_by)
+
     def with_next(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add values of the group's next row, like ``lead``. ``columns`` maps new names to old."""
-        rows = self._sliced(rows)
-        within = self._within_slice()
-        led = rows.withColumns({new: F.lead(old).over(within) for new, old in columns.items()})
+        sliced, within = self.with_slices(rows), self._within_slice()
+        led = sliced.withColumns({new: F.lead(old).over(within) for new, old in columns.items()})
         if self.slice_by is None:
             return led
 
-        heads = self._summary(rows, F.struct(*map(self._first, columns.values())))
+        heads = self._summary(sliced, F.struct(*map(self._first, columns.values())))
         following = heads.withColumn("_summary", F.lead("_summary").over(self._across_slices()))
         at_edge = F.col("_at_edge")
-        bridged = {
-            new: F.when(at_edge, F.col("_summary")[old]).otherwise(F.col(new))
+        bridged = (
+            F.when(at_edge, F.col("_summary")[old]).otherwise(F.col(new)).alias(new)
             for new, old in columns.items()
-        }
+        )
         return (
             led.withColumn("_at_edge", F.lead(F.lit(False), 1, True).over(within))
             .join(following, [*self.keys, _SLICE], "left")
-            .withColumns(bridged)
-            .select(*led.columns)
-            .drop(_SLICE)
+            .select(*rows.columns, *bridged)
         )
 
     def with_running_sum(self, rows: DataFrame, name: str, column: str) -> DataFrame:
         """Add the sum of a non-null column over the group's rows up to and including this one."""
-        rows = self._sliced(rows)
+        sliced = self.with_slices(rows)
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        summed = rows.withColumn(name, F.sum(column).over(so_far))
+        summed = sliced.withColumn(name, F.sum(column).over(so_far))
         if self.slice_by is None:
             return summed
 
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        totals = self._summary(rows, F.sum(column))
+        totals = self._summary(sliced, F.sum(column))
         carried = totals.withColumn("_summary", F.sum("_summary").over(earlier))
-        return (
-            summed.join(carried, [*self.keys, _SLICE], "left")
-            .withColumn(name, F.col(name) + F.coalesce("_summary", F.lit(0)))
-            .select(*summed.columns)
-            .drop(_SLICE)
+        return summed.join(carried, [*self.keys, _SLICE], "left").select(
+            *rows.columns, (F.col(name) + F.coalesce("_summary", F.lit(0))).alias(name)
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows if self.slice_by is None else rows.withColumn(_SLICE, self.slice_by)
-
     def _within_slice(self) -> WindowSpec:
         keys = self.keys if self.slice_by is None else [*self.keys, _SLICE]
         return Window.partitionBy(*keys).orderBy(*self.order)

@@ -89,19 +89,20 @@ def table_registry(events: DataFrame) -> DataFrame:
 def _root_element(xml: Column) -> Column:
     """The children of a well-formed event, each as an array of texts; null for anything else.
 
-    ``from_xml`` ignores the root's name and whatever follows the root. Parsing the document inside
-    an envelope makes both visible.
+    ``from_xml`` ignores the root's name and whatever follows the root. So the document is parsed
+    inside an envelope, which must turn out to hold one event, an end mark and nothing else.
     """
     children = ", ".join(f"{tag}: array<string>" for tag in _ELEMENTS.values())
     schema = f"""
-        {_ROOT} array<struct<{children}>>,
+        {_ROOT} array<struct<{children}>>, end_mark string,
         xs_any array<string>, _VALUE array<string>, _corrupt_record string
     """
     body = F.regexp_replace(xml, r"\A\uFEFF?(<\?xml\s[^>]*\?>)?", "")
     envelope = F.from_xml(
-        F.concat(F.lit("<envelope>"), body, F.lit("</envelope>")),
+        F.concat(F.lit("<envelope>"), body, F.lit("<end_mark/></envelope>")),
         schema,
         {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"},
     )
-    extras = (envelope[name].isNull() for name in ("xs_any", "_VALUE", "_corrupt_record"))
-    return F.when((F.size(envelope[_ROOT]) == 1) & all_of(extras), envelope[_ROOT][0])
+    is_whole = (F.size(envelope[_ROOT]) == 1) & envelope["end_mark"].isNotNull()
+    is_alone = all_of(envelope[name].isNull() for name in ("xs_any", "_VALUE", "_corrupt_record"))
+    return F.when(is_whole & is_alone, envelope[_ROOT][0])

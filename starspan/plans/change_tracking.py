@@ -93,7 +93,8 @@ def scd_type1(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         store.upsert(CURRENT_ITEMS, changes)
 
     raw = Extracts.in_folder(spark, data_dir)
-    return consume_batches(raw, "raw_work_item", output_dir, overwrite).read(CURRENT_ITEMS)
+    store = consume_batches(raw, "raw_work_item", output_dir, overwrite, repeat_later=True)
+    return store.read(CURRENT_ITEMS)
 
 
 def scd_insert_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,7 +58,10 @@ def dimension_table(spec: DimensionSpec) -> Table:
 def load_dimensions(
     raw: Extracts, loads: Sequence[DimensionLoad], output_dir: str | None = None
 ) -> TableStore:
-    """Bring the stored dimensions up to date with every batch that they lack, and publish them."""
+    """Bring the stored dimensions up to date with every batch that they lack, and publish them.
+
+    A batch is taken as it stands, complete or not. Only the warehouse load waits for all tables.
+    """
     store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
     for batches in store.pending_loads(raw.inventory([load.source for load in loads])):
         merge_dimensions(store, raw, loads, batches)
@@ -75,20 +78,26 @@ def merge_dimensions(
     Dimensions that do not depend on each other are merged at the same time. If a batch is older
     than some that the store has taken in, those are read again so that it can be fitted in.
     """
-    overtook = [done for done in store.batches if any(batch < done for batch in batches)]
-    fresh, to_merge = raw.only(batches), raw.only([*batches, *overtook])
-    by_name = {load.spec.name: load for load in loads}
-    order = TopologicalSorter(
-        {name: [link.dimension.name for link in load.links] for name, load in by_name.items()}
+    fresh, to_merge = raw.only(batches), raw.only(store.with_later(batches))
+
+    def merge_in_turn(family: Sequence[DimensionLoad]) -> None:
+        for load in family:
+            _merge(store, to_merge, load)
+
+    linked = _parents_first(loads)
+    families = [linked, *([load] for load in loads if load not in linked)]
+    run_together(
+        store.spark,
+        *(partial(merge_in_turn, family) for family in families),
+        *(partial(_quarantine, store, fresh, load) for load in loads),
     )
-    order.prepare()
-
-    jobs = [partial(_quarantine, store, fresh, load) for load in loads]
-    while ready := order.get_ready():
-        jobs += [partial(_merge, store, to_merge, by_name[name]) for name in ready]
-        run_together(store.spark, *jobs)
-        order.done(*ready)
-        jobs = []
+
+
+def _parents_first(loads: Sequence[DimensionLoad]) -> list[DimensionLoad]:
+    """The loads that link to others or are linked to, each after those that it links to."""
+    by_spec = {load.spec: load for load in loads}
+    parents = {load.spec: [link.dimension for link in load.links] for load in loads if load.links}
+    return [by_spec[spec] for spec in TopologicalSorter(parents).static_order() if spec in by_spec]
 
 
 def _merge(store: TableStore, raw: Extracts, load: DimensionLoad) -> None:

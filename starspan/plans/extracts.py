@@ -3,17 +3,18 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.concurrency import run_together
 from starspan.functions.clock import instant
 from starspan.operators.skew import HotKeys
 from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
 from starspan.sources.scratch import output_folder
 from starspan.sources.store import TableStore
-from starspan.sources.tables import read_table, union_all
+from starspan.sources.tables import read_table, stack
 
 
 def in_batches(batches: Iterable[datetime]) -> Column:
@@ -37,6 +38,12 @@ class Extracts:
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 
+    def open(self, names: Iterable[str]) -> list[tuple[str, DataFrame]]:
+        """Several tables with their names. Their files are listed and checked at the same time."""
+        names = list(dict.fromkeys(names))
+        tables = run_together(self.spark, *(partial(self._table, name) for name in names))
+        return list(zip(names, tables, strict=True))
+
     def only(self, batches: Iterable[datetime]) -> "Extracts":
         """The same tables with just the rows of the given batches."""
         wanted = in_batches(batches)
@@ -48,7 +55,7 @@ class Extracts:
 
     def inventory(self, tables: Sequence[str] = RAW_TABLES) -> dict[datetime, dict[str, int]]:
         """For each batch, oldest first, its number of rows in each table that has any."""
-        labelled = union_all(self[name].select(BATCH, F.lit(name).alias("name")) for name in tables)
+        labelled = stack("name", {name: rows.select(BATCH) for name, rows in self.open(tables)})
         counts = defaultdict(dict)
         for batch, name, rows in sorted(labelled.groupBy(BATCH, "name").count().collect()):
             counts[batch][name] = rows
@@ -66,16 +73,21 @@ def consume_batches(
     table: str,
     output_dir: str | None,
     apply: Callable[[TableStore, Extracts], object],
+    *,
     batches_per_load: int | None = None,
+    repeat_later: bool = False,
 ) -> TableStore:
     """Hand each batch of a table to ``apply`` exactly once over any number of runs.
 
-    Pending batches go oldest first, ``batches_per_load`` at a time or else all at once. What a load
-    writes is published together with the note that its batches are consumed.
+    What a load writes is published together with the note that its batches are consumed.
+
+    Args:
+        batches_per_load: How many pending batches go at a time, oldest first; by default all.
+        repeat_later: Whether a batch that lands out of order comes with those that overtook it.
     """
     store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
     for batches in store.pending_loads(raw.inventory([table]), batches_per_load):
-        apply(store, raw.only(batches))
+        apply(store, raw.only(store.with_later(batches) if repeat_later else batches))
         store.record(batches)
         store.publish()
     return store

@@ -14,7 +14,8 @@ from starspan.functions.clock import instant
 from starspan.operators.calendars import date_dimension, time_dimension
 from starspan.operators.constraints import key_violations
 from starspan.operators.skew import HotKeys, lookup
-from starspan.plans.dimension_load import merge_dimensions
+from starspan.operators.star import Link
+from starspan.plans.dimension_load import dimension_table, merge_dimensions
 from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, STATUS, WORK_ITEM
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_staging import (
@@ -39,6 +40,12 @@ DIM_DATE = Table("dim_date")
 DIM_TIME = Table("dim_time")
 LOAD_LOG = Table("load_log")
 
+_CALENDAR_ROLES = {
+    "start_date_key": DIM_DATE,
+    "start_time_key": DIM_TIME,
+    "end_date_key": DIM_DATE,
+    "end_time_key": DIM_TIME,
+}
 _LOG_ENTRY = f"{BATCH} timestamp_ntz, run_no int, raw_rows bigint, fact_rows bigint"
 _VIOLATIONS_SHOWN = 10
 
@@ -125,26 +132,26 @@ def check_keys(store: TableStore, fact: DataFrame) -> None:
 
     Keys must be unique, each member must have one open version, and every foreign key must match.
     """
-    pointers = {load.spec.name: [] for load in DIMENSIONS}
-    children = [(fact, FACT_LINKS), *((store.read(load.table), load.links) for load in DIMENSIONS)]
-    for child, links in children:
-        for link in links:
-            pointers[link.dimension.name].append(child.select(link.key))
-
-    checks = [(FACT, key_violations(fact, STAYS.grain))]
-    for table, key in ((DIM_DATE, "date_key"), (DIM_TIME, "time_key")):
-        roles = [fact.select(f"start_{key}"), fact.select(f"end_{key}")]
-        checks.append((table, key_violations(store.read(table), [key], roles)))
+    keys = {
+        DIM_DATE.name: store.read(DIM_DATE).select("date_key"),
+        DIM_TIME.name: store.read(DIM_TIME).select("time_key"),
+    }
+    foreign_keys = [_foreign_keys(fact, _targets(FACT_LINKS) | _CALENDAR_ROLES)]
     for load in DIMENSIONS:
-        spec, rows = load.spec, store.read(load.table)
-        open_rows = rows.where(F.isnull("valid_to"))
-        checks.append((load.table, key_violations(rows, [spec.surrogate_key], pointers[spec.name])))
-        checks.append((load.table, key_violations(open_rows, spec.business_key)))
-
-    findings = union_all(found.withColumn("table", F.lit(table.name)) for table, found in checks)
-    if examples := findings.orderBy("table", "value").head(_VIOLATIONS_SHOWN):
-        shown = (f"{table} has {count} rows for {value}" for value, count, table in examples)
-        raise IntegrityError("; ".join(shown))
+        rows, spec = store.read(load.table), load.spec
+        keys[load.table.name] = rows.select(spec.surrogate_key)
+        keys[f"open {load.table.name}"] = rows.where("valid_to IS NULL").select(*spec.business_key)
+        if load.links:
+            foreign_keys.append(_foreign_keys(rows, _targets(load.links)))
+
+    all_keys = stack("table", {name: values.toDF("key") for name, values in keys.items()})
+    checks = (
+        key_violations(all_keys, foreign_keys),
+        key_violations(stack("table", {FACT.name: fact.select(*STAYS.grain)})),
+    )
+    findings = union_all(check.selectExpr("to_json(struct(*)) AS finding") for check in checks)
+    if examples := findings.orderBy("finding").head(_VIOLATIONS_SHOWN):
+        raise IntegrityError("; ".join(finding for (finding,) in examples))
 
 
 def labelled_stays(store: TableStore, fact: DataFrame | None = None) -> DataFrame:
@@ -187,7 +194,8 @@ def table_sizes(store: TableStore) -> DataFrame:
     """Per dimension and for the fact: its rows, its open rows and the latest batch loaded."""
 
     def size(table: Table, end: str) -> DataFrame:
-        rows = store.get(table) or literal_table(store.spark, [], f"{end} timestamp_ntz")
+        if (rows := store.get(table)) is None:
+            rows = literal_table(store.spark, [], f"{end} timestamp_ntz")
         open_rows = F.count_if(F.isnull(end))
         return rows.agg(F.count("*").alias("row_count"), open_rows.alias("open_rows"))
 
@@ -197,6 +205,16 @@ def table_sizes(store: TableStore) -> DataFrame:
     return stack("table_name", sizes).withColumn("last_loaded_at", latest)
 
 
+def _targets(links: Sequence[Link]) -> dict[str, Table]:
+    return {link.key: dimension_table(link.dimension) for link in links}
+
+
+def _foreign_keys(rows: DataFrame, targets: dict[str, Table]) -> DataFrame:
+    """The ``table`` and ``key`` to which each of the given columns points, from a single scan."""
+    pairs = ", ".join(f"'{table.name}', bigint({column})" for column, table in targets.items())
+    return rows.selectExpr(f"stack({len(targets)}, {pairs}) AS (table, key)")
+
+
 def _merge_all_dimensions(store: TableStore, raw: Extracts, batches: list[datetime]) -> None:
     """Merge the five dimensions, and bring the calendar's offsets up to the latest batch."""
     as_of = max((batch.date() for batch in (*store.batches, *batches)), default=FIRST_DAY)

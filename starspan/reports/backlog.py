@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starspan.defaults import REPORT_DAY, RUN_TIME
+from starspan.defaults import LOOK_BACK_TO, REPORT_DAY, RUN_TIME
 from starspan.operators import periods
 from starspan.operators.screening import latest_snapshots, snapshot_periods
 from starspan.operators.skew import lookup
@@ -53,9 +53,7 @@ def expand_daily(spark: SparkSession, data_dir: str, through: date = REPORT_DAY)
     return days.select(*STAYS.grain, "report_date", "seconds_in_day", "is_close_of_play")
 
 
-def state_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 4, 16, 9)
-) -> DataFrame:
+def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = LOOK_BACK_TO) -> DataFrame:
     """Show each item's status at one instant, with the details that its stay was loaded with."""
     raw = Extracts.in_folder(spark, data_dir)
 

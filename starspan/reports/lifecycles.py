@@ -9,7 +9,7 @@ from starspan.defaults import RUN_TIME
 from starspan.functions.clock import instant, seconds_between
 from starspan.operators.graphs import absorption_odds
 from starspan.operators.numbering import exact_percentiles, with_rank
-from starspan.operators.windows import SlicedWindow
+from starspan.operators.timespan import state_runs
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import (
     FINISHED,
@@ -19,7 +19,6 @@ from starspan.plans.tracker import (
     RESOLVED,
     STAYS,
     WITHDRAWN,
-    hot_items,
     stay_starts,
     stays,
 )
@@ -125,24 +124,8 @@ def status_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the stays by joining those that follow on, without a gap, in the same status."""
-    raw = Extracts.in_folder(spark, data_dir)
-    goes_on = (F.col("next_status_id") == F.col("status_id")) & (
-        F.col("next_start_ts") == F.col("end_ts")
-    )
-    marked = stays(raw, look_ahead=["status_id"]).withColumn(
-        "ends_run", F.when(goes_on, 0).otherwise(1)
-    )
-    in_order = SlicedWindow(ITEM_KEY, STAYS.order(), hot_items(raw).slices(F.to_date("start_ts")))
-    run_no = F.col("runs_ended") - F.col("ends_run") + 1
-    return (
-        in_order.with_running_sum(marked, "runs_ended", "ends_run")
-        .groupBy(*ITEM_KEY, run_no.alias("run_no"), "status_id")
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max(F.when(F.col("ends_run") == 1, F.col("end_ts"))).alias("end_ts"),
-            F.count("*").alias("stay_count"),
-        )
-    )
+    history = Extracts.in_folder(spark, data_dir)["raw_state_history"]
+    return state_runs(history, STAYS).withColumnRenamed("span_count", "stay_count")
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str, moves: int = 30) -> DataFrame:

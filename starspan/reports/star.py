@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.defaults import LOOK_BACK_TO
 from starspan.functions.calendar import FIRST_DAY
 from starspan.operators.periods import DailyAmount, daily_totals, in_force_at, overnight
 from starspan.operators.skew import lookup
@@ -24,6 +25,17 @@ def warehouse_daily_report(
     return daily_report(run_load(raw, output_folder(spark, output_dir)))
 
 
+def warehouse_state_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    moment: datetime = LOOK_BACK_TO,
+) -> DataFrame:
+    """Bring the warehouse up to date and look back at what was current at one instant."""
+    raw = Extracts.in_folder(spark, data_dir)
+    return stays_in_force(run_load(raw, output_folder(spark, output_dir)), moment)
+
+
 def daily_report(warehouse: TableStore) -> DataFrame:
     """Per day, office and status: the items at close of play, those overdue, and by how much.
 

@@ -7,7 +7,7 @@ file and never see the writes of a job that failed. Nothing is ever overwritten
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
@@ -28,17 +28,17 @@ class Table:
     Attributes:
         name: The table's name in its store.
         key: The non-null columns by which an upsert finds the rows to replace.
-        part_by: A SQL expression that divides the table into parts. A row's value must never
-            change. An upsert reads and rewrites only the parts in which its rows lie.
+        part_by: A SQL expression that divides the table into parts. A row's value is never null and
+            never changes. An upsert reads and rewrites only the parts in which its rows lie.
     """
 
     name: str
     key: tuple[str, ...] = ()
-    part_by: str = "'all'"
+    part_by: str = "0"
 
     def part(self) -> Column:
         """The name of the part in which a row lies."""
-        return F.coalesce(F.expr(self.part_by).cast("string"), F.lit("none"))
+        return F.expr(f"CAST({self.part_by} AS STRING)")
 
 
 def month_of(column: str) -> str:
@@ -135,6 +135,11 @@ class TableStore:
         size = size or len(pending)
         return [pending[first : first + size] for first in range(0, len(pending), size)]
 
+    def with_later(self, batches: Sequence[datetime]) -> list[datetime]:
+        """The batches, and any later ones that overtook them and were taken in first."""
+        overtook = (done for done in self.batches if batches and done > min(batches))
+        return sorted({*batches, *overtook})
+
     def record(self, batches: Iterable[datetime]) -> None:
         """Note batches as taken in. The note is published together with the tables."""
         self.batches = sorted({*self.batches, *batches})
@@ -151,12 +156,17 @@ class TableStore:
         self._published.create_text(f"{self.version + 1:010d}.json", json.dumps(state))
         self.version += 1
 
+    def live_paths(self) -> list[str]:
+        """The folders in use. A table's other folders may be expired once no reader needs them."""
+        parts = (paths for table in self._parts.values() for paths in table.values())
+        return sorted(f"{self.folder}/{path}" for paths in parts for path in paths)
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new subfolder and return the relative path of each part."""
         self._check_columns(table, rows.schema)
         subfolder = f"{table.name}/{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.folder}/{subfolder}")
-        rows.withColumn(_PART, table.part()).write.partitionBy(_PART).parquet(target.path)
+        rows.withColumn(_PART, F.expr(table.part_by)).write.partitionBy(_PART).parquet(target.path)
         self._parts.setdefault(table.name, {})
         self._schemas.setdefault(table.name, rows.schema.jsonValue())
         return {
