@@ -11,6 +11,11 @@ from pyspark.sql.types import StringType
 from starspan.functions.text import fold
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
@@ -31,7 +36,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
     ``xxhash64`` alone skips nulls, so that ``('a', null)`` and ``(null, 'a')`` would hash alike.
     """
-    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({values})")
 
 
 def comparable(rows: DataFrame, columns: Sequence[str], ignore_case: bool = True) -> Column:

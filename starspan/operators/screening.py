@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starspan.functions.rows import all_of, fingerprint, first_label
+from starspan.functions.rows import all_of, fingerprint, first_label, quoted
 from starspan.operators.skew import lookup
 from starspan.sources.schemas import BATCH
 
@@ -20,15 +20,15 @@ def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     so text that the caller does not select is never shuffled. Only rows of one key and batch are
     compared with each other; a conflict goes unseen with probability 2^-64.
     """
-    payload = [name for name in rows.columns if name not in (*key, BATCH)]
-    agreed = F.min("_content") == F.max("_content")
+    payload = [quoted(name) for name in rows.columns if name not in (*key, BATCH)]
+    differ = "min(_content) != max(_content)"
     return (
         rows.dropna(subset=[*key])
         .withColumn("_content", fingerprint(rows.columns))
         .groupBy(*key, BATCH)
         .agg(
-            *(F.when(agreed, F.first(name)).alias(name) for name in payload),
-            (~agreed).alias("is_conflict"),
+            *(F.expr(f"if({differ}, NULL, first({name})) AS {name}") for name in payload),
+            F.expr(f"{differ} AS is_conflict"),
         )
     )
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starspan.functions.rows import all_of
+from starspan.functions.rows import quoted
 
 _PROBE_FRACTION = 0.01
 _LEAST_HOT_ROWS = 50_000
@@ -47,7 +47,7 @@ class HotKeys:
 
     def hold_row(self) -> Column:
         """Whether a row belongs to a hot key. There must be at least one."""
-        names = ", ".join(f"`{name}`" for name in self.columns)
+        names = ", ".join(map(quoted, self.columns))
         return F.expr(f"xxhash64({names}) IN ({', '.join(map(str, self.hashes))})")
 
     def slices(self, by: Column) -> Column | None:
@@ -96,7 +96,7 @@ def lookup(
 
     matched = {name: f"_table_{name}" for name in (*on, "_route")}
     table = table.withColumn("_route", table_route).withColumnsRenamed(matched)
-    match = all_of(F.col(name) == F.col(other) for name, other in matched.items())
+    match = F.expr(" AND ".join(f"{quoted(name)} = {quoted(matched[name])}" for name in matched))
     joined = rows.withColumn("_route", route).join(
         table, match if where is None else match & where, how
     )

@@ -158,17 +158,18 @@ def timespan_changes(
     if hot is None:
         entities = (rows.select(*spec.entity) for rows in (source, target) if rows is not None)
         hot = HotKeys.of(union_all(entities), *spec.entity)
-    arrivals, in_order = distinct_spans(source, spec), _in_order(spec, hot)
+    arrivals, in_order = deliveries(source, spec), _in_order(spec, hot)
     values = F.struct(*(name for name in spec.columns if name not in (*spec.grain, spec.row_id)))
 
     if target is None:
-        changes = _chain(arrivals, in_order).withColumn("_stored", F.when(F.lit(False), values))
+        spans = _chain(_combine(arrivals, spec), in_order)
+        changes = spans.withColumn("_stored", F.when(F.lit(False), values))
     else:
-        arrivals = cut_lineage(deliveries(source, spec))
         stored = _affected_spans(target, arrivals, spec, hot).withColumn("_stored", values)
         spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_present(spec.row_id)])
-        chained = _chain(cut_lineage(spans) if hot else spans, in_order)
-        changes = chained.where(~values.eqNullSafe(F.col("_stored")))
+        # Chaining reads the spans of hot entities a second time.
+        spans = _chain(cut_lineage(spans) if hot else spans, in_order)
+        changes = spans.where(~values.eqNullSafe(F.col("_stored")))
 
     changes = changes.withColumns(
         {
@@ -189,10 +190,11 @@ def _present(name: str | None) -> tuple[str, ...]:
 
 def _combine(rows: DataFrame, spec: TimespanSpec, carried: Sequence[str] = ()) -> DataFrame:
     """Reduce the deliveries of each span to one row. At most one has the ``carried`` columns."""
+    # A plain minimum gives the first field too, and spares a sort if the others are not selected.
     earliest = F.min(F.struct(*spec.first_delivery))
     return rows.groupBy(*spec.grain).agg(
-        *(F.min(name).alias(name) for name in _present(spec.tiebreak)),
-        *(earliest[name].alias(name) for name in spec.first_delivery),
+        *(F.min(name).alias(name) for name in (*_present(spec.tiebreak), *spec.first_delivery[:1])),
+        *(earliest[name].alias(name) for name in spec.first_delivery[1:]),
         F.max("reported_end_ts").alias("reported_end_ts"),
         *(F.first(name, True).alias(name) for name in carried),
     )

@@ -37,21 +37,17 @@ class SlicedWindow:
     def with_next(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add values of the group's next row, like ``lead``. ``columns`` maps new names to old."""
         sliced, within = self.with_slices(rows), self._within_slice()
-        led = sliced.withColumns({new: F.lead(old).over(within) for new, old in columns.items()})
         if self.slice_by is None:
-            return led
+            return rows.withColumns({new: F.lead(old).over(within) for new, old in columns.items()})
 
         heads = self._summary(sliced, F.struct(*map(self._first, columns.values())))
         following = heads.withColumn("_summary", F.lead("_summary").over(self._across_slices()))
-        at_edge = F.col("_at_edge")
-        bridged = (
-            F.when(at_edge, F.col("_summary")[old]).otherwise(F.col(new)).alias(new)
-            for new, old in columns.items()
-        )
+        # A slice's last row has no next row of its own, and takes the following slice's first.
+        next_row = F.coalesce("_next", "_summary")
         return (
-            led.withColumn("_at_edge", F.lead(F.lit(False), 1, True).over(within))
+            sliced.withColumn("_next", F.lead(F.struct(*columns.values())).over(within))
             .join(following, [*self.keys, _SLICE], "left")
-            .select(*rows.columns, *bridged)
+            .select(*rows.columns, *(next_row[old].alias(new) for new, old in columns.items()))
         )
 
     def with_running_sum(self, rows: DataFrame, name: str, column: str) -> DataFrame:

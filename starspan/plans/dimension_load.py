@@ -63,7 +63,8 @@ def load_dimensions(
     A batch is taken as it stands, complete or not. Only the warehouse load waits for all tables.
     """
     store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
-    for batches in store.pending_loads(raw.inventory([load.source for load in loads])):
+    landed = raw.without(store.batches).inventory([load.source for load in loads])
+    for batches in store.pending_loads(landed):
         merge_dimensions(store, raw, loads, batches)
         store.record(batches)
         store.publish()

@@ -38,24 +38,24 @@ class Extracts:
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 
-    def open(self, names: Iterable[str]) -> list[tuple[str, DataFrame]]:
-        """Several tables with their names. Their files are listed and checked at the same time."""
-        names = list(dict.fromkeys(names))
-        tables = run_together(self.spark, *(partial(self._table, name) for name in names))
-        return list(zip(names, tables, strict=True))
-
     def only(self, batches: Iterable[datetime]) -> "Extracts":
         """The same tables with just the rows of the given batches."""
         wanted = in_batches(batches)
         return Extracts(self.spark, lambda name: self[name].where(wanted))
 
+    def without(self, batches: Iterable[datetime]) -> "Extracts":
+        """The same tables less the given batches, whose folders, if they have any, are not read."""
+        wanted = ~in_batches(batches)
+        return Extracts(self.spark, lambda name: self[name].where(wanted))
+
     def latest(self, name: str) -> DataFrame:
         """The rows of a table's own latest batch."""
         return self[name].where(F.col(BATCH) == self[name].agg(F.max(BATCH)).scalar())
 
     def inventory(self, tables: Sequence[str] = RAW_TABLES) -> dict[datetime, dict[str, int]]:
         """For each batch, oldest first, its number of rows in each table that has any."""
-        labelled = stack("name", {name: rows.select(BATCH) for name, rows in self.open(tables)})
+        opened = run_together(self.spark, *(partial(self._table, name) for name in tables))
+        labelled = stack("name", {name: rows.select(BATCH) for name, rows in zip(tables, opened)})
         counts = defaultdict(dict)
         for batch, name, rows in sorted(labelled.groupBy(BATCH, "name").count().collect()):
             counts[batch][name] = rows
@@ -86,7 +86,8 @@ def consume_batches(
         repeat_later: Whether a batch that lands out of order comes with those that overtook it.
     """
     store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
-    for batches in store.pending_loads(raw.inventory([table]), batches_per_load):
+    landed = raw.without(store.batches).inventory([table])
+    for batches in store.pending_loads(landed, batches_per_load):
         apply(store, raw.only(store.with_later(batches) if repeat_later else batches))
         store.record(batches)
         store.publish()

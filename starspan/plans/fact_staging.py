@@ -41,7 +41,8 @@ LEGACY_RULES = ThreeStepSpec(
 
 STAGED_FACT = Table("stg_fact", part_by=BATCH)
 REJECTED_HISTORY = Table("rejected_history", part_by=BATCH)
-LEGACY_FACT = Table("legacy_fact")
+# All three steps match within one item version, so a batch concerns only its versions' parts.
+LEGACY_FACT = Table("legacy_fact", part_by=WORK_ITEM.table.part_by)
 
 # Each version that a staged row points to, in the source's terms rather than by surrogate key.
 _VERSIONS = (
@@ -53,7 +54,17 @@ _VERSIONS = (
     "location_valid_from",
     "status_id",
 )
-_HISTORY = ("history_id", "work_item_id", "status_id", "location_id", "start_date", "end_date")
+
+# The columns of a history row that a load uses.
+HISTORY_COLUMNS = (
+    BATCH,
+    "history_id",
+    "work_item_id",
+    "status_id",
+    "location_id",
+    "start_date",
+    "end_date",
+)
 
 
 def link_history(raw: Extracts, dimensions: TableStore) -> DataFrame:
@@ -82,7 +93,7 @@ def link_history(raw: Extracts, dimensions: TableStore) -> DataFrame:
         "location_unknown": F.isnull(TO_LOCATION.key),
         "status_unknown": F.isnull(TO_STATUS.key),
     }
-    history = raw["raw_state_history"].select(BATCH, *_HISTORY)
+    history = raw["raw_state_history"].select(*HISTORY_COLUMNS)
     return (
         lookup(history, items, [*ITEM_KEY, BATCH], hot=hot_items(raw))
         .transform(with_version_keys, stored(TO_LOCATION), TO_LOCATION)
@@ -99,7 +110,7 @@ def accepted_rows(linked: DataFrame) -> DataFrame:
 
 def rejected_rows(linked: DataFrame) -> DataFrame:
     """The rows of `link_history` that cannot load, as they were delivered."""
-    return linked.where(F.isnotnull("reason")).select(BATCH, *_HISTORY, "reason")
+    return linked.where(F.isnotnull("reason")).select(*HISTORY_COLUMNS, "reason")
 
 
 def staged_rows(linked: DataFrame, hot: HotKeys) -> DataFrame:
@@ -142,7 +153,8 @@ def fact_merge_three_step(
 
     def merge(store: TableStore, batch: Extracts) -> None:
         source = batch[STAGED_FACT.name].drop(BATCH)
-        store.replace(LEGACY_FACT, merge_three_step(store.get(LEGACY_FACT), source, LEGACY_RULES))
+        merged = merge_three_step(store.beside(LEGACY_FACT, source), source, LEGACY_RULES)
+        store.replace_parts(LEGACY_FACT, merged)
 
     store = consume_batches(staged, STAGED_FACT.name, f"{folder}/fact", merge, batches_per_load=1)
     return store.read(LEGACY_FACT).drop(*SURROGATE_KEYS).distinct()

@@ -20,6 +20,7 @@ from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, STATUS, WO
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_staging import (
     FACT_LINKS,
+    HISTORY_COLUMNS,
     REJECTED_HISTORY,
     SURROGATE_KEYS,
     accepted_rows,
@@ -93,7 +94,7 @@ def run_load(
             ``log``.
     """
     store = TableStore(raw.spark, warehouse_dir)
-    ready, run_no = ready_batches(raw), run_no or _next_run_no(store)
+    ready, run_no = ready_batches(raw.without(store.batches)), run_no or _next_run_no(store)
     for batches in store.pending_loads(ready, batches_per_load):
         load_batches(store, raw, {batch: ready[batch] for batch in batches}, run_no, on_step)
         store.publish()
@@ -230,7 +231,8 @@ def _merge_all_dimensions(store: TableStore, raw: Extracts, batches: list[dateti
 def _merge_history(store: TableStore, raw: Extracts) -> DataFrame:
     """Stage the history once, then merge what is accepted and quarantine the rest."""
     with staging_folder(store.spark) as staging:
-        linked = write_table(link_history(raw, store), f"{staging.path}/history")
+        linked = link_history(raw, store).select(*HISTORY_COLUMNS, *SURROGATE_KEYS, "reason")
+        linked = write_table(linked, f"{staging.path}/history")
         rewritten, _ = run_together(
             store.spark,
             lambda: merge_fact(store, accepted_rows(linked), STAR_STAYS),

@@ -81,6 +81,11 @@ class TableStore:
         chosen = stored if parts is None else parts
         return self._scan(table, [path for part in chosen for path in stored.get(part, [])])
 
+    def create_views(self) -> None:
+        """Make each table available to ``spark.sql`` under its name."""
+        for name in self._schemas:
+            self.read(Table(name)).createOrReplaceTempView(name)
+
     def parts(self, table: Table) -> list[str]:
         """The names of a table's parts, which are the values of `Table.part`."""
         return sorted(self._parts.get(table.name, {}))

@@ -81,5 +81,5 @@ def test_outcome_odds_equal_a_step_by_step_walk(spark, request, tables, steps):
         return odds
 
     resolved, withdrawn = odds_of(3), odds_of(5)
-    expected = [(*state, moves[state].total(), resolved[state], withdrawn[state]) for state in moves]
+    expected = [(*at, out.total(), resolved[at], withdrawn[at]) for at, out in moves.items()]
     assert_rows(status_outcome_odds(spark, data_dir, steps), expected)

@@ -48,7 +48,10 @@ CASES = {
     "new version": ((7, "A", "Lead", True), [clerk(), analyst(until=NOW), added(7, "A", "Lead")]),
     "change to null": ((7, "a", None, True), [clerk(), analyst(until=NOW), added(7, "a", None)]),
     "both": ((7, "b", "Lead", True), [clerk("b"), analyst("b", NOW), added(7, "b", "Lead")]),
-    "leaver": ((7, "a", "Left", False), [clerk(), analyst(until=NOW), added(7, "a", "Left", False)]),
+    "leaver": (
+        (7, "a", "Left", False),
+        [clerk(), analyst(until=NOW), added(7, "a", "Left", False)],
+    ),
 }
 
 

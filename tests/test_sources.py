@@ -69,6 +69,13 @@ def test_readers_see_writes_only_once_they_are_published(spark, tmp_path):
     assert_rows(TableStore(spark, tmp_path).read(EVENTS), [])
 
 
+def test_tables_can_be_queried_with_sql(spark, tmp_path):
+    store = TableStore(spark.newSession(), tmp_path)
+    store.append(EVENTS, events(spark, (1, MAY, "a")))
+    store.create_views()
+    assert_rows(store.spark.sql("SELECT note FROM events"), [("a",)])
+
+
 def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.upsert(EVENTS, events(spark, (1, MAY, "a"), (2, JUNE, "b"), (3, JUNE, "c")))
