@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspan.functions.rows import all_of, fingerprint, first_label, quoted
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.schemas import BATCH
 
 
@@ -48,8 +48,11 @@ def unusable_rows(
         "conflicting_rows": F.col("is_conflict"),
         **(faults or {}),
     }
-    marked = lookup(rows, conflicts, [*key, BATCH]).withColumn("reason", first_label(reasons))
-    return marked.dropna(subset="reason").drop("is_conflict")
+    return (
+        lookup(rows, conflicts, [*key, BATCH], hot=HotKeys.of(rows, *key))
+        .select(*rows.columns, first_label(reasons).alias("reason"))
+        .dropna(subset="reason")
+    )
 
 
 def best_rows(rows: DataFrame, key: Sequence[str], merit: Sequence[Column | str]) -> DataFrame:

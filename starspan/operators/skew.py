@@ -70,8 +70,9 @@ def lookup(
     """Join rows, which may be skewed, to a table that has few rows per key.
 
     Spark broadcasts the table if it measures it as small enough. Otherwise both sides are shuffled
-    by a route computed from the key. Rows of ``hot`` keys are salted over many routes, by their
-    content so that a retried task routes them alike, and their table rows go to all those routes.
+    by a route computed from the key. Rows of ``hot`` keys are salted over many routes, and their
+    table rows go to all of those. The salt comes from a row's content and input partition, so it
+    parts exact copies too, and a retried task routes each row as before.
 
     The route also covers skew that nobody declared. Adaptive execution can split a skewed join only
     if the join neither inherits its partitioning nor hands it on, and no other step has the route.
@@ -88,8 +89,8 @@ def lookup(
 
     route = table_route = F.xxhash64(*on)
     if hot:
-        is_hot = hot.hold_row()
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))).otherwise(0)
+        is_hot, scatter = hot.hold_row(), F.hash(F.spark_partition_id(), *rows.columns)
+        salt = F.when(is_hot, F.pmod(scatter, F.lit(_SALTS))).otherwise(0)
         salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
         table = table.withColumn("_salt", F.explode(salts))
         route, table_route = route.bitwiseXOR(salt), route.bitwiseXOR(F.col("_salt"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from starspan.functions.rows import all_of, any_of
 from starspan.operators.screening import best_rows
-from starspan.operators.skew import lookup
+from starspan.operators.skew import NO_HOT_KEYS, HotKeys, lookup
 from starspan.operators.star import END_KEYS, START_KEYS
 from starspan.operators.updates import update_where
+from starspan.sources.scratch import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -35,19 +36,27 @@ class ThreeStepSpec:
     guard: tuple[str, ...]
 
 
-def merge_three_step(target: DataFrame | None, source: DataFrame, spec: ThreeStepSpec) -> DataFrame:
-    """The fact after one batch. Each step sees the result of the step before."""
-    fact = source if target is None else insert_new(target, source, spec)
+def merge_three_step(
+    target: DataFrame | None, source: DataFrame, spec: ThreeStepSpec, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """The fact after one batch. Each step sees the result of the step before.
+
+    Args:
+        hot: The source's hot keys, on columns of the guard.
+    """
+    fact = source if target is None else insert_new(target, source, spec, hot)
     return close_intervals(apply_transitions(fact, source, spec), source, spec)
 
 
-def insert_new(target: DataFrame, source: DataFrame, spec: ThreeStepSpec) -> DataFrame:
+def insert_new(
+    target: DataFrame, source: DataFrame, spec: ThreeStepSpec, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Step 1: add source rows of unknown identity, but no current one that the guard blocks."""
     known = target.select(*spec.identity).distinct()
     guarded = target.where("is_current").select(*spec.guard).distinct()
     unknown = lookup(source, known, spec.identity, "anti")
-    allowed = lookup(unknown, guarded, spec.guard, "anti", where=F.col("is_current"))
-    return target.unionByName(allowed)
+    allowed = lookup(unknown, guarded, spec.guard, "anti", where=F.col("is_current"), hot=hot)
+    return target.unionByName(cut_lineage(allowed))
 
 
 def apply_transitions(target: DataFrame, source: DataFrame, spec: ThreeStepSpec) -> DataFrame:

@@ -153,7 +153,8 @@ def fact_merge_three_step(
 
     def merge(store: TableStore, batch: Extracts) -> None:
         source = batch[STAGED_FACT.name].drop(BATCH)
-        merged = merge_three_step(store.beside(LEGACY_FACT, source), source, LEGACY_RULES)
+        hot = staged.hot_keys(STAGED_FACT.name, TO_ITEM.key)
+        merged = merge_three_step(store.beside(LEGACY_FACT, source), source, LEGACY_RULES, hot)
         store.replace_parts(LEGACY_FACT, merged)
 
     store = consume_batches(staged, STAGED_FACT.name, f"{folder}/fact", merge, batches_per_load=1)

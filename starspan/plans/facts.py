@@ -15,6 +15,9 @@ from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage
 from starspan.sources.store import Table, TableStore, month_of
 
+# The same merge on a plain event log: each event puts its user in a state until their next one.
+USER_STATES = TimespanSpec(entity=("user_id",), state="event_type", start="ts", tiebreak="event_id")
+
 FACT_FEED = Table("fact_changes", part_by=BATCH)
 STAY_NUMBERS = Table("stay_numbers")
 

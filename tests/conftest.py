@@ -1,6 +1,8 @@
 """Fixtures that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -49,6 +51,23 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture
+def for_each(subtests):
+    """A decorator that runs a check for several cases at once, and reports each as a subtest.
+
+    On tables this small a check mostly waits for Spark to schedule it.
+    """
+
+    def run(cases, check):
+        with ThreadPoolExecutor(max_workers=6) as threads:
+            running = {case: threads.submit(check, case) for case in cases}
+        for case, outcome in running.items():
+            with subtests.test(str(case)):
+                outcome.result()
+
+    return lambda cases: partial(run, cases)
+
+
 @pytest.fixture
 def eager_splitting(monkeypatch):
     """Make small tables take the paths of large, skewed ones."""

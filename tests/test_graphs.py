@@ -47,18 +47,18 @@ def test_components_of_chains_hubs_and_random_links(spark):
     assert_rows(connected_components(literal_table(spark, links, "a int, b int")), expected)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_handoff_groups_join_everyone_who_shared_an_item(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    holders = defaultdict(set)
-    for row in run_sql("FROM raw_work_item", data_dir):
-        holders[row["work_item_id"]].add(row["assigned_to"])
-    expected = [
-        (member, min(group), len(group), sum(held <= group for held in holders.values()))
-        for group in groups_of(holders.values())
-        for member in group
-    ]
-    assert_rows(handoff_groups(spark, data_dir), expected)
+def test_handoff_groups_join_everyone_who_shared_an_item(spark, sample_dir, awkward_dir, for_each):
+    @for_each([sample_dir, awkward_dir])
+    def check(data_dir):
+        holders = defaultdict(set)
+        for row in run_sql("FROM raw_work_item", data_dir):
+            holders[row["work_item_id"]].add(row["assigned_to"])
+        expected = [
+            (member, min(group), len(group), sum(held <= group for held in holders.values()))
+            for group in groups_of(holders.values())
+            for member in group
+        ]
+        assert_rows(handoff_groups(spark, data_dir), expected)
 
 
 @pytest.mark.usefixtures("eager_splitting")

@@ -75,9 +75,8 @@ def test_the_forecast_beats_each_priority_s_mean(spark, large_dir):
     assert error <= 0.4 * (frame.priority_id.map(means) - frame.actual_items).abs().sum()
 
 
-@pytest.mark.parametrize("job", [predict_sla_breach, predict_completion_days])
 def test_predictions_ignore_row_order_and_the_outcomes_of_scored_items(
-    spark, sample_dir, tmp_path, job
+    spark, sample_dir, tmp_path, for_each
 ):
     def without_outcome(row: dict) -> dict:
         is_scored = row["start_date"] and row["start_date"] >= SCORED_FROM
@@ -85,11 +84,14 @@ def test_predictions_ignore_row_order_and_the_outcomes_of_scored_items(
 
     rows = run_sql(sql_text("item_snapshots"), sample_dir)
     blinded = [without_outcome(row) for row in reversed(rows)]
-    results = (
-        job(spark, write_extracts(tmp_path / name, {"raw_work_item": items}))
-        for name, items in (("full", rows), ("blinded", blinded))
+    folders = (
+        write_extracts(tmp_path / "full", {"raw_work_item": rows}),
+        write_extracts(tmp_path / "blinded", {"raw_work_item": blinded}),
     )
-    assert_rows(*(result.drop("breached", "actual_days") for result in results))
+
+    @for_each([predict_sla_breach, predict_completion_days])
+    def check(job):
+        assert_rows(*(job(spark, folder).drop("breached", "actual_days") for folder in folders))
 
 
 @pytest.mark.parametrize("training_items", [0, 1])

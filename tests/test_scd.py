@@ -55,12 +55,13 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("case", CASES)
-def test_one_source_row(spark, case):
-    (member, image, role, current), expected = CASES[case]
-    source = literal_table(spark, [(NOW, member, image, role, 2, current)], SOURCE)
-    target = literal_table(spark, [clerk(), analyst()], TARGET)
-    assert_rows(merge_dimension(target, source, STAFF), expected)
+def test_one_source_row(spark, for_each):
+    @for_each(CASES)
+    def check(case):
+        (member, image, role, current), expected = CASES[case]
+        source = literal_table(spark, [(NOW, member, image, role, 2, current)], SOURCE)
+        target = literal_table(spark, [clerk(), analyst()], TARGET)
+        assert_rows(merge_dimension(target, source, STAFF), expected)
 
 
 def test_case_can_be_made_to_matter(spark):
@@ -123,13 +124,14 @@ def stored(spark, versions: list[dict]):
     return literal_table(spark, [tuple(version.values()) for version in versions], TARGET)
 
 
-@pytest.mark.parametrize("batches_per_merge", [1, 3, 6])
-def test_any_grouping_of_batches_equals_a_row_by_row_merge(spark, batches_per_merge):
-    extracts, dimension = random_extracts(), None
-    for _, rows in groupby(extracts, key=lambda row: (row[0].day - 1) // batches_per_merge):
-        merged = merge_dimension(dimension, literal_table(spark, rows, SOURCE), STAFF)
-        dimension = literal_table(spark, merged.collect(), TARGET)
-    assert_rows(dimension, merged_row_by_row(extracts)[0])
+def test_any_grouping_of_batches_equals_a_row_by_row_merge(spark, for_each):
+    @for_each([1, 3, 6])
+    def check(batches_per_merge):
+        extracts, dimension = random_extracts(), None
+        for _, rows in groupby(extracts, key=lambda row: (row[0].day - 1) // batches_per_merge):
+            merged = merge_dimension(dimension, literal_table(spark, rows, SOURCE), STAFF)
+            dimension = literal_table(spark, merged.collect(), TARGET)
+        assert_rows(dimension, merged_row_by_row(extracts)[0])
 
 
 def test_replaying_the_latest_batch_changes_nothing(spark):

@@ -32,7 +32,8 @@ def like_a_cluster(spark):
 
 def skewed_rows(spark):
     """240,000 rows of which key 0 holds a third."""
-    return spark.range(240_000).selectExpr("if(id % 3 = 0, 0, id div 5) AS key", "id")
+    numbers = spark.range(0, 240_000, numPartitions=96)
+    return numbers.selectExpr("if(id % 3 = 0, 0, id div 5) AS key", "id")
 
 
 def largest_task_share(rows) -> float:
@@ -49,8 +50,9 @@ def test_only_heavy_keys_are_found_hot(spark):
     assert not HotKeys.of(rows, "id")
 
 
-def test_a_lookup_spreads_a_hot_key(like_a_cluster):
-    rows = skewed_rows(like_a_cluster)
+@pytest.mark.parametrize("content", ["id", "key"], ids=["differing rows", "exact copies"])
+def test_a_lookup_spreads_a_hot_key(like_a_cluster, content):
+    rows = skewed_rows(like_a_cluster).select("key", F.col(content).alias("content"))
     table = like_a_cluster.range(50_000).selectExpr("id AS key", "id * 2 AS doubled")
     assert largest_task_share(rows.join(table, "key")) > 0.33
     assert largest_task_share(lookup(rows, table, ["key"], hot=HotKeys.of(rows, "key"))) < 0.06

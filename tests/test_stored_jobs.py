@@ -6,11 +6,16 @@ import pytest
 
 from starspan.jobs import all_jobs
 from starspan.plans import seeding
+from starspan.plans.change_tracking import REPORTING_LINE, backfill_effects
 from starspan.plans.dimension_load import load_dimensions
 from starspan.plans.dimensions import MANAGER
 from starspan.plans.extracts import Extracts
+from starspan.plans.facts import USER_STATES, fact_table, merge_fact
 from starspan.plans.ingest import ingest, misfit_table, raw_table
 from starspan.reports.backlog import close_of_play
+from starspan.sources.schemas import SCHEMAS
+from starspan.sources.store import TableStore
+from starspan.sources.tables import literal_table
 from starspan.sql_text import sql_text
 from tests.awkward_extracts import BATCHES, awkward_batches
 from tests.support import assert_rows, june, run_sql, write_extracts
@@ -26,12 +31,48 @@ INCREMENTAL_JOBS = (
 )
 
 
-@pytest.mark.parametrize("name", INCREMENTAL_JOBS)
-def test_three_runs_on_one_folder_equal_a_single_run(spark, tmp_path, name):
-    for landed in (BATCHES[:2], BATCHES[2:], ()):
-        landing = write_extracts(tmp_path / "landing", awkward_batches(landed))
-        result = all_jobs()[name](spark, landing, output_dir=tmp_path / "tables")
-    assert_rows(result, run_sql(sql_text(name), landing))
+def test_three_runs_on_one_folder_equal_a_single_run(spark, tmp_path, for_each):
+    @for_each(INCREMENTAL_JOBS)
+    def check(name):
+        for landed in (BATCHES[:2], BATCHES[2:], ()):
+            landing = write_extracts(tmp_path / name / "landing", awkward_batches(landed))
+            result = all_jobs()[name](spark, landing, output_dir=tmp_path / name / "tables")
+        assert_rows(result, run_sql(sql_text(name), landing))
+
+
+def test_a_missed_extract_splits_and_redates_versions(spark, tmp_path):
+    def load(*postings):
+        rows = [
+            {"loaded_at": june(day), "staff_id": key, "role_id": role}
+            for day, key, role in postings
+        ]
+        landed = Extracts.in_folder(spark, write_extracts(tmp_path, {"raw_employee": rows}))
+        return load_dimensions(landed, [REPORTING_LINE], tmp_path).read(REPORTING_LINE.table)
+
+    before = load((1, 1, 10), (3, 1, 10), (1, 2, 10), (3, 2, 20), (1, 3, 10))
+    after = load((2, 1, 20), (2, 2, 20), (2, 3, 10))
+    assert_rows(
+        backfill_effects(before, after, REPORTING_LINE.spec).drop("manager_id"),
+        [
+            (1, june(1), june(2), 10, "redated"),
+            (1, june(2), june(3), 20, "added"),
+            (1, june(3), None, 10, "added"),
+            (2, june(1), june(2), 10, "redated"),
+            (2, june(2), None, 20, "added"),
+            (3, june(1), None, 10, "kept"),
+        ],
+    )
+
+
+def test_an_event_log_becomes_a_fact_by_declaration(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    first = [(9, june(3), 1, "view"), (8, june(1), 1, "view"), (7, june(4), None, "view")]
+    for events in (first, [(5, june(3), 1, "wait"), (6, june(2), 1, None)]):
+        merge_fact(store, literal_table(spark, events, SCHEMAS["events"]), USER_STATES)
+    assert_rows(
+        store.read(fact_table(USER_STATES)).select("event_type", "start_ts", "end_ts"),
+        [("view", june(1), june(3)), ("wait", june(3), june(3)), ("view", june(3), None)],
+    )
 
 
 def test_skipped_staff_rows_are_quarantined_with_their_reason(spark, tmp_path):

@@ -99,22 +99,24 @@ def keyed(spark, rows, schema=PERIOD):
     return with_date_time_keys(literal_table(spark, rows, schema)).drop("start_ts", "end_ts")
 
 
-@pytest.mark.parametrize("case", CASES)
-def test_timespan_merge(spark, case):
-    stored, source, expected, _ = CASES[case]
-    fact = merge_timespan(None, literal_table(spark, [stored], PERIOD), SPANS)
-    merged = merge_timespan(cut_lineage(fact), literal_table(spark, source, PERIOD), SPANS)
-    assert_rows(merged.select("state", "start_ts", "end_ts", "is_current"), expected)
-
-
-@pytest.mark.parametrize("case", CASES)
-def test_three_step_merge(spark, case):
-    stored, source, expected, legacy = CASES[case]
-    fact = flag_current(keyed(spark, [stored]), RULES.entity, "state")
-    staged = flag_current(keyed(spark, source), RULES.entity, "state")
-    schema = "state string, start_ts timestamp_ntz, end_ts timestamp_ntz, is_current boolean"
-    wanted = keyed(spark, legacy or expected, schema)
-    assert_rows(merge_three_step(fact, staged, RULES).select(*wanted.columns), wanted)
+def test_timespan_merge(spark, for_each):
+    @for_each(CASES)
+    def check(case):
+        stored, source, expected, _ = CASES[case]
+        fact = merge_timespan(None, literal_table(spark, [stored], PERIOD), SPANS)
+        merged = merge_timespan(cut_lineage(fact), literal_table(spark, source, PERIOD), SPANS)
+        assert_rows(merged.select("state", "start_ts", "end_ts", "is_current"), expected)
+
+
+def test_three_step_merge(spark, for_each):
+    @for_each(CASES)
+    def check(case):
+        stored, source, expected, legacy = CASES[case]
+        fact = flag_current(keyed(spark, [stored]), RULES.entity, "state")
+        staged = flag_current(keyed(spark, source), RULES.entity, "state")
+        schema = "state string, start_ts timestamp_ntz, end_ts timestamp_ntz, is_current boolean"
+        wanted = keyed(spark, legacy or expected, schema)
+        assert_rows(merge_three_step(fact, staged, RULES).select(*wanted.columns), wanted)
 
 
 def test_comparing_keys_as_text_can_leave_no_current_row(spark):
@@ -217,8 +219,8 @@ def three_steps_row_by_row(staged: list[dict]) -> set[tuple]:
     return {tuple(row.values())[1:] for row in fact}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_legacy_job_equals_a_row_by_row_merge(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = three_steps_row_by_row(run_sql(sql_text("fact_stage"), data_dir))
-    assert_rows(fact_merge_three_step(spark, data_dir), expected)
+def test_the_legacy_job_equals_a_row_by_row_merge(spark, sample_dir, awkward_dir, for_each):
+    @for_each([sample_dir, awkward_dir])
+    def check(data_dir):
+        expected = three_steps_row_by_row(run_sql(sql_text("fact_stage"), data_dir))
+        assert_rows(fact_merge_three_step(spark, data_dir), expected)

@@ -1,5 +1,6 @@
 """The whole load: over several runs, after failures, and from a stream."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,52 @@ DATA_TABLES = (
 )
 
 
+def fail_and_restart(spark, folder: Path) -> tuple[TableStore, TableStore]:
+    """What readers see after the second run has failed in its last batch, and after a third."""
+
+    def fail_in_last_batch(step, batches):
+        if step == "checks" and BATCHES[-1] in batches:
+            raise ConnectionError("made up for the test")
+
+    run_load(land(spark, folder, awkward_batches(BATCHES[:2])), folder)
+    raw = land(spark, folder, awkward_batches(BATCHES[2:]))
+    with pytest.raises(ConnectionError):
+        run_load(raw, folder, batches_per_load=2, on_step=fail_in_last_batch)
+    return TableStore(spark, folder), run_load(raw, folder)
+
+
+def complete_a_batch_late(spark, folder: Path) -> tuple[TableStore, TableStore]:
+    """The warehouse while the second batch lacks its statuses, and once they have landed."""
+    on_time = awkward_batches(BATCHES) | awkward_batches(BATCHES[:1] + BATCHES[2:], ["raw_status"])
+    late = awkward_batches(BATCHES[1:2], ["raw_status"])
+    return tuple(run_load(land(spark, folder, tables), folder) for tables in (on_time, late))
+
+
+def stream_in_pieces(spark, folder: Path) -> TableStore:
+    """The warehouse after a stream in which one batch comes in halves and another comes twice."""
+    history, others = RAW_TABLES[:1], RAW_TABLES[1:]
+    deliveries = (
+        awkward_batches(BATCHES[:3], history) | awkward_batches(BATCHES[:2], others),
+        awkward_batches(BATCHES[:1]),
+        awkward_batches(BATCHES[3:], history) | awkward_batches(BATCHES[2:], others),
+    )
+    for delivery in deliveries:
+        catch_up(keep_warehouse(spark, write_extracts(folder / "landing", delivery), folder))
+    return TableStore(spark, folder)
+
+
+def land(spark, folder: Path, tables: dict) -> Extracts:
+    return Extracts.in_folder(spark, write_extracts(folder / "landing", tables))
+
+
+@pytest.fixture(scope="module")
+def eventful(spark, tmp_path_factory):
+    """The three eventful ways to a warehouse above, under way side by side."""
+    ways = (fail_and_restart, complete_a_batch_late, stream_in_pieces)
+    with ThreadPoolExecutor() as threads:
+        yield {way: threads.submit(way, spark, tmp_path_factory.mktemp("way")) for way in ways}
+
+
 @pytest.fixture(scope="module")
 def at_once(spark, awkward_dir, tmp_path_factory) -> TableStore:
     """The warehouse after one load of all batches."""
@@ -71,55 +118,31 @@ def test_a_load_writes_the_calendars_numbers_the_fact_and_empties_staging(spark,
     assert not list(Path(shared_folder(spark)).glob("staging-*"))
 
 
-def test_a_failed_load_is_invisible_and_a_restart_completes_it(spark, tmp_path, at_once):
-    def fail_in_last_batch(step, batches):
-        if step == "checks" and BATCHES[-1] in batches:
-            raise ConnectionError("made up for the test")
-
-    landing, folder = tmp_path / "landing", tmp_path / "warehouse"
-    write_extracts(landing, awkward_batches(BATCHES[:2]))
-    run_load(Extracts.in_folder(spark, landing), folder)
-    write_extracts(landing, awkward_batches(BATCHES[2:]))
-    raw = Extracts.in_folder(spark, landing)
-    with pytest.raises(ConnectionError):
-        run_load(raw, folder, batches_per_load=2, on_step=fail_in_last_batch)
-
-    reader = TableStore(spark, folder)
+def test_a_failed_load_is_invisible(eventful, at_once):
+    reader, _ = eventful[fail_and_restart].result()
     logged = at_once.read(LOAD_LOG).orderBy("loaded_at").collect()[-2]
     fact_size = table_sizes(reader).where("table_name = 'fact'")
     assert_rows(fact_size.select("row_count", "last_loaded_at"), [(logged.fact_rows, BATCHES[-2])])
     assert reader.read(MANAGER.table).agg(F.max("valid_from")).first()[0] == BATCHES[-2]
 
-    resumed = run_load(raw, folder)
+
+def test_runs_and_a_restart_add_up_to_a_single_load(eventful, at_once):
+    _, resumed = eventful[fail_and_restart].result()
     assert_same_warehouse(resumed, at_once)
     assert_rows(resumed.read(LOAD_LOG).select("run_no"), [(1,), (1,), (2,), (2,), (3,)])
 
 
-def test_a_batch_that_is_completed_late_is_fitted_in(spark, tmp_path, at_once):
-    late, landing, folder = BATCHES[1], tmp_path / "landing", tmp_path / "warehouse"
-    on_time = [batch for batch in BATCHES if batch != late]
-    write_extracts(landing, awkward_batches(BATCHES) | awkward_batches(on_time, ["raw_status"]))
-    assert late not in run_load(Extracts.in_folder(spark, landing), folder).batches
-
-    write_extracts(landing, awkward_batches([late], ["raw_status"]))
-    warehouse = run_load(Extracts.in_folder(spark, landing), folder)
-    assert warehouse.batches == at_once.batches
+def test_a_batch_that_is_completed_late_is_fitted_in(eventful, at_once):
+    before, after = eventful[complete_a_batch_late].result()
+    assert BATCHES[1] not in before.batches
+    assert after.batches == at_once.batches
     periods = ("location_id", "valid_from", "valid_to")
-    assert_rows(*(store.read(LOCATION.table).select(*periods) for store in (warehouse, at_once)))
-    assert_rows(labelled_stays(warehouse).where("staff_id IS NULL OR location_id IS NULL"), [])
+    assert_rows(*(store.read(LOCATION.table).select(*periods) for store in (after, at_once)))
+    assert_rows(labelled_stays(after).where("staff_id IS NULL OR location_id IS NULL"), [])
 
 
-def test_a_stream_builds_the_same_warehouse(spark, tmp_path, at_once):
-    landing, folder = tmp_path / "landing", str(tmp_path / "warehouse")
-    history, others = RAW_TABLES[:1], RAW_TABLES[1:]
-    deliveries = (
-        awkward_batches(BATCHES[:3], history) | awkward_batches(BATCHES[:2], others),
-        awkward_batches(BATCHES[:1]),
-        awkward_batches(BATCHES[3:], history) | awkward_batches(BATCHES[2:], others),
-    )
-    for delivery in deliveries:
-        catch_up(keep_warehouse(spark, write_extracts(landing, delivery), folder))
-    assert_same_warehouse(TableStore(spark, folder), at_once)
+def test_a_stream_builds_the_same_warehouse(eventful, at_once):
+    assert_same_warehouse(eventful[stream_in_pieces].result(), at_once)
 
 
 @pytest.mark.parametrize(
