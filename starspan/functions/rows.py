@@ -26,6 +26,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to Parquet."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def first_label(conditions: dict[str, Column]) -> Column:
     """The first label whose condition holds, else null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -27,7 +27,8 @@ _FEATURES = (*_CATEGORIES, "log_allowance")
 _HASHED_FEATURES = 2**14
 # Lets the logarithm cope with items that took no time at all.
 _SHORTEST_DAYS = 0.1
-# Sums differ in their last bits with the order in which tasks finish; rounding hides that.
+_EXAMPLES_PER_TASK = 1_000_000
+# Sums over several tasks differ in their last bits with the order in which those finish.
 _DECIMALS = 4
 
 
@@ -68,11 +69,11 @@ def predict_completion_days(
         "actual_days", F.when(days >= 0, days)
     )
     training, scored = _split(items, scored_from)
-    log_days = F.log(F.col("actual_days") + _SHORTEST_DAYS)
+    log_days = F.log(F.col("actual_days") + _SHORTEST_DAYS).cast("decimal(18, 9)")
     examples = (
         training.dropna(subset="actual_days")
         .groupBy(*_FEATURES)
-        .agg(F.avg(log_days).alias("label"), F.count("*").alias("count"))
+        .agg(F.avg(log_days).cast("double").alias("label"), F.count("*").alias("count"))
     )
     expected = F.greatest(F.exp("prediction") - _SHORTEST_DAYS, F.lit(0.0))
     return _predict(LinearRegression(), examples, scored, expected, untrained=0.0).select(
@@ -112,12 +113,15 @@ def _predict(
 ) -> DataFrame:
     """Fit the learner to weighted examples and add its ``estimate`` to the scored items.
 
-    The penalty weighs as much as one example, which keeps rare topics close to the average.
+    The penalty weighs as much as one example, which keeps rare topics close to the average. The
+    examples are put in a fixed order, so the same items always give the same model.
     """
     examples = cut_lineage(examples)
-    (weight,) = examples.agg(F.sum("count")).first()
-    if not weight:
+    size, weight = examples.agg(F.count("*"), F.sum("count")).first()
+    if not size:
         return scored.withColumn("estimate", F.lit(untrained))
+    tasks = 1 + size // _EXAMPLES_PER_TASK
+    examples = examples.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES, "label")
     encoder = FeatureHasher(
         inputCols=[*_FEATURES],
         categoricalCols=[*_CATEGORIES],

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starspan.functions.rows import all_present, quoted
 from starspan.functions.text import names_where
 from starspan.sources.tables import union_all
 
@@ -21,17 +22,17 @@ class Rule:
 
 def not_null(column: str) -> Rule:
     """The column needs a value. Empty text is one."""
-    return Rule(column, "not_null", f"`{column}` IS NULL")
+    return Rule(column, "not_null", f"{quoted(column)} IS NULL")
 
 
 def max_length(column: str, limit: int) -> Rule:
     """The text has at most ``limit`` code points, trailing spaces not counted."""
-    return Rule(column, "max_length", f"length(rtrim(`{column}`)) > {limit}")
+    return Rule(column, "max_length", f"length(rtrim({quoted(column)})) > {limit}")
 
 
 def in_range(column: str, low: int, high: int) -> Rule:
     """The number lies from ``low`` to ``high``, both included."""
-    return Rule(column, "range", f"`{column}` NOT BETWEEN {low} AND {high}")
+    return Rule(column, "range", f"{quoted(column)} NOT BETWEEN {low} AND {high}")
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
@@ -55,7 +56,7 @@ def rule_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The non-null keys with several rows, with their ``row_count`` and ``distinct_rows``."""
-    copies = rows.dropna(subset=[*key]).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = rows.where(all_present(key)).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     counts = copies.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
@@ -70,7 +71,7 @@ def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     conflicts = names_where({name: disagrees(name) for name in rows.columns if name not in key})
     return (
-        rows.dropna(subset=[*key])
+        rows.where(all_present(key))
         .distinct()
         .groupBy(*key)
         .agg(F.count("*").alias("distinct_rows"), conflicts.alias("conflict_columns"))

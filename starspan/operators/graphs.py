@@ -1,7 +1,8 @@
 """Walks along links between rows: hierarchies, connected groups and random walks.
 
-Each pass is a join and an aggregation. Checkpoints keep the plans short, and limit what has to be
-repeated when an executor is lost.
+Each pass is a join and an aggregation, saved in the shared folder so that plans stay short and a
+lost executor costs little. Passes that join a table to itself are saved as Parquet: a checkpoint
+would keep the optimizer's estimate of the size, which squares with every such join.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starspan.operators.skew import lookup
-from starspan.sources.scratch import cut_lineage
+from starspan.sources.scratch import cut_lineage, staging_area
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -25,20 +26,12 @@ def ancestors(parents: DataFrame) -> DataFrame:
     paths = parents.where(F.col("parent") != F.col("node")).select(
         "node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")
     )
-    reach = 1
-    while not (farthest := paths.where(F.col("depth") == reach)).isEmpty():
-        halfway = farthest.select("node", F.col("ancestor").alias("via"))
-        onwards = paths.select(
-            F.col("node").alias("via"), "ancestor", (F.col("depth") + reach).alias("depth")
-        )
-        longer = lookup(halfway, onwards, ["via"], "inner").drop("via")
-        paths = cut_lineage(
-            paths.unionByName(longer.where(F.col("node") != F.col("ancestor")))
-            .groupBy("node", "ancestor")
-            .agg(F.min("depth").alias("depth"))
-        )
-        reach *= 2
-    return own.unionByName(paths)
+    with staging_area(parents.sparkSession) as stage:
+        reach = 1
+        while not paths.where(F.col("depth") == reach).isEmpty():
+            paths = stage(_doubled(paths, reach))
+            reach *= 2
+        return own.unionByName(cut_lineage(paths))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,14 +42,49 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of links never grows, and a long chain needs a logarithmic number of passes.
     """
     one, other = links.columns
-    links = cut_lineage(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        .distinct()
+    downwards = links.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    )
+    with staging_area(links.sparkSession) as stage:
+        links = stage(downwards.distinct())
+        while not _is_stars(links):
+            links = stage(_small_star(stage(_large_star(links))))
+        return cut_lineage(links)
+
+
+def absorption_odds(
+    moves: DataFrame, endings: DataFrame, outcomes: Sequence[str], steps: int
+) -> DataFrame:
+    """The probability that a random walk reaches each outcome within a number of steps.
+
+    Args:
+        moves: ``state``, ``next_state`` and ``probability``, for the states that a walk leaves.
+        endings: Each ``state`` in which a walk stops, with 1.0 or 0.0 in every outcome column.
+
+    Returns:
+        ``state`` and the outcome columns. States from which no ending is in reach get no row.
+    """
+    # A walk that has ended stays where it is. Each step is then one join and one shuffle.
+    stay_put = endings.selectExpr("state", "state AS next_state", "1D AS probability")
+    moves = cut_lineage(moves.unionByName(stay_put))
+    expected = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in outcomes]
+    odds = endings
+    for step in range(1, steps + 1):
+        ahead = odds.withColumnRenamed("state", "next_state").hint("shuffle_hash")
+        odds = moves.join(ahead, "next_state").groupBy("state").agg(*expected)
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            odds = cut_lineage(odds)
+    return odds.withColumns({name: F.least(name, F.lit(1.0)) for name in outcomes})
+
+
+def _doubled(paths: DataFrame, reach: int) -> DataFrame:
+    """All shortest paths of up to twice the reach, given those of up to the reach."""
+    halfway = paths.where(F.col("depth") == reach).select("node", F.col("ancestor").alias("via"))
+    onwards = paths.select(
+        F.col("node").alias("via"), "ancestor", (F.col("depth") + reach).alias("depth")
     )
-    while not _is_stars(links):
-        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
-    return links
+    longer = lookup(halfway, onwards, ["via"], "inner").where("node != ancestor").drop("via")
+    return paths.unionByName(longer).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -87,28 +115,3 @@ def _is_stars(links: DataFrame) -> bool:
         F.count("*").alias("links"), F.count_if(F.col("role") == "node").alias("roots")
     )
     return degrees.where("roots > 0 AND links > 1").isEmpty()
-
-
-def absorption_odds(
-    moves: DataFrame, endings: DataFrame, outcomes: Sequence[str], steps: int
-) -> DataFrame:
-    """The probability that a random walk reaches each outcome within a number of steps.
-
-    Args:
-        moves: ``state``, ``next_state`` and ``probability``, for the states that a walk leaves.
-        endings: Each ``state`` in which a walk stops, with 1.0 or 0.0 in every outcome column.
-
-    Returns:
-        ``state`` and the outcome columns. States from which no ending is in reach get no row.
-    """
-    # A walk that has ended stays where it is. Each step is then one join and one shuffle.
-    stay_put = endings.selectExpr("state", "state AS next_state", "1D AS probability")
-    moves = cut_lineage(moves.unionByName(stay_put))
-    expected = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in outcomes]
-    odds = endings
-    for step in range(1, steps + 1):
-        ahead = odds.withColumnRenamed("state", "next_state").hint("shuffle_hash")
-        odds = moves.join(ahead, "next_state").groupBy("state").agg(*expected)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            odds = cut_lineage(odds)
-    return odds

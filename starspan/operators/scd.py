@@ -74,9 +74,11 @@ def dimension_changes(
 ) -> DataFrame:
     """The versions that merging the source adds to the target or alters in it.
 
-    Members that the source lacks are left alone, and no version is ever removed. A batch older
-    than those already merged is fitted in, splitting and re-dating versions but keeping their keys,
-    provided that the source also repeats the batches after it.
+    In the target, a member's versions must follow on without gaps and end in an open one, as merges
+    leave them. Members that the source lacks are left alone, and no version is ever removed.
+
+    A batch older than those already merged is fitted in, splitting and re-dating versions but
+    keeping their keys, provided that the source also repeats the batches after it.
     """
     timeline = _with_latest_overwrite(_timeline(target, source, spec), spec)
     if target is not None:

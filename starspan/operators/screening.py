@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starspan.functions.rows import all_of, fingerprint, first_label, quoted
+from starspan.functions.rows import all_present, fingerprint, first_label, quoted
 from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.schemas import BATCH
 
@@ -23,7 +23,7 @@ def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     payload = [quoted(name) for name in rows.columns if name not in (*key, BATCH)]
     differ = "min(_content) != max(_content)"
     return (
-        rows.dropna(subset=[*key])
+        rows.where(all_present(key))
         .withColumn("_content", fingerprint(rows.columns))
         .groupBy(*key, BATCH)
         .agg(
@@ -44,7 +44,7 @@ def unusable_rows(
     """The rows that `snapshots` leaves out or that have a named fault, with their ``reason``."""
     conflicts = screen(rows, key).where("is_conflict").select(*key, BATCH, "is_conflict")
     reasons = {
-        "null_key": ~all_of(F.isnotnull(name) for name in key),
+        "null_key": ~all_present(key),
         "conflicting_rows": F.col("is_conflict"),
         **(faults or {}),
     }

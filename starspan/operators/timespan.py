@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starspan.functions.clock import instant, round_to_second
+from starspan.functions.rows import all_present
 from starspan.operators.numbering import with_new_keys
 from starspan.operators.screening import best_rows
 from starspan.operators.skew import HotKeys, lookup
@@ -54,7 +55,7 @@ class TimespanSpec:
     @property
     def first_delivery(self) -> tuple[str, ...]:
         """The columns that a span takes from one and the same delivery."""
-        return (*_present(self.batch and "first_loaded_at"), *self.attributes)
+        return (*_optional(self.batch and "first_loaded_at"), *self.attributes)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -64,7 +65,7 @@ class TimespanSpec:
         entity's next span. ``end_ts`` is the earlier of the two but never before the start, and
         null while the span is open. An entity's last span ``is_current``, even if it is closed.
         """
-        delivered = (*_present(self.row_id), *self.grain, *_present(self.tiebreak))
+        delivered = (*_optional(self.row_id), *self.grain, *_optional(self.tiebreak))
         timing = ("reported_end_ts", "next_start_ts", "end_ts", "is_current")
         return (*delivered, *self.first_delivery, *timing)
 
@@ -77,12 +78,12 @@ class TimespanSpec:
 def deliveries(source: DataFrame, spec: TimespanSpec) -> DataFrame:
     """The source's usable rows under the fact's column names."""
     reported_end = round_to_second(F.col(spec.end)) if spec.end else instant(None)
-    return source.dropna(subset=[*spec.entity, spec.state, spec.start]).select(
+    return source.where(all_present([*spec.entity, spec.state, spec.start])).select(
         *spec.entity,
         round_to_second(F.col(spec.start)).alias("start_ts"),
         spec.state,
-        *_present(spec.tiebreak),
-        *(F.col(batch).alias("first_loaded_at") for batch in _present(spec.batch)),
+        *_optional(spec.tiebreak),
+        *(F.col(batch).alias("first_loaded_at") for batch in _optional(spec.batch)),
         *spec.attributes,
         reported_end.alias("reported_end_ts"),
     )
@@ -95,7 +96,7 @@ def distinct_spans(source: DataFrame, spec: TimespanSpec) -> DataFrame:
 
 def last_spans(source: DataFrame, spec: TimespanSpec) -> DataFrame:
     """Each entity's last span, found by aggregation rather than by ordering all of them."""
-    spans = distinct_spans(source, spec).select(*spec.grain, *_present(spec.tiebreak))
+    spans = distinct_spans(source, spec).select(*spec.grain, *_optional(spec.tiebreak))
     return best_rows(spans, spec.entity, spec.order()).select(*spec.grain)
 
 
@@ -166,7 +167,7 @@ def timespan_changes(
         changes = spans.withColumn("_stored", F.when(F.lit(False), values))
     else:
         stored = _affected_spans(target, arrivals, spec, hot).withColumn("_stored", values)
-        spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_present(spec.row_id)])
+        spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_optional(spec.row_id)])
         # Chaining reads the spans of hot entities a second time.
         spans = _chain(cut_lineage(spans) if hot else spans, in_order)
         changes = spans.where(~values.eqNullSafe(F.col("_stored")))
@@ -180,20 +181,21 @@ def timespan_changes(
     ).drop("_stored")
     if spec.row_id is None:
         return changes
-    order = [*_present(spec.batch and "first_loaded_at"), *spec.grain]
+    order = [*_optional(spec.batch and "first_loaded_at"), *spec.grain]
     return with_new_keys(changes, spec.row_id, order, target)
 
 
-def _present(name: str | None) -> tuple[str, ...]:
+def _optional(name: str | None) -> tuple[str, ...]:
     return (name,) if name else ()
 
 
 def _combine(rows: DataFrame, spec: TimespanSpec, carried: Sequence[str] = ()) -> DataFrame:
     """Reduce the deliveries of each span to one row. At most one has the ``carried`` columns."""
-    # A plain minimum gives the first field too, and spares a sort if the others are not selected.
     earliest = F.min(F.struct(*spec.first_delivery))
+    # A plain minimum gives that struct's first field too, and needs no sort to do so.
+    least = (*_optional(spec.tiebreak), *spec.first_delivery[:1])
     return rows.groupBy(*spec.grain).agg(
-        *(F.min(name).alias(name) for name in (*_present(spec.tiebreak), *spec.first_delivery[:1])),
+        *(F.min(name).alias(name) for name in least),
         *(earliest[name].alias(name) for name in spec.first_delivery[1:]),
         F.max("reported_end_ts").alias("reported_end_ts"),
         *(F.first(name, True).alias(name) for name in carried),

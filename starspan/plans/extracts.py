@@ -35,6 +35,11 @@ class Extracts:
         """The tables ``<folder>/<name>.parquet``: files, or folders that may be split by batch."""
         return cls(spark, lambda name: read_table(spark, f"{folder}/{name}.parquet", SCHEMAS[name]))
 
+    @classmethod
+    def of(cls, **tables: DataFrame) -> "Extracts":
+        """Tables from anywhere else, such as a catalog, other file formats or a micro-batch."""
+        return cls(next(iter(tables.values())).sparkSession, tables.__getitem__)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 

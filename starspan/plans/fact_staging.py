@@ -15,7 +15,6 @@ from starspan.operators.star import (
     with_date_time_keys,
     with_version_keys,
 )
-from starspan.operators.three_step import ThreeStepSpec, merge_three_step
 from starspan.plans.dimension_load import dimension_table, load_dimensions
 from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, STATUS, WORK_ITEM
 from starspan.plans.extracts import Extracts, consume_batches
@@ -33,16 +32,11 @@ TO_STATUS = Link(STATUS.spec, ("status_id",), "status_sk", current_only=True)
 FACT_LINKS = (TO_ITEM, TO_STAFF, TO_LOCATION, TO_STATUS)
 SURROGATE_KEYS = tuple(link.key for link in FACT_LINKS)
 
-LEGACY_RULES = ThreeStepSpec(
-    identity=("staff_sk", "work_item_sk", *START_KEYS, "status_sk"),
-    entity=("staff_sk", "location_sk", "work_item_sk"),
-    guard=("staff_sk", "work_item_sk"),
-)
+# Staging flags one row as current for each of these.
+STAGED_ENTITY = (BATCH, *ITEM_KEY, "location_id")
 
 STAGED_FACT = Table("stg_fact", part_by=BATCH)
 REJECTED_HISTORY = Table("rejected_history", part_by=BATCH)
-# All three steps match within one item version, so a batch concerns only its versions' parts.
-LEGACY_FACT = Table("legacy_fact", part_by=WORK_ITEM.table.part_by)
 
 # Each version that a staged row points to, in the source's terms rather than by surrogate key.
 _VERSIONS = (
@@ -113,23 +107,35 @@ def rejected_rows(linked: DataFrame) -> DataFrame:
     return linked.where(F.isnotnull("reason")).select(*HISTORY_COLUMNS, "reason")
 
 
+def with_reported_keys(history: DataFrame) -> DataFrame:
+    """Add the calendar keys of each history row's own start and end."""
+    start, end = round_to_second(F.col("start_date")), round_to_second(F.col("end_date"))
+    return with_date_time_keys(history.withColumns({"start_ts": start, "end_ts": end}))
+
+
 def staged_rows(linked: DataFrame, hot: HotKeys) -> DataFrame:
     """Distinct accepted rows with calendar keys, the latest per batch, item and office flagged."""
-    periods = accepted_rows(linked).withColumns(
-        {
-            "start_ts": round_to_second(F.col("start_date")),
-            "end_ts": round_to_second(F.col("end_date")),
-        }
-    )
-    keyed = with_date_time_keys(periods).select(
+    keyed = with_reported_keys(accepted_rows(linked)).select(
         BATCH, *_VERSIONS, *SURROGATE_KEYS, *START_KEYS, *END_KEYS
     )
-    return flag_current(keyed.distinct(), [BATCH, *ITEM_KEY, "location_id"], "status_id", hot)
+    return flag_current(keyed.distinct(), STAGED_ENTITY, "status_id", hot)
+
+
+def staged_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
+    """The stored `staged_rows` of all batches, after adding those of any new ones."""
+
+    def stage(store: TableStore, batches: Extracts) -> None:
+        linked = link_history(batches, dimensions)
+        store.append(STAGED_FACT, staged_rows(linked, hot_items(batches)))
+
+    return consume_batches(raw, "raw_state_history", folder, stage).read(STAGED_FACT)
 
 
 def fact_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dimensions, then stage each batch of history as fact rows that point into them."""
-    return _stage(spark, data_dir, output_folder(spark, output_dir)).drop(*SURROGATE_KEYS)
+    raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
+    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+    return staged_fact(raw, dimensions, f"{folder}/staged").drop(*SURROGATE_KEYS)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,31 +148,3 @@ def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     store = consume_batches(raw, "raw_state_history", f"{folder}/quarantine", quarantine)
     return store.read(REJECTED_HISTORY)
-
-
-def fact_merge_three_step(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Build the fact by the legacy rules, one batch at a time, to match a warehouse built so."""
-    folder = output_folder(spark, output_dir)
-    staged = Extracts(spark, {STAGED_FACT.name: _stage(spark, data_dir, folder)}.get)
-
-    def merge(store: TableStore, batch: Extracts) -> None:
-        source = batch[STAGED_FACT.name].drop(BATCH)
-        hot = staged.hot_keys(STAGED_FACT.name, TO_ITEM.key)
-        merged = merge_three_step(store.beside(LEGACY_FACT, source), source, LEGACY_RULES, hot)
-        store.replace_parts(LEGACY_FACT, merged)
-
-    store = consume_batches(staged, STAGED_FACT.name, f"{folder}/fact", merge, batches_per_load=1)
-    return store.read(LEGACY_FACT).drop(*SURROGATE_KEYS).distinct()
-
-
-def _stage(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    raw = Extracts.in_folder(spark, data_dir)
-    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
-
-    def stage(store: TableStore, batches: Extracts) -> None:
-        linked = link_history(batches, dimensions)
-        store.append(STAGED_FACT, staged_rows(linked, hot_items(batches)))
-
-    return consume_batches(raw, "raw_state_history", f"{folder}/staged", stage).read(STAGED_FACT)

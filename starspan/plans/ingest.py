@@ -23,7 +23,7 @@ def ingest(landed: Extracts, name: str, output_dir: str | None = None) -> TableS
 
     A row that does not fit is set aside whole; no value is ever cut to fit.
     """
-    broken = broken_rules(COLUMN_RULES[name])
+    broken = broken_rules(COLUMN_RULES.get(name, ()))
 
     def append(store: TableStore, batches: Extracts) -> None:
         misfits = batches[name].withColumn("broken_rules", broken).dropna(subset="broken_rules")

@@ -30,9 +30,9 @@ from starspan.plans.fact_staging import (
 from starspan.plans.facts import fact_table, merge_fact
 from starspan.plans.tracker import STAYS
 from starspan.sources.schemas import BATCH, RAW_TABLES
-from starspan.sources.scratch import output_folder, staging_folder
+from starspan.sources.scratch import output_folder, staging_area
 from starspan.sources.store import Table, TableStore
-from starspan.sources.tables import literal_table, stack, union_all, write_table
+from starspan.sources.tables import literal_table, stack, union_all
 
 STAR_STAYS = replace(STAYS, attributes=("location_id", *SURROGATE_KEYS), row_id="rn")
 
@@ -230,9 +230,8 @@ def _merge_all_dimensions(store: TableStore, raw: Extracts, batches: list[dateti
 
 def _merge_history(store: TableStore, raw: Extracts) -> DataFrame:
     """Stage the history once, then merge what is accepted and quarantine the rest."""
-    with staging_folder(store.spark) as staging:
-        linked = link_history(raw, store).select(*HISTORY_COLUMNS, *SURROGATE_KEYS, "reason")
-        linked = write_table(linked, f"{staging.path}/history")
+    with staging_area(store.spark) as stage:
+        linked = stage(link_history(raw, store).select(*HISTORY_COLUMNS, *SURROGATE_KEYS, "reason"))
         rewritten, _ = run_together(
             store.spark,
             lambda: merge_fact(store, accepted_rows(linked), STAR_STAYS),

@@ -3,10 +3,13 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starspan.sources.files import TemporaryFolder
+from starspan.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,9 +38,15 @@ def output_folder(spark: SparkSession, given: str | None = None) -> str:
     return str(given) if given else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def staging_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder for the staging tables of one load, removed when its ``with`` block ends."""
-    return TemporaryFolder(spark, shared_folder(spark), "staging")
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that writes rows to the shared folder and returns them as written.
+
+    Its tables last until the ``with`` block ends. Unlike checkpoints they are read by column, and
+    the optimizer knows their true size.
+    """
+    with TemporaryFolder(spark, shared_folder(spark), "staging") as folder:
+        yield lambda rows: write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

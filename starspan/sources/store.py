@@ -46,6 +46,11 @@ def month_of(column: str) -> str:
     return f"trunc(CAST({column} AS DATE), 'month')"
 
 
+def id_range_of(column: str) -> str:
+    """A `Table.part_by` expression that keeps neighbouring ids together, in at most 256 parts."""
+    return f"pmod(shiftright({column}, 24), 256)"
+
+
 class TableStore:
     """The tables last published in a folder, together with this object's unpublished writes.
 
@@ -103,10 +108,11 @@ class TableStore:
         self._parts[table.name] = {part: [path] for part, path in written.items()}
         return self.read(table)
 
-    def replace_parts(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole content of the parts in which they lie."""
+    def replace_parts(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole content of the parts in which they lie; return them as stored."""
         written = self._write(table, rows)
         self._parts[table.name] |= {part: [path] for part, path in written.items()}
+        return self.read(table, written)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, and return them as stored."""

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date as extracts land.
 
 History can arrive months late and can carry starts decades ahead, so no watermark could tell when
-to forget it. What these jobs must remember therefore lives in stored tables, split by month or
-batch so that a micro-batch reads only the parts that it concerns.
+to forget it. What these jobs must remember therefore lives in stored tables, split by month,
+batch or id so that a micro-batch reads only the parts that it concerns.
 """

@@ -36,7 +36,7 @@ def keep_dimension(source: DataFrame, folder: str, load: DimensionLoad) -> DataS
     """Keep a dimension that needs no other table. Batches that arrive together each count."""
 
     def merge(store: TableStore, rows: DataFrame) -> None:
-        raw = Extracts(store.spark, {load.source: rows}.__getitem__)
+        raw = Extracts.of(**{load.source: rows})
         for batches in _new_loads(store, raw, load.source):
             merge_dimensions(store, raw, [load], batches)
             store.record(batches)
@@ -48,7 +48,7 @@ def keep_sla_alerts(items: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `SLA_ALERTS`: when an extract first showed each item overdue, and when that ended."""
 
     def review(store: TableStore, rows: DataFrame) -> None:
-        raw = Extracts(store.spark, {"raw_work_item": rows}.__getitem__)
+        raw = Extracts.of(raw_work_item=rows)
         for batches in _new_loads(store, raw, "raw_work_item"):
             arrivals = snapshots(raw.only(batches)["raw_work_item"], ITEM_KEY)
             store.upsert(SLA_ALERTS, _alert_changes(store.get(SLA_ALERTS), arrivals))

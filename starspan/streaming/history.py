@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starspan.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, floor_to
-from starspan.operators.skew import lookup
 from starspan.operators.timespan import TimespanSpec
 from starspan.plans.facts import merge_fact
 from starspan.plans.tracker import ITEM_KEY, STAYS
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore, month_of
+from starspan.sources.store import Table, TableStore, id_range_of, month_of
 from starspan.sources.tables import union_all
 from starspan.streaming.upkeep import append_unseen, keep_up
 
-STATUS_BOARD = Table("status_board", ITEM_KEY)
+STATUS_BOARD = Table("status_board", ITEM_KEY, id_range_of("work_item_id"))
 HOURLY_ACTIVITY = Table("hourly_activity", ("window_start", "status_id"), month_of("window_start"))
-BURSTS = Table("bursts", ITEM_KEY)
+BURSTS = Table("bursts", ITEM_KEY, id_range_of("work_item_id"))
 
 _SEEN_CHANGES = Table("changes", (*ITEM_KEY, "status_id", "start_date"), month_of("start_date"))
-_ITEM_ACTIVITY = Table("item_activity", ("window_start", *ITEM_KEY), month_of("window_start"))
+_ITEM_ACTIVITY = Table("item_activity", ("window_start", *ITEM_KEY), id_range_of("work_item_id"))
 
 
 def keep_fact(source: DataFrame, folder: str, spec: TimespanSpec = STAYS) -> DataStreamWriter:
@@ -71,22 +70,22 @@ def keep_bursts(
 
     def detect(store: TableStore, rows: DataFrame) -> None:
         changes = append_unseen(store, _SEEN_CHANGES, rows)
-        _tally(store, _ITEM_ACTIVITY, changes, gap)
-        touched = changes.select(*ITEM_KEY).distinct()
-        spells = _spells(lookup(store.read(_ITEM_ACTIVITY), touched, ITEM_KEY, "semi"), gap)
+        windows = _tally(store, _ITEM_ACTIVITY, changes, gap)
+        spells = _spells(windows.join(changes.select(*ITEM_KEY).distinct(), [*ITEM_KEY]), gap)
+        # Bursts only grow or join, so an item's new bursts always replace all of its old ones.
         store.upsert(BURSTS, spells.where(F.col("change_count") >= least_changes))
 
     return keep_up(history.select(*_SEEN_CHANGES.key), folder, detect)
 
 
-def _tally(store: TableStore, table: Table, changes: DataFrame, window_seconds: int) -> None:
-    """Add new changes to the stored counts of their windows."""
+def _tally(store: TableStore, table: Table, changes: DataFrame, window_seconds: int) -> DataFrame:
+    """Add new changes to the stored counts of their windows, and return the parts concerned."""
     start = F.col("start_date")
     tallies = changes.withColumn("window_start", floor_to(start, window_seconds)).select(
         *table.key, F.lit(1).alias("change_count"), start.alias("first_ts"), start.alias("last_ts")
     )
     stored = store.beside(table, tallies)
-    store.replace_parts(table, _summed(union_all([tallies, stored]), table.key))
+    return store.replace_parts(table, _summed(union_all([tallies, stored]), table.key))
 
 
 def _summed(tallies: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
-from starspan.sources.scratch import output_folder, shared_folder, staging_folder
+from starspan.sources.scratch import output_folder, shared_folder, staging_area
 from starspan.sources.store import Table, TableStore, month_of
 from starspan.sources.tables import (
     MissingColumnsError,
@@ -114,11 +115,11 @@ def test_pending_batches_go_oldest_first(spark, tmp_path):
 def test_work_stays_in_the_shared_folder_and_staging_is_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark).startswith(shared)
-    with pytest.raises(ZeroDivisionError), staging_folder(spark) as staging:
-        assert staging.path.startswith(shared)
-        write_table(spark.range(1), f"{staging.path}/table")
+    with pytest.raises(ZeroDivisionError), staging_area(spark) as stage:
+        staged = Path(urlparse(stage(spark.range(1)).inputFiles()[0]).path)
+        assert staged.exists() and staged.is_relative_to(shared)
         raise ZeroDivisionError
-    assert not Path(staging.path).exists()
+    assert not staged.parent.parent.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from starspan.jobs import all_jobs
 from starspan.plans import seeding
 from starspan.plans.change_tracking import REPORTING_LINE, backfill_effects

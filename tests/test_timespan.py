@@ -8,8 +8,8 @@ import pytest
 from starspan.operators.star import flag_current, flag_current_as_text, with_date_time_keys
 from starspan.operators.three_step import ThreeStepSpec, merge_three_step
 from starspan.operators.timespan import TimespanSpec, merge_timespan, timespan_changes
-from starspan.plans.fact_staging import fact_merge_three_step
-from starspan.sources.scratch import cut_lineage
+from starspan.plans.legacy import fact_merge_three_step, legacy_merge_drift
+from starspan.sources.scratch import cut_lineage, output_folder
 from starspan.sources.tables import literal_table
 from starspan.sql_text import sql_text
 from tests.support import assert_rows, june, run_sql
@@ -219,8 +219,41 @@ def three_steps_row_by_row(staged: list[dict]) -> set[tuple]:
     return {tuple(row.values())[1:] for row in fact}
 
 
-def test_the_legacy_job_equals_a_row_by_row_merge(spark, sample_dir, awkward_dir, for_each):
+def drift_row_by_row(stays: list[dict], legacy: set[tuple]) -> list[tuple]:
+    """The stays that the legacy fact lacks, doubles, or ends or flags differently."""
+    endings = {}
+    for item, *_, status, start_date, start_time, end_date, end_time, current in legacy:
+        ending = (end_date, end_time, current)
+        endings.setdefault((item, status, start_date, start_time), []).append(ending)
+
+    drift = []
+    for stay in (stay for stay in stays if stay["start_date_key"] != -1):
+        item, start, status, end, current, start_date, start_time, *end_keys = stay.values()
+        found = endings.get((item, status, start_date, start_time), [])
+        if len(found) != 1:
+            finding = "doubled" if found else "lost"
+        elif [*found[0][:2]] != end_keys:
+            finding = "end_differs"
+        else:
+            finding = "flag_differs" if found[0][2] != current else None
+        drift += [(item, start, status, end, current, len(found), finding)] * bool(finding)
+    return drift
+
+
+def test_the_legacy_jobs_equal_a_row_by_row_merge(spark, sample_dir, awkward_dir, for_each):
+    stays = f"""
+        WITH periods AS (
+            SELECT work_item_id, start_ts, status_id, end_ts, is_current
+            FROM ({sql_text("star_stays")})
+        )
+        {sql_text("keyed_periods")}
+    """
+
     @for_each([sample_dir, awkward_dir])
     def check(data_dir):
-        expected = three_steps_row_by_row(run_sql(sql_text("fact_stage"), data_dir))
-        assert_rows(fact_merge_three_step(spark, data_dir), expected)
+        folder = output_folder(spark)
+        legacy = three_steps_row_by_row(run_sql(sql_text("fact_stage"), data_dir))
+        assert_rows(fact_merge_three_step(spark, data_dir, folder), legacy)
+        drift = drift_row_by_row(run_sql(stays, data_dir), legacy)
+        assert len({row[-1] for row in drift}) >= 3
+        assert_rows(legacy_merge_drift(spark, data_dir, folder), drift)
