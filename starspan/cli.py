@@ -5,11 +5,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args, get_origin
 
 from starspan.jobs import all_jobs
 from starspan.session import build_session
 from starspan.sources.tables import write_table
 
+_UNSET_MEANS = {
+    "output_dir": "where the job keeps its tables; default: a new folder in spark.checkpoint.dir",
+    "batches_per_load": "how many batches are published together; default: all pending ones",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its result."""
@@ -28,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starspan", description="Load and query the warehouse.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in sorted(all_jobs().items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -39,13 +45,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    """One option per optional parameter, parsed like its default."""
+    """One option per optional parameter, parsed as its annotation says."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if name == "output_dir":
-            command.add_argument(flag, help="where the job keeps its tables")
-        elif isinstance(default, tuple):
-            command.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
-        else:
-            parse = type(default).fromisoformat if isinstance(default, date) else type(default)
-            command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=kind.fromisoformat if issubclass(kind, date) else kind,
+            nargs="*" if get_origin(parameter.annotation) is Sequence else None,
+            default=parameter.default,
+            help=_UNSET_MEANS.get(name, "default: %(default)s"),
+        )

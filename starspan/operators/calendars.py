@@ -19,6 +19,9 @@ _DAY_SUFFIXES = {"st": (1, 21, 31), "nd": (2, 22), "rd": (3, 23)}
 _QUARTER_NAMES = ("First", "Second", "Third", "Fourth")
 _LEGACY_QUARTER_NAMES = ("First", "second", "third", "fourth")
 
+# The calendars are small however large the cluster is.
+_FILES = 4
+
 
 def date_dimension(
     spark: SparkSession,
@@ -67,7 +70,7 @@ def date_dimension(
             "quarter_name": F.element_at(F.lit([*_LEGACY_QUARTER_NAMES]), F.quarter(day)),
         }
     days = (
-        spark.range(0, (last_day - first_day).days + 1, numPartitions=1)
+        spark.range(0, (last_day - first_day).days + 1, numPartitions=_FILES)
         .select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date"))
         .select(*(value.alias(name) for name, value in columns.items()))
     )
@@ -98,7 +101,7 @@ def time_dimension(spark: SparkSession, *, legacy: bool = False) -> DataFrame:
         "hhmmss": text,
     }
     seconds = (
-        spark.range(0, SECONDS_PER_DAY, numPartitions=1)
+        spark.range(0, SECONDS_PER_DAY, numPartitions=_FILES)
         .select(from_seconds(F.col("id")).alias("time"))
         .select(*(value.alias(name) for name, value in columns.items()))
     )

@@ -76,7 +76,10 @@ def earliest_snapshots(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def snapshot_periods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`snapshots` with the batches of the key's previous and next snapshot, null at either end."""
+    """`snapshots` with the batches of the key's previous and next snapshot, null at either end.
+
+    A key has one snapshot per batch at most, so its window is small however many rows it had.
+    """
     by_batch = Window.partitionBy(*key).orderBy(BATCH)
     return snapshots(rows, key).withColumns(
         {

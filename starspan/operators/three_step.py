@@ -4,8 +4,8 @@ It exists to reproduce a warehouse that was loaded by these rules, faults includ
 of state that fall on the same day or at the same clock time, and can leave periods overlapping.
 New warehouses should use `starspan.operators.timespan`.
 
-Both sides have the four date and time keys and ``is_current``. The source has at most one current
-row per entity. Every join is to a side that was first reduced to one row per key.
+Both sides have the four date and time keys and ``is_current``. The source's rows are distinct, and
+at most one per entity is current. No join pairs a row with more than one other.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starspan.functions.rows import all_of, any_of
-from starspan.operators.screening import best_rows
 from starspan.operators.skew import NO_HOT_KEYS, HotKeys, lookup
 from starspan.operators.star import END_KEYS, START_KEYS
 from starspan.operators.updates import update_where
@@ -52,9 +51,8 @@ def insert_new(
     target: DataFrame, source: DataFrame, spec: ThreeStepSpec, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Step 1: add source rows of unknown identity, but no current one that the guard blocks."""
-    known = target.select(*spec.identity).distinct()
     guarded = target.where("is_current").select(*spec.guard).distinct()
-    unknown = lookup(source, known, spec.identity, "anti")
+    unknown = lookup(source, target.select(*spec.identity), spec.identity, "anti")
     allowed = lookup(unknown, guarded, spec.guard, "anti", where=F.col("is_current"), hot=hot)
     return target.unionByName(cut_lineage(allowed))
 
@@ -89,7 +87,8 @@ def close_intervals(target: DataFrame, source: DataFrame, spec: ThreeStepSpec) -
     end_date, end_time = END_KEYS
     copied = (*END_KEYS, "is_current")
     candidates = (
-        best_rows(source.select(*period, *copied), [*period, end_date], [end_time, "is_current"])
+        source.groupBy(*period, end_date)
+        .agg(F.max(end_time).alias(end_time), F.max_by("is_current", end_time).alias("is_current"))
         .groupBy(*period)
         .agg(F.collect_list(F.struct(*copied)).alias("_ends"))
     )

@@ -64,13 +64,18 @@ def log_step(step: str, batches: Sequence[datetime]) -> None:
     _log.info("%s: %s", step, ", ".join(map(str, batches)))
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches_per_load: int | None = None,
+) -> DataFrame:
     """Load every complete batch that the warehouse lacks, and return its stays with their labels.
 
-    Running it again on the same folders loads only what has landed since.
+    Running it again on the same folders loads only what has landed since. See `run_load`.
     """
-    raw = Extracts.in_folder(spark, data_dir)
-    return labelled_stays(run_load(raw, output_folder(spark, output_dir)))
+    raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
+    return labelled_stays(run_load(raw, folder, batches_per_load=batches_per_load))
 
 
 def run_load(
@@ -94,7 +99,8 @@ def run_load(
             ``log``.
     """
     store = TableStore(raw.spark, warehouse_dir)
-    ready, run_no = ready_batches(raw.without(store.batches)), run_no or _next_run_no(store)
+    ready = ready_batches(raw.without(store.batches))
+    run_no = run_no or _next_run_no(store)
     for batches in store.pending_loads(ready, batches_per_load):
         load_batches(store, raw, {batch: ready[batch] for batch in batches}, run_no, on_step)
         store.publish()
@@ -178,10 +184,8 @@ def labelled_stays(store: TableStore, fact: DataFrame | None = None) -> DataFram
 
 def batch_status(raw: Extracts, store: TableStore) -> DataFrame:
     """Every landed batch, ``loaded`` or ``pending``, with what the load log says about it."""
-    sizes = [
-        (batch, sum(tables.values()), [batch] == store.batches[-1:])
-        for batch, tables in raw.inventory().items()
-    ]
+    last = max(store.batches, default=None)
+    sizes = [(batch, sum(rows.values()), batch == last) for batch, rows in raw.inventory().items()]
     schema = f"{BATCH} timestamp_ntz, raw_rows bigint, is_last boolean"
     outcome = F.when(F.isnull("run_no"), "pending").otherwise("loaded")
     return (

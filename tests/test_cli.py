@@ -24,6 +24,12 @@ def test_list_parameters_take_several_values(spark, sample_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+def test_a_job_keeps_its_tables_where_it_is_told(spark, sample_dir, tmp_path, capsys):
+    main(["derive_lookup", sample_dir, "--output-dir", str(tmp_path), "--run-time", "2020-06-01"])
+    assert "2020-06-01 00:00:00" in capsys.readouterr().out
+    assert (tmp_path / "raw_staff_role.parquet").is_dir()
+
+
 def test_help_lists_the_jobs_with_their_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
