@@ -6,7 +6,7 @@ WITH marked AS (
     FROM {{stays}}
     WINDOW in_order AS (PARTITION BY work_item_id ORDER BY stay_no)
 ), numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY work_item_id ORDER BY stay_no) AS run_no
+    SELECT *, (sum(begins::INT) OVER (PARTITION BY work_item_id ORDER BY stay_no))::BIGINT AS run_no
     FROM marked
 )
 SELECT
