@@ -24,3 +24,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``spark-submit`` or settings."""
     builder = SparkSession.builder.appName("starspan")
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

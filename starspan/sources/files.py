@@ -14,6 +14,10 @@ class Folder:
         self._location = self._to_path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._location):

@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starspan.sources.files import TemporaryFolder
-from starspan.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
 
@@ -39,17 +41,37 @@ def output_folder(spark: SparkSession, given: str | None = None) -> str:
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
     """Provide a function that writes rows to the shared folder and returns them as written.
 
     Its tables last until the ``with`` block ends. Unlike checkpoints they are read by column, and
-    the optimizer knows their true size.
+    the optimizer knows their true size. The shuffle files behind a table are released as soon as
+    it is written, so a job needs the disk of its largest step and not of all steps together.
     """
+
+    def stage(rows: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{uuid.uuid4().hex}"
+        with _releasing_shuffles(spark):
+            rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
     with TemporaryFolder(spark, shared_folder(spark), "staging") as folder:
-        yield lambda rows: write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+        yield stage
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
