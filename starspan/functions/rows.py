@@ -36,12 +36,17 @@ def first_label(conditions: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the columns in which the position of a null matters.
+def hashable(rows: DataFrame, columns: Sequence[str] | None = None) -> list[Column]:
+    """Some or all columns in a form that Spark can hash: those that hold maps become text."""
+    return [F.expr(value) for value in _hashable_values(rows, columns)]
+
+
+def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A 64-bit hash of some or all columns, in which the position of a null matters.
 
     ``xxhash64`` alone skips nulls, so that ``('a', null)`` and ``(null, 'a')`` would hash alike.
     """
-    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    values = ", ".join(f"{value}, {value} IS NULL" for value in _hashable_values(rows, columns))
     return F.expr(f"xxhash64({values})")
 
 
@@ -59,3 +64,11 @@ def comparable(rows: DataFrame, columns: Sequence[str], ignore_case: bool = True
             for name in columns
         )
     )
+
+
+def _hashable_values(rows: DataFrame, columns: Sequence[str] | None) -> list[str]:
+    kinds = dict(rows.dtypes)
+    return [
+        f"string({quoted(name)})" if "map<" in kinds[name] else quoted(name)
+        for name in columns or kinds
+    ]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.scratch import cut_lineage, staging_area
 
 _STEPS_PER_CHECKPOINT = 8
@@ -83,7 +83,8 @@ def _doubled(paths: DataFrame, reach: int) -> DataFrame:
     onwards = paths.select(
         F.col("node").alias("via"), "ancestor", (F.col("depth") + reach).alias("depth")
     )
-    longer = lookup(halfway, onwards, ["via"], "inner").where("node != ancestor").drop("via")
+    joined = lookup(halfway, onwards, ["via"], "inner", hot=HotKeys.of(halfway, "via"))
+    longer = joined.where("node != ancestor").drop("via")
     return paths.unionByName(longer).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
 
 
@@ -94,7 +95,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lesser end of each link to that end's own least neighbour."""
     onwards = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = lookup(links, onwards, ["root"])
+    moved = lookup(links, onwards, ["root"], hot=HotKeys.of(links, "root"))
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -102,7 +103,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lesser neighbours, to the least of them."""
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     return (
-        lookup(links, _least_neighbours(links), ["node"])
+        lookup(links, _least_neighbours(links), ["node"], hot=HotKeys.of(links, "node"))
         .select(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
         .distinct()
     )

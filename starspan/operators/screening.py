@@ -24,7 +24,7 @@ def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     differ = "min(_content) != max(_content)"
     return (
         rows.where(all_present(key))
-        .withColumn("_content", fingerprint(rows.columns))
+        .withColumn("_content", fingerprint(rows))
         .groupBy(*key, BATCH)
         .agg(
             *(F.expr(f"if({differ}, NULL, first({name})) AS {name}") for name in payload),

@@ -1,17 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starspan.functions.rows import quoted
+from starspan.functions.rows import hashable, quoted
+from starspan.session import shuffle_partitions
 
 _PROBE_FRACTION = 0.01
-_LEAST_HOT_ROWS = 50_000
-_MOST_HOT_KEYS = 2_000
-_SALTS = 1_024
+# Fewer sightings in the sample could be chance.
+_LEAST_SIGHTINGS = 10
+# A key is hot if it holds more than this share of the rows that each task would get.
+_SHARE_OF_A_TASK = 0.25
 
 
 @dataclass(frozen=True)
@@ -20,40 +23,58 @@ class HotKeys:
 
     They only decide how rows are spread over tasks. Operators give the same result for any set of
     hot keys, the empty one included.
+
+    Attributes:
+        key: A SQL expression for a row's key as an integer: the column itself if it is one, so that
+            a filter on it reaches the scan, and otherwise a hash.
+        routes: Each hot value, with the number of routes over which a join spreads it.
     """
 
-    columns: tuple[str, ...] = ()
-    hashes: tuple[int, ...] = ()
+    key: str = ""
+    routes: tuple[tuple[int | None, int], ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
         """Find the hot keys by counting a sample of the key columns, best taken from a scan.
 
-        Any key that is left out is small, or holds less than 1/2000 of the rows.
+        The threshold is relative to the rows per task, so there are at most four per task.
         """
-        heaviest = (
-            rows.select(F.xxhash64(*columns).alias("hash"))
-            .sample(_PROBE_FRACTION, seed=0)
-            .groupBy("hash")
-            .count()
-            .where(F.col("count") >= _LEAST_HOT_ROWS * _PROBE_FRACTION)
-            .orderBy(F.desc("count"))
-            .head(_MOST_HOT_KEYS)
-        )
-        return cls(columns, tuple(sorted(row["hash"] for row in heaviest)))
+        key = ", ".join(map(quoted, columns))
+        if [kind for _, kind in rows.select(*columns).dtypes] not in (["int"], ["bigint"]):
+            key = f"xxhash64({key})"
+        shares = round(shuffle_partitions(rows.sparkSession) / _SHARE_OF_A_TASK)
+        sample = rows.selectExpr(f"{key} AS key").sample(_PROBE_FRACTION, seed=0)
+        counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping_id().alias("all"))
+        counts = counts.where(F.col("rows") >= _LEAST_SIGHTINGS)
+        total, *heaviest = counts.orderBy(F.desc("all"), F.desc("rows")).head(shares + 1) or [None]
+        held = ((row.key, row.rows * shares // total.rows) for row in heaviest)
+        return cls(key, tuple((value, 4 << own.bit_length()) for value, own in held if own))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.routes)
 
     def hold_row(self) -> Column:
         """Whether a row belongs to a hot key. There must be at least one."""
-        names = ", ".join(map(quoted, self.columns))
-        return F.expr(f"xxhash64({names}) IN ({', '.join(map(str, self.hashes))})")
+        return self._among(value for value, _ in self.routes)
+
+    def route_count(self) -> Column:
+        """The number of routes for a row's key: 1 unless it is hot."""
+        alike = defaultdict(list)
+        for value, count in self.routes:
+            alike[count].append(value)
+        return F.coalesce(*(F.when(self._among(own), n) for n, own in alike.items()), F.lit(1))
 
     def slices(self, by: Column) -> Column | None:
         """A `SlicedWindow.slice_by` that cuts only the hot keys; None if there are none."""
         return F.when(self.hold_row(), by) if self else None
 
+    def _among(self, values: Iterable[int | None]) -> Column:
+        values = list(values)
+        tests = [f"{self.key} IS NULL"] if None in values else []
+        if known := ", ".join(str(value) for value in values if value is not None):
+            tests.append(f"{self.key} IN ({known})")
+        return F.expr(" OR ".join(tests))
+
 
 NO_HOT_KEYS = HotKeys()
 
@@ -89,10 +110,8 @@ def lookup(
 
     route = table_route = F.xxhash64(*on)
     if hot:
-        is_hot, scatter = hot.hold_row(), F.hash(F.spark_partition_id(), *rows.columns)
-        salt = F.when(is_hot, F.pmod(scatter, F.lit(_SALTS))).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-        table = table.withColumn("_salt", F.explode(salts))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable(rows)), hot.route_count())
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.route_count() - 1)))
         route, table_route = route.bitwiseXOR(salt), route.bitwiseXOR(F.col("_salt"))
 
     matched = {name: f"_table_{name}" for name in (*on, "_route")}

@@ -32,7 +32,8 @@ def june(day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
 def split_small_keys(patch: pytest.MonkeyPatch) -> None:
     """Treat every key with a dozen rows as hot."""
     patch.setattr(skew, "_PROBE_FRACTION", 1.0)
-    patch.setattr(skew, "_LEAST_HOT_ROWS", 12)
+    patch.setattr(skew, "_LEAST_SIGHTINGS", 12)
+    patch.setattr(skew, "_SHARE_OF_A_TASK", 0.05)
 
 
 def write_extracts(folder: Path, tables: Mapping[str, list[dict]]) -> str:

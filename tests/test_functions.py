@@ -119,4 +119,4 @@ def test_first_digit_ignores_the_sign(spark):
 def test_fingerprint_tells_where_a_null_or_a_boundary_lies(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
     table = literal_table(spark, rows, "x string, y string")
-    assert_rows(table.agg(F.count_distinct(fingerprint(["x", "y"]))), [(len(rows),)])
+    assert_rows(table.agg(F.count_distinct(fingerprint(table, ["x", "y"]))), [(len(rows),)])
