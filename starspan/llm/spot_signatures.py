@@ -98,13 +98,11 @@ def compare_fingerprints(rows: DataFrame, others: Mapping[str, str]) -> DataFram
     """
     columns = {"fingerprint": "text"} | {f"{name}_fingerprint": own for name, own in others.items()}
     signed = rows.withColumns({new: spot_signatures(text) for new, text in columns.items()})
-    return signed.withColumns(
-        {name: as_text(F.col(name)) for name in columns}
-        | {
-            f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint"))
-            for name in others
-        }
+    own = F.col("fingerprint")
+    compared = signed.withColumns(
+        {f"near_{name}": likeness(own, F.col(f"{name}_fingerprint")) for name in others}
     )
+    return compared.withColumns({name: as_text(F.col(name)) for name in columns})
 
 
 def fingerprint_classes(documents: DataFrame, *, percent: int = 80) -> DataFrame:
