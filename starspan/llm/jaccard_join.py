@@ -11,6 +11,8 @@ It follows Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact S
 3. A block is stored as one base set and each member's differences from it. For two blocks that
    meet in the index, only the bases are intersected. Every member's overlaps follow from those of
    its base, corrected by its few differences.
+4. In a large family of related sets, those close to its typical set form a *core*. Their distances
+   from that set prove that all of them link to each other, so they are counted and not compared.
 
 Pairs of documents are never emitted: two blocks give one row per member, with its number of links
 and one member of its group. Shingles are compared by 64-bit hashes.
@@ -38,7 +40,7 @@ from starspan.llm.words import (
     variant,
 )
 from starspan.operators.graphs import connected_components
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.scratch import Stage, cut_lineage, staging_area
 
 # A set may lack a share of its partner's shingles. This many times that share is tested for being
@@ -149,21 +151,29 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 
 def _link_sets(sets: DataFrame, percent: int, block_size: int, stage: Stage) -> DataFrame:
     """Per set and block that it links into: the rows linked there, and an id of the same group."""
-    members = stage(_with_blocks(stage(_prefixes(sets, percent, stage)), block_size))
-    blocks = stage(_pack_blocks(sets.join(members.select(*DOCUMENT_KEY, "block"), DOCUMENT_KEY)))
-    pairs = _meeting_blocks(stage(_block_index(members, percent)))
+    related = stage(_prefixes(sets, percent, stage))
+    cores = stage(_cores(sets, related, percent, block_size, stage))
+    members = stage(_with_blocks(related, cores, block_size))
+    placed = sets.join(members.select(*DOCUMENT_KEY, "entry", "block"), DOCUMENT_KEY)
+    blocks = stage(_pack_blocks(placed))
+    pairs = _meeting_entries(stage(_block_index(members, percent)))
     for side in ("one", "other"):
-        content = blocks.select(F.col("block").alias(side), F.col("sets").alias(f"{side}_sets"))
+        content = blocks.select(F.col("entry").alias(side), F.col("sets").alias(f"{side}_sets"))
         pairs = lookup(pairs, content, [side], "inner")
-    return pairs.mapInArrow(
+    compared = pairs.mapInArrow(
         partial(_link_blocks, percent), "doc_id long, variant int, links long, root long"
     )
+    wholes = cores.groupBy("family")
+    wholes = wholes.agg(F.sum("copies").alias("rows"), F.min("doc_id").alias("root"))
+    counted = lookup(cores, wholes, ["family"], "inner", hot=HotKeys.of(cores, "family"))
+    return compared.union(counted.select(*DOCUMENT_KEY, F.col("rows") - F.col("copies"), "root"))
 
 
 def _prefixes(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """Each set's rarest shingles, enough of them that any partner's prefix must hold one too.
 
     Shingles of one set alone come first in that order. They are left out, and only ``skipped``.
+    Sets are of one ``family`` if the longest index lists that they are in begin with the same set.
     """
     postings = sets.select(*DOCUMENT_KEY, "size", F.explode("shingles").alias("shingle"))
     shared = (
@@ -181,26 +191,57 @@ def _prefixes(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
         .withColumn("skipped", size - F.size("prefix"))
         .where(places > 0)
         .withColumn("prefix", F.slice(F.sort_array("prefix"), 1, places.cast("int")))
+        .withColumn("family", F.element_at("prefix", -1)["first_holder"])
+        .withColumn("prefix", F.col("prefix.shingle"))
     )
 
 
-def _with_blocks(prefixes: DataFrame, block_size: int) -> DataFrame:
-    """Put related sets into the same blocks: those whose longest index lists start alike."""
-    related = prefixes.withColumn("family", F.element_at("prefix", -1)["first_holder"])
-    needed = F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES)
-    families = related.groupBy("family").agg(F.ceil(needed).alias("blocks"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.col("blocks")))
-    return lookup(related, families, ["family"], "inner").select(
-        *DOCUMENT_KEY,
-        "size",
-        "skipped",
-        F.col("prefix.shingle").alias("prefix"),
-        block.alias("block"),
+def _cores(
+    sets: DataFrame, related: DataFrame, percent: int, block_size: int, stage: Stage
+) -> DataFrame:
+    """The members of large families that are sure to link to each other.
+
+    The typical set has the shingles of most members. Two sets overlap in at least what neither
+    lacks of it, so they link if each uses up no more than half of the slack that it leaves.
+    """
+    large = related.groupBy("family").agg(F.count("*").alias("members"))
+    large = large.where(F.col("members") > block_size)
+    crowds = lookup(related.select(*DOCUMENT_KEY, "family"), large, ["family"], "inner")
+    crowds = stage(crowds.join(sets, DOCUMENT_KEY))
+    typical = (
+        crowds.select("family", "members", F.explode("shingles").alias("shingle"))
+        .groupBy("family", "members", "shingle")
+        .count()
+        .where("2 * count > members")
+        .groupBy("family")
+        .agg(F.collect_list("shingle").alias("typical"), F.count("*").alias("typical_size"))
     )
+    shared = F.size(F.array_intersect("shingles", "typical"))
+    used = 100 * (F.col("typical_size") - shared) + percent * (F.col("size") - shared)
+    return (
+        lookup(crowds, typical, ["family"], "inner", hot=HotKeys.of(crowds, "family"))
+        .where(2 * used <= (100 - percent) * F.col("typical_size"))
+        .select(*DOCUMENT_KEY, "family", "copies")
+    )
+
+
+def _with_blocks(related: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
+    """Deal the core and the rest of each family into blocks, and name each block's index ``entry``.
+
+    All blocks of a core share one entry.
+    """
+    related = related.join(cores.drop("family"), DOCUMENT_KEY, "left")
+    related = related.withColumn("in_core", F.isnotnull("copies"))
+    group = ["family", "in_core"]
+    needed = F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES)
+    counts = related.groupBy(*group).agg(F.ceil(needed).alias("blocks"))
+    block = F.xxhash64(*group, F.pmod(F.xxhash64(*DOCUMENT_KEY), F.col("blocks")))
+    entry = F.when(F.col("in_core"), F.xxhash64(*group)).otherwise(block)
+    return lookup(related, counts, group, "inner").withColumns({"block": block, "entry": entry})
 
 
 def _block_index(members: DataFrame, percent: int) -> DataFrame:
-    """The index lists, with one entry per shingle and block.
+    """The index lists, with one row per shingle and entry.
 
     If a shingle is the first that two sets share, they overlap in no more than what remains from
     its position on. That limits the size of the partner: the entry's ``reach``.
@@ -208,37 +249,38 @@ def _block_index(members: DataFrame, percent: int) -> DataFrame:
     entries = members.select("*", F.posexplode("prefix").alias("place", "shingle"))
     remaining = F.col("size") - F.col("skipped") - F.col("place")
     reach = quotient(remaining * (100 + percent), percent) - F.col("size")
-    return entries.groupBy("shingle", "block").agg(
-        F.min("size").alias("smallest"), F.max(reach).alias("reach"), F.count("*").alias("sets")
+    return entries.groupBy("shingle", "entry").agg(
+        F.min("size").alias("smallest"),
+        F.max(reach).alias("reach"),
+        F.count_if(~F.col("in_core")).alias("unsettled"),
     )
 
 
-def _meeting_blocks(index: DataFrame) -> DataFrame:
-    """The pairs of blocks that share an index list and cannot skip each other there."""
+def _meeting_entries(index: DataFrame) -> DataFrame:
+    """The pairs of entries that share an index list and cannot skip each other there."""
     return (
         index.alias("a")
         .join(index.alias("b"), "shingle")
         .where("a.smallest <= b.reach AND b.smallest <= a.reach")
-        .where("a.block < b.block OR a.block = b.block AND a.sets > 1")
-        .selectExpr("a.block AS one", "b.block AS other")
+        .where("a.entry < b.entry OR a.entry = b.entry AND a.unsettled > 1")
+        .selectExpr("a.entry AS one", "b.entry AS other")
         .distinct()
     )
 
 
 def _pack_blocks(members: DataFrame) -> DataFrame:
     """One row per block: its smallest set as the base, and where each member differs from that."""
-    gathered = members.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("size", *DOCUMENT_KEY, "copies", "shingles"))).alias(
-            "members"
-        )
-    )
+    member = F.struct("size", *DOCUMENT_KEY, "copies", "shingles")
+    gathered = members.groupBy("entry", "block")
+    gathered = gathered.agg(F.sort_array(F.collect_list(member)).alias("members"))
     base = F.col("members")[0]["shingles"]
     differences = F.transform(
-        "members.shingles", lambda own: F.concat(F.array_except(own, base), F.array_except(base, own))
+        "members.shingles",
+        lambda own: F.concat(F.array_except(own, base), F.array_except(base, own)),
     )
     facts = (F.col(f"members.{name}").alias(name) for name in (*DOCUMENT_KEY, "size", "copies"))
     packed = F.struct(*facts, base.alias("base"), differences.alias("differences"))
-    return gathered.select("block", packed.alias("sets"))
+    return gathered.select("entry", packed.alias("sets"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -252,7 +294,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], sums(distinct, counts)
 
 
-def _probes(width: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probes(
+    width: int, share: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         shingles, sizes = _shingle_sets(rows["text"], width)
         probed = (shingles & 0xFFFF) < share * 0x10000
@@ -317,7 +361,8 @@ def _overlaps(one: _Block, other: _Block) -> np.ndarray:
     def signs(block: _Block, shingles: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(block.sizes), len(shingles)), np.float32)
         held = _among(block.shingle, shingles)
-        matrix[block.member[held], np.searchsorted(shingles, block.shingle[held])] = block.sign[held]
+        columns = np.searchsorted(shingles, block.shingle[held])
+        matrix[block.member[held], columns] = block.sign[held]
         return matrix
 
     of_base = _among(one.base, other.base).sum() + gains(other, one.base)

@@ -6,6 +6,7 @@ from itertools import permutations
 
 import pytest
 
+from starspan.llm import jaccard_join
 from starspan.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -63,6 +64,17 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, for_each):
         assert_rows(found, compare_all_pairs(rows, width, percent))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_any(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("two blocks were compared")
+
+    monkeypatch.setattr(jaccard_join, "_link_pair", refuse)
+    template = " ".join(invented_words(random.Random(1), 100))
+    rows = [(doc_id, f"{template} page {doc_id}") for doc_id in range(3_000)]
+    found = jaccard_groups(texts_table(spark, rows))
+    assert_rows(found.drop("doc_id").distinct(), [(98, 0, 2_999)])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(23)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[4:]))]
