@@ -21,6 +21,8 @@ _ELEMENTS = {
     "login_name": "LoginName",
 }
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
+# What may precede the root but not stand inside an element: a declaration and a plain DOCTYPE.
+_PROLOG = r"(?s)\A\uFEFF?(<\?xml\s[^>]*\?>)?((?>\s+|<!--.*?-->|<\?.*?\?>)*<!DOCTYPE\s[^>\[]*>)?"
 
 
 def table_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,14 +92,17 @@ def _root_element(xml: Column) -> Column:
     """The children of a well-formed event, each as an array of texts; null for anything else.
 
     ``from_xml`` ignores the root's name and whatever follows the root. So the document is parsed
-    inside an envelope, which must turn out to hold one event, an end mark and nothing else.
+    inside an envelope, which must turn out to hold one event, an end mark and nothing else. It also
+    ignores case, so names that differ from the wanted ones only in case are first spelled twice.
     """
     children = ", ".join(f"{tag}: array<string>" for tag in _ELEMENTS.values())
     schema = f"""
         {_ROOT} array<struct<{children}>>, end_mark string,
         xs_any array<string>, _VALUE array<string>, _corrupt_record string
     """
-    body = F.regexp_replace(xml, r"\A\uFEFF?(<\?xml\s[^>]*\?>)?", "")
+    names, ended = "|".join([_ROOT, *_ELEMENTS.values()]), r"(?=[\s/>])"
+    miscased = rf"(?s)<!\[CDATA\[.*?\]\]>|</?(?!(?:{names}){ended})((?i:{names})){ended}"
+    body = F.regexp_replace(F.regexp_replace(xml, _PROLOG, ""), miscased, "$0$1")
     envelope = F.from_xml(
         F.concat(F.lit("<envelope>"), body, F.lit("<end_mark/></envelope>")),
         schema,

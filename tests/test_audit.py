@@ -82,6 +82,9 @@ def test_odd_and_broken_events(spark, tmp_path):
         '<?xml version="1.0"?><!-- note -->' + event("declared"),
         event("attribute").replace("<ObjectName>", '<ObjectName kind="x">'),
         event("elsewhere", schema="dbo"),
+        event("cased").replace("<LoginName>", "<loginname>other</loginname><LoginName>"),
+        event("quoted", login="<![CDATA[<loginname>]]>"),
+        '<?xml version="1.0"?>\n<!-- note --><!DOCTYPE EVENT_INSTANCE>' + event("typed"),
     ]
     unreadable = [
         None,
@@ -95,9 +98,10 @@ def test_odd_and_broken_events(spark, tmp_path):
         event("escape") + "</envelope>",
         event("a & b"),
         event("root").replace("EVENT_INSTANCE", "OTHER"),
+        event("lower root").replace("EVENT_INSTANCE", "event_instance"),
         *(event("time", time=time) for time in ("2024-02-30T00:00:00", "2024-01-01T24:00:00")),
         *(event("time", time=time) for time in ("2024-01-01 00:00:00", "2024-01-01T00:00:00Z")),
     ]
     log = [{"event_id": n, "event_xml": xml} for n, xml in enumerate([*readable, *unreadable])]
     landing = write_extracts(tmp_path / "landing", {"schema_events": log * 2})
-    assert check_audit(spark, landing, tmp_path / "tables") == 8
+    assert check_audit(spark, landing, tmp_path / "tables") == 11
