@@ -1,6 +1,6 @@
 """Forecasting how much new work will arrive."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +12,22 @@ from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import dated_items
 from starspan.sources.scratch import cut_lineage
 
-_RECENT_WEEKS = 12
+# The weight of the last training day. That of the oldest never falls below 1.
+_FULL_WEIGHT = 1_000_000
 
 
 def forecast_intake(
-    spark: SparkSession, data_dir: str, trained_through: date = FORECAST_AFTER, days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    trained_through: date = FORECAST_AFTER,
+    days: int = 28,
+    half_life_days: int = 42,
 ) -> DataFrame:
     """Forecast the items opened per priority on each coming day, beside the true number.
 
-    A day is expected to be like the median of its weekday over recent weeks, which follows growth
-    and ignores rush days. Priorities keep their past shares of it. Holidays count as Sundays.
+    A day is expected to be like the median of its weekday over all training days, whose weights
+    halve with every ``half_life_days`` of age. That follows growth and ignores rush days.
+    Priorities keep their past shares of it. Holidays count as Sundays.
     """
     openings = cut_lineage(
         dated_items(Extracts.in_folder(spark, data_dir))
@@ -37,7 +43,7 @@ def forecast_intake(
         .withColumn("ahead", F.explode(coming))
         .withColumn("day", F.date_add(F.lit(trained_through), "ahead"))
         .withColumn("kind_of_day", _kind_of_day(F.col("day")))
-        .join(_usual_openings(past, trained_through), "kind_of_day", "left")
+        .join(_usual_openings(past, trained_through, half_life_days), "kind_of_day", "left")
         .join(openings, ["priority_id", "day"], "left")
         .select(
             "priority_id",
@@ -54,15 +60,15 @@ def _kind_of_day(day: Column) -> Column:
     return F.when(is_holiday, SUNDAY).otherwise(F.dayofweek(day))
 
 
-def _usual_openings(past: DataFrame, last_day: date) -> DataFrame:
-    """The median openings per kind of day in recent weeks; a day without any counts as 0."""
-    earliest = F.lit(last_day - timedelta(weeks=_RECENT_WEEKS, days=-1))
-    recent_days = past.agg(F.greatest(F.min("day"), earliest).alias("first_day")).select(
+def _usual_openings(past: DataFrame, last_day: date, half_life_days: int) -> DataFrame:
+    """The weighted median of openings per kind of day; a day without any counts as 0."""
+    all_days = past.agg(F.min("day").alias("first_day")).select(
         F.explode(F.sequence("first_day", F.lit(last_day))).alias("day")
     )
+    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(last_day), "day") / half_life_days))
     return (
-        recent_days.join(past.groupBy("day").agg(F.sum("count").alias("opened")), "day", "left")
+        all_days.join(past.groupBy("day").agg(F.sum("count").alias("opened")), "day", "left")
         .fillna(0)
         .groupBy(_kind_of_day(F.col("day")).alias("kind_of_day"))
-        .agg(F.median("opened").alias("usual"))
+        .agg(F.percentile("opened", 0.5, F.greatest(weight, F.lit(1))).alias("usual"))
     )

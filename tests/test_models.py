@@ -75,6 +75,19 @@ def test_the_forecast_beats_each_priority_s_mean(spark, large_dir):
     assert error <= 0.4 * (frame.priority_id.map(means) - frame.actual_items).abs().sum()
 
 
+def test_the_forecast_learns_from_all_training_days(spark, tmp_path):
+    days = [datetime(2024, 3, 1) - timedelta(days=age) for age in range(200)]
+    rows = [
+        {"work_item_id": number, "priority_id": 1, "start_date": day, "loaded_at": days[0]}
+        for number, day in enumerate(days)
+    ]
+    landing = write_extracts(tmp_path, {"raw_work_item": rows})
+    # Nothing opened in the last three months, which only a long memory outweighs.
+    for half_life_days, expected in ((42, 0.0), (3_650, 1.0)):
+        forecast = forecast_intake(spark, landing, half_life_days=half_life_days)
+        assert_rows(forecast.select("forecast_items").distinct(), [(expected,)])
+
+
 def test_predictions_ignore_row_order_and_the_outcomes_of_scored_items(
     spark, sample_dir, tmp_path, for_each
 ):
