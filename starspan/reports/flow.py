@@ -13,6 +13,9 @@ from starspan.operators.calendars import date_dimension, time_dimension, with_un
 from starspan.operators.skew import lookup
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_KEY, dated_items, stay_starts, stays
+from starspan.sources.scratch import cut_lineage
+
+_ACTIVITY = ["stays_begun", "stays_ended"]
 
 
 def weekly_flow(spark: SparkSession, data_dir: str, through: date = REPORT_DAY) -> DataFrame:
@@ -98,11 +101,15 @@ def activity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_by_date(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Count the stays begun and ended on each date, with every attribute of the date dimension.
 
-    The result can be sliced by week, financial period, holiday or distance from ``as_of``. Open
-    ends, and dates outside the calendar, count under the unknown member.
+    The result can be sliced by week, financial period, holiday or distance from ``as_of``. It has
+    every day from the first active one to the last, so quiet days count in a mean. Open ends, and
+    dates outside the calendar, count under the unknown member.
     """
     counts = _starts_and_ends(stays(Extracts.in_folder(spark, data_dir)), "date_key", date_key)
-    return date_dimension(spark, as_of).join(counts, "date_key")
+    counts, key = cut_lineage(counts), F.col("date_key")
+    first, last = counts.where(key != UNKNOWN_KEY).agg(F.min(key), F.max(key)).first()
+    days = date_dimension(spark, as_of).where(key.between(first, last) | (key == UNKNOWN_KEY))
+    return days.join(counts, "date_key", "left").fillna(0, _ACTIVITY)
 
 
 def activity_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def activity_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Spikes at fixed times give away changes made by scheduled jobs rather than by people.
     """
     counts = _starts_and_ends(stays(Extracts.in_folder(spark, data_dir)), "time_key", time_key)
-    return time_dimension(spark).join(counts, "time_key")
+    return time_dimension(spark).join(counts, "time_key", "left").fillna(0, _ACTIVITY)
 
 
 def _starts_and_ends(spans: DataFrame, key: str, key_of: Callable[[Column], Column]) -> DataFrame:
