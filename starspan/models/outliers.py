@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspan.functions.clock import seconds_between
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import FINISHED, ITEM_KEY, items, stays
 from starspan.sources.schemas import BATCH
@@ -38,7 +38,7 @@ def unusual_lifecycles(spark: SparkSession, data_dir: str, rarer_than: float = 0
         .withColumn("share", as_extreme / F.sum("count").over(per_measure))
     )
     return (
-        lookup(readings, tails, ["measure", "value"])
+        lookup(readings, tails, ["measure", "value"], hot=HotKeys.of(readings, "measure", "value"))
         .groupBy(*ITEM_KEY, "stay_count")
         .agg(
             F.round(F.sum(F.log(1 / F.col("share"))), 4).alias("anomaly_score"),
@@ -72,7 +72,7 @@ def _measures(raw: Extracts) -> DataFrame:
     deviation = F.abs(F.col("waited") - F.col("usual_wait")) / F.greatest("spread", F.lit(0.1))
     ends_finished = F.isnull("next_status_id") & F.col("status_id").isin(*FINISHED)
     histories = (
-        lookup(steps, usual, move)
+        lookup(steps, usual, move, hot=HotKeys.of(steps, *move))
         .groupBy(*ITEM_KEY)
         .agg(
             F.count("*").alias("stay_count"),

@@ -10,7 +10,7 @@ from starspan.functions.clock import instant
 from starspan.functions.numbers import first_digit
 from starspan.functions.text import concat_present, fold, initials
 from starspan.operators.numbering import outer_percents, with_row_numbers
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.plans.extracts import Extracts
 from starspan.sources.schemas import BATCH, SCHEMAS
 from starspan.sources.scratch import output_folder
@@ -63,9 +63,9 @@ def derive_staff(
     source, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
     employments = source["src_employment"]
     roles = number_codes(employments, "job_title", "role_id").select("folded", "role_id")
-    employed = source["src_person"].join(employments, "person_id")
-    titled = employed.withColumn("folded", fold(F.col("job_title")))
-    staff = lookup(titled, roles, ["folded"], "inner").select(
+    titled = employments.withColumn("folded", fold(F.col("job_title")))
+    employed = source["src_person"].join(titled, "person_id")
+    staff = lookup(employed, roles, ["folded"], "inner", hot=HotKeys.of(titled, "folded")).select(
         F.col("person_id").alias("staff_id"),
         F.col("first_name").alias("forename"),
         F.col("last_name").alias("surname"),

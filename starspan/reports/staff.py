@@ -13,7 +13,7 @@ from starspan.operators.graphs import ancestors, connected_components
 from starspan.operators.numbering import with_rank
 from starspan.operators.periods import clipped
 from starspan.operators.screening import latest_snapshots, snapshot_periods
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.plans.extracts import Extracts
 from starspan.plans.staging import staff_name
 from starspan.plans.tracker import ITEM_KEY, dated_items, hot_items, stays
@@ -129,7 +129,9 @@ def manager_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     tops = parents.where(F.isnull("parent")).select(
         F.col("node").alias("ancestor"), F.lit(True).alias("ancestor_is_top")
     )
-    bridge = lookup(ancestors(parents), tops, ["ancestor"]).fillna(False, "ancestor_is_top")
+    paths = ancestors(parents)
+    bridge = lookup(paths, tops, ["ancestor"], hot=HotKeys.of(paths, "ancestor"))
+    bridge = bridge.fillna(False, "ancestor_is_top")
     reaches_top = F.bool_or("ancestor_is_top").over(Window.partitionBy("node"))
     return bridge.withColumn("reaches_top", reaches_top).withColumnsRenamed(
         {"node": "staff_id", "ancestor": "ancestor_id"}
@@ -150,7 +152,7 @@ def handoff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     least_holders = holdings.groupBy(*ITEM_KEY).agg(F.min("node").alias("least"))
     links = cut_lineage(lookup(holdings, least_holders, ITEM_KEY).groupBy("node", "least").count())
     own_items = F.when(F.col("node") == F.col("least"), F.col("count")).otherwise(0)
-    members = (
+    members = cut_lineage(
         links.groupBy("node")
         .agg(F.sum(own_items).alias("own_items"))
         .join(connected_components(links.select("node", "least")), "node", "left")
@@ -159,4 +161,5 @@ def handoff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("own_items").alias("group_items")
     )
-    return lookup(members.select(F.col("node").alias("staff_id"), "group_id"), groups, ["group_id"])
+    staff = members.select(F.col("node").alias("staff_id"), "group_id")
+    return lookup(staff, groups, ["group_id"], hot=HotKeys.of(staff, "group_id"))
