@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from starspan.jobs import all_jobs
 from starspan.session import build_session
+from starspan.sources.store import TableStore
 from starspan.sources.tables import write_table
 
 _UNSET_MEANS = {
@@ -17,30 +20,44 @@ _UNSET_MEANS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, save_to = options.pop("job"), options.pop("save_to")
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    """Run one of the jobs, by default of the warehouse's, and save or show its result."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
+    job, save_to = options.pop("job"), options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starspan").setLevel(logging.INFO)
 
     result = job(build_session(), **options)
     if save_to:
         write_table(result, save_to)
-    else:
+    elif result is not None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("starspan", description="Load and query the warehouse.")
+def compact(spark: SparkSession, store_dir: str) -> None:
+    """Fold the corrections and small writes of a job's stored tables together, for faster reads."""
+    store = TableStore(spark, store_dir)
+    if not store.version:
+        raise FileNotFoundError(f"{store_dir} has no published tables")
+    store.compact()
+    store.publish()
+
+
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("starspan", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of source tables")
         command.add_argument("--save-to", help="a new folder for the result, instead of showing it")
         _add_parameters(command, job)
+    command = commands.add_parser("compact", help=compact.__doc__, description=compact.__doc__)
+    command.set_defaults(job=compact)
+    command.add_argument("store_dir", help="the folder in which a job keeps its tables")
     return parser
 
 

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +12,20 @@ from starspan import models, plans, quality, reports
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the form ``job(spark, data_dir, ...)``, by name."""
+    """Every job of the warehouse, by name."""
     jobs = {}
     for package in (plans, quality, reports, models):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(found.name)).items():
-                if not name.startswith("_") and _is_job(value):
-                    jobs[name] = value
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions of the form ``job(spark, data_dir, ...)``, by name."""
+    public = {name: value for name, value in vars(module).items() if not name.startswith("_")}
+    return {name: value for name, value in public.items() if _is_job(value)}
+
+
 def _is_job(value: object) -> bool:
     if not inspect.isfunction(value):
         return False

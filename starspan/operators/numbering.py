@@ -1,18 +1,39 @@
 """Gap-free numbers, ranks and exact percentiles without sending a table to one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspan.functions.numbers import quotient
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.windows import SlicedWindow
 from starspan.sources.scratch import cut_lineage
 
 _VALUES_PER_SLICE = 65_536
 
 
+@dataclass(frozen=True, eq=False)
+class KeysInUse:
+    """The keys that a table has given out.
+
+    Attributes:
+        greatest: New keys continue from here.
+        former: An earlier state of a table that is being built again. Its rows keep their keys.
+    """
+
+    greatest: int = 0
+    former: DataFrame | None = None
+
+    @classmethod
+    def of(cls, target: DataFrame | None, key: str) -> "KeysInUse":
+        """Scan a table for its greatest key. Negative ones, of special members, do not count."""
+        if target is None:
+            return cls()
+        return cls(target.agg(F.greatest(F.max(key), F.lit(0))).first()[0])
+
+
 def with_row_numbers(
     rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0
 ) -> DataFrame:
@@ -38,13 +59,21 @@ def with_row_numbers(
 
 
 def with_new_keys(
-    rows: DataFrame, key: str, order: Sequence[str], target: DataFrame | None
+    rows: DataFrame, key: str, order: Sequence[str], used: KeysInUse, identity: Sequence[str] = ()
 ) -> DataFrame:
-    """Give a key to each row that has none, continuing without gaps from the target's greatest."""
-    greatest = 0 if target is None else target.agg(F.greatest(F.max(key), F.lit(0))).first()[0]
+    """Give a key to each row that has none, continuing without gaps from those in use.
+
+    Args:
+        identity: The columns by which a row finds its former key; by default those of the order.
+    """
+    if used.former is not None:
+        identity = [*(identity or order)]
+        former = used.former.select(*identity, F.col(key).alias("_former"))
+        known = F.coalesce(key, "_former") if key in rows.columns else F.col("_former")
+        rows = rows.join(former, identity, "left").withColumn(key, known).drop("_former")
     if key not in rows.columns:
-        return with_row_numbers(rows, key, order, greatest)
-    numbered = with_row_numbers(rows, "_number", [F.isnotnull(key), *order], greatest)
+        return with_row_numbers(rows, key, order, used.greatest)
+    numbered = with_row_numbers(rows, "_number", [F.isnotnull(key), *order], used.greatest)
     return numbered.withColumn(key, F.coalesce(key, "_number")).drop("_number")
 
 
@@ -73,7 +102,7 @@ def with_rank(rows: DataFrame, name: str, count: str) -> DataFrame:
         .agg(F.count("*").alias("_tied"))
         .select(count, (F.coalesce(F.sum("_tied").over(greater), F.lit(0)) + 1).alias(name))
     )
-    return lookup(rows, ranks, [count])
+    return lookup(rows, ranks, [count], hot=HotKeys.of(rows, count))
 
 
 def exact_percentiles(
@@ -96,4 +125,5 @@ def exact_percentiles(
         F.min(F.when(reached >= F.col("_total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return lookup(cumulative, totals, keys).groupBy(*keys).agg(*percentiles)
+    compared = lookup(cumulative, totals, keys, hot=HotKeys.of(frequencies, *keys))
+    return compared.groupBy(*keys).agg(*percentiles)

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starspan.functions.rows import any_of, comparable, first_label
+from starspan.functions.rows import any_of, comparable, first_label, quoted
 from starspan.functions.text import names_where
-from starspan.operators.numbering import with_new_keys
+from starspan.operators.numbering import KeysInUse, with_new_keys
 from starspan.operators.updates import unknown_rows, update_where, upsert
 from starspan.sources.schemas import BATCH
 from starspan.sources.tables import union_all
@@ -70,7 +70,7 @@ def merge_dimension(target: DataFrame | None, source: DataFrame, spec: Dimension
 
 
 def dimension_changes(
-    target: DataFrame | None, source: DataFrame, spec: DimensionSpec
+    target: DataFrame | None, source: DataFrame, spec: DimensionSpec, used: KeysInUse | None = None
 ) -> DataFrame:
     """The versions that merging the source adds to the target or alters in it.
 
@@ -79,6 +79,9 @@ def dimension_changes(
 
     A batch older than those already merged is fitted in, splitting and re-dating versions but
     keeping their keys, provided that the source also repeats the batches after it.
+
+    Args:
+        used: The surrogate keys given out so far, if known; else the target is scanned for them.
     """
     timeline = _with_latest_overwrite(_timeline(target, source, spec), spec)
     if target is not None:
@@ -89,10 +92,12 @@ def dimension_changes(
         {"valid_to": valid_to, "current_flag": F.col("opened_current") & valid_to.isNull()}
     )
     if target is not None:
-        versions = versions.where(~F.struct(*spec.columns).eqNullSafe(F.col("_stored")))
+        tracked = (quoted(name) for name in spec.columns if name not in spec.untracked)
+        versions = versions.where(" OR ".join(f"NOT {name} <=> _stored.{name}" for name in tracked))
     versions = versions.select(*(name for name in versions.columns if name in spec.columns))
     order = ["valid_from", *spec.business_key]
-    return with_new_keys(versions, spec.surrogate_key, order, target).select(*spec.columns)
+    used = used or KeysInUse.of(target, spec.surrogate_key)
+    return with_new_keys(versions, spec.surrogate_key, order, used).select(*spec.columns)
 
 
 def classify_changes(target: DataFrame | None, source: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -209,7 +214,8 @@ def new_key_mappings(
     """
     first_seen = source.groupBy(*business_key).agg(F.min(BATCH).alias("first_loaded_at"))
     unknown = unknown_rows(target, first_seen.dropna(subset=business_key), business_key)
-    return with_new_keys(unknown, surrogate_key, ["first_loaded_at", *business_key], target)
+    order = ["first_loaded_at", *business_key]
+    return with_new_keys(unknown, surrogate_key, order, KeysInUse.of(target, surrogate_key))
 
 
 def _in_order(spec: DimensionSpec) -> WindowSpec:

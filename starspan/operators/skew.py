@@ -64,10 +64,6 @@ class HotKeys:
             alike[count].append(value)
         return F.coalesce(*(F.when(self._among(own), n) for n, own in alike.items()), F.lit(1))
 
-    def slices(self, by: Column) -> Column | None:
-        """A `SlicedWindow.slice_by` that cuts only the hot keys; None if there are none."""
-        return F.when(self.hold_row(), by) if self else None
-
     def _among(self, values: Iterable[int | None]) -> Column:
         values = list(values)
         tests = [f"{self.key} IS NULL"] if None in values else []

@@ -74,7 +74,7 @@ def flag_current(
     tiebreak.
     """
     order = [*START_KEYS, *map(_open_last, END_KEYS), tiebreak]
-    in_order = SlicedWindow(entity, order, hot.slices(F.col("start_date_key")))
+    in_order = SlicedWindow.cutting(hot, entity, order, F.col("start_date_key"))
     followed = in_order.with_next(rows, {"_next_date": "start_date_key"})
     return followed.withColumn("is_current", F.isnull("_next_date")).drop("_next_date")
 

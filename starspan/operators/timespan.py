@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starspan.functions.clock import instant, round_to_second
 from starspan.functions.rows import all_present
-from starspan.operators.numbering import with_new_keys
+from starspan.operators.numbering import KeysInUse, with_new_keys
 from starspan.operators.screening import best_rows
 from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.updates import upsert
@@ -47,6 +47,11 @@ class TimespanSpec:
     attributes: tuple[str, ...] = ()
     row_id: str | None = None
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The source's columns without which a row cannot be loaded."""
+        return (*self.entity, self.state, self.start)
+
     @property
     def grain(self) -> tuple[str, ...]:
         """The columns that identify a span."""
@@ -78,7 +83,7 @@ class TimespanSpec:
 def deliveries(source: DataFrame, spec: TimespanSpec) -> DataFrame:
     """The source's usable rows under the fact's column names."""
     reported_end = round_to_second(F.col(spec.end)) if spec.end else instant(None)
-    return source.where(all_present([*spec.entity, spec.state, spec.start])).select(
+    return source.where(all_present(spec.required)).select(
         *spec.entity,
         round_to_second(F.col(spec.start)).alias("start_ts"),
         spec.state,
@@ -146,7 +151,11 @@ def merge_timespan(
 
 
 def timespan_changes(
-    target: DataFrame | None, source: DataFrame, spec: TimespanSpec, hot: HotKeys | None = None
+    target: DataFrame | None,
+    source: DataFrame,
+    spec: TimespanSpec,
+    hot: HotKeys | None = None,
+    used: KeysInUse | None = None,
 ) -> DataFrame:
     """The spans that merging the source adds to the target or alters in it.
 
@@ -154,35 +163,41 @@ def timespan_changes(
     combined with the stored spans that it can affect, and that stretch is chained anew.
 
     Besides the fact's columns, each row has its ``merge_action`` (``INSERT`` or ``UPDATE``) and
-    the values before the merge, ``old_end_ts`` and ``was_current``.
+    the values before the merge: ``old_end_ts``, ``was_current`` and, if spans keep their batch,
+    ``old_loaded_at``.
+
+    Args:
+        hot: The hot entities of source and target, if known.
+        used: The row ids given out so far, if known; else the target is scanned for them.
     """
-    if hot is None:
-        entities = (rows.select(*spec.entity) for rows in (source, target) if rows is not None)
-        hot = HotKeys.of(union_all(entities), *spec.entity)
-    arrivals, in_order = deliveries(source, spec), _in_order(spec, hot)
+    arriving = HotKeys.of(source, *spec.entity) if hot is None else hot
+    arrivals = deliveries(source, spec)
     values = F.struct(*(name for name in spec.columns if name not in (*spec.grain, spec.row_id)))
 
     if target is None:
-        spans = _chain(_combine(arrivals, spec), in_order)
+        spans = _chain(_combine(arrivals, spec), _in_order(spec, arriving))
         changes = spans.withColumn("_stored", F.when(F.lit(False), values))
     else:
-        stored = _affected_spans(target, arrivals, spec, hot).withColumn("_stored", values)
+        stored = _affected_spans(target, arrivals, spec, arriving).withColumn("_stored", values)
         spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_optional(spec.row_id)])
-        # Chaining reads the spans of hot entities a second time.
-        spans = _chain(cut_lineage(spans) if hot else spans, in_order)
-        changes = spans.where(~values.eqNullSafe(F.col("_stored")))
-
+        if hot is None or hot:
+            # Chaining reads the spans of hot entities a second time.
+            spans = cut_lineage(spans)
+        # One late row can stir up a long history, so an entity may be hot only now.
+        in_order = _in_order(spec, HotKeys.of(spans, *spec.entity) if hot is None else hot)
+        changes = _chain(spans, in_order).where(~values.eqNullSafe(F.col("_stored")))
+
+    before = {"old_end_ts": "end_ts", "was_current": "is_current"}
+    before |= {"old_loaded_at": "first_loaded_at"} if spec.batch else {}
+    action = F.when(F.isnull("_stored"), "INSERT").otherwise("UPDATE")
     changes = changes.withColumns(
-        {
-            "merge_action": F.when(F.isnull("_stored"), "INSERT").otherwise("UPDATE"),
-            "old_end_ts": F.col("_stored.end_ts"),
-            "was_current": F.col("_stored.is_current"),
-        }
+        {"merge_action": action} | {new: F.col("_stored")[old] for new, old in before.items()}
     ).drop("_stored")
     if spec.row_id is None:
         return changes
     order = [*_optional(spec.batch and "first_loaded_at"), *spec.grain]
-    return with_new_keys(changes, spec.row_id, order, target)
+    used = used or KeysInUse.of(target, spec.row_id)
+    return with_new_keys(changes, spec.row_id, order, used, spec.grain)
 
 
 def _optional(name: str | None) -> tuple[str, ...]:
@@ -204,7 +219,7 @@ def _combine(rows: DataFrame, spec: TimespanSpec, carried: Sequence[str] = ()) -
 
 def _in_order(spec: TimespanSpec, hot: HotKeys) -> SlicedWindow:
     """Hot entities are ordered a day at a time. A day holds at most 86,400 spans per state."""
-    return SlicedWindow(spec.entity, spec.order(), hot.slices(F.to_date("start_ts")))
+    return SlicedWindow.cutting(hot, spec.entity, spec.order(), F.to_date("start_ts"))
 
 
 def _chain(spans: DataFrame, in_order: SlicedWindow, look_ahead: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starspan.operators.skew import HotKeys
+
 _SLICE = "_slice"
 
 
@@ -22,11 +24,22 @@ class SlicedWindow:
         order: Ascending sort keys, unique within a group. The first is never null.
         slice_by: A row's slice. It must not decrease along ``order``, or be null for a whole group,
             which then stays in one piece. None leaves every group in one piece.
+        cut_if: Which groups have slices, as a plain condition that can be pushed down to a scan.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     slice_by: Column | None
+    cut_if: Column | None = None
+
+    @classmethod
+    def cutting(
+        cls, hot: HotKeys, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column
+    ) -> "SlicedWindow":
+        """A window that cuts only the groups of the hot keys."""
+        if not hot:
+            return cls(keys, order, None)
+        return cls(keys, order, F.when(hot.hold_row(), slice_by), hot.hold_row())
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Mark each row's slice up front, so that several of the steps below share one shuffle."""
@@ -73,7 +86,7 @@ class SlicedWindow:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _summary(self, rows: DataFrame, aggregate: Column) -> DataFrame:
-        cut = rows.where(F.col(_SLICE).isNotNull())
+        cut = rows.where(F.col(_SLICE).isNotNull() if self.cut_if is None else self.cut_if)
         return cut.groupBy(*self.keys, _SLICE).agg(aggregate.alias("_summary"))
 
     def _first(self, column: str) -> Column:

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.concurrency import run_together
 from starspan.functions.rows import first_label
 from starspan.operators import scd
 from starspan.operators.scd import DimensionSpec
 from starspan.operators.screening import earliest_snapshots, snapshots
 from starspan.operators.updates import unknown_rows
-from starspan.plans.dimension_load import DimensionLoad, load_dimensions
+from starspan.plans.consumption import consume_batches
+from starspan.plans.dimension_load import (
+    DimensionLoad,
+    dimension_table,
+    keys_in_use,
+    load_dimensions,
+)
 from starspan.plans.dimensions import versions
-from starspan.plans.extracts import Extracts, consume_batches
+from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_KEY
 from starspan.sources.schemas import BATCH
-from starspan.sources.scratch import output_folder
+from starspan.sources.scratch import staging_area
 from starspan.sources.store import Table, TableStore, month_of
-from starspan.sources.tables import write_table
 
 ITEM_ASSIGNMENT = DimensionLoad(
     DimensionSpec(
@@ -70,6 +76,7 @@ PERSONNEL_RECORD = DimensionSpec(
 COMMITMENTS = Table("dim_item_commitment")
 CURRENT_ITEMS = Table("item_details", ITEM_KEY, month_of("inserted_at"))
 ASSIGNMENT_KEYS = Table("assignment_keys")
+ITEM_FEED = Table("item_changes", part_by=BATCH)
 
 
 def scd_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,8 +100,7 @@ def scd_type1(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         store.upsert(CURRENT_ITEMS, changes)
 
     raw = Extracts.in_folder(spark, data_dir)
-    store = consume_batches(raw, "raw_work_item", output_dir, overwrite, repeat_later=True)
-    return store.read(CURRENT_ITEMS)
+    return consume_batches(raw, "raw_work_item", output_dir, overwrite).read(CURRENT_ITEMS)
 
 
 def scd_insert_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,7 +129,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
         store.append(ASSIGNMENT_KEYS, mappings)
 
     raw = Extracts.in_folder(spark, data_dir)
-    return consume_batches(raw, "raw_work_item", output_dir, extend).read(ASSIGNMENT_KEYS)
+    store = consume_batches(raw, "raw_work_item", output_dir, extend, any_order=["raw_work_item"])
+    return store.read(ASSIGNMENT_KEYS)
 
 
 def scd_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +143,24 @@ def scd_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write, batch by batch, the item versions that were inserted, expired or overwritten.
+    """Merge new items, and publish by batch the versions inserted, expired or overwritten.
 
     A downstream copy of the dimension stays in step by applying one batch's folder at a time.
     """
-    delivered = snapshots(Extracts.in_folder(spark, data_dir)["raw_work_item"], ITEM_KEY)
-    feed = scd.dimension_feed(None, delivered, ITEM_OWNERSHIP)
-    return write_table(feed, f"{output_folder(spark, output_dir)}/item_changes", BATCH)
+    table = dimension_table(ITEM_OWNERSHIP)
+
+    def merge(store: TableStore, batches: Extracts) -> None:
+        with staging_area(spark) as stage:
+            delivered = stage(snapshots(batches["raw_work_item"], ITEM_KEY))
+            sides, used = (store.get(table), delivered, ITEM_OWNERSHIP), keys_in_use(store, table)
+            run_together(
+                spark,
+                lambda: store.append(ITEM_FEED, scd.dimension_feed(*sides)),
+                lambda: store.upsert(table, scd.dimension_changes(*sides, used)),
+            )
+
+    raw = Extracts.in_folder(spark, data_dir)
+    return consume_batches(raw, "raw_work_item", output_dir, merge).read(ITEM_FEED)
 
 
 def backfill_effects(before: DataFrame, after: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -2,23 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 
 from starspan.concurrency import run_together
+from starspan.operators.numbering import KeysInUse
 from starspan.operators.scd import DimensionSpec, dimension_changes
 from starspan.operators.screening import snapshots, unusable_rows
+from starspan.operators.skew import NO_HOT_KEYS, HotKeys
 from starspan.operators.star import Link, with_version_keys
+from starspan.plans.consumption import take_in
 from starspan.plans.extracts import Extracts
+from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import output_folder
 from starspan.sources.store import Table, TableStore
 
-# Keys are given out in time order, so the versions that still change lie in the last few parts.
-_VERSIONS_PER_PART = 50_000_000
-
 
 @dataclass(frozen=True)
 class DimensionLoad:
@@ -30,6 +30,9 @@ class DimensionLoad:
         shape: Turns trustworthy raw rows into dimension rows, if they need it.
         links: The dimensions to which its rows point. They are merged first.
         faults: Names the conditions under which ``shape`` rejects a raw row.
+        also_reads: The other raw tables that ``shape`` reads.
+        columns: The columns of the source that describe a member; by default all. A member whose
+            rows in one batch differ in them is skipped there.
     """
 
     spec: DimensionSpec
@@ -37,6 +40,8 @@ class DimensionLoad:
     shape: Callable[[DataFrame, Extracts], DataFrame] | None = None
     links: tuple[Link, ...] = ()
     faults: Callable[[], dict[str, Column]] = dict
+    also_reads: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ("*",)
 
     @property
     def table(self) -> Table:
@@ -46,13 +51,17 @@ class DimensionLoad:
     @property
     def quarantine(self) -> Table:
         """The raw rows that were skipped, each with its reason."""
-        return Table(f"rejected_{self.spec.name}")
+        return Table(f"rejected_{self.spec.name}", part_by=BATCH)
 
 
 def dimension_table(spec: DimensionSpec) -> Table:
     """How a dimension is stored."""
-    key = spec.surrogate_key
-    return Table(f"dim_{spec.name}", (key,), f"{key} div {_VERSIONS_PER_PART}")
+    return Table(f"dim_{spec.name}", (spec.surrogate_key,), numbered_by=spec.surrogate_key)
+
+
+def keys_in_use(store: TableStore, table: Table) -> KeysInUse:
+    """The numbers that a stored table has given out, without scanning it."""
+    return KeysInUse(store.greatest_number(table), store.superseded and store.superseded.get(table))
 
 
 def load_dimensions(
@@ -63,35 +72,40 @@ def load_dimensions(
     A batch is taken as it stands, complete or not. Only the warehouse load waits for all tables.
     """
     store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
-    landed = raw.without(store.batches).inventory([load.source for load in loads])
-    for batches in store.pending_loads(landed):
-        merge_dimensions(store, raw, loads, batches)
-        store.record(batches)
-        store.publish()
-    return store
+    return take_in(
+        store,
+        raw,
+        [load.source for load in loads],
+        partial(merge_dimensions, loads=loads),
+        also_reads=[name for load in loads for name in load.also_reads],
+        fits_in=True,
+    )
 
 
 def merge_dimensions(
-    store: TableStore, raw: Extracts, loads: Sequence[DimensionLoad], batches: Sequence[datetime]
-) -> None:
-    """Merge batches into the store's dimensions and quarantine their unusable rows.
+    store: TableStore, raw: Extracts, loads: Sequence[DimensionLoad]
+) -> dict[Table, DataFrame]:
+    """Merge whole batches into the store's dimensions and quarantine their unusable rows.
+
+    Dimensions that do not depend on each other are merged at the same time.
 
-    Dimensions that do not depend on each other are merged at the same time. If a batch is older
-    than some that the store has taken in, those are read again so that it can be fitted in.
+    Returns:
+        The versions that were added or altered in each dimension.
     """
-    fresh, to_merge = raw.only(batches), raw.only(store.with_later(batches))
+    changed = {}
 
     def merge_in_turn(family: Sequence[DimensionLoad]) -> None:
         for load in family:
-            _merge(store, to_merge, load)
+            changed[load.table] = _merge(store, raw, load)
 
     linked = _parents_first(loads)
     families = [linked, *([load] for load in loads if load not in linked)]
     run_together(
         store.spark,
         *(partial(merge_in_turn, family) for family in families),
-        *(partial(_quarantine, store, fresh, load) for load in loads),
+        *(partial(_quarantine, store, raw, load) for load in loads),
     )
+    return changed
 
 
 def _parents_first(loads: Sequence[DimensionLoad]) -> list[DimensionLoad]:
@@ -101,15 +115,19 @@ def _parents_first(loads: Sequence[DimensionLoad]) -> list[DimensionLoad]:
     return [by_spec[spec] for spec in TopologicalSorter(parents).static_order() if spec in by_spec]
 
 
-def _merge(store: TableStore, raw: Extracts, load: DimensionLoad) -> None:
-    staged = snapshots(raw[load.source], load.spec.business_key)
+def _merge(store: TableStore, raw: Extracts, load: DimensionLoad) -> DataFrame:
+    source = raw[load.source].select(*load.columns)
+    staged = snapshots(source, load.spec.business_key)
     if load.shape:
         staged = load.shape(staged, raw)
     for link in load.links:
-        staged = with_version_keys(staged, store.read(dimension_table(link.dimension)), link)
-    store.upsert(load.table, dimension_changes(store.get(load.table), staged, load.spec))
+        hot = HotKeys.of(source, *link.by) if set(link.by) <= set(source.columns) else NO_HOT_KEYS
+        staged = with_version_keys(staged, store.read(dimension_table(link.dimension)), link, hot)
+    stored, used = store.get(load.table), keys_in_use(store, load.table)
+    return store.upsert(load.table, dimension_changes(stored, staged, load.spec, used))
 
 
 def _quarantine(store: TableStore, raw: Extracts, load: DimensionLoad) -> None:
-    rejected = unusable_rows(raw[load.source], load.spec.business_key, load.faults())
-    store.append(load.quarantine, rejected)
+    source = raw[load.source].select(*load.columns)
+    rejected = unusable_rows(source, load.spec.business_key, load.faults())
+    store.replace_parts(load.quarantine, rejected)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspan.operators.scd import DimensionSpec
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.star import Link
 from starspan.plans import staging
 from starspan.plans.dimension_load import DimensionLoad, load_dimensions
@@ -29,6 +29,7 @@ WORK_ITEM = DimensionLoad(
     ),
     source="raw_work_item",
     shape=staging.shape_work_items,
+    also_reads=("raw_priority",),
 )
 MANAGER = DimensionLoad(
     DimensionSpec(
@@ -40,6 +41,7 @@ MANAGER = DimensionLoad(
     ),
     source="raw_manager",
     shape=staging.shape_staff,
+    also_reads=("raw_staff_role",),
     faults=staging.staff_faults,
 )
 EMPLOYEE = DimensionLoad(
@@ -52,6 +54,7 @@ EMPLOYEE = DimensionLoad(
     ),
     source="raw_employee",
     shape=staging.shape_employees,
+    also_reads=("raw_staff_role", "raw_work_item"),
     links=(Link(MANAGER.spec, by=("manager_id",), key="manager_sk"),),
     faults=staging.staff_faults,
 )
@@ -113,7 +116,9 @@ def load_dim_employee(
         F.col("staff_id").alias("manager_id"),
         F.col("valid_from").alias("manager_valid_from"),
     )
-    return lookup(versions(store, EMPLOYEE), managers, ["manager_sk"]).select(
+    employees = versions(store, EMPLOYEE)
+    hot = HotKeys.of(employees, "manager_sk")
+    return lookup(employees, managers, ["manager_sk"], hot=hot).select(
         *_STAFF_COLUMNS, "start_date", "end_date", "manager_id", "manager_valid_from", *_VALIDITY
     )
 

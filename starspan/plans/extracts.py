@@ -1,21 +1,33 @@
-"""The landed source tables, and the batches in which they arrived."""
+"""The landed source tables, and the batches and files in which they arrived."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
+from starspan.functions.rows import any_of, fingerprint
 from starspan.operators.skew import HotKeys
 from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
-from starspan.sources.scratch import output_folder
-from starspan.sources.store import TableStore
+from starspan.sources.store import BatchSizes
 from starspan.sources.tables import read_table, stack
 
+FILE = "_metadata.file_path"
+
+
+class Delivery(NamedTuple):
+    """The rows of one batch that one file brought to one table."""
+
+    batch: datetime
+    table: str
+    rows: int
+    file: str
+
 
 def in_batches(batches: Iterable[datetime]) -> Column:
     """Whether a row belongs to one of the batches."""
@@ -23,48 +35,79 @@ def in_batches(batches: Iterable[datetime]) -> Column:
 
 
 class Extracts:
-    """The source tables of one job, opened on first use: ``extracts["raw_status"]``."""
+    """The source tables of one job, opened on first use: ``extracts["raw_status"]``.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        self.spark = spark
+    Attributes:
+        from_files: Whether the tables come straight from files, so that a row's file is known.
+        batches: The batches to which `only` has narrowed the tables, oldest first.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        from_files: bool = False,
+        batches: Iterable[datetime] = (),
+    ):
+        self.spark, self.from_files, self.batches = spark, from_files, sorted(batches)
         self._table = cache(open_table)
         self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Extracts":
+    @staticmethod
+    def in_folder(spark: SparkSession, folder: str) -> "Extracts":
         """The tables ``<folder>/<name>.parquet``: files, or folders that may be split by batch."""
-        return cls(spark, lambda name: read_table(spark, f"{folder}/{name}.parquet", SCHEMAS[name]))
 
-    @classmethod
-    def of(cls, **tables: DataFrame) -> "Extracts":
+        def open_table(name: str) -> DataFrame:
+            return read_table(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
+
+        return Extracts(spark, open_table, from_files=True)
+
+    @staticmethod
+    def of(**tables: DataFrame) -> "Extracts":
         """Tables from anywhere else, such as a catalog, other file formats or a micro-batch."""
-        return cls(next(iter(tables.values())).sparkSession, tables.__getitem__)
+        return Extracts(next(iter(tables.values())).sparkSession, tables.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 
     def only(self, batches: Iterable[datetime]) -> "Extracts":
         """The same tables with just the rows of the given batches."""
+        batches = list(batches)
         wanted = in_batches(batches)
-        return Extracts(self.spark, lambda name: self[name].where(wanted))
-
-    def without(self, batches: Iterable[datetime]) -> "Extracts":
-        """The same tables less the given batches, whose folders, if they have any, are not read."""
-        wanted = ~in_batches(batches)
-        return Extracts(self.spark, lambda name: self[name].where(wanted))
+        return Extracts(self.spark, lambda name: self[name].where(wanted), self.from_files, batches)
 
     def latest(self, name: str) -> DataFrame:
         """The rows of a table's own latest batch."""
         return self[name].where(F.col(BATCH) == self[name].agg(F.max(BATCH)).scalar())
 
-    def inventory(self, tables: Sequence[str] = RAW_TABLES) -> dict[datetime, dict[str, int]]:
-        """For each batch, oldest first, its number of rows in each table that has any."""
+    def deliveries(self, tables: Sequence[str]) -> list[Delivery]:
+        """What has landed, by file and batch. Only the batch column is read."""
         opened = run_together(self.spark, *(partial(self._table, name) for name in tables))
-        labelled = stack("name", {name: rows.select(BATCH) for name, rows in zip(tables, opened)})
-        counts = defaultdict(dict)
-        for batch, name, rows in sorted(labelled.groupBy(BATCH, "name").count().collect()):
-            counts[batch][name] = rows
-        return dict(counts)
+        file = (F.col(FILE) if self.from_files else F.lit("")).alias("file")
+        sources = {name: rows.select(BATCH, file) for name, rows in zip(tables, opened)}
+        return [*map(Delivery._make, count_deliveries(stack("table", sources)).collect())]
+
+    def inventory(self, tables: Sequence[str] = RAW_TABLES) -> BatchSizes:
+        """For each batch, oldest first, its number of rows in each table that has any."""
+        return _sizes(self.deliveries(tables))
+
+    def once_each(self, tables: Sequence[str], known: BatchSizes) -> tuple["Extracts", BatchSizes]:
+        """These tables and their `inventory`, without deliveries that merely repeat another.
+
+        A delivery repeats one of the same table and batch that has the very same rows. Only those
+        of equal size are read to find that out, and only where the total is not the ``known`` one.
+        """
+        deliveries = self.deliveries(tables)
+        landed, alike = _sizes(deliveries), Counter(delivery[:3] for delivery in deliveries)
+        copies = self._copies(
+            delivery
+            for delivery in deliveries
+            if alike[delivery[:3]] > 1 and landed[delivery.batch] != known.get(delivery.batch)
+        )
+        if not copies:
+            return self, landed
+        rest = Extracts(self.spark, lambda name: self[name].where(~_brought_by(copies, name)), True)
+        return rest, _sizes(set(deliveries) - copies)
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
         """The hot values of a column, looked for once."""
@@ -72,28 +115,35 @@ class Extracts:
             self._hot_keys[table, column] = HotKeys.of(self[table], column)
         return self._hot_keys[table, column]
 
-
-def consume_batches(
-    raw: Extracts,
-    table: str,
-    output_dir: str | None,
-    apply: Callable[[TableStore, Extracts], object],
-    *,
-    batches_per_load: int | None = None,
-    repeat_later: bool = False,
-) -> TableStore:
-    """Hand each batch of a table to ``apply`` exactly once over any number of runs.
-
-    What a load writes is published together with the note that its batches are consumed.
-
-    Args:
-        batches_per_load: How many pending batches go at a time, oldest first; by default all.
-        repeat_later: Whether a batch that lands out of order comes with those that overtook it.
-    """
-    store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
-    landed = raw.without(store.batches).inventory([table])
-    for batches in store.pending_loads(landed, batches_per_load):
-        apply(store, raw.only(store.with_later(batches) if repeat_later else batches))
-        store.record(batches)
-        store.publish()
-    return store
+    def _copies(self, suspects: Iterable[Delivery]) -> set[Delivery]:
+        """All but the first of the deliveries that agree in batch, table, size and checksum."""
+        suspects, originals = set(suspects), {}
+        for name in {delivery.table for delivery in suspects}:
+            rows = self[name].where(_brought_by(suspects, name))
+            checksum = F.sum(fingerprint(rows).cast("decimal(38, 0)"))
+            found = rows.groupBy(BATCH, FILE).agg(F.count("*"), checksum).collect()
+            for batch, file, size, total in sorted(found):
+                originals.setdefault((batch, name, size, total), Delivery(batch, name, size, file))
+        return suspects - set(originals.values())
+
+
+def count_deliveries(rows: DataFrame) -> DataFrame:
+    """The columns of `Delivery`, given each row's batch, ``table`` and ``file``."""
+    counted = rows.groupBy(BATCH, "table", "file").agg(F.count("*").alias("rows"))
+    return counted.select(BATCH, "table", "rows", "file")
+
+
+def _sizes(deliveries: Iterable[Delivery]) -> BatchSizes:
+    sizes = defaultdict(Counter)
+    for batch, table, rows, _ in sorted(deliveries):
+        sizes[batch][table] += rows
+    return {batch: dict(rows) for batch, rows in sizes.items()}
+
+
+def _brought_by(deliveries: Iterable[Delivery], table: str) -> Column:
+    """Whether a row of the table came with one of the deliveries."""
+    files = defaultdict(list)
+    for delivery in deliveries:
+        if delivery.table == table:
+            files[delivery.batch].append(delivery.file)
+    return any_of(in_batches([batch]) & F.col(FILE).isin(own) for batch, own in files.items())

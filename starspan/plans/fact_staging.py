@@ -1,25 +1,21 @@
 """Fact staging: pointing each history row at the dimension versions of its batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.functions.clock import round_to_second
-from starspan.functions.rows import first_label
 from starspan.operators.screening import screen
 from starspan.operators.skew import HotKeys, lookup
-from starspan.operators.star import (
-    END_KEYS,
-    START_KEYS,
-    Link,
-    flag_current,
-    with_date_time_keys,
-    with_version_keys,
-)
-from starspan.plans.dimension_load import dimension_table, load_dimensions
+from starspan.operators.star import END_KEYS, START_KEYS, Link, flag_current, with_date_time_keys
+from starspan.plans.consumption import Apply, consume_batches
+from starspan.plans.dimension_load import load_dimensions
 from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, STATUS, WORK_ITEM
-from starspan.plans.extracts import Extracts, consume_batches
-from starspan.plans.tracker import ITEM_KEY, hot_items
-from starspan.sources.schemas import BATCH
+from starspan.plans.extracts import Extracts
+from starspan.plans.fact_load import FactLoad, Pointer, accepted_rows, link_rows, rejected_rows
+from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items
+from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.scratch import output_folder
 from starspan.sources.store import Table, TableStore
 
@@ -36,7 +32,6 @@ SURROGATE_KEYS = tuple(link.key for link in FACT_LINKS)
 STAGED_ENTITY = (BATCH, *ITEM_KEY, "location_id")
 
 STAGED_FACT = Table("stg_fact", part_by=BATCH)
-REJECTED_HISTORY = Table("rejected_history", part_by=BATCH)
 
 # Each version that a staged row points to, in the source's terms rather than by surrogate key.
 _VERSIONS = (
@@ -61,50 +56,43 @@ HISTORY_COLUMNS = (
 )
 
 
-def link_history(raw: Extracts, dimensions: TableStore) -> DataFrame:
-    """Every history row with its four surrogate keys, or with the ``reason`` why it cannot load.
-
-    The assignee is the one on the item's row in the same batch. The dimensions must have taken in
-    all of the rows' batches.
-    """
-
-    def stored(link: Link) -> DataFrame:
-        return dimensions.read(dimension_table(link.dimension))
-
-    busy_staff = raw.hot_keys("raw_work_item", "assigned_to")
+def shape_history(history: DataFrame, raw: Extracts, point: Pointer) -> DataFrame:
+    """Add the versions of each row's item, and of the assignee on the item's row in that batch."""
     items = (
         screen(raw["raw_work_item"], ITEM_KEY)
         .select(*ITEM_KEY, BATCH, "assigned_to", "is_conflict")
-        .transform(with_version_keys, stored(TO_ITEM), TO_ITEM)
-        .transform(with_version_keys, stored(TO_STAFF), TO_STAFF, busy_staff)
+        .transform(point, TO_ITEM)
+        .transform(point, TO_STAFF, raw.hot_keys("raw_work_item", "assigned_to"))
         .withColumnRenamed("assigned_to", "staff_id")
     )
-    reasons = {
+    return lookup(history, items, [*ITEM_KEY, BATCH], hot=hot_items(raw))
+
+
+def history_faults() -> dict[str, Column]:
+    """Why a history row cannot load, apart from an unknown office or status."""
+    return {
         "no_start": F.isnull("start_date"),
         "item_missing": F.isnull("is_conflict"),
         "item_conflict": F.col("is_conflict"),
         "staff_not_current": F.isnull(TO_STAFF.key),
-        "location_unknown": F.isnull(TO_LOCATION.key),
-        "status_unknown": F.isnull(TO_STATUS.key),
     }
-    history = raw["raw_state_history"].select(*HISTORY_COLUMNS)
-    return (
-        lookup(history, items, [*ITEM_KEY, BATCH], hot=hot_items(raw))
-        .transform(with_version_keys, stored(TO_LOCATION), TO_LOCATION)
-        .transform(with_version_keys, stored(TO_STATUS), TO_STATUS)
-        .withColumn("reason", first_label(reasons))
-        .drop("is_conflict")
-    )
 
 
-def accepted_rows(linked: DataFrame) -> DataFrame:
-    """The rows of `link_history` that can load."""
-    return linked.where(F.isnull("reason"))
+HISTORY = FactLoad(
+    name="history",
+    spec=replace(STAYS, attributes=("location_id", *SURROGATE_KEYS), row_id="rn"),
+    source="raw_state_history",
+    links=FACT_LINKS,
+    columns=HISTORY_COLUMNS,
+    shape=shape_history,
+    also_reads=("raw_work_item",),
+    faults=history_faults,
+)
 
 
-def rejected_rows(linked: DataFrame) -> DataFrame:
-    """The rows of `link_history` that cannot load, as they were delivered."""
-    return linked.where(F.isnotnull("reason")).select(*HISTORY_COLUMNS, "reason")
+def consume_history(raw: Extracts, folder: str, apply: Apply, **options) -> TableStore:
+    """Consume batches of history for work whose result depends on the dimensions too."""
+    return consume_batches(raw, HISTORY.source, folder, apply, also_reads=RAW_TABLES, **options)
 
 
 def with_reported_keys(history: DataFrame) -> DataFrame:
@@ -125,10 +113,10 @@ def staged_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame
     """The stored `staged_rows` of all batches, after adding those of any new ones."""
 
     def stage(store: TableStore, batches: Extracts) -> None:
-        linked = link_history(batches, dimensions)
+        linked = link_rows(HISTORY, batches, dimensions)
         store.append(STAGED_FACT, staged_rows(linked, hot_items(batches)))
 
-    return consume_batches(raw, "raw_state_history", folder, stage).read(STAGED_FACT)
+    return consume_history(raw, folder, stage).read(STAGED_FACT)
 
 
 def fact_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,7 +132,7 @@ def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
     dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
 
     def quarantine(store: TableStore, batches: Extracts) -> None:
-        store.append(REJECTED_HISTORY, rejected_rows(link_history(batches, dimensions)))
+        linked = link_rows(HISTORY, batches, dimensions)
+        store.append(HISTORY.quarantine, rejected_rows(HISTORY, batches, linked))
 
-    store = consume_batches(raw, "raw_state_history", f"{folder}/quarantine", quarantine)
-    return store.read(REJECTED_HISTORY)
+    return consume_history(raw, f"{folder}/quarantine", quarantine).read(HISTORY.quarantine)

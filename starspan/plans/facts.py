@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.functions.clock import instant
 from starspan.functions.rows import first_label
 from starspan.operators.scd import new_key_mappings
 from starspan.operators.screening import earliest_snapshots, snapshot_periods
-from starspan.operators.skew import HotKeys, lookup
-from starspan.operators.star import with_date_time_keys
-from starspan.operators.timespan import TimespanSpec, timespan_changes
-from starspan.plans.extracts import Extracts, consume_batches
+from starspan.operators.skew import lookup
+from starspan.operators.timespan import TimespanSpec
+from starspan.plans.consumption import consume_batches
+from starspan.plans.extracts import Extracts
+from starspan.plans.fact_load import apply_changes, fact_changes, fact_table, merge_fact
 from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items, stay_starts
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage
-from starspan.sources.store import Table, TableStore, month_of
+from starspan.sources.store import Table, TableStore
 
 # The same merge on a plain event log: each event puts its user in a state until their next one.
 USER_STATES = TimespanSpec(entity=("user_id",), state="event_type", start="ts", tiebreak="event_id")
@@ -21,30 +23,23 @@ USER_STATES = TimespanSpec(entity=("user_id",), state="event_type", start="ts",
 FACT_FEED = Table("fact_changes", part_by=BATCH)
 STAY_NUMBERS = Table("stay_numbers")
 
-
-def fact_table(spec: TimespanSpec) -> Table:
-    """How a timespan fact is stored: by month of start, so that old months are left alone."""
-    return Table("fact", spec.grain, month_of("start_ts"))
-
-
-def merge_fact(
-    store: TableStore, source: DataFrame, spec: TimespanSpec, hot: HotKeys | None = None
-) -> DataFrame:
-    """Merge a source into the store's fact, and return the months that had to be rewritten."""
-    changes = timespan_changes(store.get(fact_table(spec)), source, spec, hot)
-    return _apply(store, changes, spec)
+_HISTORY = "raw_state_history"
 
 
 def fact_merge_timespan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each new batch of history into the stored fact of stays, and return the fact."""
+    """Merge each new batch of history into the stored fact of stays, and return the fact.
+
+    A batch that has gained files since it was merged is merged again, which doubles nothing.
+    """
     raw = Extracts.in_folder(spark, data_dir)
 
     def merge(store: TableStore, batch: Extracts) -> None:
-        merge_fact(store, batch["raw_state_history"], STAYS, hot_items(raw))
+        merge_fact(store, batch[_HISTORY], STAYS, hot_items(raw))
 
-    store = consume_batches(raw, "raw_state_history", output_dir, merge, batches_per_load=1)
+    options = {"batches_per_load": 1, "any_order": [_HISTORY]}
+    store = consume_batches(raw, _HISTORY, output_dir, merge, **options)
     return store.read(fact_table(STAYS)).drop("history_id", "first_loaded_at", "next_start_ts")
 
 
@@ -53,18 +48,17 @@ def fact_change_feed(
 ) -> DataFrame:
     """Merge each new batch of history, and publish with it the stays that it added or ended anew.
 
-    Consumers that apply the feed in order hold the same stays as the fact.
+    Consumers that apply the feed in order hold the same stays as the fact. After late files the
+    feed is written anew from their batch on.
     """
     raw = Extracts.in_folder(spark, data_dir)
 
     def merge(store: TableStore, batch: Extracts) -> None:
-        source = batch["raw_state_history"]
-        stored = store.get(fact_table(STAYS))
-        changes = cut_lineage(timespan_changes(stored, source, STAYS, hot_items(raw)))
-        _apply(store, changes, STAYS)
+        changes = cut_lineage(fact_changes(store, batch[_HISTORY], STAYS, hot_items(raw)))
+        apply_changes(store, changes, STAYS)
         visible = changes.where("NOT (old_end_ts <=> end_ts AND was_current <=> is_current)")
         feed = visible.select(
-            source.agg(F.max(BATCH)).scalar().alias(BATCH),
+            instant(max(batch.batches, default=None)).alias(BATCH),
             *STAYS.grain,
             "merge_action",
             "old_end_ts",
@@ -74,7 +68,7 @@ def fact_change_feed(
         )
         store.append(FACT_FEED, feed)
 
-    store = consume_batches(raw, "raw_state_history", output_dir, merge, batches_per_load=1)
+    store = consume_batches(raw, _HISTORY, output_dir, merge, batches_per_load=1)
     return store.read(FACT_FEED)
 
 
@@ -89,7 +83,8 @@ def fact_ordered_ids(
         store.append(STAY_NUMBERS, numbered)
 
     raw = Extracts.in_folder(spark, data_dir)
-    return consume_batches(raw, "raw_state_history", output_dir, number).read(STAY_NUMBERS)
+    store = consume_batches(raw, _HISTORY, output_dir, number, any_order=[_HISTORY])
+    return store.read(STAY_NUMBERS)
 
 
 def fact_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +96,7 @@ def fact_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
     member = ["resolved_at", "priority_id", "sla", "assigned_to"]
     arrivals = earliest_snapshots(raw["raw_work_item"], ITEM_KEY)
     return (
-        raw["raw_state_history"]
+        raw[_HISTORY]
         .groupBy(*ITEM_KEY, BATCH)
         .count()
         .join(arrivals.withColumnRenamed(BATCH, "resolved_at"), [*ITEM_KEY], "left")
@@ -138,7 +133,3 @@ def fact_event_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "assigned_to",
         "priority_id",
     )
-
-
-def _apply(store: TableStore, changes: DataFrame, spec: TimespanSpec) -> DataFrame:
-    return store.upsert(fact_table(spec), with_date_time_keys(changes.select(*spec.columns)))

@@ -9,25 +9,20 @@ from pyspark.sql import functions as F
 
 from starspan.functions.calendar import UNKNOWN_KEY
 from starspan.functions.rows import first_label
-from starspan.operators.star import (
-    END_KEYS,
-    START_KEYS,
-    flag_current,
-    flag_current_as_text,
-    with_date_time_keys,
-)
+from starspan.operators.skew import HotKeys, lookup
+from starspan.operators.star import END_KEYS, START_KEYS, flag_current_as_text, with_date_time_keys
 from starspan.operators.three_step import ThreeStepSpec, merge_three_step
 from starspan.operators.timespan import build_spans
 from starspan.plans.dimension_load import load_dimensions
-from starspan.plans.dimensions import DIMENSIONS, WORK_ITEM
-from starspan.plans.extracts import Extracts, consume_batches
+from starspan.plans.dimensions import DIMENSIONS
+from starspan.plans.extracts import Extracts, in_batches
+from starspan.plans.fact_load import accepted_rows, link_rows
 from starspan.plans.fact_staging import (
+    HISTORY,
     STAGED_ENTITY,
     SURROGATE_KEYS,
-    accepted_rows,
-    link_history,
+    consume_history,
     staged_fact,
-    with_reported_keys,
 )
 from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items
 from starspan.sources.schemas import BATCH
@@ -40,8 +35,8 @@ LEGACY_RULES = ThreeStepSpec(
     guard=("staff_sk", "work_item_sk"),
 )
 
-# All three steps match within one item version, so a batch concerns only its versions' parts.
-LEGACY_FACT = Table("legacy_fact", part_by=WORK_ITEM.table.part_by)
+# No step changes a row's identity, though the rules may leave several rows with the same one.
+LEGACY_FACT = Table("legacy_fact", LEGACY_RULES.identity)
 
 
 def fact_merge_three_step(
@@ -58,7 +53,7 @@ def legacy_merge_drift(
     """List the stays that the legacy rules lose, double, or end or flag wrongly.
 
     Each is shown as the timespan merge has it, with its number of ``legacy_rows``. Stays that start
-    outside the calendar are left out, since the legacy fact cannot tell their dates apart.
+    outside the calendar are all ``undated``, since the legacy keys cannot hold their date.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
     dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
@@ -73,15 +68,15 @@ def legacy_merge_drift(
         )
     )
     findings = {
+        "undated": F.col("start_date_key") == UNKNOWN_KEY,
         "lost": F.col("legacy_rows") == 0,
         "doubled": F.col("legacy_rows") > 1,
         "end_differs": F.col("legacy_end") != end,
         "flag_differs": F.col("legacy_current") != F.col("is_current"),
     }
-    accepted = cut_lineage(accepted_rows(link_history(raw, dimensions)))
+    accepted = cut_lineage(accepted_rows(link_rows(HISTORY, raw, dimensions)))
     return (
         with_date_time_keys(build_spans(accepted, STAYS, hot_items(raw)))
-        .where(F.col("start_date_key") != UNKNOWN_KEY)
         .join(legacy, stay, "left")
         .fillna(0, "legacy_rows")
         .withColumn("finding", first_label(findings))
@@ -90,31 +85,37 @@ def legacy_merge_drift(
     )
 
 
-def fact_flag_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the history rows that legacy staging flags as current when it should not, or misses.
+def fact_flag_current(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the staged rows that legacy staging flags as current when it should not, or misses.
 
-    ``is_current`` is the right flag; comparing the keys as text gives the opposite.
+    ``is_current`` is the right flag; comparing the keys as text gives the opposite. Rows that
+    staging rejects take part in neither.
     """
-    raw = Extracts.in_folder(spark, data_dir)
-    periods = with_reported_keys(raw["raw_state_history"]).select(
-        *STAGED_ENTITY, "status_id", *START_KEYS, *END_KEYS
-    )
+    raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
+    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+    periods = [*STAGED_ENTITY, "status_id", *START_KEYS, *END_KEYS]
     return (
-        flag_current_as_text(cut_lineage(periods.distinct()), STAGED_ENTITY, hot_items(raw))
-        .withColumnRenamed("is_current", "as_text")
-        .transform(flag_current, STAGED_ENTITY, "status_id", hot_items(raw))
-        .where("is_current != as_text")
-        .drop("as_text")
+        staged_fact(raw, dimensions, f"{folder}/staged")
+        .selectExpr(*periods, "is_current AS is_latest")
+        .transform(flag_current_as_text, STAGED_ENTITY, hot_items(raw))
+        .where("is_current != is_latest")
+        .selectExpr(*periods, "is_latest AS is_current")
     )
 
 
 def _legacy_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
-    staged = Extracts.of(staged=staged_fact(raw, dimensions, f"{folder}/staged"))
+    """All three steps match within one item version, so only a batch's versions are merged."""
+    staged, version = staged_fact(raw, dimensions, f"{folder}/staged"), ["work_item_sk"]
+    hot = HotKeys.of(staged, *version)
 
     def merge(store: TableStore, batch: Extracts) -> None:
-        source, hot = batch["staged"].drop(BATCH), staged.hot_keys("staged", "work_item_sk")
-        merged = merge_three_step(store.beside(LEGACY_FACT, source), source, LEGACY_RULES, hot)
-        store.replace_parts(LEGACY_FACT, merged)
+        source = staged.where(in_batches(batch.batches)).drop(BATCH)
+        if (stored := store.get(LEGACY_FACT)) is not None:
+            delivered = source.select(*version).distinct()
+            stored = cut_lineage(lookup(stored, delivered, version, "semi", hot=hot))
+        store.upsert(LEGACY_FACT, merge_three_step(stored, source, LEGACY_RULES, hot))
 
-    store = consume_batches(staged, "staged", f"{folder}/fact", merge, batches_per_load=1)
+    store = consume_history(raw, f"{folder}/fact", merge, batches_per_load=1)
     return store.read(LEGACY_FACT).drop(*SURROGATE_KEYS).distinct()

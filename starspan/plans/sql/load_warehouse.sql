@@ -1 +1 @@
-SELECT * EXCLUDE (first_loaded_at) FROM {{published_stays}}
+SELECT * EXCLUDE (first_loaded_at, location_valid_from) FROM {{published_stays}}

@@ -11,7 +11,8 @@ from starspan.functions.calendar import UNKNOWN_DAY
 from starspan.functions.clock import instant
 from starspan.functions.text import full_name, has_latin_letter
 from starspan.operators.skew import lookup
-from starspan.plans.extracts import Extracts, consume_batches
+from starspan.plans.consumption import consume_batches
+from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_DATES
 from starspan.sources.schemas import BATCH
 from starspan.sources.store import Table, TableStore
@@ -120,7 +121,8 @@ def truncate_reload(spark: SparkSession, data_dir: str, output_dir: str | None =
         store.replace(STAGED_WORK_ITEMS, conform(renamed, _STAGED_WORK_ITEM, defaults))
 
     raw = Extracts.in_folder(spark, data_dir)
-    store = consume_batches(raw, "raw_work_item", output_dir, refill, batches_per_load=1)
+    options = {"also_reads": ["raw_priority"], "batches_per_load": 1}
+    store = consume_batches(raw, "raw_work_item", output_dir, refill, **options)
     return store.read(STAGED_WORK_ITEMS)
 
 

@@ -1,67 +1,39 @@
-"""The whole load: from landed extracts to a published star, all tables at once or none."""
+"""The work-item warehouse: five dimensions, two calendars and the fact of stays."""
 
-import logging
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspan.concurrency import run_together
-from starspan.functions.calendar import FIRST_DAY
-from starspan.functions.clock import instant
-from starspan.operators.calendars import date_dimension, time_dimension
-from starspan.operators.constraints import key_violations
-from starspan.operators.skew import HotKeys, lookup
-from starspan.operators.star import Link
-from starspan.plans.dimension_load import dimension_table, merge_dimensions
-from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, STATUS, WORK_ITEM
+from starspan.functions.clock import round_to_second
+from starspan.operators.skew import lookup
+from starspan.plans.dimensions import DIMENSIONS, WORK_ITEM
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_staging import (
-    FACT_LINKS,
-    HISTORY_COLUMNS,
-    REJECTED_HISTORY,
+    HISTORY,
     SURROGATE_KEYS,
-    accepted_rows,
-    link_history,
-    rejected_rows,
+    TO_ITEM,
+    TO_LOCATION,
+    TO_STAFF,
+    TO_STATUS,
 )
-from starspan.plans.facts import fact_table, merge_fact
+from starspan.plans.star_load import LOAD_LOG, Star, load_star, with_labels
 from starspan.plans.tracker import STAYS
 from starspan.sources.schemas import BATCH, RAW_TABLES
-from starspan.sources.scratch import output_folder, staging_area
-from starspan.sources.store import Table, TableStore
-from starspan.sources.tables import literal_table, stack, union_all
-
-STAR_STAYS = replace(STAYS, attributes=("location_id", *SURROGATE_KEYS), row_id="rn")
-
-FACT = fact_table(STAR_STAYS)
-DIM_DATE = Table("dim_date")
-DIM_TIME = Table("dim_time")
-LOAD_LOG = Table("load_log")
-
-_CALENDAR_ROLES = {
-    "start_date_key": DIM_DATE,
-    "start_time_key": DIM_TIME,
-    "end_date_key": DIM_DATE,
-    "end_time_key": DIM_TIME,
+from starspan.sources.scratch import output_folder
+from starspan.sources.store import TableStore
+from starspan.sources.tables import literal_table
+
+WORK_ITEM_STAR = Star(RAW_TABLES, DIMENSIONS, HISTORY)
+FACT = HISTORY.table
+
+STAY_LABELS = {
+    TO_ITEM: ("priority", "valid_from AS item_valid_from"),
+    TO_STAFF: ("staff_id", "staff_name", "valid_from AS staff_valid_from"),
+    TO_LOCATION: ("location_id", "office_name"),
+    TO_STATUS: ("status_name",),
 }
-_LOG_ENTRY = f"{BATCH} timestamp_ntz, run_no int, raw_rows bigint, fact_rows bigint"
-_VIOLATIONS_SHOWN = 10
-
-StepListener = Callable[[str, Sequence[datetime]], None]
-
-_log = logging.getLogger(__name__)
-
-
-class IntegrityError(RuntimeError):
-    """A load would have published a repeated key, or a foreign key that points nowhere."""
-
-
-def log_step(step: str, batches: Sequence[datetime]) -> None:
-    """Report the progress of a load to the Python logger."""
-    _log.info("%s: %s", step, ", ".join(map(str, batches)))
 
 
 def load_warehouse(
@@ -72,114 +44,50 @@ def load_warehouse(
 ) -> DataFrame:
     """Load every complete batch that the warehouse lacks, and return its stays with their labels.
 
-    Running it again on the same folders loads only what has landed since. See `run_load`.
+    Running it again on the same folders loads what has landed since, late files included.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
     return labelled_stays(run_load(raw, folder, batches_per_load=batches_per_load))
 
 
-def run_load(
-    raw: Extracts,
-    warehouse_dir: str,
-    *,
-    batches_per_load: int | None = None,
-    run_no: int | None = None,
-    on_step: StepListener = log_step,
-) -> TableStore:
-    """Load and publish the ready batches that the warehouse lacks, oldest first.
-
-    A batch is ready when all raw tables have rows of it. Others wait and block nothing. If a step
-    fails, the error is raised, readers keep the previous warehouse, and the batches stay pending.
+def recover_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the warehouse, retrying quarantined history with each later batch, and list its fate.
 
-    Args:
-        batches_per_load: How many batches are published together. By default all pending ones are,
-            which is fastest; fewer limit the work that a failure can lose. The result is the same.
-        run_no: The run's number in the load log; by default one more than the greatest there.
-        on_step: Called with the batches before each step: ``dimensions``, ``fact``, ``checks`` and
-            ``log``.
+    A stay thus enters the fact once its item, assignee, office or status has arrived. Each rejected
+    row is shown with the batch that accepted it, if any, and with its stay as finally published.
     """
-    store = TableStore(raw.spark, warehouse_dir)
-    ready = ready_batches(raw.without(store.batches))
-    run_no = run_no or _next_run_no(store)
-    for batches in store.pending_loads(ready, batches_per_load):
-        load_batches(store, raw, {batch: ready[batch] for batch in batches}, run_no, on_step)
-        store.publish()
-    return store
-
-
-def ready_batches(raw: Extracts) -> dict[datetime, int]:
-    """The batches of which all raw tables have rows, with their total number of rows."""
-    landed = raw.inventory(RAW_TABLES)
-    return {
-        batch: sum(rows.values()) for batch, rows in landed.items() if len(rows) == len(RAW_TABLES)
-    }
-
-
-def load_batches(
-    store: TableStore,
-    raw: Extracts,
-    raw_rows: dict[datetime, int],
-    run_no: int | None = None,
-    on_step: StepListener = log_step,
-) -> None:
-    """Take some of the `ready_batches` through all steps of a load, short of publishing."""
-    batches = list(raw_rows)
-    on_step("dimensions", batches)
-    _merge_all_dimensions(store, raw, batches)
-    on_step("fact", batches)
-    rewritten = _merge_history(store, raw.only(batches))
-    on_step("checks", batches)
-    check_keys(store, rewritten)
-    on_step("log", batches)
-    _append_to_log(store, raw_rows, run_no or _next_run_no(store))
+    raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
+    store = run_load(raw, folder, replace(WORK_ITEM_STAR, fact=replace(HISTORY, retry=True)))
+    rejected = store.read(HISTORY.quarantine)
+    stays = store.read(FACT).select(*STAYS.grain, "end_ts", "is_current", TO_STAFF.key)
+    stays = with_labels(stays, store, {TO_STAFF: ["staff_id"]})
+    return (
+        rejected.withColumn("rejected", F.struct("*"))
+        .transform(lookup, store.read(HISTORY.recoveries), ["rejected"])
+        .withColumn("start_ts", round_to_second(F.col("start_date")))
+        .transform(lookup, stays, STAYS.grain, where=F.isnotnull("recovered_at"))
+        .select(*rejected.columns, "recovered_at", "end_ts", "is_current", "staff_id")
+    )
 
 
-def check_keys(store: TableStore, fact: DataFrame) -> None:
-    """Raise `IntegrityError` unless the dimensions and the given months of the fact hold together.
+def run_load(raw: Extracts, folder: str, star: Star = WORK_ITEM_STAR, **options) -> TableStore:
+    """`load_star` into the warehouse in a folder; by default, the work-item star."""
+    return load_star(TableStore(raw.spark, folder), raw, star, **options)
 
-    Keys must be unique, each member must have one open version, and every foreign key must match.
-    """
-    keys = {
-        DIM_DATE.name: store.read(DIM_DATE).select("date_key"),
-        DIM_TIME.name: store.read(DIM_TIME).select("time_key"),
-    }
-    foreign_keys = [_foreign_keys(fact, _targets(FACT_LINKS) | _CALENDAR_ROLES)]
-    for load in DIMENSIONS:
-        rows, spec = store.read(load.table), load.spec
-        keys[load.table.name] = rows.select(spec.surrogate_key)
-        keys[f"open {load.table.name}"] = rows.where("valid_to IS NULL").select(*spec.business_key)
-        if load.links:
-            foreign_keys.append(_foreign_keys(rows, _targets(load.links)))
 
-    all_keys = stack("table", {name: values.toDF("key") for name, values in keys.items()})
-    checks = (
-        key_violations(all_keys, foreign_keys),
-        key_violations(stack("table", {FACT.name: fact.select(*STAYS.grain)})),
-    )
-    findings = union_all(check.selectExpr("to_json(struct(*)) AS finding") for check in checks)
-    if examples := findings.orderBy("finding").head(_VIOLATIONS_SHOWN):
-        raise IntegrityError("; ".join(finding for (finding,) in examples))
+def ready_batches(raw: Extracts, star: Star = WORK_ITEM_STAR) -> list[datetime]:
+    """The batches of which all the star's raw tables have rows, oldest first."""
+    landed = raw.inventory(star.tables)
+    return [batch for batch, rows in landed.items() if len(rows) == len(star.tables)]
 
 
-def labelled_stays(store: TableStore, fact: DataFrame | None = None) -> DataFrame:
+def labelled_stays(
+    store: TableStore, fact: DataFrame | None = None, labels: dict = STAY_LABELS
+) -> DataFrame:
     """The warehouse's stays, or some of them, joined to the dimension versions they point to."""
     fact = store.read(FACT) if fact is None else fact
-    items = store.read(WORK_ITEM.table).select(
-        "work_item_sk", "priority", F.col("valid_from").alias("item_valid_from")
-    )
-    staff = store.read(EMPLOYEE.table).select(
-        "staff_sk", "staff_id", "staff_name", F.col("valid_from").alias("staff_valid_from")
-    )
-    offices = store.read(LOCATION.table).select("location_sk", "location_id", "office_name")
-    statuses = store.read(STATUS.table).select("status_sk", "status_name")
-    return (
-        fact.select(*STAYS.grain, "end_ts", "is_current", *SURROGATE_KEYS)
-        .transform(lookup, items, ["work_item_sk"], hot=HotKeys.of(fact, "work_item_sk"))
-        .transform(lookup, staff, ["staff_sk"], hot=HotKeys.of(fact, "staff_sk"))
-        .transform(lookup, offices, ["location_sk"])
-        .transform(lookup, statuses, ["status_sk"])
-        .drop(*SURROGATE_KEYS)
-    )
+    stays = fact.select(*STAYS.grain, "end_ts", "is_current", *SURROGATE_KEYS)
+    return with_labels(stays, store, labels)
 
 
 def batch_status(raw: Extracts, store: TableStore) -> DataFrame:
@@ -195,66 +103,16 @@ def batch_status(raw: Extracts, store: TableStore) -> DataFrame:
     )
 
 
-def table_sizes(store: TableStore) -> DataFrame:
-    """Per dimension and for the fact: its rows, its open rows and the latest batch loaded."""
-
-    def size(table: Table, end: str) -> DataFrame:
-        if (rows := store.get(table)) is None:
-            rows = literal_table(store.spark, [], f"{end} timestamp_ntz")
-        open_rows = F.count_if(F.isnull(end))
-        return rows.agg(F.count("*").alias("row_count"), open_rows.alias("open_rows"))
-
-    sizes = {load.table.name: size(load.table, "valid_to") for load in DIMENSIONS}
-    sizes[FACT.name] = size(FACT, "end_ts")
-    latest = instant(max(store.batches, default=None))
-    return stack("table_name", sizes).withColumn("last_loaded_at", latest)
-
-
-def _targets(links: Sequence[Link]) -> dict[str, Table]:
-    return {link.key: dimension_table(link.dimension) for link in links}
-
-
-def _foreign_keys(rows: DataFrame, targets: dict[str, Table]) -> DataFrame:
-    """The ``table`` and ``key`` to which each of the given columns points, from a single scan."""
-    pairs = ", ".join(f"'{table.name}', bigint({column})" for column, table in targets.items())
-    return rows.selectExpr(f"stack({len(targets)}, {pairs}) AS (table, key)")
-
-
-def _merge_all_dimensions(store: TableStore, raw: Extracts, batches: list[datetime]) -> None:
-    """Merge the five dimensions, and bring the calendar's offsets up to the latest batch."""
-    as_of = max((batch.date() for batch in (*store.batches, *batches)), default=FIRST_DAY)
-    jobs = [
-        lambda: merge_dimensions(store, raw, DIMENSIONS, batches),
-        lambda: store.replace(DIM_DATE, date_dimension(store.spark, as_of)),
-    ]
-    if store.get(DIM_TIME) is None:
-        jobs.append(lambda: store.replace(DIM_TIME, time_dimension(store.spark)))
-    run_together(store.spark, *jobs)
-
-
-def _merge_history(store: TableStore, raw: Extracts) -> DataFrame:
-    """Stage the history once, then merge what is accepted and quarantine the rest."""
-    with staging_area(store.spark) as stage:
-        linked = stage(link_history(raw, store).select(*HISTORY_COLUMNS, *SURROGATE_KEYS, "reason"))
-        rewritten, _ = run_together(
-            store.spark,
-            lambda: merge_fact(store, accepted_rows(linked), STAR_STAYS),
-            lambda: store.append(REJECTED_HISTORY, rejected_rows(linked)),
-        )
-    return rewritten
-
-
-def _next_run_no(store: TableStore) -> int:
-    return store.read(LOAD_LOG).agg(F.max("run_no") + 1).first()[0] if store.batches else 1
-
-
-def _append_to_log(store: TableStore, raw_rows: dict[datetime, int], run_no: int) -> None:
-    """Log each batch with the size that the fact had before the later batches of this load."""
-    brought = dict(store.read(FACT).groupBy("first_loaded_at").count().collect())
-    fact_rows = sum(count for batch, count in brought.items() if batch not in raw_rows)
-    entries = []
-    for batch, rows in raw_rows.items():
-        fact_rows += brought.get(batch, 0)
-        entries.append((batch, run_no, rows, fact_rows))
-    store.append(LOAD_LOG, literal_table(store.spark, entries, _LOG_ENTRY))
-    store.record(raw_rows)
+def batch_accounts(store: TableStore) -> DataFrame:
+    """What became of each loaded batch: its rows, its rejects, its item versions and its stays."""
+    stays = ("count(*) AS stay_count", "count_if(end_ts IS NULL) AS open_stays")
+    counts = (
+        (HISTORY.quarantine, BATCH, "count(*) AS rejected_rows"),
+        (WORK_ITEM.table, "valid_from", "count(*) AS item_versions"),
+        (FACT, "first_loaded_at", *stays),
+    )
+    accounts = store.read(LOAD_LOG).select(BATCH, "raw_rows")
+    for table, batch, *totals in counts:
+        per_batch = store.read(table).groupBy(F.col(batch).alias(BATCH)).agg(*map(F.expr, totals))
+        accounts = accounts.join(per_batch, BATCH, "left")
+    return accounts.fillna(0)

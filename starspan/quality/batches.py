@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starspan.functions.clock import instant
 from starspan.functions.rows import first_label
-from starspan.functions.text import fold
 from starspan.operators.skew import lookup
 from starspan.plans.extracts import Extracts
+from starspan.plans.systems import system_needs
 from starspan.plans.tracker import ITEM_KEY, hot_items
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage
@@ -24,15 +24,10 @@ def source_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = F.array(
         *(F.struct(instant(batch), F.lit([*tables])) for batch, tables in raw.inventory().items())
     ).cast(f"array<struct<{BATCH}: timestamp_ntz, landed: array<string>>>")
-    needs = (
-        raw["system_table_map"]
-        .dropna(subset="system_name")
-        .groupBy(fold(F.col("system_name")).alias("system_name"))
-        .agg(F.collect_set(fold(F.col("raw_table"))).alias("needed"))
-    )
     missing = F.sort_array(F.array_except("needed", "landed"))
     is_ready = F.size(missing) == 0
-    return needs.select("*", F.inline(batches)).select(
+    needs = system_needs(raw).select("*", F.inline(batches))
+    return needs.select(
         "system_name",
         BATCH,
         F.size("needed").alias("mapped_tables"),

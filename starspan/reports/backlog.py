@@ -1,14 +1,16 @@
 """Point-in-time reports: what state the items were in when a day closed, or at any instant."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspan.defaults import LOOK_BACK_TO, REPORT_DAY, RUN_TIME
+from starspan.functions.clock import instant
 from starspan.operators import periods
 from starspan.operators.screening import latest_snapshots, snapshot_periods
 from starspan.operators.skew import lookup
+from starspan.operators.timespan import build_spans
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_KEY, STAYS, stays
 from starspan.sources.schemas import BATCH
@@ -65,8 +67,10 @@ def state_as_of(spark: SparkSession, data_dir: str, moment: datetime = LOOK_BACK
     statuses = latest_snapshots(raw["raw_status"], ["status_id"]).select(
         "status_id", F.col("description").alias("status_name")
     )
+    # A stay that starts after the instant, even once rounded, cannot end another before it.
+    begun = F.col("start_date") < instant(moment + timedelta(seconds=1))
     return (
-        periods.in_force_at(stays(raw), moment)
+        periods.in_force_at(build_spans(raw["raw_state_history"].where(begun), STAYS), moment)
         .select(*ITEM_KEY, "status_id", "location_id", "start_ts", "first_loaded_at")
         .transform(as_loaded, "raw_work_item", "work_item_id", "assigned_to", "priority_id")
         .transform(as_loaded, "raw_location", "location_id", "office_name")

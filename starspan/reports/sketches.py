@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starspan.defaults import RUN_TIME
 from starspan.functions.rows import first_label
-from starspan.plans.extracts import Extracts, consume_batches
+from starspan.plans.consumption import consume_batches
+from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import stays
 from starspan.reports.lifecycles import stay_length
 from starspan.sources.schemas import BATCH

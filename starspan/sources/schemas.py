@@ -1,4 +1,4 @@
-"""The declared schemas of the tables that the work-item warehouse reads."""
+"""The declared schemas of the tables that the jobs read."""
 
 # The time at which a row was extracted. The rows that share a value, in any table, are one batch.
 BATCH = "loaded_at"
@@ -48,6 +48,15 @@ SCHEMAS = {
     "schema_events": "event_id bigint, event_xml string",
     "src_person": "person_id bigint, first_name string, last_name string",
     "src_employment": "person_id bigint, job_title string, hire_date date",
-    "part": "p_partkey bigint, p_name string",
+    "part": "p_partkey bigint, p_name string, p_brand string",
+    "supplier": "s_suppkey bigint, s_name string",
+    "nation": "n_nationkey int, n_name string",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_mktsegment string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "lineitem": """
+        l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,
+        l_extendedprice double, l_discount double, l_tax double, l_returnflag string,
+        l_linestatus string, l_shipdate timestamp_ntz
+    """,
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
 }

@@ -67,7 +67,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
     spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
     try:

@@ -1,13 +1,16 @@
 """A folder of Parquet tables that change together or not at all.
 
-Parquet cannot be updated in place, so every write goes to a new subfolder. `TableStore.publish`
-then records in one small file which subfolders make up each table. Readers follow the newest such
-file and never see the writes of a job that failed. Nothing is ever overwritten or deleted.
+Parquet cannot be updated in place, so every write goes to a new subfolder, and a changed row is
+written as a *correction* that readers take in place of the older row. `TableStore.publish` then
+records in one small file which subfolders make up each table. Readers follow the newest such file
+and never see the writes of a job that failed. Nothing is ever overwritten or deleted.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy, deepcopy
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
@@ -16,9 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starspan.functions.rows import quoted
 from starspan.sources.files import Folder
 
-_PART = "table_part"
+# A subfolder is named for its part, after one letter that says whether it holds corrections.
+_FOLDER = "table_part"
+_ADDED, _CORRECTED = "A", "C"
+_WRITE_NO = "_write_no"
+
+# For each batch, its number of rows in each source table that has any.
+BatchSizes = dict[datetime, dict[str, int]]
 
 
 @dataclass(frozen=True)
@@ -27,18 +37,20 @@ class Table:
 
     Attributes:
         name: The table's name in its store.
-        key: The non-null columns by which an upsert finds the rows to replace.
-        part_by: A SQL expression that divides the table into parts. A row's value is never null and
-            never changes. An upsert reads and rewrites only the parts in which its rows lie.
+        key: The non-null columns by which a correction finds the rows that it replaces.
+        part_by: A SQL expression that divides the table into parts, which can be read on their own.
+            A key's value is never null and never changes.
+        numbered_by: A column of permanent numbers, whose greatest the store remembers.
     """
 
     name: str
     key: tuple[str, ...] = ()
-    part_by: str = "0"
+    part_by: str | None = None
+    numbered_by: str | None = None
 
     def part(self) -> Column:
         """The name of the part in which a row lies."""
-        return F.expr(f"CAST({self.part_by} AS STRING)")
+        return F.expr(f"CAST({self.part_by or 0} AS STRING)")
 
 
 def month_of(column: str) -> str:
@@ -58,140 +70,183 @@ class TableStore:
 
     Attributes:
         version: How often the folder has been published; 0 if never.
-        batches: The batches that the tables have taken in, oldest first.
+        consumed: The batches that the tables have taken in, with their sizes.
         epoch: The last micro-batch of a stream that they have taken in; -1 if none.
+        superseded: After `rewind`, the store as it was before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._published = Folder(spark, f"{self.folder}/_published")
-        names = [name for name in self._published.names() if name.endswith(".json")]
-        latest = json.loads(self._published.read_text(max(names))) if names else {}
+        latest = next(self._publications(), {})
         self.version: int = latest.get("version", 0)
-        self.batches = [datetime.fromisoformat(batch) for batch in latest.get("batches", [])]
+        self.consumed: BatchSizes = latest.get("consumed", {})
         self.epoch: int = latest.get("epoch", -1)
-        self._schemas: dict[str, dict] = latest.get("schemas", {})
-        self._parts: dict[str, dict[str, list[str]]] = latest.get("parts", {})
+        self.superseded: TableStore | None = None
+        self._tables: dict[str, dict] = latest.get("tables", {})
+        self._greatest: dict[str, int] = latest.get("greatest", {})
+
+    @property
+    def batches(self) -> list[datetime]:
+        """The consumed batches, oldest first."""
+        return sorted(self.consumed)
 
     def get(self, table: Table) -> DataFrame | None:
         """The table's rows, or None if it has never been written."""
-        return self.read(table) if table.name in self._schemas else None
+        return self.read(table) if table.name in self._tables else None
 
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table that exists, or of some of its parts."""
-        if table.name not in self._schemas:
+        """The rows of a table that exists, or of some of its parts, with corrections applied."""
+        if table.name not in self._tables:
             raise KeyError(f"{self.folder} has no table {table.name}")
-        stored = self._parts[table.name]
+        stored, key = (self._tables[table.name][name] for name in ("parts", "key"))
         chosen = stored if parts is None else parts
-        return self._scan(table, [path for part in chosen for path in stored.get(part, [])])
+        paths = [path for part in chosen for path in stored.get(part, [])]
+        rows = self._scan(table, paths)
+        if corrections := [path for path in paths if f"/{_FOLDER}={_CORRECTED}" in path]:
+            same_key = (f"old.{name} = new.{name}" for name in map(quoted, key))
+            replaced = F.expr(" AND ".join([*same_key, f"old.{_WRITE_NO} < new.{_WRITE_NO}"]))
+            newer = self._scan(table, corrections).select(*key, _WRITE_NO)
+            rows = rows.alias("old").join(newer.alias("new"), replaced, "anti")
+        return rows.drop(_WRITE_NO)
 
     def create_views(self) -> None:
         """Make each table available to ``spark.sql`` under its name."""
-        for name in self._schemas:
+        for name in self._tables:
             self.read(Table(name)).createOrReplaceTempView(name)
 
-    def parts(self, table: Table) -> list[str]:
-        """The names of a table's parts, which are the values of `Table.part`."""
-        return sorted(self._parts.get(table.name, {}))
-
     def beside(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """The stored rows of the parts in which the given rows would lie, if the table exists."""
-        if table.name not in self._schemas:
+        if table.name not in self._tables:
             return None
         parts = rows.select(table.part()).distinct().collect()
         return self.read(table, [part for (part,) in parts])
 
+    def greatest_number(self, table: Table) -> int:
+        """The greatest value that `Table.numbered_by` has ever had; at least 0."""
+        return self._greatest.get(table.name, 0)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         written = self._write(table, rows)
-        self._parts[table.name] = {part: [path] for part, path in written.items()}
-        return self.read(table)
+        self._tables[table.name]["parts"] = {}
+        return self._add(table, written)
 
     def replace_parts(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of the parts in which they lie; return them as stored."""
         written = self._write(table, rows)
-        self._parts[table.name] |= {part: [path] for part, path in written.items()}
-        return self.read(table, written)
+        self._tables[table.name]["parts"] |= {part: [] for part in written.values()}
+        return self._add(table, written)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, and return them as stored."""
-        written = self._write(table, rows)
-        for part, path in written.items():
-            self._parts[table.name].setdefault(part, []).append(path)
-        return self._scan(table, written.values())
+        return self._add(table, self._write(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows in place of stored ones with the same key. Return the rewritten parts."""
-        written = self._write(table, rows)
-        stored = self._parts[table.name]
-        kept = {}
-        if stored.keys() & written.keys():
-            keys = self._scan(table, written.values()).select(*table.key)
-            kept = self._write(table, self.read(table, written).join(keys, [*table.key], "anti"))
-        for part, path in written.items():
-            stored[part] = [path, kept[part]] if part in kept else [path]
-        return self.read(table, written)
-
-    def pending_loads(
-        self, landed: Iterable[datetime], size: int | None = None
-    ) -> list[list[datetime]]:
-        """The landed batches not yet taken in, oldest first, in loads of ``size`` or in one.
-
-        A new store gets one empty load if nothing has landed, which creates its tables.
-        """
-        pending = sorted(set(landed) - set(self.batches))
-        if not pending:
-            return [] if self.version else [[]]
-        size = size or len(pending)
-        return [pending[first : first + size] for first in range(0, len(pending), size)]
-
-    def with_later(self, batches: Sequence[datetime]) -> list[datetime]:
-        """The batches, and any later ones that overtook them and were taken in first."""
-        overtook = (done for done in self.batches if batches and done > min(batches))
-        return sorted({*batches, *overtook})
+    def upsert(self, table: Table, rows: DataFrame, is_new: str | None = None) -> DataFrame:
+        """Write just these rows, in place of any with the same key, and return them as stored.
 
-    def record(self, batches: Iterable[datetime]) -> None:
-        """Note batches as taken in. The note is published together with the tables."""
-        self.batches = sorted({*self.batches, *batches})
+        Args:
+            is_new: An extra column that marks rows whose key is known to be absent. Readers need
+                not look for what those replace. Rows with a new number are recognised anyway.
+        """
+        corrects = F.lit(bool(self._tables.get(table.name, {}).get("parts")))
+        if is_new:
+            return self._add(table, self._write(table, rows, corrects & ~F.col(is_new), is_new))
+        if table.numbered_by:
+            corrects &= F.col(table.numbered_by) <= self.greatest_number(table)
+        return self._add(table, self._write(table, rows, corrects))
+
+    def compact(self, least_writes: int = 2) -> None:
+        """Fold corrections in: rewrite each part that is spread over at least this many folders."""
+        for name, stored in self._tables.items():
+            table = Table(name, tuple(stored["key"]), stored["part_by"])
+            if parts := [part for part, own in stored["parts"].items() if len(own) >= least_writes]:
+                self.replace_parts(table, self.read(table, parts))
+
+    def rewind(self, sizes: Mapping[datetime, Mapping[str, int]]) -> None:
+        """Return to the latest published tables that had consumed just the oldest of these batches.
+
+        Readers notice nothing until the next `publish`, and no number is given out a second time.
+        """
+        self.superseded, oldest_first = copy(self), sorted(sizes.items())
+        self.consumed, self._tables = {}, {}
+        for state in self._publications():
+            if sorted(state["consumed"].items()) == oldest_first[: len(state["consumed"])]:
+                self.consumed, self._tables = state["consumed"], state["tables"]
+                return
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Forget what a ``with`` block wrote and consumed if it fails."""
+        before = deepcopy((self.consumed, self._tables, self._greatest))
+        try:
+            yield
+        except Exception:
+            self.consumed, self._tables, self._greatest = before
+            raise
 
     def publish(self) -> None:
         """Show readers all writes so far, in one step."""
         state = {
             "version": self.version + 1,
-            "batches": [batch.isoformat() for batch in self.batches],
+            "consumed": {batch.isoformat(): sizes for batch, sizes in self.consumed.items()},
             "epoch": self.epoch,
-            "schemas": self._schemas,
-            "parts": self._parts,
+            "tables": self._tables,
+            "greatest": self._greatest,
         }
         self._published.create_text(f"{self.version + 1:010d}.json", json.dumps(state))
         self.version += 1
+        self.superseded = None
 
     def live_paths(self) -> list[str]:
-        """The folders in use. A table's other folders may be expired once no reader needs them."""
-        parts = (paths for table in self._parts.values() for paths in table.values())
+        """The folders that readers use. The others only serve `rewind`."""
+        parts = (paths for table in self._tables.values() for paths in table["parts"].values())
         return sorted(f"{self.folder}/{path}" for paths in parts for path in paths)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write the rows to a new subfolder and return the relative path of each part."""
-        self._check_columns(table, rows.schema)
+    def _publications(self) -> Iterator[dict]:
+        """The published states, newest first."""
+        for name in sorted(self._published.names(), reverse=True):
+            if name.endswith(".json"):
+                state = json.loads(self._published.read_text(name))
+                batches = map(datetime.fromisoformat, state["consumed"])
+                yield state | {"consumed": dict(zip(batches, state["consumed"].values()))}
+
+    def _write(
+        self, table: Table, rows: DataFrame, corrects: Column | bool = False, *extra: str
+    ) -> dict[str, str]:
+        """Write the rows, less any extra columns, to a new subfolder. Return each path's part."""
+        letter = F.when(F.lit(corrects), _CORRECTED).otherwise(_ADDED)
+        placed = rows.withColumn(_FOLDER, F.concat(letter, table.part())).drop(*extra)
+        schema = StructType(placed.schema.fields[:-1])
+        layout = {"schema": schema.jsonValue(), "key": table.key, "part_by": table.part_by}
+        stored = self._tables.get(table.name) or layout | {"writes": 0, "parts": {}}
+        expected = StructType.fromJson(stored["schema"])
+        if differing := {f.simpleString() for f in expected} ^ {f.simpleString() for f in schema}:
+            raise ValueError(f"{table.name} and its new rows differ in {sorted(differing)}")
+
         subfolder = f"{table.name}/{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.folder}/{subfolder}")
-        rows.withColumn(_PART, F.expr(table.part_by)).write.partitionBy(_PART).parquet(target.path)
-        self._parts.setdefault(table.name, {})
-        self._schemas.setdefault(table.name, rows.schema.jsonValue())
+        placed = placed.hint("rebalance", _FOLDER) if table.part_by else placed
+        numbered = placed.withColumn(_WRITE_NO, F.lit(stored["writes"] + 1))
+        numbered.write.partitionBy(_FOLDER).parquet(target.path)
+        stored["writes"] += 1
+        self._tables[table.name] = stored
         return {
-            unquote(name.removeprefix(f"{_PART}=")): f"{subfolder}/{name}"
+            f"{subfolder}/{name}": unquote(name.removeprefix(f"{_FOLDER}=")[1:])
             for name in target.names()
-            if name.startswith(f"{_PART}=")
+            if name.startswith(f"{_FOLDER}=")
         }
 
-    def _check_columns(self, table: Table, schema: StructType) -> None:
-        if table.name in self._schemas:
-            stored = StructType.fromJson(self._schemas[table.name])
-            if differing := {f.simpleString() for f in stored} ^ {f.simpleString() for f in schema}:
-                raise ValueError(f"{table.name} and its new rows differ in {sorted(differing)}")
+    def _add(self, table: Table, written: dict[str, str]) -> DataFrame:
+        for path, part in written.items():
+            self._tables[table.name]["parts"].setdefault(part, []).append(path)
+        rows = self._scan(table, written).drop(_WRITE_NO)
+        if table.numbered_by and written:
+            (greatest,) = rows.agg(F.max(table.numbered_by)).first()
+            self._greatest[table.name] = max(greatest, self.greatest_number(table))
+        return rows
 
     def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._schemas[table.name])
+        schema = StructType.fromJson(self._tables[table.name]["schema"]).add(_WRITE_NO, "integer")
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in paths))

@@ -1,20 +1,22 @@
 """Streams of staff and item extracts.
 
 `keep_dimension` and `keep_sla_alerts` judge an id by all its rows in a batch, so each batch must
-land whole: write its files elsewhere and move their folder into the landing area.
+land whole: write its files elsewhere and move their folder into the landing area. New rows for a
+batch that they have already taken in are set aside in `LATE_ROWS`.
 """
 
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starspan.concurrency import run_together
+from starspan.functions.rows import fingerprint
 from starspan.operators.screening import snapshots
 from starspan.operators.skew import HotKeys, lookup
 from starspan.plans.dimension_load import DimensionLoad, merge_dimensions
-from starspan.plans.extracts import Extracts
+from starspan.plans.extracts import Extracts, in_batches
 from starspan.plans.tracker import ITEM_KEY
 from starspan.sources.schemas import BATCH
 from starspan.sources.store import Table, TableStore, month_of
@@ -23,7 +25,9 @@ from starspan.streaming.upkeep import append_unseen, keep_up
 
 SLA_ALERTS = Table("sla_alerts", ITEM_KEY, month_of("raised_at"))
 ASSIGNED_CHANGES = Table("assigned_changes", part_by=BATCH)
+LATE_ROWS = Table("late_rows")
 
+_SEEN_ROWS = Table("seen_rows", (BATCH, "content"), BATCH)
 _CHANGES = Table("changes", (BATCH, *ITEM_KEY, "start_date", "status_id"), BATCH)
 _HOLDERS = Table("holders", (BATCH, *ITEM_KEY, "assigned_to", "priority_id"), BATCH)
 
@@ -35,26 +39,20 @@ class LateBatchError(RuntimeError):
 def keep_dimension(source: DataFrame, folder: str, load: DimensionLoad) -> DataStreamWriter:
     """Keep a dimension that needs no other table. Batches that arrive together each count."""
 
-    def merge(store: TableStore, rows: DataFrame) -> None:
-        raw = Extracts.of(**{load.source: rows})
-        for batches in _new_loads(store, raw, load.source):
-            merge_dimensions(store, raw, [load], batches)
-            store.record(batches)
+    def merge(store: TableStore, raw: Extracts) -> None:
+        merge_dimensions(store, raw, [load])
 
-    return keep_up(source, folder, merge)
+    return _keep_by_batch(source, load.source, folder, merge)
 
 
 def keep_sla_alerts(items: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `SLA_ALERTS`: when an extract first showed each item overdue, and when that ended."""
 
-    def review(store: TableStore, rows: DataFrame) -> None:
-        raw = Extracts.of(raw_work_item=rows)
-        for batches in _new_loads(store, raw, "raw_work_item"):
-            arrivals = snapshots(raw.only(batches)["raw_work_item"], ITEM_KEY)
-            store.upsert(SLA_ALERTS, _alert_changes(store.get(SLA_ALERTS), arrivals))
-            store.record(batches)
+    def review(store: TableStore, raw: Extracts) -> None:
+        arrivals = snapshots(raw["raw_work_item"], ITEM_KEY)
+        store.upsert(SLA_ALERTS, _alert_changes(store.get(SLA_ALERTS), arrivals))
 
-    return keep_up(items, folder, review)
+    return _keep_by_batch(items, "raw_work_item", folder, review)
 
 
 def keep_assigned_changes(history: DataFrame, items: DataFrame, folder: str) -> DataStreamWriter:
@@ -88,12 +86,26 @@ def keep_assigned_changes(history: DataFrame, items: DataFrame, folder: str) ->
     return keep_up(union_all([changes, holders]), folder, attach)
 
 
-def _new_loads(store: TableStore, raw: Extracts, table: str) -> list[list[datetime]]:
-    """The micro-batch's batches as one load, without those that were delivered before."""
-    loads = store.pending_loads(raw.inventory([table]))
-    if store.batches and loads and loads[0][0] < store.batches[-1]:
-        raise LateBatchError(f"batch {loads[0][0]} of {table} came after {store.batches[-1]}")
-    return loads
+def _keep_by_batch(
+    source: DataFrame, table: str, folder: str, apply: Callable[[TableStore, Extracts], None]
+) -> DataStreamWriter:
+    """Apply each micro-batch's new batches together. Rows that were delivered before do nothing."""
+
+    def take(store: TableStore, rows: DataFrame) -> None:
+        raw, consumed = Extracts.of(**{table: rows}), store.batches
+        new = {batch: own for batch, own in raw.inventory([table]).items() if batch not in consumed}
+        if consumed and new and min(new) < consumed[-1]:
+            raise LateBatchError(f"batch {min(new)} of {table} came after {consumed[-1]}")
+
+        marked = rows.withColumn("content", fingerprint(rows))
+        unseen = append_unseen(store, _SEEN_ROWS, marked)
+        late = lookup(marked.where(in_batches(consumed)), unseen, _SEEN_ROWS.key, "semi")
+        store.append(LATE_ROWS, late.drop("content"))
+        if new or not store.version:
+            apply(store, raw.only(new))
+            store.consumed |= new
+
+    return keep_up(source, folder, take)
 
 
 def _old_and_new(old: DataFrame | None, new: DataFrame, flag: str) -> DataFrame:

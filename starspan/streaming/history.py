@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starspan.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, floor_to
 from starspan.operators.timespan import TimespanSpec
-from starspan.plans.facts import merge_fact
+from starspan.plans.fact_load import merge_fact
 from starspan.plans.tracker import ITEM_KEY, STAYS
 from starspan.sources.schemas import BATCH
 from starspan.sources.store import Table, TableStore, id_range_of, month_of
@@ -70,8 +70,8 @@ def keep_bursts(
 
     def detect(store: TableStore, rows: DataFrame) -> None:
         changes = append_unseen(store, _SEEN_CHANGES, rows)
-        windows = _tally(store, _ITEM_ACTIVITY, changes, gap)
-        spells = _spells(windows.join(changes.select(*ITEM_KEY).distinct(), [*ITEM_KEY]), gap)
+        items = _tally(store, _ITEM_ACTIVITY, changes, gap).select(*ITEM_KEY).distinct()
+        spells = _spells(store.beside(_ITEM_ACTIVITY, items).join(items, [*ITEM_KEY]), gap)
         # Bursts only grow or join, so an item's new bursts always replace all of its old ones.
         store.upsert(BURSTS, spells.where(F.col("change_count") >= least_changes))
 
@@ -79,13 +79,14 @@ def keep_bursts(
 
 
 def _tally(store: TableStore, table: Table, changes: DataFrame, window_seconds: int) -> DataFrame:
-    """Add new changes to the stored counts of their windows, and return the parts concerned."""
+    """Add new changes to the stored counts of their windows, and return just those counts."""
     start = F.col("start_date")
     tallies = changes.withColumn("window_start", floor_to(start, window_seconds)).select(
         *table.key, F.lit(1).alias("change_count"), start.alias("first_ts"), start.alias("last_ts")
     )
-    stored = store.beside(table, tallies)
-    return store.replace_parts(table, _summed(union_all([tallies, stored]), table.key))
+    if (stored := store.beside(table, tallies)) is not None:
+        stored = stored.join(tallies.select(*table.key).distinct(), [*table.key], "semi")
+    return store.upsert(table, _summed(union_all([tallies, stored]), table.key))
 
 
 def _summed(tallies: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starspan.operators.updates import unknown_rows
 from starspan.sources.store import Table, TableStore
 
+# A stream is its store's only writer, so it compacts a part itself after this many writes.
+_WRITES_PER_PART = 64
+
 
 def keep_up(
     stream: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], object]
@@ -27,7 +30,11 @@ def keep_up(
             # Stateful steps upstream save their state only when their output is read.
             rows.write.format("noop").mode("append").save()
             return
-        apply(store, rows)
+        try:
+            apply(store, rows.persist())
+        finally:
+            rows.unpersist()
+        store.compact(_WRITES_PER_PART)
         store.epoch = epoch
         store.publish()
 

@@ -1,18 +1,22 @@
 """Loading the whole warehouse from a landing area that is read as a stream."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starspan.plans.extracts import Extracts, in_batches
-from starspan.plans.warehouse import load_batches, ready_batches
-from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
+from starspan.plans.extracts import FILE, Delivery, Extracts, count_deliveries
+from starspan.plans.star_load import Star, load_star
+from starspan.plans.warehouse import WORK_ITEM_STAR
+from starspan.sources.schemas import BATCH, SCHEMAS
 from starspan.sources.store import Table, TableStore
-from starspan.sources.tables import stream_table, union_all
+from starspan.sources.tables import stack, stream_table
 from starspan.streaming.upkeep import keep_up
 
-# Every raw row that has arrived, in a struct column named for its table.
-INBOX = Table("inbox", part_by=BATCH)
+# One row for each file and batch that the stream has brought.
+DELIVERIES = Table("deliveries")
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
@@ -20,26 +24,36 @@ def landed_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame
     return stream_table(spark, f"{landing_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def keep_warehouse(spark: SparkSession, landing_dir: str, folder: str) -> DataStreamWriter:
-    """Keep the warehouse that `run_load` would build from the same landing area.
+def keep_warehouse(
+    spark: SparkSession, landing_dir: str, folder: str, star: Star = WORK_ITEM_STAR
+) -> DataStreamWriter:
+    """Keep the warehouse that `load_star` would build from the same landing area.
 
-    The tables of one batch may land at different times, though each must land whole. Their rows
-    wait in `INBOX` until the batch is complete. Rows of a batch that is already loaded are ignored.
+    A batch's files may land in any order, late, or twice. The stream only lists what has arrived,
+    in ``<folder>/_arrivals``; the rows stay in the landing area until their batch is complete.
     """
-    arrivals = union_all(
-        landed_stream(spark, landing_dir, name).select(BATCH, F.struct("*").alias(name))
-        for name in RAW_TABLES
-    )
-    return keep_up(arrivals, folder, _load_arrivals)
-
-
-def _load_arrivals(store: TableStore, arrivals: DataFrame) -> None:
-    fresh = store.append(INBOX, arrivals.where(~in_batches(store.batches)))
-    (oldest,) = fresh.agg(F.min(INBOX.part())).first()
-    concerned = [part for part in store.parts(INBOX) if oldest is not None and part >= oldest]
-    inbox = store.read(INBOX, concerned)
-
-    raw = Extracts(store.spark, lambda name: inbox.select(f"{name}.*").dropna(subset=BATCH))
-    ready = ready_batches(raw)
-    for batches in store.pending_loads(ready):
-        load_batches(store, raw, {batch: ready[batch] for batch in batches})
+
+    def load(arrivals: TableStore, rows: DataFrame) -> None:
+        arrivals.append(DELIVERIES, count_deliveries(rows))
+        load_star(TableStore(arrivals.spark, folder), _Arrived(arrivals.read(DELIVERIES)), star)
+
+    streams = {
+        name: landed_stream(spark, landing_dir, name).select(BATCH, F.col(FILE).alias("file"))
+        for name in star.tables
+    }
+    return keep_up(stack("table", streams), f"{folder}/_arrivals", load)
+
+
+class _Arrived(Extracts):
+    """Just the files that a list of deliveries names."""
+
+    def __init__(self, listed: DataFrame):
+        super().__init__(listed.sparkSession, self._open, from_files=True)
+        self._listed = [*map(Delivery._make, listed.collect())]
+
+    def deliveries(self, tables: Sequence[str]) -> list[Delivery]:
+        return [delivery for delivery in self._listed if delivery.table in tables]
+
+    def _open(self, name: str) -> DataFrame:
+        files = {unquote(delivery.file) for delivery in self.deliveries([name])}
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*sorted(files))

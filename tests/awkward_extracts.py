@@ -115,6 +115,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             event_type=("view", "View", "", None),
         ),
         "schema_events": [],
+        **_shop(random),
     }
 
 
@@ -154,6 +155,30 @@ def _extracts(
     return rows
 
 
+def _shop(random: Random) -> dict[str, list[dict]]:
+    """Orders and lines that repeat, lack values, and point to customers and parts that are gone."""
+    keys, days = (1, 1, 1, 0, 0, 0, 404, None), (_TIMES[0], *_FAR_OFF, None)
+    lines = _drawn(
+        random,
+        300,
+        l_orderkey=range(-13, 10),
+        l_partkey=keys,
+        l_suppkey=keys,
+        l_linenumber=(1, 7, None),
+        l_quantity=(1.0, None),
+        l_returnflag=("N", "n"),
+        l_shipdate=days,
+    )
+    customers = _drawn(random, 15, c_name=_NAMES, c_nationkey=keys, c_mktsegment=_WORDS)
+    return {
+        "nation": _numbered("n_nationkey", _drawn(random, 15, n_name=_NAMES)),
+        "customer": _numbered("c_custkey", customers),
+        "supplier": _numbered("s_suppkey", _drawn(random, 15, s_name=_NAMES)),
+        "orders": _numbered("o_orderkey", _drawn(random, 20, o_custkey=keys, o_orderdate=days)),
+        "lineitem": lines + lines[:30],
+    }
+
+
 def _history(random: Random) -> list[dict]:
     """Stays that are each delivered up to three times; one item has a third of them."""
     stays = _drawn(

@@ -17,6 +17,7 @@ from starspan.sources.schemas import SCHEMAS
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
     "int": pyarrow.int32(),
+    "double": pyarrow.float64(),
     "string": pyarrow.string(),
     "boolean": pyarrow.bool_(),
     "date": pyarrow.date32(),
@@ -70,11 +71,16 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple | dict] | DataFrame)
         assert not surplus and not missing, f"surplus {[*surplus][:3]}, missing {[*missing][:3]}"
         return
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
-    for one, other in zip(sorted(found, key=_exact_part), sorted(wanted, key=_exact_part)):
+    for one, other in zip(sorted(found, key=_exact_first), sorted(wanted, key=_exact_first)):
         close = tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in other)
         assert one == close, f"{one} instead of {other}"
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The number of rows in all Parquet files under a folder, whether or not they are in use."""
+    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan on which adaptive execution settled."""
     rows.collect()
@@ -88,5 +94,7 @@ def _values(row: tuple | dict, columns: list[str]) -> tuple:
     return tuple(row.values())
 
 
-def _exact_part(row: tuple) -> str:
-    return repr([value for value in row if not isinstance(value, float)])
+def _exact_first(row: tuple) -> tuple:
+    """A sort key in which floats, which may differ in their last digits, only break ties."""
+    exact = [float if isinstance(value, float) else value for value in row]
+    return repr(exact), [value for value in row if isinstance(value, float)]

@@ -3,7 +3,7 @@
 import re
 
 from starspan.plans.extracts import Extracts
-from starspan.reports.backlog import daily_backlog
+from starspan.reports.backlog import daily_backlog, state_as_of
 from starspan.reports.service_levels import backlog_ageing
 from starspan.sources.schemas import BATCH
 from starspan.sources.tables import write_table
@@ -21,6 +21,15 @@ def test_the_backlog_reads_five_columns_and_filters_at_the_scan(spark, sample_di
     assert "IsNotNull(start_date)" in scan
 
 
+def test_a_look_back_reads_no_later_history_and_only_hot_items_twice(spark, sample_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+    plan = final_plan(state_as_of(session, sample_root / "sf0.1"))
+    scans = [line for line in plan.splitlines() if "raw_state_history" in line]
+    assert all("LessThan(start_date" in scan for scan in scans)
+    assert sorted("EqualTo(work_item_id" in scan for scan in scans) == [False, True]
+
+
 def test_item_text_is_compared_at_the_scan_and_never_shuffled(spark, sample_dir):
     after_the_scan, _, scan = final_plan(backlog_ageing(spark, sample_dir)).rpartition("Project")
     assert "description" in scan
@@ -31,6 +40,6 @@ def test_a_landing_area_split_by_batch_is_read_by_batch(spark, awkward_dir, tmp_
     name = "raw_state_history"
     flat = Extracts.in_folder(spark, awkward_dir)
     write_table(flat[name], f"{tmp_path}/{name}.parquet", partition_by=BATCH)
-    new_rows = Extracts.in_folder(spark, tmp_path).without(BATCHES[:-1])[name]
-    assert "PartitionFilters: [NOT loaded_at" in final_plan(new_rows)
+    new_rows = Extracts.in_folder(spark, tmp_path).only(BATCHES[-1:])[name]
+    assert re.search(r"PartitionFilters: \[[^]]*loaded_at", final_plan(new_rows))
     assert_rows(new_rows, flat.latest(name))

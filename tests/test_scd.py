@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starspan.operators import scd
 from starspan.operators.scd import DimensionSpec, dimension_changes, merge_dimension
+from starspan.operators.screening import snapshots
 from starspan.operators.updates import upsert
 from starspan.sources.tables import literal_table
 from tests.support import assert_rows, june
@@ -189,3 +190,13 @@ def test_overwrites_are_counted_alike_however_batches_are_grouped(spark):
     at_once = scd.overwrite_changes(None, source, STAFF)
     assert_rows(upsert(early, changes, ["id"]), at_once)
     assert_rows(scd.overwrite_changes(at_once, source, STAFF), [])
+
+
+def test_an_untracked_map_passes_through_screening_and_merges(spark):
+    spec = DimensionSpec("staff", "sk", ("id",), versioned=("role",), untracked=("tags",))
+    schema = "loaded_at timestamp_ntz, id int, role string, tags map<string, int>"
+    dimension = None
+    for day, role in enumerate(["Clerk", "Clerk", "Analyst"], start=1):
+        source = literal_table(spark, [(june(day), 7, role, {"day": day})] * 2, schema)
+        dimension = merge_dimension(dimension, snapshots(source, ["id"]), spec)
+    assert [row.tags for row in dimension.orderBy("sk").collect()] == [{"day": 1}, {"day": 3}]

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starspan.operators.numbering import (
+    KeysInUse,
     exact_percentiles,
     outer_percents,
     with_new_keys,
@@ -50,6 +51,15 @@ def test_only_heavy_keys_are_found_hot(spark):
     assert not HotKeys.of(rows, "id")
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_key_is_hot_relative_to_the_rows_per_task(spark, like_a_cluster, kind):
+    key = f"{kind}(CASE id % 50 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END) AS key"
+    assert not HotKeys.of(spark.range(400_000).selectExpr(key), "key")
+    rows = like_a_cluster.range(400_000).selectExpr(key)
+    hot_rows = rows.where(HotKeys.of(rows, "key").hold_row())
+    assert_rows(hot_rows.selectExpr("int(key)").distinct(), [(0,), (None,)])
+
+
 @pytest.mark.parametrize("content", ["id", "key"], ids=["differing rows", "exact copies"])
 def test_a_lookup_spreads_a_hot_key(like_a_cluster, content):
     rows = skewed_rows(like_a_cluster).select("key", F.col(content).alias("content"))
@@ -121,7 +131,7 @@ def test_new_keys_continue_from_the_target_and_skip_the_unknown_member(spark):
     rows = literal_table(spark, [(None, "c"), (2, "a"), (None, "b")], "key bigint, name string")
     for greatest, first in ((7, 8), (-1, 1)):
         target = literal_table(spark, [(greatest,)], "key bigint")
-        keyed = with_new_keys(rows, "key", ["name"], target)
+        keyed = with_new_keys(rows, "key", ["name"], KeysInUse.of(target, "key"))
         assert_rows(keyed, [(2, "a"), (first, "b"), (first + 1, "c")])
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from starspan.cli import main
 from starspan.concurrency import run_together
 from starspan.sources.scratch import output_folder, shared_folder, staging_area
 from starspan.sources.store import Table, TableStore, month_of
@@ -18,7 +19,7 @@ from starspan.sources.tables import (
     read_table,
     write_table,
 )
-from tests.support import assert_rows, june
+from tests.support import assert_rows, june, rows_on_disk
 
 EVENTS = Table("events", ("id",), month_of("at"))
 SCHEMA = "id int, at timestamp_ntz, note string"
@@ -57,7 +58,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 def test_readers_see_writes_only_once_they_are_published(spark, tmp_path):
     writer = TableStore(spark, tmp_path)
     writer.append(EVENTS, events(spark, (1, MAY, "a")))
-    writer.record([JUNE])
+    writer.consumed[JUNE] = {"events": 1}
     reader = TableStore(spark, tmp_path)
     assert (reader.get(EVENTS), reader.batches) == (None, [])
 
@@ -77,17 +78,30 @@ def test_tables_can_be_queried_with_sql(spark, tmp_path):
     assert_rows(store.spark.sql("SELECT note FROM events"), [("a",)])
 
 
-def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
+def test_an_upsert_writes_only_its_own_rows_until_they_are_folded_in(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.upsert(EVENTS, events(spark, (1, MAY, "a"), (2, JUNE, "b"), (3, JUNE, "c")))
-    before = set(store.live_paths())
+    store.upsert(EVENTS, events(spark, (3, JUNE, "older"), (4, JUNE, "d")))
+    assert_rows(store.upsert(EVENTS, events(spark, (3, JUNE, "new"))), [(3, JUNE, "new")])
+    assert rows_on_disk(tmp_path) == 6
 
-    rewritten = store.upsert(EVENTS, events(spark, (3, JUNE, "new"), (4, JUNE, "d")))
-    in_june = [(2, JUNE, "b"), (3, JUNE, "new"), (4, JUNE, "d")]
-    assert_rows(rewritten, in_june)
-    assert_rows(store.read(EVENTS), [(1, MAY, "a"), *in_june])
-    assert_rows(store.beside(EVENTS, events(spark, (9, MAY, None))), [(1, MAY, "a")])
-    assert [path[-10:] for path in before & set(store.live_paths())] == ["2020-05-01"]
+    expected = [(1, MAY, "a"), (2, JUNE, "b"), (3, JUNE, "new"), (4, JUNE, "d")]
+    assert_rows(store.read(EVENTS), expected)
+    assert_rows(store.beside(EVENTS, events(spark, (9, MAY, None))), expected[:1])
+
+    store.publish()
+    main(["compact", str(tmp_path)])
+    compacted = TableStore(spark, tmp_path)
+    assert_rows(compacted.read(EVENTS), expected)
+    assert len(compacted.live_paths()) == 2
+    assert [path[-10:] for path in {*store.live_paths()} & {*compacted.live_paths()}] == [
+        "2020-05-01"
+    ]
+
+
+def test_many_tasks_write_one_file_per_part(spark, tmp_path):
+    rows = events(spark, *((number, (MAY, JUNE)[number % 2], "") for number in range(200)))
+    assert len(TableStore(spark, tmp_path).append(EVENTS, rows.repartition(16)).inputFiles()) == 2
 
 
 def test_rows_must_have_the_stored_columns(spark, tmp_path):
@@ -104,14 +118,6 @@ def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
         second.publish()
 
 
-def test_pending_batches_go_oldest_first(spark, tmp_path):
-    store = TableStore(spark, tmp_path)
-    store.record([june(1), june(3)])
-    landed = [june(day) for day in (5, 4, 3, 2, 1)]
-    assert store.pending_loads(landed, 2) == [[june(2), june(4)], [june(5)]]
-    assert store.with_later([june(2), june(4)]) == [june(2), june(3), june(4)]
-
-
 def test_work_stays_in_the_shared_folder_and_staging_is_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark).startswith(shared)

@@ -8,19 +8,26 @@ from starspan.plans.change_tracking import REPORTING_LINE, backfill_effects
 from starspan.plans.dimension_load import load_dimensions
 from starspan.plans.dimensions import MANAGER
 from starspan.plans.extracts import Extracts
-from starspan.plans.facts import USER_STATES, fact_table, merge_fact
+from starspan.plans.fact_load import fact_table, merge_fact
+from starspan.plans.facts import USER_STATES
 from starspan.plans.ingest import ingest, misfit_table, raw_table
+from starspan.plans.tracker import STAYS
 from starspan.reports.backlog import close_of_play
 from starspan.sources.schemas import SCHEMAS
 from starspan.sources.store import TableStore
 from starspan.sources.tables import literal_table
 from starspan.sql_text import sql_text
 from tests.awkward_extracts import BATCHES, awkward_batches
-from tests.support import assert_rows, june, run_sql, write_extracts
+from tests.support import assert_rows, june, rows_on_disk, run_sql, write_extracts
+from tests.test_timespan import three_steps_row_by_row
 
 INCREMENTAL_JOBS = (
+    "fact_change_feed",
+    "fact_merge_three_step",
+    "fact_merge_timespan",
     "fact_ordered_ids",
     "load_dim_employee",
+    "merge_change_feed",
     "scd_insert_new",
     "scd_merge",
     "scd_type1",
@@ -35,7 +42,35 @@ def test_three_runs_on_one_folder_equal_a_single_run(spark, tmp_path, for_each):
         for landed in (BATCHES[:2], BATCHES[2:], ()):
             landing = write_extracts(tmp_path / name / "landing", awkward_batches(landed))
             result = all_jobs()[name](spark, landing, output_dir=tmp_path / name / "tables")
-        assert_rows(result, run_sql(sql_text(name), landing))
+        if name == "fact_merge_three_step":
+            assert_rows(result, three_steps_row_by_row(run_sql(sql_text("fact_stage"), landing)))
+        else:
+            assert_rows(result, run_sql(sql_text(name), landing))
+
+
+def test_a_second_file_for_a_consumed_batch_is_loaded_once(spark, tmp_path, for_each):
+    tables = awkward_batches(BATCHES[:2])
+    on_time, late = ({name: rows[half::2] for name, rows in tables.items()} for half in (0, 1))
+
+    @for_each(["fact_merge_timespan", "fact_change_feed", "fact_rejects", "scd_type1"])
+    def check(name):
+        for landed in (on_time, late, late):
+            landing = write_extracts(tmp_path / name / "landing", landed)
+            written = rows_on_disk(tmp_path / name / "tables")
+            result = all_jobs()[name](spark, landing, output_dir=tmp_path / name / "tables")
+        assert rows_on_disk(tmp_path / name / "tables") == written
+        assert_rows(result, run_sql(sql_text(name), write_extracts(tmp_path / name, tables)))
+
+
+def test_a_merge_writes_only_the_rows_that_it_changes(spark, sample_root, tmp_path):
+    raw, store = Extracts.in_folder(spark, sample_root / "sf0.1"), TableStore(spark, tmp_path)
+    name, table = "raw_state_history", fact_table(STAYS)
+    *earlier, last = raw.inventory([name])
+    before = merge_fact(store, raw.only(earlier)[name], STAYS)
+    written = rows_on_disk(tmp_path)
+    merge_fact(store, raw.only([last])[name], STAYS)
+    changed = store.read(table).subtract(before).count()
+    assert rows_on_disk(tmp_path) - written == changed < written / 4
 
 
 def test_a_missed_extract_splits_and_redates_versions(spark, tmp_path):

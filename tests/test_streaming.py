@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from starspan.plans.change_tracking import STAFF_POSTING
 from starspan.plans.dimensions import versions
-from starspan.plans.facts import fact_table
+from starspan.plans.fact_load import fact_table
 from starspan.plans.tracker import STAYS
 from starspan.sources.store import TableStore
 from starspan.sql_text import sql_text
@@ -16,7 +16,7 @@ from starspan.streaming import extracts, history
 from starspan.streaming.upkeep import catch_up
 from starspan.streaming.warehouse import landed_stream
 from tests.awkward_extracts import BATCHES, awkward_batches, awkward_tables
-from tests.support import assert_rows, june, run_sql, write_extracts
+from tests.support import assert_rows, june, rows_on_disk, run_sql, write_extracts
 
 HISTORY = "raw_state_history"
 
@@ -51,7 +51,7 @@ def test_the_fact_ends_up_the_same_in_any_order_of_arrival(deliver, awkward_dir)
     assert_rows(fact.select(*expected[0]), expected)
 
 
-def test_a_late_older_row_is_counted_but_does_not_take_over_the_board(deliver):
+def test_a_late_older_row_is_counted_but_does_not_take_over_the_board(deliver, tmp_path):
     first = [change(june(5), status=2), change(june(1), item=2)]
     deliver(history.keep_status_board, raw_state_history=first)
     late = [change(june(2), loaded_at=june(21)), change(june(5), status=2), change(None, status=9)]
@@ -59,6 +59,7 @@ def test_a_late_older_row_is_counted_but_does_not_take_over_the_board(deliver):
     assert_rows(
         board, [(1, 2, 1, june(5), june(2), june(21), 3), (2, 1, 1, june(1), june(1), june(20), 1)]
     )
+    assert rows_on_disk(tmp_path / "tables/status_board") == 3, "only item 1 is written twice"
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
@@ -95,7 +96,7 @@ def test_hourly_counts_take_late_rows_and_ignore_repeats(deliver):
     )
 
 
-def test_a_late_change_can_join_two_bursts(deliver):
+def test_a_late_change_can_join_two_bursts(deliver, tmp_path):
     def at(*minutes):
         return [june(1) + timedelta(minutes=minute) for minute in minutes]
 
@@ -103,9 +104,11 @@ def test_a_late_change_can_join_two_bursts(deliver):
     bursts = deliver(history.keep_bursts, raw_state_history=first).read(history.BURSTS)
     assert_rows(bursts, [(1, *at(-50, -30), 3), (1, *at(30, 32), 3)])
 
+    tallies = rows_on_disk(tmp_path / "tables/item_activity")
     late = [*map(change, at(0, 31))]
     bursts = deliver(history.keep_bursts, raw_state_history=late).read(history.BURSTS)
     assert_rows(bursts, [(1, *at(-50, 32), 7)])
+    assert rows_on_disk(tmp_path / "tables/item_activity") == tallies + 1
 
 
 def test_a_streamed_dimension_equals_a_loaded_one(deliver, awkward_dir):
@@ -131,9 +134,11 @@ def test_an_alert_is_raised_once_and_cleared_once(deliver):
         extract(june(6), item=2, **due),
     ]
     deliver(extracts.keep_sla_alerts, raw_work_item=[*first, *second])
-    third = [extract(june(7), **due), extract(june(8))]
-    alerts = deliver(extracts.keep_sla_alerts, raw_work_item=third).read(extracts.SLA_ALERTS)
+    third = [extract(june(7), **due), extract(june(8)), extract(june(4), item=4, **due)]
+    store = deliver(extracts.keep_sla_alerts, raw_work_item=third)
+    alerts = store.read(extracts.SLA_ALERTS)
     assert_rows(alerts, [(1, june(4), 7, 2, june(6)), (2, june(6), 7, 4, None)])
+    assert_rows(store.read(extracts.LATE_ROWS).select("work_item_id"), [(4,)])
 
     with pytest.raises(StreamingQueryException, match="LateBatchError"):
         deliver(extracts.keep_sla_alerts, raw_work_item=[extract(june(3))])

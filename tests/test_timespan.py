@@ -227,10 +227,12 @@ def drift_row_by_row(stays: list[dict], legacy: set[tuple]) -> list[tuple]:
         endings.setdefault((item, status, start_date, start_time), []).append(ending)
 
     drift = []
-    for stay in (stay for stay in stays if stay["start_date_key"] != -1):
+    for stay in stays:
         item, start, status, end, current, start_date, start_time, *end_keys = stay.values()
         found = endings.get((item, status, start_date, start_time), [])
-        if len(found) != 1:
+        if start_date == -1:
+            finding = "undated"
+        elif len(found) != 1:
             finding = "doubled" if found else "lost"
         elif [*found[0][:2]] != end_keys:
             finding = "end_differs"

@@ -6,32 +6,37 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, MANAGER
+from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, MANAGER
 from starspan.plans.extracts import Extracts
-from starspan.plans.fact_staging import REJECTED_HISTORY
-from starspan.plans.warehouse import (
+from starspan.plans.fact_staging import HISTORY
+from starspan.plans.star_load import (
     DIM_DATE,
     DIM_TIME,
-    FACT,
     LOAD_LOG,
     IntegrityError,
-    batch_status,
     check_keys,
+    table_sizes,
+)
+from starspan.plans.warehouse import (
+    FACT,
+    WORK_ITEM_STAR,
+    batch_accounts,
+    batch_status,
     labelled_stays,
     run_load,
-    table_sizes,
 )
 from starspan.sources.schemas import RAW_TABLES
 from starspan.sources.scratch import shared_folder
 from starspan.sources.store import TableStore
+from starspan.sql_text import sql_text
 from starspan.streaming.upkeep import catch_up
 from starspan.streaming.warehouse import keep_warehouse
 from tests.awkward_extracts import BATCHES, READY_BATCHES, awkward_batches
-from tests.support import assert_rows, write_extracts
+from tests.support import assert_rows, run_sql, write_extracts
 
 DATA_TABLES = (
     FACT,
-    REJECTED_HISTORY,
+    HISTORY.quarantine,
     *(load.table for load in DIMENSIONS),
     *(load.quarantine for load in DIMENSIONS),
 )
@@ -47,7 +52,7 @@ def fail_and_restart(spark, folder: Path) -> tuple[TableStore, TableStore]:
     run_load(land(spark, folder, awkward_batches(BATCHES[:2])), folder)
     raw = land(spark, folder, awkward_batches(BATCHES[2:]))
     with pytest.raises(ConnectionError):
-        run_load(raw, folder, batches_per_load=2, on_step=fail_in_last_batch)
+        run_load(raw, folder, on_step=fail_in_last_batch)
     return TableStore(spark, folder), run_load(raw, folder)
 
 
@@ -58,14 +63,41 @@ def complete_a_batch_late(spark, folder: Path) -> tuple[TableStore, TableStore]:
     return tuple(run_load(land(spark, folder, tables), folder) for tables in (on_time, late))
 
 
+def land_files_late(spark, folder: Path) -> list[TableStore]:
+    """The warehouse after each run, as old items and then old history land late, and again."""
+    on_time, late = hold_back(["raw_work_item", "raw_state_history"], BATCHES[1:3])
+    deliveries = (on_time, *({name: rows} for name, rows in late.items()), late)
+    return [run_load(land(spark, folder, tables), folder) for tables in deliveries]
+
+
 def stream_in_pieces(spark, folder: Path) -> TableStore:
-    """The warehouse after a stream in which one batch comes in halves and another comes twice."""
+    """The warehouse after batches came in halves, twice before loading, and again after it."""
     history, others = RAW_TABLES[:1], RAW_TABLES[1:]
+    write_extracts(folder / "landing", awkward_batches(BATCHES[1:2]))
     deliveries = (
         awkward_batches(BATCHES[:3], history) | awkward_batches(BATCHES[:2], others),
         awkward_batches(BATCHES[:1]),
-        awkward_batches(BATCHES[3:], history) | awkward_batches(BATCHES[2:], others),
+        awkward_batches(BATCHES[2:], history) | awkward_batches(BATCHES[2:], others),
     )
+    return stream(spark, folder, deliveries)
+
+
+def stream_files_late(spark, folder: Path) -> TableStore:
+    """The warehouse after a stream that brings more history for a batch that it has loaded."""
+    return stream(spark, folder, hold_back(["raw_state_history"], BATCHES[:1]))
+
+
+def hold_back(names: list[str], batches: tuple) -> tuple[dict, dict]:
+    """All raw tables less every third row of some tables in some batches, and those rows."""
+    on_time, late = awkward_batches(BATCHES), {}
+    for name, rows in awkward_batches(batches, names).items():
+        late[name] = rows[::3]
+        for row in late[name]:
+            on_time[name].remove(row)
+    return on_time, late
+
+
+def stream(spark, folder: Path, deliveries) -> TableStore:
     for delivery in deliveries:
         catch_up(keep_warehouse(spark, write_extracts(folder / "landing", delivery), folder))
     return TableStore(spark, folder)
@@ -77,8 +109,9 @@ def land(spark, folder: Path, tables: dict) -> Extracts:
 
 @pytest.fixture(scope="module")
 def eventful(spark, tmp_path_factory):
-    """The three eventful ways to a warehouse above, under way side by side."""
-    ways = (fail_and_restart, complete_a_batch_late, stream_in_pieces)
+    """The eventful ways to a warehouse above, under way side by side."""
+    ways = [fail_and_restart, complete_a_batch_late, land_files_late]
+    ways += [stream_in_pieces, stream_files_late]
     with ThreadPoolExecutor() as threads:
         yield {way: threads.submit(way, spark, tmp_path_factory.mktemp("way")) for way in ways}
 
@@ -96,6 +129,15 @@ def assert_same_warehouse(actual: TableStore, expected: TableStore) -> None:
     assert_rows(actual.read(LOAD_LOG).drop("run_no"), expected.read(LOAD_LOG).drop("run_no"))
 
 
+def assert_same_but_for_keys(actual: TableStore, expected: TableStore) -> None:
+    assert actual.consumed == expected.consumed
+    assert_rows(labelled_stays(actual), labelled_stays(expected))
+    for table in (*DATA_TABLES, LOAD_LOG):
+        columns = actual.read(table).columns
+        numbers = [name for name in columns if name.endswith("_sk") or name in ("rn", "run_no")]
+        assert_rows(*(store.read(table).drop(*numbers) for store in (actual, expected)))
+
+
 def test_incomplete_batches_wait_and_a_second_run_changes_nothing(spark, awkward_dir, at_once):
     raw = Extracts.in_folder(spark, awkward_dir)
     again = run_load(raw, at_once.folder)
@@ -121,7 +163,7 @@ def test_a_load_writes_the_calendars_numbers_the_fact_and_empties_staging(spark,
 def test_a_failed_load_is_invisible(eventful, at_once):
     reader, _ = eventful[fail_and_restart].result()
     logged = at_once.read(LOAD_LOG).orderBy("loaded_at").collect()[-2]
-    fact_size = table_sizes(reader).where("table_name = 'fact'")
+    fact_size = table_sizes(reader, WORK_ITEM_STAR).where("table_name = 'fact'")
     assert_rows(fact_size.select("row_count", "last_loaded_at"), [(logged.fact_rows, BATCHES[-2])])
     assert reader.read(MANAGER.table).agg(F.max("valid_from")).first()[0] == BATCHES[-2]
 
@@ -132,17 +174,40 @@ def test_runs_and_a_restart_add_up_to_a_single_load(eventful, at_once):
     assert_rows(resumed.read(LOAD_LOG).select("run_no"), [(1,), (1,), (2,), (2,), (3,)])
 
 
-def test_a_batch_that_is_completed_late_is_fitted_in(eventful, at_once):
+def test_a_batch_that_is_completed_late_leaves_the_same_warehouse(eventful, at_once):
     before, after = eventful[complete_a_batch_late].result()
     assert BATCHES[1] not in before.batches
-    assert after.batches == at_once.batches
-    periods = ("location_id", "valid_from", "valid_to")
-    assert_rows(*(store.read(LOCATION.table).select(*periods) for store in (after, at_once)))
-    assert_rows(labelled_stays(after).where("staff_id IS NULL OR location_id IS NULL"), [])
+    assert_same_but_for_keys(after, at_once)
+    assert_rows(after.read(LOAD_LOG).where("run_no = 2").select("loaded_at"), [BATCHES[1:2]])
+
+
+def test_what_remains_after_a_late_batch_keeps_its_number_and_none_is_reused(eventful):
+    identities = {load.table: (*load.spec.business_key, "valid_from") for load in DIMENSIONS}
+    for table, identity in (identities | {FACT: FACT.key}).items():
+        before, after = (
+            store.read(table).select(table.numbered_by, F.struct(*identity)).collect()
+            for store in eventful[complete_a_batch_late].result()
+        )
+        numbers, rows = zip(*{*before, *after})
+        assert len(set(numbers)) == len(set(rows)) == len(rows) < len(before) + len(after)
+
+
+def test_late_files_are_loaded_and_their_redelivery_is_not(eventful, at_once, awkward_dir):
+    *_, loaded, redelivered = eventful[land_files_late].result()
+    assert (redelivered.version, redelivered.live_paths()) == (3, loaded.live_paths())
+    assert_same_but_for_keys(loaded, at_once)
+    assert_rows(batch_accounts(loaded), run_sql(sql_text("batch_accounts"), awkward_dir))
+
+
+def test_late_history_is_merged_without_loading_anything_else_again(eventful):
+    _, before, after, _ = eventful[land_files_late].result()
+    replaced = {Path(path).parts[-3] for path in {*before.live_paths()} - {*after.live_paths()}}
+    assert replaced == {HISTORY.quarantine.name, LOAD_LOG.name}
 
 
 def test_a_stream_builds_the_same_warehouse(eventful, at_once):
     assert_same_warehouse(eventful[stream_in_pieces].result(), at_once)
+    assert_same_but_for_keys(eventful[stream_files_late].result(), at_once)
 
 
 @pytest.mark.parametrize(
@@ -161,6 +226,6 @@ def test_broken_keys_stop_a_load(spark, at_once, table, changes, finding):
     row = draft.read(table).limit(1)
     types = dict(row.dtypes)
     broken = {name: F.lit(value).cast(types[name]) for name, value in changes.items()}
-    draft.append(table, row.withColumns(broken))
+    written = draft.append(table, row.withColumns(broken))
     with pytest.raises(IntegrityError, match=finding):
-        check_keys(draft, draft.read(FACT))
+        check_keys(draft, WORK_ITEM_STAR, {table: written if changes else draft.read(table)})
