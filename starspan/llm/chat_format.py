@@ -58,8 +58,8 @@ def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
     Null is a conversation, a turn (the last) or a message like any other.
 
     Args:
-        events: ``conv_id``, ``turn`` and ``message_id``, which together name a message, and ``seq``,
-            ``kind``, ``role`` and ``text``. Other columns are ignored.
+        events: ``conv_id``, ``turn`` and ``message_id``, which together name a message, and
+            ``seq``, ``kind``, ``role`` and ``text``. Other columns are ignored.
 
     Returns:
         ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.

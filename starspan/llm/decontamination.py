@@ -30,7 +30,9 @@ from starspan.llm.words import (
     WITHOUT_PUNCTUATION,
     hash_shingles,
     hash_words,
+    keyed_texts,
     text_slices,
+    valid_text,
     variant,
 )
 from starspan.operators.skew import lookup
@@ -74,7 +76,7 @@ def find_benchmark_matches(
     spark = documents.sparkSession
     with staging_area(spark) as stage:
         items = stage(
-            benchmark.select("item_id", _valid_text()).mapInArrow(
+            benchmark.select("item_id", valid_text().alias("text")).mapInArrow(
                 partial(_describe_items, width),
                 f"item_id {dict(benchmark.dtypes)['item_id']}, width long, size long, "
                 "fingerprint long, item_shingles array<long>",
@@ -84,7 +86,7 @@ def find_benchmark_matches(
         shapes = sorted(map(tuple, items.select("width", "size").distinct().collect()))
         known = spark.sparkContext.broadcast(_shingle_filter(items))
         quotes = stage(
-            documents.select(F.col("doc_id").cast("long"), variant().alias("variant"), _valid_text())
+            keyed_texts(documents, valid_text)
             .mapInArrow(
                 partial(_find_excerpts, known, shapes, percent),
                 "doc_id long, variant int, start long, shingles array<long>",
@@ -127,10 +129,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int
     return _join_matches(documents, found, "anti").select("row.*")
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-
-
 def _join_matches(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     rows = documents.select(variant().alias("own_variant"), F.struct("*").alias("row"))
     return rows.join(found, F.expr("row.doc_id <=> doc_id AND own_variant = variant"), how)
@@ -262,7 +260,8 @@ def _find_excerpts(
             first, counts = runs(begins[useful])
             lengths = hits[first + counts - 1] - hits[first] + 1
             content = np.full(lengths.sum(), _BLANK)
-            content[hits + np.repeat(offsets_of(lengths)[:-1] - hits[first], counts)] = shingles[hits]
+            shifts = offsets_of(lengths)[:-1] - hits[first]
+            content[hits + np.repeat(shifts, counts)] = shingles[hits]
             yield (
                 rows.select(DOCUMENT_KEY)
                 .take(text[first])
@@ -271,7 +270,9 @@ def _find_excerpts(
             )
 
 
-def _dense_hits(places: np.ndarray, sizes: list[int], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _dense_hits(
+    places: np.ndarray, sizes: list[int], percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which hits lie in a window with enough hits, and which share none with the hit before."""
     numbers = np.arange(len(places))
     reach = numbers.copy()

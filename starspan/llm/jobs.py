@@ -46,8 +46,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth are ``held_out`` of training, to test it on."""
     documents = corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 5))
-    profiles = learn_languages(documents.where("NOT held_out"))
-    return identify_languages(documents, profiles).select("doc_id", "held_out", "lang_pred", "score")
+    judged = identify_languages(documents, learn_languages(documents.where("NOT held_out")))
+    return judged.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def learn_languages(
 ) -> LanguageProfiles:
     """Count words and character n-grams per language, from the columns ``text`` and ``lang``.
 
-    Rows with a null in either are ignored. Repeated rows count each time. Without rows, the
+    Rows with a null in either are ignored. Copies of a text count once. Without rows, the
     profiles know no language.
 
     Args:
@@ -89,6 +89,7 @@ def learn_languages(
         labelled.join(F.broadcast(rates), "lang")
         .where(F.shiftrightunsigned(F.xxhash64("text"), 11) < F.col("rate") * 2.0**53)
         .select("language", text_bytes().alias("text"))
+        .distinct()
     )
     counts = (
         sample.mapInArrow(

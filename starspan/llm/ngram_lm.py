@@ -246,7 +246,9 @@ def _previous(values: np.ndarray, sizes: np.ndarray, at_start: int) -> np.ndarra
     return shifted
 
 
-def _send_ngrams(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_ngrams(
+    n: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, counts = np.unique(next(islice(_ngrams(block), n - 1, None)), return_counts=True)
         shard, sizes = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_counts=True)

@@ -29,12 +29,11 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starspan.llm.arrays import portions, to_binary
 from starspan.llm.tokenization import TextEncoder
-from starspan.llm.words import text_slices, variant
+from starspan.llm.words import DOCUMENT_KEY, keyed_texts, text_slices, valid_text
 from starspan.sources.files import Folder
 
 MANIFEST = "manifest.json"
@@ -70,10 +69,9 @@ def write_token_files(
     write = partial(
         _write_shard, target.uri(), spark.sparkContext.broadcast(definition), end_id, dtype
     )
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     shards = sorted(
-        documents.select(F.col("doc_id").cast("long"), variant().alias("variant"), text.alias("text"))
-        .orderBy("doc_id", "variant")
+        keyed_texts(documents, valid_text)
+        .orderBy(*DOCUMENT_KEY)
         .mapInArrow(write, "name string, documents long, null_ids long, tokens long")
         .collect()
     )

@@ -15,7 +15,7 @@ _MOST_REMEMBERED = 500_000
 _PIECES_PER_CALL = 128
 _BYTES_PER_BATCH = 1 << 17
 # Beyond ASCII, the characters that some Unicode version takes for white space.
-_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "᠎"]
+_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
 

@@ -1,6 +1,6 @@
 """Cutting the texts of a task into words and shingles, as 64-bit hashes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,15 @@ def variant(column: str = "text") -> Column:
     return F.hash(text_bytes(column))
 
 
-def keyed_texts(documents: DataFrame) -> DataFrame:
-    """Only the ``doc_id``, the `variant` and the `text_bytes` of each document."""
+def valid_text(column: str = "text") -> Column:
+    """A text in which broken UTF-8 has given way to replacement characters; null is empty."""
+    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
+
+
+def keyed_texts(documents: DataFrame, form: Callable[[], Column] = text_bytes) -> DataFrame:
+    """Only the ``doc_id``, the `variant` and the ``text``, in the given form, of each document."""
     return documents.select(
-        F.col("doc_id").cast("long"), variant().alias("variant"), text_bytes().alias("text")
+        F.col("doc_id").cast("long"), variant().alias("variant"), form().alias("text")
     )
 
 

@@ -5,6 +5,7 @@ from hashlib import sha256
 
 from starspan.llm.chat_format import (
     CONTROL_STRINGS,
+    MARKERS,
     audit_chats,
     fold_events,
     parse_chats,
@@ -61,7 +62,7 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
         return "".join(rng.choices(pieces, k=rng.randint(0, 12)))
 
     def turns(count):
-        return [(rng.choice(["user", "assistant", "system", noise()]), noise()) for _ in range(count)]
+        return [(rng.choice([*MARKERS, noise()]), noise()) for _ in range(count)]
 
     chats = {conv_id: turns(rng.randint(1, 9)) for conv_id in [None, *range(60)]}
     chats[60] = [*turns(500), ("assistant", "long \\ " * 50_000)]

@@ -45,7 +45,7 @@ def test_unseen_words_are_judged_by_their_letters(spark):
 def test_a_known_word_outranks_its_letters_and_odd_texts_are_defined(spark):
     rows = [("p", "ab xx xx xx"), ("q", "abab xx"), ("q", "abab xx"), (None, "xx"), ("r", None)]
     long = "ab " * 200_000 + "abab " * 300_000
-    texts = ["ab", "baba", "xx", long, "ab 漢字", "漢字", None, "", "12 ?!", "́"]
+    texts = ["ab", "baba", "xx", long, "ab 漢字", "漢字", None, "", "12 ?!", "\u0301"]
     found = predictions(spark, learn(spark, rows), texts)
     assert [lang for lang, _ in found] == ["p", "q", "p", "q", "p", "q", *["und"] * 4]
     # "xx" makes up three quarters of one language and half of the other.

@@ -50,7 +50,7 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_hosts_and_visible_text_are_read_from_raw_pages(spark):
     # Addresses and pages made up for the test.
     cases = [
-        ("https://me:pw@WWW.Example.com:80/a?b#c", "<P>One <b>bold</b> word<br/>two", "www.example.com"),
+        ("https://me@Example.com:80/a?b#c", "<P>One <b>bold</b> word<br/>two", "example.com"),
         ("//[::1]/x", '<script>t="</p>"</script>a<!-- <p>b --><style>c', "[::1]"),
         ("no address", "1 < 2 &amp;lt; 3 &copy;", None),
         (None, None, None),

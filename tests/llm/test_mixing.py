@@ -52,7 +52,8 @@ def test_each_leaf_takes_the_prefix_of_its_epochs_nearest_to_its_budget(spark, f
     def _(case):
         total, seed, partitions = case
         options = {"total_tokens": total, "most_epochs": 4, "seed": seed}
-        mixes[case] = set(mix_sources(documents.repartition(partitions), LEVELS, **options).collect())
+        mixed = mix_sources(documents.repartition(partitions), LEVELS, **options)
+        mixes[case] = set(mixed.collect())
 
     everything = defaultdict(list)
     for row in sorted(mixes[10**9, 1, 1], key=lambda row: (row.epoch, row.draw)):

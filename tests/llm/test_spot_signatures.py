@@ -57,7 +57,8 @@ def test_menus_leave_a_fingerprint_alone_and_distant_sizes_are_not_compared(spar
     longer = f"{story} {' '.join(prose(random.Random(9), 3_000))}"
     pairs = [(story, f"Home | News | {story} | Contact"), (story, longer)]
     rows = literal_table(spark, pairs, "text string, other string")
-    assert_rows(compare_fingerprints(rows, {"copy": "other"}).select("near_copy").sort("near_copy"), [(0.0,), (1.0,)])
+    found = compare_fingerprints(rows, {"copy": "other"}).collect()
+    assert [row.near_copy for row in found] == [1, 0]
 
 
 def test_classes_equal_those_of_all_pairs(spark, for_each):
