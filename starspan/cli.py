@@ -50,7 +50,8 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of source tables")
         command.add_argument("--save-to", help="a new folder for the result, instead of showing it")
