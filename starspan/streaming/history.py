@@ -46,7 +46,11 @@ def keep_status_board(history: DataFrame, folder: str) -> DataStreamWriter:
             F.count("*").alias("rows_seen"),
         )
     )
-    return keep_up(board, folder, lambda store, rows: store.upsert(STATUS_BOARD, rows))
+
+    def update(store: TableStore, rows: DataFrame) -> None:
+        store.upsert(STATUS_BOARD, rows)
+
+    return keep_up(board, folder, update, reads_once=True)
 
 
 def keep_hourly_activity(history: DataFrame, folder: str) -> DataStreamWriter:

@@ -13,13 +13,20 @@ _WRITES_PER_PART = 64
 
 
 def keep_up(
-    stream: DataFrame, folder: str, apply: Callable[[TableStore, DataFrame], object]
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[TableStore, DataFrame], object],
+    *,
+    reads_once: bool = False,
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``apply`` and publishes what that writes.
 
     The micro-batch's number is published with the tables, so one that Spark repeats after a crash
     is recognised and changes nothing. The stream's own progress is saved in the same folder.
     Choose a trigger and start the writer, or pass it to `catch_up`.
+
+    Args:
+        reads_once: Whether ``apply`` reads its rows only once, so that they need not be cached.
     """
 
     def apply_once(rows: DataFrame, epoch: int) -> None:
@@ -31,7 +38,7 @@ def keep_up(
             rows.write.format("noop").mode("append").save()
             return
         try:
-            apply(store, rows.persist())
+            apply(store, rows if reads_once else rows.persist())
         finally:
             rows.unpersist()
         store.compact(_WRITES_PER_PART)

@@ -41,7 +41,7 @@ def keep_warehouse(
         name: landed_stream(spark, landing_dir, name).select(BATCH, F.col(FILE).alias("file"))
         for name in star.tables
     }
-    return keep_up(stack("table", streams), f"{folder}/_arrivals", load)
+    return keep_up(stack("table", streams), f"{folder}/_arrivals", load, reads_once=True)
 
 
 class _Arrived(Extracts):
