@@ -23,8 +23,8 @@ _LINE_BREAK = (
     rf"|/?(?:{_BLOCK_ELEMENTS})\b[^<>]*>)"
 )
 _TAG = r"<[A-Za-z/!?][^<>]*>"
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
-_REFERENCES = {
+# Common character entities. The ampersand comes last, so that nothing is decoded twice.
+_ENTITIES = {
     "&nbsp;": " ",
     "&lt;": "<",
     "&gt;": ">",
@@ -50,14 +50,14 @@ def visible_text(html: Column | str) -> Column:
 
     def decoded(line: Column) -> Column:
         plain = line
-        for reference, character in _REFERENCES.items():
-            plain = F.replace(plain, F.lit(reference), F.lit(character))
+        for entity, character in _ENTITIES.items():
+            plain = F.replace(plain, F.lit(entity), F.lit(character))
         return F.when(line.contains("&"), plain).otherwise(line)
 
     return F.array_join(F.transform(F.split(text, "\n"), decoded), "\n")
 
 
-def remove_boilerplate(pages: DataFrame, *, percent: int = 5, least_pages: int = 3) -> DataFrame:
+def remove_boilerplate(pages: DataFrame, *, percent: int = 1, least_pages: int = 3) -> DataFrame:
     """Drop from each ``text`` the lines that more than ``percent`` of its ``host``'s pages have.
 
     Lines are trimmed, and blank ones go without being counted. A line counts once per page, and is
@@ -65,6 +65,8 @@ def remove_boilerplate(pages: DataFrame, *, percent: int = 5, least_pages: int =
     null or empty text too. Pages with a null host belong to no site and lose nothing.
 
     Args:
+        percent: Low by default, since section menus and rotating advertisements are each on only a
+            few percent of a site's pages.
         least_pages: A line on fewer pages always stays, so that small sites keep their content.
 
     Returns:
