@@ -35,8 +35,9 @@ from starspan.llm.words import (
     valid_text,
     variant,
 )
-from starspan.operators.skew import lookup
-from starspan.sources.scratch import cut_lineage, staging_area
+from starspan.operators.skew import HotKeys, lookup
+from starspan.sources.scratch import output_folder, staging_area
+from starspan.sources.tables import write_table
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _BLANK = 0
@@ -100,12 +101,14 @@ def find_benchmark_matches(
         )
         matches = _verified(_within_radius(windows, items, radius), excerpts, items, percent)
 
-        first_word = F.greatest(F.col("start") + F.col("offset"), F.lit(0))
-        return cut_lineage(
-            lookup(quotes.drop("shingles"), stage(matches), ["excerpt"], "inner")
-            .withColumn("first_word", first_word)
+        hot = HotKeys.of(quotes, "excerpt")
+        found = (
+            lookup(quotes.drop("shingles"), stage(matches), ["excerpt"], "inner", hot=hot)
+            .withColumn("first_word", F.greatest(F.col("start") + F.col("offset"), F.lit(0)))
             .transform(_best, [*DOCUMENT_KEY, "item_id"], "first_word")
         )
+        # As a table the matches have a known size, so a few are joined without shuffling texts.
+        return write_table(found, output_folder(spark))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

@@ -86,8 +86,9 @@ def jaccard_groups(
                 (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
             )
         )
+        hot = HotKeys.of(profiles, "digest")
         return cut_lineage(
-            lookup(profiles.drop("shingles"), answers, ["digest"]).select(
+            lookup(profiles.drop("shingles"), answers, ["digest"], hot=hot).select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.coalesce("root", "doc_id").alias("component_id"),
@@ -152,8 +153,9 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 def _link_sets(sets: DataFrame, percent: int, block_size: int, stage: Stage) -> DataFrame:
     """Per set and block that it links into: the rows linked there, and an id of the same group."""
     related = stage(_prefixes(sets, percent, stage))
-    cores = stage(_cores(sets, related, percent, block_size, stage))
-    members = stage(_with_blocks(related, cores, block_size))
+    hot = HotKeys.of(related, "family")
+    cores = stage(_cores(stage(_crowds(sets, related, block_size, hot)), percent))
+    members = stage(_with_blocks(related, cores, block_size, hot))
     placed = sets.join(members.select(*DOCUMENT_KEY, "entry", "block"), DOCUMENT_KEY)
     blocks = stage(_pack_blocks(placed))
     pairs = _meeting_entries(stage(_block_index(members, percent)))
@@ -196,18 +198,20 @@ def _prefixes(sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     )
 
 
-def _cores(
-    sets: DataFrame, related: DataFrame, percent: int, block_size: int, stage: Stage
-) -> DataFrame:
+def _crowds(sets: DataFrame, related: DataFrame, block_size: int, hot: HotKeys) -> DataFrame:
+    """The sets of the families that fill several blocks, each with its family's ``members``."""
+    sizes = related.groupBy("family").agg(F.count("*").alias("members"))
+    large = sizes.where(F.col("members") > block_size)
+    crowded = lookup(related.select(*DOCUMENT_KEY, "family"), large, ["family"], "inner", hot=hot)
+    return crowded.join(sets, DOCUMENT_KEY)
+
+
+def _cores(crowds: DataFrame, percent: int) -> DataFrame:
     """The members of large families that are sure to link to each other.
 
     The typical set has the shingles of most members. Two sets overlap in at least what neither
     lacks of it, so they link if each uses up no more than half of the slack that it leaves.
     """
-    large = related.groupBy("family").agg(F.count("*").alias("members"))
-    large = large.where(F.col("members") > block_size)
-    crowds = lookup(related.select(*DOCUMENT_KEY, "family"), large, ["family"], "inner")
-    crowds = stage(crowds.join(sets, DOCUMENT_KEY))
     typical = (
         crowds.select("family", "members", F.explode("shingles").alias("shingle"))
         .groupBy("family", "members", "shingle")
@@ -225,7 +229,7 @@ def _cores(
     )
 
 
-def _with_blocks(related: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
+def _with_blocks(related: DataFrame, cores: DataFrame, block_size: int, hot: HotKeys) -> DataFrame:
     """Deal the core and the rest of each family into blocks, and name each block's index ``entry``.
 
     All blocks of a core share one entry.
@@ -237,7 +241,8 @@ def _with_blocks(related: DataFrame, cores: DataFrame, block_size: int) -> DataF
     counts = related.groupBy(*group).agg(F.ceil(needed).alias("blocks"))
     block = F.xxhash64(*group, F.pmod(F.xxhash64(*DOCUMENT_KEY), F.col("blocks")))
     entry = F.when(F.col("in_core"), F.xxhash64(*group)).otherwise(block)
-    return lookup(related, counts, group, "inner").withColumns({"block": block, "entry": entry})
+    dealt = lookup(related, counts, group, "inner", hot=hot)
+    return dealt.withColumns({"block": block, "entry": entry})
 
 
 def _block_index(members: DataFrame, percent: int) -> DataFrame:
