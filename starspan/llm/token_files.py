@@ -66,9 +66,8 @@ def write_token_files(
     greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if greatest_id < 1 << 16 else "<u4"
 
-    write = partial(
-        _write_shard, target.uri(), spark.sparkContext.broadcast(definition), end_id, dtype
-    )
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    write = partial(_write_shard, target.uri(), tokenizer, end_id, dtype)
     shards = sorted(
         keyed_texts(documents, valid_text)
         .orderBy(*DOCUMENT_KEY)
@@ -101,11 +100,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_shard(
-    uri: str, definition: Broadcast, end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
+    uri: str, tokenizer: Broadcast, end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    encoder = TextEncoder(definition.value)
+    # A worker keeps its copy of a broadcast from task to task, and so what its encoder has learned.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+    encoder = tokenizer.value["encoder"]
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
     shard = {"name": name, "documents": 0, "null_ids": 0, "tokens": 0}
     file_system, path = FileSystem.from_uri(uri)

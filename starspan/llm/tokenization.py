@@ -1,6 +1,7 @@
 """Encoding the texts of a task with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import unicodedata
 from itertools import chain, count, repeat
 
 import numpy as np
@@ -9,22 +10,25 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starspan.llm.arrays import from_binary, offsets_of, portions, ranges, sums, to_binary
-from starspan.llm.words import SPACE
 
-_MOST_REMEMBERED = 500_000
+# About 200 MB.
+_MOST_REMEMBERED = 1_350_000
 _PIECES_PER_CALL = 128
 _BYTES_PER_BATCH = 1 << 17
-# Beyond ASCII, the characters that some Unicode version takes for white space.
-_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
-_WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
+
+# The kinds of character before which a text may be cut, as bits.
+_BLANK, _PUNCTUATION = 1, 2
+_KIND_OF_BYTE = bytes(
+    _BLANK * (chr(byte) in " \n") | _PUNCTUATION * (chr(byte) in ",.;:!?") for byte in range(256)
+)
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    No token of a plain byte-level tokenizer reaches from a word over the space after it. Texts are
-    therefore cut there, each distinct piece is encoded once, and a bounded number are remembered.
-    Any other tokenizer is given whole texts. Truncation and padding are turned off.
+    No token of a plain byte-level tokenizer reaches from a word into the space or punctuation after
+    it. Texts are therefore cut there, each distinct piece is encoded once, and a bounded number are
+    remembered. Any other tokenizer is given whole texts. Truncation and padding are turned off.
     """
 
     def __init__(self, definition: str):
@@ -34,6 +38,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._cuts_after = _cuts_after()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +47,7 @@ class TextEncoder:
         if self._token_bytes is None:
             return self._encode_whole(data, sizes)
 
-        is_cut = _between_words(data)
+        is_cut = self._word_ends(data)
         is_cut[offsets_of(sizes)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, np.diff(cuts)).dictionary_encode()
@@ -52,6 +57,15 @@ class TextEncoder:
         pieces_per_text = np.diff(np.searchsorted(cuts, offsets_of(sizes)))
         return self._ids[ranges(starts, counts)], sums(counts, pieces_per_text)
 
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """For each position and the end, whether a text may be cut there."""
+        kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+        places = np.flatnonzero(kinds[1:] > 0) + 1
+        endings = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
+        found = np.zeros(len(data) + 1, bool)
+        found[places] = kinds[places] & self._cuts_after[endings]
+        return found
+
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
         self._ids = np.zeros(0, np.uint32)
@@ -70,7 +84,7 @@ class TextEncoder:
         # One call takes many pieces. The lengths of its tokens show where each piece ends.
         data, sizes = from_binary(distinct.filter(is_new))
         joints = offsets_of(sizes)
-        apart = ~_between_words(data)[joints]
+        apart = ~self._word_ends(data)[joints]
         apart[::_PIECES_PER_CALL] = True
         ids, _ = self._encode_whole(data, np.diff(joints[apart]))
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), joints[1:])
@@ -90,14 +104,22 @@ class TextEncoder:
         return np.concatenate(ids), np.array(counts, np.int64)
 
 
-def _between_words(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether it holds a space that follows no white space."""
-    found = np.zeros(len(data) + 1, bool)
-    found[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE)
-    doubtful = np.flatnonzero(found[1:] & (data > 0x7F)) + 1
-    endings = data[doubtful - 2].astype(np.int64) << 8 | data[doubtful - 1]
-    found[doubtful[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
-    return found
+def _cuts_after() -> np.ndarray:
+    """By the two bytes before a place, the kinds of character that surely begin a token there.
+
+    A blank does unless it follows white space. Punctuation does after a letter or a digit.
+    """
+    kinds = np.full((256, 256), _BLANK, np.uint8)
+    for character in map(chr, range(0x3001)):
+        *lead, last = character.encode()
+        ending = (lead[-1] if lead else slice(None), last)
+        # The tokenizer may follow another version of Unicode, so an old and a new one must agree.
+        category = unicodedata.ucd_3_2_0.category(character)
+        if character.isspace() or category[0] == "Z" or category == "Cf":
+            kinds[ending] = 0
+        elif len(lead) < 2 and character.isalnum() and category[0] in "LN":
+            kinds[ending] |= _PUNCTUATION
+    return kinds.ravel()
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
@@ -112,7 +134,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not splitter.add_prefix_space
         and not any(getattr(model, name, True) for name in markings)
         and all(letter in vocabulary for letter in ByteLevel.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
+        and all(token.content.isascii() for token in added)
+        and not any(_KIND_OF_BYTE[ord(own)] for token in added for own in token.content)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
     if not is_plain:

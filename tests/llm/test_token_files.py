@@ -17,7 +17,10 @@ from starspan.llm.token_files import read_token_files, write_token_files
 from starspan.llm.tokenization import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, invented_words, texts_table
 
-AWKWARD_PIECES = [*" \n\t\x1f\x85\xa0 \u3000\u180eé😀1.a'", "  ", "'s", "the", "<|endoftext|>"]
+AWKWARD_PIECES = [
+    *" \n\t\x1f\x85\xa0\u2009\u3000\u180e\u0301é×я漢😀1.,?-a'",
+    *("  ", "'s", "the", "<|endoftext|>"),
+]
 
 
 @pytest.fixture(scope="module")
