@@ -43,6 +43,7 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 _BLANK = 0
 # The filter of benchmark shingles grows with them up to 32 MB. A fuller one only passes more.
 _FILTER_BITS_PER_SHINGLE, _MOST_FILTER_BITS = 1_024, 1 << 28
+_WINDOWS_PER_EXCERPT = 3
 _SHINGLES_AT_ONCE = 1 << 16
 _WINDOW = ["excerpt", "offset", "size"]
 
@@ -254,25 +255,36 @@ def _find_excerpts(
             shingles, counts = hash_shingles(*words, width)
             shingles, offsets = shingles.view(np.int64), offsets_of(counts)
             bits = bitmap[shingles >> 3 & len(bitmap) - 1] >> (shingles & 7).astype(np.uint8)
-            hits = np.flatnonzero(bits & 1)
+            is_known = (bits & 1).view(bool)
+            hits = np.flatnonzero(is_known)
             text = np.searchsorted(offsets, hits, "right") - 1
 
             sizes = [size for own_width, size in shapes if own_width == width]
             useful, begins = _dense_hits(hits + text * sizes[-1], sizes, percent)
             hits, text = hits[useful], text[useful]
             first, counts = runs(begins[useful])
-            lengths = hits[first + counts - 1] - hits[first] + 1
-            content = np.full(lengths.sum(), _BLANK)
-            shifts = offsets_of(lengths)[:-1] - hits[first]
-            content[hits + np.repeat(shifts, counts)] = shingles[hits]
+            run, starts, lengths = _pieces(hits[first], hits[first + counts - 1] + 1, sizes[-1])
+            places, text = ranges(starts, lengths), text[first][run]
+            content = np.where(is_known[places], shingles[places], _BLANK)
             yield (
                 rows.select(DOCUMENT_KEY)
-                .take(text[first])
-                .append_column("start", pa.array(hits[first] - offsets[text[first]]))
+                .take(text)
+                .append_column("start", pa.array(starts - offsets[text]))
                 .append_column("shingles", to_lists(content, lengths))
             )
 
 
+def _pieces(
+    starts: np.ndarray, stops: np.ndarray, overlap: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut long ranges into overlapping pieces, and give each piece's range, start and length."""
+    step = _WINDOWS_PER_EXCERPT * overlap
+    counts = np.maximum(-((starts + overlap - stops) // step), 1)
+    whole = owners(counts)
+    starts = starts[whole] + step * ranges(0, counts)
+    return whole, starts, np.minimum(stops[whole] - starts, step + overlap)
+
+
 def _dense_hits(
     places: np.ndarray, sizes: list[int], percent: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -46,6 +46,7 @@ from starspan.sources.scratch import Stage, cut_lineage, staging_area
 # A set may lack a share of its partner's shingles. This many times that share is tested for being
 # unique, which sets aside every document that is at least about two thirds original.
 _PROBED_SHARES = 1.6
+_VOTERS = 64
 _BLOCK_SHINGLES = 1 << 18
 _MATRIX_COLUMNS = 1 << 12
 
@@ -209,14 +210,16 @@ def _crowds(sets: DataFrame, related: DataFrame, block_size: int, hot: HotKeys)
 def _cores(crowds: DataFrame, percent: int) -> DataFrame:
     """The members of large families that are sure to link to each other.
 
-    The typical set has the shingles of most members. Two sets overlap in at least what neither
-    lacks of it, so they link if each uses up no more than half of the slack that it leaves.
+    Two sets overlap in at least what neither lacks of any third set, so they link if each uses up
+    no more than half of the slack that this set leaves. A typical set lets most members pass. It
+    is voted on by a few of them, a choice that bears only on how much is left to compare.
     """
     typical = (
-        crowds.select("family", "members", F.explode("shingles").alias("shingle"))
+        crowds.where(F.pmod(F.xxhash64(*DOCUMENT_KEY), F.col("members")) < _VOTERS)
+        .select("family", "members", F.explode("shingles").alias("shingle"))
         .groupBy("family", "members", "shingle")
         .count()
-        .where("2 * count > members")
+        .where(2 * F.col("count") > F.least("members", F.lit(_VOTERS)))
         .groupBy("family")
         .agg(F.collect_list("shingle").alias("typical"), F.count("*").alias("typical_size"))
     )

@@ -37,6 +37,8 @@ _ENTITIES = {
     "&amp;": "&",
 }
 _BLANKS = " \t\r\f\v"
+# A host's boilerplate is kept in this many lists, so that a line is looked for in only one.
+_LISTS = 32
 
 
 def host_of(url: Column | str) -> Column:
@@ -85,8 +87,7 @@ def remove_boilerplate(pages: DataFrame, *, percent: int = 1, least_pages: int =
 
     hot = HotKeys.of(split, "host")
     boilerplate = write_table(_boilerplate(split, percent, least_pages, hot), output_folder(spark))
-    unwanted = F.coalesce("boilerplate", F.array())
-    kept = F.filter("lines", lambda line: ~F.array_contains(unwanted, F.xxhash64(line)))
+    kept = F.filter("lines", lambda line: ~_is_boilerplate(F.xxhash64(line)))
     cleaned = (
         F.col("row")
         .withField("text", F.array_join("kept", "\n"))
@@ -100,6 +101,14 @@ def remove_boilerplate(pages: DataFrame, *, percent: int = 1, least_pages: int =
     )
 
 
+def _list_of(line_hash: Column) -> Column:
+    return F.pmod(line_hash, F.lit(_LISTS)).cast("int")
+
+
+def _is_boilerplate(line_hash: Column) -> Column:
+    return F.array_contains(F.get("boilerplate", _list_of(line_hash)), line_hash).eqNullSafe(True)
+
+
 def _boilerplate(split: DataFrame, percent: int, least_pages: int, hot: HotKeys) -> DataFrame:
     """The hashes of each host's boilerplate lines.
 
@@ -114,9 +123,14 @@ def _boilerplate(split: DataFrame, percent: int, least_pages: int, hot: HotKeys)
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= least_pages)
     )
+    lists = F.transform(
+        F.sequence(F.lit(0), F.lit(_LISTS - 1)),
+        lambda number: F.filter("found", lambda line: _list_of(line) == number),
+    )
     return (
         lookup(repeated, totals, ["host"], "inner", hot=hot)
         .where(F.col("pages") * 100 > F.col("host_pages") * percent)
         .groupBy("host")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.collect_list("line").alias("found"))
+        .select("host", lists.alias("boilerplate"))
     )

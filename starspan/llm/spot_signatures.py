@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starspan.functions.numbers import quotient
 from starspan.operators.graphs import connected_components
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.scratch import Stage, cut_lineage, staging_area
 
 # Articles, auxiliaries, prepositions and conjunctions of English, French, German and Spanish.
@@ -52,8 +52,9 @@ def spot_signatures(
     def signatures(words: Column) -> Column:
         places = F.transform(words, lambda word, place: F.when(~word.isin(*common_words), place))
         spots = _let(F.array_compact(places), lambda content: chains(words, content))
+        steps = range(chain_length + 1)
         everywhere = F.transform(
-            words, lambda _, place: F.xxhash64(F.slice(words, place + 1, chain_length + 1))
+            words, lambda _, place: F.xxhash64(*(F.get(words, place + step) for step in steps))
         )
         return _let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
 
@@ -132,7 +133,8 @@ def fingerprint_classes(documents: DataFrame, *, percent: int = 80) -> DataFrame
             .agg(F.min("doc_id").alias("node"))
         )
         entries = stage(_index_entries(sets, percent, stage))
-        copies = lookup(signed.drop("signatures"), sets.drop("signatures"), ["digest", "size"])
+        sides = (rows.drop("signatures") for rows in (signed, sets))
+        copies = lookup(*sides, ["digest", "size"], hot=HotKeys.of(signed, "digest"))
         links = copies.select("doc_id", "node").union(
             _similar(_pairs_with_heads(entries), sets, percent)
         )
@@ -171,7 +173,7 @@ def _pairs_with_heads(entries: DataFrame) -> DataFrame:
     """A list's head is its set with the fewest rarer signatures, the most typical of them."""
     typical = F.struct(F.col("one.reach") / F.col("one.size"), "one")
     heads = entries.groupBy(*_LIST).agg(F.max_by("one", typical).alias("other"))
-    return lookup(entries, heads, _LIST, "inner")
+    return lookup(entries, heads, _LIST, "inner", hot=HotKeys.of(entries, "signature"))
 
 
 def _pairs_across_classes(entries: DataFrame, classes: DataFrame, stage: Stage) -> DataFrame:
@@ -187,9 +189,11 @@ def _pairs_across_classes(entries: DataFrame, classes: DataFrame, stage: Stage)
         .groupBy(*_LIST)
         .agg(F.max_by("class", F.struct("count", "class")).alias("largest"))
     )
-    outsiders = lookup(labelled, largest, _LIST, "inner").where("class != largest")
+    hot = HotKeys.of(labelled, "signature")
+    outsiders = lookup(labelled, largest, _LIST, "inner", hot=hot).where("class != largest")
     outsiders = outsiders.withColumnsRenamed({"one": "other", "class": "other_class"})
-    return labelled.join(stage(outsiders), _LIST).where("class = largest OR class < other_class")
+    once = F.expr("class = largest OR class < other_class")
+    return lookup(labelled, stage(outsiders), _LIST, "inner", where=once, hot=hot)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from starspan.llm.decontamination import (
+    _within_radius,
     drop_contaminated,
     find_benchmark_matches,
     flag_contaminated,
@@ -56,7 +57,8 @@ def test_matches_equal_those_of_all_windows(spark, for_each):
         return " ".join([*before, *inside, *after])
 
     texts = [quote(item) for item in items * 8] + [" ".join(invented_words(rng, 30_000) + items[3])]
-    texts += [", ".join(items[4] + items[5]).upper(), "ha " * 12, "ha " * 200, *ODD_TEXTS]
+    texts += [", ".join(items[4] + items[5]).upper(), "ha " * 12, "ha " * 2_000, *ODD_TEXTS]
+    texts.append(" ".join(edited(rng, items[7] * 30, 60)))
     documents = list(enumerate(texts))
     items = list(enumerate([*map(" ".join, items), None, "", "?!"]))
 
@@ -70,6 +72,20 @@ def test_matches_equal_those_of_all_windows(spark, for_each):
         assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
+    rng, fingerprint = random.Random(6), 0x0123456789ABCDEF
+    flips = [sum(1 << bit for bit in rng.sample(range(64), 12 + n % 7)) for n in range(500)]
+    signed = (int.from_bytes((fingerprint ^ own).to_bytes(8), signed=True) for own in flips)
+    windows = literal_table(
+        spark,
+        [(0, offset, 9, own) for offset, own in enumerate(signed)],
+        "excerpt long, offset long, size long, window_fingerprint long",
+    )
+    items = literal_table(spark, [(9, fingerprint)], "size long, fingerprint long")
+    near = [(offset,) for offset, own in enumerate(flips) if own.bit_count() <= 15]
+    assert_rows(_within_radius(windows, items, 15).select("offset"), near)
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, for_each):
     item = "What is the capital of Freedonia?"
     leak = "Quiz: what is THE capital of Freedonia"

@@ -8,7 +8,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from starspan.llm.jobs import SCHEMAS
 from starspan.sources.tables import literal_table, write_table
-from tests.llm.corpora import invented_words, with_clashes
+from tests.llm.corpora import ODD_TEXTS, invented_words, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +65,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path, f
     assert [row.start for row in index] == [0, *accumulate(row.n_tokens for row in index)][:-1]
     assert sorted(results["run"]) == sorted(index)
     assert all(results["empty", name] == [] for name, _ in STAGES)
+
+
+def test_each_stage_takes_nulls_repeats_and_very_long_texts(spark, planted, for_each):
+    long = " ".join(invented_words(random.Random(14), 50_000))
+    rows = [(doc_id, text, "en", None, None) for doc_id, text in enumerate([long, *ODD_TEXTS])]
+    rows += [rows[0], (None, "no id", None, None, None), (None,) * 5]
+    documents = with_clashes(literal_table(spark, rows, SCHEMAS["documents"]))
+    # Six texts have no letter, and one row is repeated.
+    sizes = {"language_id": 7, "jaccard_join": 12, "decontamination": 13, "token_files": 13}
+
+    @for_each(dict(STAGES))
+    def _(name):
+        result = dict(STAGES)[name](spark, documents, planted).collect()
+        if name == "mixing":
+            assert all(row.text.strip() for row in result)
+            assert [row.doc_id for row in result].count(0) == 2
+        else:
+            assert len(result) == sizes[name]
