@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A stored table has a folder per part and write. A job just to list so few is not worth it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One load generates more classes than Spark keeps by default, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
