@@ -91,3 +91,21 @@ def key_violations(keys: DataFrame, pointers: Sequence[DataFrame] = ()) -> DataF
         .agg(F.count("_held").alias("row_count"))
         .where("row_count != 1")
     )
+
+
+def dense_keys_hold(keys: DataFrame, pointers: DataFrame) -> bool:
+    """Whether `key_violations` would find nothing among the integer ``key`` of each ``table``.
+
+    Neighbouring keys are packed into the bits of one number first. For keys given out in sequence,
+    that leaves a 64th of the rows to shuffle.
+    """
+    bit = "shiftleft(1L, int(key & 63))"
+    sides = (
+        rows.selectExpr("table", "shiftright(key, 6) AS block", f"{bit} AS {role}")
+        for role, rows in (("held", keys), ("wanted", pointers))
+    )
+    is_broken = F.expr(
+        "count(held) > bit_count(bit_or(held)) OR bit_or(wanted) & ~zeroifnull(bit_or(held)) != 0"
+    )
+    blocks = union_all(sides).groupBy("table", "block").agg(is_broken.alias("is_broken"))
+    return blocks.where("is_broken").isEmpty()

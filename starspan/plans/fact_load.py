@@ -124,7 +124,8 @@ def load_fact(store: TableStore, raw: Extracts, load: FactLoad) -> tuple[DataFra
         a row belongs to the first batch that brought it.
     """
     with staging_area(store.spark) as stage:
-        linked = stage(link_rows(load, raw, store))
+        unused = {link.valid_from for link in load.links} - {None, *load.spec.attributes}
+        linked = stage(link_rows(load, raw, store).drop(*unused))
 
         def set_aside() -> None:
             store.replace_parts(load.quarantine, rejected_rows(load, raw, linked))
@@ -135,7 +136,7 @@ def load_fact(store: TableStore, raw: Extracts, load: FactLoad) -> tuple[DataFra
             )
             return merged
         set_aside()
-        recovered = _recover(store, raw, load, stage)
+        recovered = _recover(store, raw, load, stage).drop(*unused)
         return _merge(store, accepted_rows(linked).unionByName(recovered), load.spec)
 
 

@@ -13,7 +13,7 @@ from starspan.concurrency import run_together
 from starspan.functions.calendar import FIRST_DAY
 from starspan.functions.clock import instant
 from starspan.operators.calendars import date_dimension, time_dimension
-from starspan.operators.constraints import key_violations
+from starspan.operators.constraints import dense_keys_hold, key_violations
 from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.star import END_KEYS, START_KEYS, Link
 from starspan.operators.timespan import TimespanSpec
@@ -125,7 +125,7 @@ def load_star(
 def check_keys(store: TableStore, star: Star, changed: Mapping[Table, DataFrame]) -> None:
     """Raise `IntegrityError` unless the given rows of the star's tables fit in with the rest.
 
-    Their keys must be unique, their members must have one open version each, and their foreign keys
+    Their keys must be unique, their members must not have two open versions, and their foreign keys
     must match. The stored fact is not read, and of the dimensions only the keys.
     """
     fact, loads = star.fact, [load for load in star.dimensions if load.table in changed]
@@ -144,10 +144,14 @@ def check_keys(store: TableStore, star: Star, changed: Mapping[Table, DataFrame]
         return
 
     held = {table.name: store.read(table).select(key).toDF("key") for table, key in keys.items()}
-    checks.append(_violations_among(stack("table", held), union_all(pointers)))
-    findings = union_all(check.selectExpr("to_json(struct(*)) AS finding") for check in checks)
-    if examples := findings.orderBy("finding").head(_VIOLATIONS_SHOWN):
-        raise IntegrityError("; ".join(finding for (finding,) in examples))
+    held = stack("table", held)
+    examples, keys_hold = run_together(
+        store.spark, lambda: _examples(checks), lambda: dense_keys_hold(held, union_all(pointers))
+    )
+    if not keys_hold:
+        examples += _examples([key_violations(held, pointers)])
+    if examples:
+        raise IntegrityError("; ".join(examples))
 
 
 def with_labels(
@@ -204,26 +208,23 @@ def _pointers(rows: DataFrame, targets: dict[str, Table]) -> DataFrame:
     return rows.selectExpr(f"stack({len(targets)}, {pairs}) AS (table, key)")
 
 
-def _violations_among(held: DataFrame, concerned: DataFrame) -> DataFrame:
-    """The concerned values that are not held exactly once. Other held values are not aggregated."""
-    concerned = concerned.dropna().distinct()
-    return key_violations(held.join(concerned, held.columns, "semi"), [concerned])
+def _examples(checks: Sequence[DataFrame]) -> list[str]:
+    findings = union_all(check.selectExpr("to_json(struct(*)) AS finding") for check in checks)
+    return [finding for (finding,) in findings.orderBy("finding").head(_VIOLATIONS_SHOWN)]
 
 
 def _open_version_violations(
     store: TableStore, loads: Sequence[DimensionLoad], changed: Mapping[Table, DataFrame]
 ) -> DataFrame:
-    def members(rows_of: Callable[[Table], DataFrame]) -> DataFrame:
-        return union_all(
-            rows_of(load.table).select(
-                F.lit(f"open {load.table.name}").alias("table"),
-                F.to_json(F.struct(*load.spec.business_key)).alias("key"),
-            )
-            for load in loads
-        )
-
-    held = members(lambda table: store.read(table).where("valid_to IS NULL"))
-    return _violations_among(held, members(changed.get))
+    """The changed members that have several open versions."""
+
+    def open_versions(load: DimensionLoad) -> DataFrame:
+        key, name = [*load.spec.business_key], F.lit(f"open {load.table.name}")
+        versions = store.read(load.table).where("valid_to IS NULL").select(*key)
+        touched = versions.join(changed[load.table].select(*key), key, "semi")
+        return touched.select(name.alias("table"), F.to_json(F.struct(*key)).alias("key"))
+
+    return key_violations(union_all(map(open_versions, loads)))
 
 
 def _merge_all_dimensions(store: TableStore, raw: Extracts, star: Star) -> dict[Table, DataFrame]:
