@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.windows import SlicedWindow
+from starspan.session import shuffle_partitions
 from starspan.sources.scratch import output_folder, staging_area
 from starspan.sources.tables import write_table
 
-# A leaf's order is summed in 4,096 slices, by the high bits of its documents' draws.
-_BITS_WITHIN_SLICE = 52
+# A leaf's order is summed in slices, by the high bits of its draws: more for a larger leaf.
+_SLICES_PER_TASK = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,11 +89,13 @@ def mix_sources(
     with staging_area(spark) as stage:
         sizes = stage(sized.drop("row")).where("n_tokens > 0")
         leaves = stage(sizes.groupBy("path").agg(F.sum("n_tokens").alias("available")))
-        if total_tokens is None:
-            total_tokens = leaves.agg(F.sum("available")).first()[0] or 0
+        available = leaves.agg(F.sum("available")).first()[0] or 0
+        total_tokens = available if total_tokens is None else total_tokens
         budgets = stage(budget_leaves(leaves, levels, total_tokens, most_epochs))
         hot = HotKeys.of(sizes, "path")
-        plan = write_table(_reading_plan(sizes, budgets, seed, hot), output_folder(spark))
+        slice_tokens = available // (_SLICES_PER_TASK * shuffle_partitions(spark)) + 1
+        plan = _reading_plan(sizes, budgets, seed, hot, slice_tokens)
+        plan = write_table(plan, output_folder(spark))
 
     in_last_epoch = _draw(seed, F.col("whole_epochs")) <= F.col("last_draw")
     readings = F.col("whole_epochs") + F.when(in_last_epoch, 1).otherwise(0)
@@ -149,21 +152,26 @@ def _draw(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("long"), "identity")
 
 
-def _reading_plan(sizes: DataFrame, budgets: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
+def _reading_plan(
+    sizes: DataFrame, budgets: DataFrame, seed: int, hot: HotKeys, slice_tokens: int
+) -> DataFrame:
     """Per leaf, its ``whole_epochs`` and the ``last_draw`` that it takes from the epoch after."""
     epochs = budgets.selectExpr(
-        "path", "budget div available AS whole_epochs", "budget % available AS rest"
+        "path",
+        "budget div available AS whole_epochs",
+        "budget % available AS rest",
+        f"int(log2(available / {slice_tokens} + 1)) + 1 AS slice_bits",
     )
     draws = (
         lookup(sizes, epochs.where("rest > 0"), ["path"], "inner", hot=hot)
-        .groupBy("path", "rest", _draw(seed, F.col("whole_epochs")).alias("draw"))
+        .groupBy("path", "rest", "slice_bits", _draw(seed, F.col("whole_epochs")).alias("draw"))
         .agg(F.sum("n_tokens").alias("n_tokens"))
     )
-    in_order = SlicedWindow(["path"], ["draw"], F.shiftright("draw", _BITS_WITHIN_SLICE))
+    in_order = SlicedWindow(["path"], ["draw"], F.expr("shiftright(draw, 64 - slice_bits)"))
     last_draws = (
         in_order.with_running_sum(draws, "reached", "n_tokens")
         .where("2 * reached - n_tokens <= 2 * rest")
         .groupBy("path")
         .agg(F.max("draw").alias("last_draw"))
     )
-    return epochs.drop("rest").join(last_draws, "path", "left")
+    return epochs.select("path", "whole_epochs").join(last_draws, "path", "left")
