@@ -89,7 +89,8 @@ def take_in(
                 store.consumed |= {batch: wanted[batch] for batch in batches}
                 apply(store, raw.only(batches))
         except Exception as error:
-            if len(batches) < 2:
+            is_being_fitted_in = fits_in and not store.consumed.keys().isdisjoint(batches)
+            if len(batches) < 2 or is_being_fitted_in:
                 raise
             _log.warning("%d batches failed together and go on in halves: %s", len(batches), error)
             half = (len(batches) + 1) // 2

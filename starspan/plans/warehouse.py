@@ -55,6 +55,7 @@ def recover_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A stay thus enters the fact once its item, assignee, office or status has arrived. Each rejected
     row is shown with the batch that accepted it, if any, and with its stay as finally published.
+    The fact differs from that of `load_warehouse`, so the two jobs need separate folders.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
     store = run_load(raw, folder, replace(WORK_ITEM_STAR, fact=replace(HISTORY, retry=True)))

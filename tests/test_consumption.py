@@ -83,6 +83,16 @@ def test_readers_lose_no_batch_when_loading_again_fails(spark, tmp_path):
     assert runs.published() == {1: 1, 2: 1}
 
 
+def test_a_missed_batch_is_never_fitted_in_without_the_later_ones(spark, tmp_path):
+    runs = Runs(spark, tmp_path, fits_in=True)
+    runs.after([(1, 1), (3, 1)])
+    runs.bad_day = 3
+    with pytest.raises(ConnectionError):
+        runs.after([(2, 1)])
+    runs.bad_day = None
+    assert runs.after() == [[(2, 1), (3, 1)]]
+
+
 def test_archived_batches_are_left_alone_until_they_are_needed(spark, tmp_path):
     def run(landing: str, *days: int) -> list:
         rows = [{"loaded_at": june(day)} for day in days]
