@@ -3,9 +3,10 @@
 A log holds what happened to each message: it was sent, streamed in pieces, edited, generated anew
 or deleted. `fold_events` replays the log into the final messages. `render_chats` writes those into
 a template, with the spans on which a model is trained, and `parse_chats` reads them back.
+`format_chats` goes from logs to texts in one shuffle.
 
-Logs are partitioned by conversation and, so that an endless one cannot fill a task, by *part*: a
-run of consecutive turn numbers. A conversation's text is that of its parts in order.
+So that an endless conversation cannot fill a task, it is handled by *part*: a run of consecutive
+turn numbers. A conversation's text is that of its parts in order.
 """
 
 import hashlib
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspan.functions.numbers import quotient
+from starspan.operators.skew import HotKeys
+from starspan.sources.tables import union_all
 
 SEND, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("send", "delta", "edit", "regenerate", "delete")
 
@@ -32,6 +35,7 @@ MARKERS = {
 NAMED_MARKERS = ("[ROLE]", "[TEXT]", "[/ROLE]")
 CONTROL_STRINGS = (*(marker for pair in MARKERS.values() for marker in pair), *NAMED_MARKERS)
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 256
 
 _PART = ["conv_id", "part"]
 _LAST_PART = 2**63 - 1
@@ -46,7 +50,32 @@ _DIGEST_COLUMNS = {
 }
 
 
-def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
+def format_chats(events: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Partition, fold and render logs. See `fold_events` for the input, and `render_chats`."""
+    logs = partition_logs(events, turns_per_part=turns_per_part)
+    return union_all(render_chats(fold_events(log, turns_per_part=turns_per_part)) for log in logs)
+
+
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part in which a row's ``turn`` lies. A null turn lies in the last."""
+    return F.coalesce(quotient(F.col("turn"), turns_per_part), F.lit(_LAST_PART))
+
+
+def partition_logs(events: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> list[DataFrame]:
+    """The ordinary conversations, dealt to tasks whole, and any hot ones, dealt part by part.
+
+    Each conversation, that with a null ``conv_id`` too, is in just one of the tables. Folding and
+    rendering a table need no further shuffle, and neither does auditing the ordinary one.
+    """
+    if not (hot := HotKeys.of(events, "conv_id")):
+        return [events.repartition("conv_id")]
+    return [
+        events.where(~hot.hold_row().eqNullSafe(True)).repartition("conv_id"),
+        events.where(hot.hold_row()).repartition("conv_id", part_of_turn(turns_per_part)),
+    ]
+
+
+def fold_events(events: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Replay each message's events in the order of ``seq``, and return the messages that remain.
 
     A ``delta`` appends its text. ``send``, ``edit`` and ``regenerate`` discard all text so far and
@@ -64,12 +93,11 @@ def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
     Returns:
         ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
     """
-    part = F.coalesce(quotient(F.col("turn"), turns_per_part), F.lit(_LAST_PART))
+    part = part_of_turn(turns_per_part)
     event = F.struct("seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
     logs = (
         events.where(F.col("kind").isin(*KINDS))
         .select("conv_id", part.alias("part"), "turn", "message_id", event.alias("event"))
-        .repartition(*_PART)
         .groupBy(*_PART, "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("log"))
     )

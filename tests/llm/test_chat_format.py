@@ -8,12 +8,14 @@ from starspan.llm.chat_format import (
     MARKERS,
     audit_chats,
     fold_events,
+    format_chats,
     parse_chats,
+    partition_logs,
     render_chats,
 )
 from starspan.sources.tables import literal_table
 from tests.llm.corpora import with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 SCHEMA = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 
@@ -87,5 +89,29 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
     assert_rows(audit_chats(rendered), expected)
 
 
+def test_ordinary_conversations_are_shuffled_once_from_log_to_audit(spark):
+    events = [(number % 9, number, 0, 0, "send", "user", "Hi") for number in range(27)]
+    (ordinary,) = partition_logs(literal_table(spark, events, SCHEMA))
+    assert final_plan(audit_chats(render_chats(fold_events(ordinary)))).count("Exchange") == 1
+
+
+def test_a_hot_conversation_is_spread_over_tasks_and_reads_the_same(spark, eager_splitting):
+    sizes = {7: 400, None: 2, 8: 3, 9: 1}
+    events = [
+        (conv_id, turn, 0, 0, "send", "assistant", f"turn {turn}")
+        for conv_id, size in sizes.items()
+        for turn in range(size)
+    ]
+    events = log(spark, events)
+    _, hot = partition_logs(events, turns_per_part=4)
+    assert hot.count() == sizes[7]
+    chats = format_chats(events, turns_per_part=4)
+    shuffles = [line for line in final_plan(chats).splitlines() if "Exchange" in line]
+    assert ["turn" in shuffle for shuffle in shuffles] == [False, True]
+    plain = render_chats(fold_events(events, turns_per_part=4))
+    assert_rows(audit_chats(chats), audit_chats(plain))
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert_rows(audit_chats(render_chats(fold_events(log(spark, [])))), [])
+    assert_rows(format_chats(log(spark, [])), [])
