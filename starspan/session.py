@@ -6,6 +6,8 @@ SETTINGS = {
     # Size shuffles, choose broadcasts and split skewed joins from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Leave a small batch on all cores, where Spark would merge it into tasks of a megabyte.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let Spark remove a checkpoint once nothing reads it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state on disk rather than on the heap.
