@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starspan.llm.arrays import portions, to_binary
@@ -68,9 +69,11 @@ def write_token_files(
 
     tokenizer = spark.sparkContext.broadcast({"definition": definition})
     write = partial(_write_shard, target.uri(), tokenizer, end_id, dtype)
+    # Repeats of one row may come in any order. Sorting them by origin lets ranges part them.
     shards = sorted(
         keyed_texts(documents, valid_text)
-        .orderBy(*DOCUMENT_KEY)
+        .withColumn("origin", F.spark_partition_id())
+        .orderBy(*DOCUMENT_KEY, "origin")
         .mapInArrow(write, "name string, documents long, null_ids long, tokens long")
         .collect()
     )

@@ -72,6 +72,17 @@ def test_the_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_file,
         assert mapped.tolist() == stream[shard["base"] : shard["base"] + shard["tokens"]]
 
 
+def test_repeats_of_one_row_are_spread_over_shards(spark, tmp_path, tokenizer_file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = texts_table(session, [(1, "again")] * 90)
+    manifest = write_token_files(table, tmp_path, tokenizer_file, 2)
+    assert max(shard["documents"] for shard in manifest["shards"]) < 45
+    stored = read_token_files(spark, tmp_path).orderBy("start").collect()
+    assert [row.start for row in stored] == list(range(0, 180, 2))
+    assert len({row.ids for row in stored}) == 1
+
+
 def test_an_empty_table_gives_no_shards_and_is_not_written_twice(spark, tmp_path, tokenizer_file):
     assert write_token_files(texts_table(spark, []), tmp_path, tokenizer_file, 2)["shards"] == []
     assert read_token_files(spark, tmp_path).collect() == []
