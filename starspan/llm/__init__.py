@@ -1,7 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 Nothing else in the library depends on this package. The functions that run inside tasks travel
-with those tasks, so executors need numpy, pandas, pyarrow and tokenizers but not this package.
+with those tasks, so executors need numpy, pandas, pyarrow, tokenizers and sentencepiece, but not
+this package.
 """
 
 import sys

@@ -5,16 +5,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.functions.numbers import quotient
 from starspan.llm.decontamination import flag_contaminated
 from starspan.llm.jaccard_join import jaccard_groups
 from starspan.llm.language_id import identify_languages, learn_languages
 from starspan.llm.line_dedup import host_of, remove_boilerplate, visible_text
 from starspan.llm.mixing import Level, mix_sources
 from starspan.llm.ngram_lm import score_documents
+from starspan.llm.periodic_runs import collapse_runs
 from starspan.llm.spot_signatures import fingerprint_classes
 from starspan.llm.substring_dedup import remove_repeats
+from starspan.llm.token_alignment import (
+    TokenizerPair,
+    align_tokens,
+    entry_count,
+    groups_digest,
+    score_links,
+)
 from starspan.llm.token_files import read_token_files, write_token_files
-from starspan.sources.scratch import output_folder
+from starspan.llm.window_dedup import remove_repeated_windows
+from starspan.llm.words import single_spaced
+from starspan.sources.scratch import cut_lineage, output_folder, staging_area
 from starspan.sources.tables import read_table
 
 SCHEMAS = {
@@ -25,6 +36,7 @@ SCHEMAS = {
 }
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 END_ID = 2
 
 # The recipe of the training mix. Sources that are not listed here are web crawls.
@@ -107,6 +119,56 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
 
 
+def tokenizer_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    piece_model: str | None = None,
+) -> DataFrame:
+    """How each document's tokens line up in two tokenizers, and how usual its links are.
+
+    The files default to `TOKENIZER_NAME` and `PIECE_MODEL_NAME` in the folder ``TOKENIZER_DIR``.
+    """
+    tokenizers = TokenizerPair(
+        spark,
+        tokenizer_file or _installed(TOKENIZER_NAME),
+        piece_model or _installed(PIECE_MODEL_NAME),
+    )
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    figures = {name: entry_count(column) for name, column in sizes.items()}
+    with staging_area(spark) as stage:
+        alignments = stage(align_tokens(corpus_table(spark, data_dir, "documents"), tokenizers))
+        described = alignments.withColumns(figures | {"groups_sha256": groups_digest(tokenizers)})
+        scored = cut_lineage(stage(score_links(described, tokenizers)))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when repeats of 20 words go, with a digest of the words it keeps."""
+    cut = remove_repeated_windows(corpus_table(spark, data_dir, "documents"), width=20)
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
+
+
+def report_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs of 12 words or more, its longest run, and two digests.
+
+    Ties go to the first run and then to the shortest period; without a run its columns are null.
+    The digests are of all runs, as lines of ``start,length,period``, and of the words that remain.
+    """
+    lengths = F.col("runs.length")
+    longest = F.get("runs", F.array_position(lengths, F.array_max(lengths)) - 1)
+    lines = F.expr("transform(runs, run -> concat_ws(',', run.start, run.length, run.period))")
+    listed = F.array_join(F.array_append(lines, ""), "\n")
+    return collapse_runs(documents, least_length=12).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        quotient(1_000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+    )
+
+
 def mix_by_recipe(documents: DataFrame) -> DataFrame:
     """A mix as large as the documents, weighted by domain, then language, then evenly by source."""
     levels = [
@@ -128,12 +190,19 @@ def export_tokens(
     """
     spark = documents.sparkSession
     folder = output_folder(spark, output_dir)
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    write_token_files(documents, folder, tokenizer_file, END_ID)
+    write_token_files(documents, folder, tokenizer_file or _installed(TOKENIZER_NAME), END_ID)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _installed(tokenizer_name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], tokenizer_name)
+
+
+def _words_digest() -> Column:
+    return F.sha2(single_spaced("text"), 256)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of a document's id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starspan.llm.arrays import portions, to_binary
-from starspan.llm.tokenization import TextEncoder
+from starspan.llm.tokenization import JsonVocabulary, TextEncoder
 from starspan.llm.words import DOCUMENT_KEY, keyed_texts, text_slices, valid_text
 from starspan.sources.files import Folder
 
@@ -109,7 +109,7 @@ def _write_shard(
         return
     # A worker keeps its copy of a broadcast from task to task, and so what its encoder has learned.
     if "encoder" not in tokenizer.value:
-        tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+        tokenizer.value["encoder"] = TextEncoder(JsonVocabulary(tokenizer.value["definition"]))
     encoder = tokenizer.value["encoder"]
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
     shard = {"name": name, "documents": 0, "null_ids": 0, "tokens": 0}
@@ -122,7 +122,7 @@ def _write_shard(
         )
         offsets.write(np.zeros(1, "<u8"))
         for rows in text_slices(chain([first], batches), _TEXT_BYTES_AT_ONCE):
-            ids, counts = encoder.encode(rows["text"])
+            [(ids, counts)] = encoder.encode(rows["text"])
             tokens.write(np.insert(ids, np.cumsum(counts), end_id).astype(dtype))
             offsets.write((shard["tokens"] + np.cumsum(counts + 1)).astype("<u8"))
             docs.write(rows["doc_id"].fill_null(0).to_numpy().astype("<i8"))

@@ -1,11 +1,14 @@
-"""Encoding the texts of a task with a tokenizer of the ``tokenizers`` library."""
+"""Encoding the texts of a task with tokenizers of the ``tokenizers`` or SentencePiece library."""
 
 import os
 import unicodedata
+from abc import ABC, abstractmethod
 from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import equal
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -21,55 +24,149 @@ _BLANK, _PUNCTUATION = 1, 2
 _KIND_OF_BYTE = bytes(
     _BLANK * (chr(byte) in " \n") | _PUNCTUATION * (chr(byte) in ",.;:!?") for byte in range(256)
 )
+# How SentencePiece writes a space.
+_SPACE_MARK = "▁"
+# ``normalizer_spec {add_dummy_prefix: false}``, which overrides a model when appended to it.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
+# The ids of some texts end to end, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-class TextEncoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
+
+class Vocabulary(ABC):
+    """A tokenizer, with what its tokens spell and where they surely end.
+
+    Attributes:
+        spellings: The bytes of text that each id stands for; None if tokens do not spell the text.
+        cuts_after: By the two bytes before a place, the kinds of character that begin a token there
+            whatever the rest of the text is. None if no such places are known.
+    """
+
+    spellings: pa.Array | None = None
+    cuts_after: np.ndarray | None = None
+
+    def encode(self, data: np.ndarray, sizes: np.ndarray) -> Encoded:
+        """Encode whole texts, given as their bytes end to end."""
+        texts = to_binary(data, sizes).cast(pa.string())
+        ids, counts = [np.zeros(0, np.uint32)], []
+        for part in portions(sizes, _BYTES_PER_BATCH):
+            lists = self._encode_each(texts[part].to_pylist())
+            counts += map(len, lists)
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+        return np.concatenate(ids), np.array(counts, np.int64)
+
+    def spells(self, encoded: Encoded, texts: pa.Array) -> np.ndarray:
+        """Whether the tokens of each text give back its very bytes."""
+        ids, counts = encoded
+        data, sizes = from_binary(self.spellings.take(ids))
+        return np.asarray(equal(to_binary(data, sums(sizes, counts)), texts))
+
+    @abstractmethod
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
+
+
+class JsonVocabulary(Vocabulary):
+    """A definition for the ``tokenizers`` library, used without special tokens, cuts or padding.
 
     No token of a plain byte-level tokenizer reaches from a word into the space or punctuation after
-    it. Texts are therefore cut there, each distinct piece is encoded once, and a bounded number are
-    remembered. Any other tokenizer is given whole texts. Truncation and padding are turned off.
+    it. Of any other kind, neither spellings nor cuts are known.
+
+    Args:
+        specials_are_text: Whether the string of a special token in a text is ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_are_text: bool = False):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(self._tokenizer)
-        self._cuts_after = _cuts_after()
+        self._tokenizer.encode_special_tokens = specials_are_text
+        if _is_plain_byte_level(self._tokenizer):
+            self.spellings, self.cuts_after = _byte_level_spellings(self._tokenizer), _word_cuts()
+
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encoded]
+
+
+class PieceVocabulary(Vocabulary):
+    """A SentencePiece model, used without the space that it would put before each text.
+
+    A token can only reach over two bytes that are neighbours in some piece. That gives the cuts,
+    unless the model tidies white space.
+    """
+
+    def __init__(self, model: bytes):
+        self._model = SentencePieceProcessor(model_proto=model + _NO_DUMMY_PREFIX)
+        self.spellings = pa.array(map(self._spell, range(len(self._model))), pa.binary())
+        if self._model.normalize("  ") == 2 * _SPACE_MARK:
+            data, sizes = from_binary(self.spellings)
+            inner = ranges(offsets_of(sizes)[:-1] + 1, sizes - 1)
+            cuts = np.full(256, _BLANK | _PUNCTUATION, np.uint8)
+            np.bitwise_and.at(cuts, data[inner - 1], ~_kinds_of(data[inner]))
+            # A text's own space marks are read as spaces.
+            cuts[_SPACE_MARK.encode()[-1]] &= cuts[ord(" ")]
+            self.cuts_after = np.tile(cuts, 256)
+
+    def _spell(self, token: int) -> bytes:
+        piece = self._model.id_to_piece(token)
+        if self._model.is_byte(token):
+            return bytes([int(piece.strip("<>"), 16)])
+        return piece.replace(_SPACE_MARK, " ").encode()
+
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
+
+
+class TextEncoder:
+    """Gives the ids that some vocabularies give for whole texts, several times faster.
+
+    Texts are cut wherever all of them surely end a token. Each distinct piece is encoded once, and
+    a bounded number are remembered.
+    """
+
+    def __init__(self, *vocabularies: Vocabulary):
+        self.vocabularies = vocabularies
+        cuts = [vocabulary.cuts_after for vocabulary in vocabularies]
+        can_cut = all(own is not None for own in cuts)
+        self._cuts_after = np.bitwise_and.reduce(cuts) if can_cut else None
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
+    def encode(self, texts: pa.Array) -> list[Encoded]:
+        """The texts in each vocabulary."""
         data, sizes = from_binary(texts)
-        if self._token_bytes is None:
-            return self._encode_whole(data, sizes)
+        if self._cuts_after is None:
+            return [vocabulary.encode(data, sizes) for vocabulary in self.vocabularies]
 
-        is_cut = self._word_ends(data)
+        is_cut = self.safe_cuts(data)
         is_cut[offsets_of(sizes)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, np.diff(cuts)).dictionary_encode()
-        numbers = self._remember(pieces.dictionary)[pieces.indices.to_numpy()]
-        starts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - starts
+        distinct, occurrences = self._remember(pieces.dictionary), pieces.indices.to_numpy()
         pieces_per_text = np.diff(np.searchsorted(cuts, offsets_of(sizes)))
-        return self._ids[ranges(starts, counts)], sums(counts, pieces_per_text)
+        encoded = []
+        for ids, offsets in self._known:
+            starts = offsets[distinct]
+            counts = (offsets[distinct + 1] - starts)[occurrences]
+            places = ranges(starts[occurrences], counts)
+            encoded.append((ids[places], sums(counts, pieces_per_text)))
+        return encoded
 
-    def _word_ends(self, data: np.ndarray) -> np.ndarray:
-        """For each position and the end, whether a text may be cut there."""
-        kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-        places = np.flatnonzero(kinds[1:] > 0) + 1
-        endings = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position and the end, whether the two sides can be encoded on their own."""
         found = np.zeros(len(data) + 1, bool)
-        found[places] = kinds[places] & self._cuts_after[endings]
+        if self._cuts_after is not None:
+            kinds = _kinds_of(data)
+            places = np.flatnonzero(kinds[1:] > 0) + 1
+            endings = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
+            found[places] = kinds[places] & self._cuts_after[endings]
         return found
 
     def _forget(self) -> None:
         self._numbers: dict[bytes, int] = {}
-        self._ids = np.zeros(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._known = [(np.zeros(0, np.uint32), np.zeros(1, np.int64)) for _ in self.vocabularies]
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """The number under which each piece's ids are kept, after encoding the new ones."""
@@ -81,33 +178,48 @@ class TextEncoder:
         numbers[is_new] = len(self._numbers) + np.arange(is_new.sum())
         self._numbers.update(zip(pieces[is_new], count(len(self._numbers))))
 
-        # One call takes many pieces. The lengths of its tokens show where each piece ends.
         data, sizes = from_binary(distinct.filter(is_new))
         joints = offsets_of(sizes)
-        apart = ~self._word_ends(data)[joints]
+        apart = ~self.safe_cuts(data)[joints]
         apart[::_PIECES_PER_CALL] = True
-        ids, _ = self._encode_whole(data, np.diff(joints[apart]))
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), joints[1:])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        for place, vocabulary in enumerate(self.vocabularies):
+            ids, offsets = self._known[place]
+            new_ids, ends = _encode_together(vocabulary, data, joints, apart)
+            self._known[place] = np.append(ids, new_ids), np.append(offsets, len(ids) + ends)
         return numbers
 
-    def _encode_whole(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = to_binary(data, sizes).cast(pa.string())
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for part in portions(sizes, _BYTES_PER_BATCH):
-            batch = texts[part].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            counts += map(len, lists)
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return np.concatenate(ids), np.array(counts, np.int64)
 
+def _encode_together(
+    vocabulary: Vocabulary, data: np.ndarray, joints: np.ndarray, apart: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the pieces between the joints, and where those of each piece end.
+
+    One call takes all pieces up to a joint that must stay ``apart``, and the lengths of its tokens
+    show where each ends. If the tokens do not spell the text, its pieces are taken one by one.
+    """
+    borders = np.flatnonzero(apart)
+    sizes, pieces = np.diff(joints[borders]), np.diff(borders)
+    ids, counts = encoded = vocabulary.encode(data, sizes)
+    unclear = ~vocabulary.spells(encoded, to_binary(data, sizes)) & (pieces > 1)
+    if unclear.any():
+        singly = np.append(unclear.repeat(pieces), True)
+        return _encode_together(vocabulary, data, joints, apart | singly)
+
+    firsts, token_ends = offsets_of(counts), offsets_of(from_binary(vocabulary.spellings)[1][ids])
+    drift = token_ends[firsts[:-1]] - joints[borders[:-1]]
+    ends = np.searchsorted(token_ends, joints[1:] + drift.repeat(pieces))
+    ends[borders[1:] - 1] = firsts[1:]
+    return ids, ends
 
-def _cuts_after() -> np.ndarray:
-    """By the two bytes before a place, the kinds of character that surely begin a token there.
 
-    A blank does unless it follows white space. Punctuation does after a letter or a digit.
+def _kinds_of(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+
+
+def _word_cuts() -> np.ndarray:
+    """`Vocabulary.cuts_after` for the word pattern of byte-level tokenizers.
+
+    A blank begins a token unless it follows white space. Punctuation does after a letter or digit.
     """
     kinds = np.full((256, 256), _BLANK, np.uint8)
     for character in map(chr, range(0x3001)):
@@ -122,12 +234,11 @@ def _cuts_after() -> np.ndarray:
     return kinds.ravel()
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes of text that each id stands for; None unless texts may be cut between words."""
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder().values()
     markings = ("continuing_subword_prefix", "end_of_word_suffix", "dropout")
-    is_plain = (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
@@ -138,8 +249,12 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not any(_KIND_OF_BYTE[ord(own)] for token in added for own in token.content)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
-    if not is_plain:
-        return None
-    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-    return lengths
+
+
+def _byte_level_spellings(tokenizer: Tokenizer) -> pa.Array:
+    """Printable bytes stand for themselves. The others take the letters from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    entries = {token: entry for entry, token in tokenizer.get_vocab().items()}
+    spelled = (entries.get(token, "").translate(stand_ins) for token in range(max(entries) + 1))
+    return pa.array((entry.encode("latin-1") for entry in spelled), pa.binary())

@@ -7,7 +7,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starspan.llm.arrays import chain, from_binary, hash_spans, octets, offsets_of, portions, ranges
+from starspan.llm.arrays import (
+    begins_run,
+    chain,
+    from_binary,
+    hash_spans,
+    octets,
+    offsets_of,
+    portions,
+    ranges,
+    runs,
+    sums,
+    to_binary,
+)
 
 SPACE = 0x20
 SLICE_BYTES = 1 << 20
@@ -43,6 +55,11 @@ def keyed_texts(documents: DataFrame, form: Callable[[], Column] = text_bytes) -
     )
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words between a text's ASCII white space, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"\s\s+|[\x09-\x0D]", " "))
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -89,3 +106,50 @@ def hash_shingles(
     grams[firsts[short]] = whole[short]
     sizes = np.maximum(counts - width + 1, short)
     return grams[ranges(firsts, sizes)], sizes
+
+
+class ExactWords:
+    """The words between the ASCII white space of some texts, unchanged and numbered through.
+
+    Attributes:
+        counts: The number of words in each text.
+        firsts: The number of each text's first word, followed by the number of all words.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self._data, self._sizes = from_binary(texts)
+        inside = (self._data != SPACE) & (self._data - np.uint8(0x09) > 0x0D - 0x09)
+        self._starts, self._lengths, self.counts = word_spans(inside, self._sizes)
+        self.firsts = offsets_of(self.counts)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_spans(octets(self._data), self._starts, self._lengths)
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text in which each of the words stands."""
+        return np.searchsorted(self.firsts, words, "right") - 1
+
+    def spelled(self, start: int, stop: int) -> list[bytes]:
+        """A range of the words of one text."""
+        return self._data[self._starts[start] : self._end_of(stop - 1)].tobytes().split()
+
+    def united(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The maximal ranges of words that the given ones cover, in order. None leaves its text."""
+        order = np.argsort(starts, kind="stable")
+        starts, reach = starts[order], np.maximum.accumulate(stops[order])
+        first, sizes = runs(begins_run(self.text_of(starts)) | (starts > np.roll(reach, 1)))
+        return starts[first], reach[first + sizes - 1]
+
+    def without(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The texts, as bytes, less some `united` ranges and the white space before each."""
+        text = self.text_of(starts)
+        opens_text = starts == self.firsts[text]
+        cut_from = np.where(opens_text, offsets_of(self._sizes)[text], self._end_of(starts - 1))
+        cut_to = self._end_of(stops - 1)
+        kept = np.split(self._data, np.column_stack([cut_from, cut_to]).ravel())[::2]
+        lost = sums(cut_to - cut_from, np.bincount(text, minlength=len(self._sizes)))
+        return to_binary(np.concatenate(kept), self._sizes - lost)
+
+    def _end_of(self, words: np.ndarray | int) -> np.ndarray:
+        return self._starts[words] + self._lengths[words]

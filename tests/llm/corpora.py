@@ -14,7 +14,8 @@ _LOWER_ASCII = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "variant size digest root count block use rank runs start path identity budget row lines "
-    "kept boilerplate shingles excerpt score lang_pred language rate part event log n_tokens epoch"
+    "kept boilerplate shingles excerpt score lang_pred language rate part event log n_tokens epoch "
+    "document chunk stop exact shard windows starts n_words"
 ).split()
 ODD_TEXTS = [None, "", " \t\r\n", "x", "12 34", "É É é", "a\x00b", "😀 " * 60, "é " * 70]
 
@@ -45,7 +46,12 @@ def edited(rng: random.Random, words: Sequence[str], edits: int) -> list[str]:
 
 def plain_words(text: str | None) -> list[str]:
     """The words between ASCII white space, with A-Z in lower case."""
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER_ASCII))
+    return exact_words((text or "").translate(_LOWER_ASCII))
+
+
+def exact_words(text: str | None) -> list[str]:
+    """The words between ASCII white space, unchanged."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
 def least_connected(links: Iterable[tuple[int, int]]) -> dict[int, int]:

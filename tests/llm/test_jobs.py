@@ -15,6 +15,8 @@ from tests.llm.test_decontamination import try_every_window
 from tests.llm.test_jaccard_join import compare_all_pairs
 from tests.llm.test_ngram_lm import DictionaryModel
 from tests.llm.test_substring_dedup import remember_every_window
+from tests.llm.test_token_alignment import align_one_by_one
+from tests.llm.test_window_dedup import remember_every_word_window
 from tests.support import assert_rows, run_sql
 
 
@@ -51,6 +53,18 @@ def document_scores(documents, _):
         yield doc_id, held_out[doc_id], *figures
 
 
+def tokenizer_agreement(documents, _):
+    for doc_id, groups, *scores in align_one_by_one(documents):
+        written = ";".join("|".join(",".join(map(str, ids)) for ids in own) for own in groups)
+        sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
+        yield doc_id, *sizes, len(groups), *scores, written and sha256(written.encode()).hexdigest()
+
+
+def repeated_windows(documents, _):
+    for doc_id, size, removed, _, kept in remember_every_word_window(documents, 20):
+        yield doc_id, size, removed, sha256(" ".join(kept).encode()).hexdigest()
+
+
 def test_jobs_run_from_the_command_line_equal_plain_python(spark, sample_dir, tmp_path, for_each):
     sources = ("doc_id, text FROM documents", "item_id, text FROM benchmark")
     tables = (run_sql(f"SELECT {source}", sample_dir) for source in sources)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from starspan.llm import tokenization
 from starspan.llm.jobs import TOKENIZER_NAME
 from starspan.llm.token_files import read_token_files, write_token_files
-from starspan.llm.tokenization import TextEncoder
+from starspan.llm.tokenization import JsonVocabulary, TextEncoder
 from tests.llm.corpora import ODD_TEXTS, invented_words, texts_table
 
 AWKWARD_PIECES = [
@@ -32,12 +32,12 @@ def tokenizer_file():
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_file, name, monkeypatch):
     monkeypatch.setattr(tokenization, "_MOST_REMEMBERED", 50)
     definition = tokenizer_file.with_name(name).read_text(encoding="utf-8")
-    encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = TextEncoder(JsonVocabulary(definition)), Tokenizer.from_str(definition)
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1))
     def compare(texts):
-        ids, counts = encoder.encode(pa.array(texts))
+        [(ids, counts)] = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
