@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quotient(dividend: Column, divisor: int) -> Column:
+def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, exact over the whole ``bigint`` range."""
     return F.call_function("div", dividend, F.lit(divisor))
 
