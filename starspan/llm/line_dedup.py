@@ -5,6 +5,9 @@ whole may be a page's content. So a line is judged against its own host only. Ev
 built from Spark's own functions.
 """
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +21,18 @@ _BLOCK_ELEMENTS = (
     "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|"
     "header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 )
+# What follows a tag's name. Quoted values may hold brackets; their number is bounded so that a
+# page full of unclosed tags is still read in linear time.
+_REST_OF_TAG = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+){0,1000}+>"""
 _LINE_BREAK = (
     r"(?s)<(?i:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)"
-    rf"|/?(?:{_BLOCK_ELEMENTS})\b[^<>]*>)"
+    rf"|/?(?:{_BLOCK_ELEMENTS})\b{_REST_OF_TAG})"
 )
-_TAG = r"<[A-Za-z/!?][^<>]*>"
-# Common character entities. The ampersand comes last, so that nothing is decoded twice.
-_ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
+_TAG = rf"<[A-Za-z/!?]{_REST_OF_TAG}"
+_ENTITY = r"^(#[0-9]{1,8}|#[xX][0-9A-Fa-f]{1,8}|[A-Za-z0-9]{2,8});"
+# The named entities of HTML 4, commonest first. A no-break space is read as a plain one.
+_NAMED = {"amp": "&", "nbsp": " ", "quot": '"', "apos": "'", "lt": "<", "gt": ">"}
+_NAMED |= {name: chr(point) for name, point in name2codepoint.items() if name not in _NAMED}
 _BLANKS = " \t\r\f\v"
 # A host's boilerplate is kept in this many lists, so that a line is looked for in only one.
 _LISTS = 32
@@ -48,28 +45,32 @@ def host_of(url: Column | str) -> Column:
 
 def visible_text(html: Column | str) -> Column:
     """The text of a page without markup, scripts, styles and comments, a block to a line."""
-    text = F.regexp_replace(F.regexp_replace(html, _LINE_BREAK, "\n"), _TAG, "")
+    return decode_entities(F.regexp_replace(F.regexp_replace(html, _LINE_BREAK, "\n"), _TAG, ""))
+
+
+def decode_entities(text: Column) -> Column:
+    """Replace named and numeric character entities, once. Unknown names stay as they are."""
+    named = F.from_json(F.lit(json.dumps(_NAMED)), "map<string, string>")
 
-    def decoded(line: Column) -> Column:
-        plain = line
-        for entity, character in _ENTITIES.items():
-            plain = F.replace(plain, F.lit(entity), F.lit(character))
-        return F.when(line.contains("&"), plain).otherwise(line)
+    def after_ampersand(piece: Column, place: Column) -> Column:
+        name = F.regexp_extract(piece, _ENTITY, 1)
+        digits = F.ltrim(F.lower(name), F.lit("#x"))
+        point = F.when(name.ilike("#x%"), F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+        character = F.when(name.startswith("#"), _character(point)).otherwise(named[name])
+        decoded = F.concat(character, F.substr(piece, F.length(name) + 2))
+        return F.when(place == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
 
-    return F.array_join(F.transform(F.split(text, "\n"), decoded), "\n")
+    return F.array_join(F.transform(F.split(text, "&"), after_ampersand), "")
 
 
-def remove_boilerplate(pages: DataFrame, *, percent: int = 1, least_pages: int = 3) -> DataFrame:
+def remove_boilerplate(pages: DataFrame, *, percent: int = 10) -> DataFrame:
     """Drop from each ``text`` the lines that more than ``percent`` of its ``host``'s pages have.
 
     Lines are trimmed, and blank ones go without being counted. A line counts once per page, and is
     compared by a 64-bit hash within its host. Every row is a page, repeated ones and those with a
-    null or empty text too. Pages with a null host belong to no site and lose nothing.
-
-    Args:
-        percent: Low by default, since section menus and rotating advertisements are each on only a
-            few percent of a site's pages.
-        least_pages: A line on fewer pages always stays, so that small sites keep their content.
+    null or empty text too. A line that only one page has is no repeat, however small its site.
+    Pages with a null host belong to no site and lose nothing. A task holds a very long page as one
+    array of lines.
 
     Returns:
         The input rows with the remaining ``text`` (never null), ``n_lines`` (before) and
@@ -86,7 +87,7 @@ def remove_boilerplate(pages: DataFrame, *, percent: int = 1, least_pages: int =
     split = write_table(split, output_folder(spark))
 
     hot = HotKeys.of(split, "host")
-    boilerplate = write_table(_boilerplate(split, percent, least_pages, hot), output_folder(spark))
+    boilerplate = write_table(_boilerplate(split, percent, hot), output_folder(spark))
     kept = F.filter("lines", lambda line: ~_is_boilerplate(F.xxhash64(line)))
     cleaned = (
         F.col("row")
@@ -101,6 +102,13 @@ def remove_boilerplate(pages: DataFrame, *, percent: int = 1, least_pages: int =
     )
 
 
+def _character(point: Column) -> Column:
+    """The character of a code point; the replacement character if there is none."""
+    exists = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
+    encoded = F.unhex(F.lpad(F.hex(point), 8, "0"))
+    return F.when(exists, F.decode(encoded, "UTF-32")).otherwise("\ufffd")
+
+
 def _list_of(line_hash: Column) -> Column:
     return F.pmod(line_hash, F.lit(_LISTS)).cast("int")
 
@@ -109,7 +117,7 @@ def _is_boilerplate(line_hash: Column) -> Column:
     return F.array_contains(F.get("boilerplate", _list_of(line_hash)), line_hash).eqNullSafe(True)
 
 
-def _boilerplate(split: DataFrame, percent: int, least_pages: int, hot: HotKeys) -> DataFrame:
+def _boilerplate(split: DataFrame, percent: int, hot: HotKeys) -> DataFrame:
     """The hashes of each host's boilerplate lines.
 
     However large a host is, it has fewer of them than 100 / percent times its mean lines per page.
@@ -121,7 +129,7 @@ def _boilerplate(split: DataFrame, percent: int, least_pages: int, hot: HotKeys)
         sited.select("host", F.explode(hashes).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= least_pages)
+        .where("pages > 1")
     )
     lists = F.transform(
         F.sequence(F.lit(0), F.lit(_LISTS - 1)),

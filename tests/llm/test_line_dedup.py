@@ -1,8 +1,10 @@
 """Boilerplate removal against counters, and the reading of pages by hand."""
 
+import html
 import random
 from collections import Counter
 
+from starspan.llm.jobs import corpus_table, pages_without_boilerplate
 from starspan.llm.line_dedup import host_of, remove_boilerplate, visible_text
 from starspan.sources.tables import literal_table
 from tests.llm.corpora import ODD_TEXTS, with_clashes
@@ -11,14 +13,14 @@ from tests.support import assert_rows, final_plan
 SCHEMA = "page_id long, host string, text string"
 
 
-def count_lines_per_host(pages, percent, least_pages):
+def count_lines_per_host(pages, percent):
     def lines(text):
         return [own for line in (text or "").split("\n") if (own := line.strip(" \t\r\f\v"))]
 
     totals = Counter(host for _, host, _ in pages)
     holders = Counter((host, line) for _, host, text in pages if host for line in set(lines(text)))
     for page_id, host, text in pages:
-        limit = max(totals[host] * percent / 100, least_pages - 1)
+        limit = max(totals[host] * percent / 100, 1)
         kept = [line for line in lines(text) if holders[host, line] <= limit]
         yield page_id, host, "\n".join(kept), len(lines(text)), len(lines(text)) - len(kept), "mine"
 
@@ -39,10 +41,28 @@ def test_lines_go_by_their_share_of_their_own_host(spark, eager_splitting):
 
     found = remove_boilerplate(with_clashes(literal_table(spark, pages, SCHEMA)), percent=20)
     found = found.select("page_id", "host", "text", "n_lines", "n_removed", "lines")
-    assert_rows(found, count_lines_per_host(pages, 20, 3))
+    assert_rows(found, count_lines_per_host(pages, 20))
     assert "Python" not in final_plan(found)
 
 
+def test_on_the_sample_sites_the_ratio_alone_decides(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    pages = corpus_table(spark, folder, "pages")
+    pages = pages.select("page_id", host_of("url"), visible_text("html")).collect()
+    assert min(Counter(host for _, host, _ in pages).values()) >= 10
+    expected, stricter = ([own[:5] for own in count_lines_per_host(pages, n)] for n in (10, 9))
+    assert 0 < sum(row[4] for row in expected) < sum(row[4] for row in stricter)
+    assert_rows(pages_without_boilerplate(spark, folder), expected)
+
+
+def test_entities_are_decoded_once_and_quoted_brackets_stay_inside_their_tag(spark):
+    texts = ["caf&eacute; &#8217;&#x1F600;&#X41;", "&#38;lt; &&amp; AT&T &bogus; &#0; &#xD800; &"]
+    expected = {text: html.unescape(text) for text in texts}
+    expected |= {"<a title='a>b' x = \"<\">c</a>": "c", "<p class='>'>it's<i it's>!": "\nit's!"}
+    pages = literal_table(spark, zip(expected), "html string")
+    assert_rows(pages.select("html", visible_text("html")), expected.items())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(remove_boilerplate(literal_table(spark, [], SCHEMA)), [])
 
