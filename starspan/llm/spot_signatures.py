@@ -9,6 +9,7 @@ they are partitioned by size, and only those of the same or neighbouring partiti
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,49 +19,57 @@ from starspan.operators.graphs import connected_components
 from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.scratch import Stage, cut_lineage, staging_area
 
-# Articles, auxiliaries, prepositions and conjunctions of English, French, German and Spanish.
-COMMON_WORDS = (
-    "a an and are as at be by for from has have in is it of on that the this to was were with "
-    "au avec dans de des du en est et la le les par pas pour que qui sont sur un une "
-    "auf das dem den der die ein eine für ist mit nicht sich sind und von zu "
-    "con del el es las los no para por se son una y"
-).split()
-
 _SET = ["node", "digest"]
 _LIST = ["signature", "partition"]
+# Common words make up about a third of prose. A text with under a twentieth lacks anchors.
+_ANCHOR_SHARE, _SPARSE_SHARE = 1 / 3, 1 / 20
+
 
+def learn_anchors(documents: DataFrame, *, per_pass: int = 100, passes: int = 4) -> list[str]:
+    """The common words of a corpus, counted over the whole ``text`` of all rows.
 
-def spot_signatures(
-    text: Column | str, *, chain_length: int = 2, common_words: Sequence[str] = COMMON_WORDS
-) -> Column:
+    A language with few texts has no word among the commonest of all. So each further pass counts
+    just the texts in which the anchors so far are sparse. Ties go by a hash of the word.
+
+    Args:
+        per_pass: How many words a pass adds, unless fewer make up a third of its texts.
+    """
+    anchors, texts = [], documents.select("text")
+    with staging_area(documents.sparkSession) as stage:
+        for _ in range(passes):
+            texts = stage(texts.where(_lacks_anchors(anchors))) if anchors else texts
+            words = texts.select(F.explode(_words("text")).alias("word"))
+            counts = stage(words.groupBy("word").count()).where(~F.col("word").isin(anchors))
+            if not (total := counts.agg(F.sum("count")).first()[0]):
+                break
+            commonest = counts.orderBy(F.desc("count"), F.xxhash64("word")).head(per_pass)
+            before = accumulate((count / total for _, count in commonest), initial=0)
+            anchors += [own.word for own, share in zip(commonest, before) if share < _ANCHOR_SHARE]
+    return anchors
+
+
+def spot_signatures(text: Column | str, anchors: Sequence[str], *, chain_length: int = 2) -> Column:
     """The sorted, distinct 64-bit signatures of a text.
 
-    Words are runs of letters, marks and digits, in lower case. A chain starts at each content word
-    that follows a common word, steps over further common words, and may be cut short by the end of
-    the text. A text without such a spot, such as a list or one in another language, starts a chain
-    at every word instead. A null or wordless text has no signatures.
+    Words are runs of letters, marks and digits, in lower case. A chain starts wherever a row of
+    anchors ends, steps over further anchors, and may be cut short by the end of the text. The start
+    of a text counts as an anchor, so only a null or wordless text has no signature.
     """
 
     def chains(words: Column, content: Column) -> Column:
         def signature(place: Column, number: Column) -> Column:
             links = (F.get(words, F.get(content, number + step)) for step in range(chain_length))
-            follows_anchor = place > F.coalesce(F.get(content, number - 1) + 1, F.lit(0))
+            follows_anchor = (number == 0) | (place > F.get(content, number - 1) + 1)
             return F.when(follows_anchor, F.xxhash64(F.get(words, place - 1), *links))
 
         return F.array_compact(F.transform(content, signature))
 
     def signatures(words: Column) -> Column:
-        places = F.transform(words, lambda word, place: F.when(~word.isin(*common_words), place))
-        spots = _let(F.array_compact(places), lambda content: chains(words, content))
-        steps = range(chain_length + 1)
-        everywhere = F.transform(
-            words, lambda _, place: F.xxhash64(*(F.get(words, place + step) for step in steps))
-        )
-        return _let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+        places = F.transform(words, lambda word, place: F.when(~word.isin([*anchors]), place))
+        places = F.array_append(places, F.nullifzero(F.size(words)))
+        return _let(F.array_compact(places), lambda content: chains(words, content))
 
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.sort_array(F.array_distinct(_let(words, signatures)))
+    return F.sort_array(F.array_distinct(_let(_words(text), signatures)))
 
 
 def length_partition(size: Column, percent: int) -> Column:
@@ -86,19 +95,24 @@ def as_text(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0")), "")
 
 
-def compare_fingerprints(rows: DataFrame, others: Mapping[str, str]) -> DataFrame:
+def compare_fingerprints(
+    rows: DataFrame, others: Mapping[str, str], anchors: Sequence[str] | None = None
+) -> DataFrame:
     """Fingerprint each row's ``text`` and other texts of the same row, and tell how alike they are.
 
     Args:
         others: For each name, the column with the text to compare.
+        anchors: By default, what `learn_anchors` finds in ``text``.
 
     Returns:
         The rows with ``fingerprint`` and, for each name, ``<name>_fingerprint`` and the `likeness`
         ``near_<name>``. Columns with those names are replaced. A null text is empty, equal texts
-        have equal fingerprints, and nothing is shuffled.
+        have equal fingerprints, and no text is shuffled. A task holds a very long text as one array
+        of words.
     """
+    anchors = learn_anchors(rows) if anchors is None else anchors
     columns = {"fingerprint": "text"} | {f"{name}_fingerprint": own for name, own in others.items()}
-    signed = rows.withColumns({new: spot_signatures(text) for new, text in columns.items()})
+    signed = rows.withColumns({new: spot_signatures(own, anchors) for new, own in columns.items()})
     own = F.col("fingerprint")
     compared = signed.withColumns(
         {f"near_{name}": likeness(own, F.col(f"{name}_fingerprint")) for name in others}
@@ -106,7 +120,9 @@ def compare_fingerprints(rows: DataFrame, others: Mapping[str, str]) -> DataFram
     return compared.withColumns({name: as_text(F.col(name)) for name in columns})
 
 
-def fingerprint_classes(documents: DataFrame, *, percent: int = 80) -> DataFrame:
+def fingerprint_classes(
+    documents: DataFrame, anchors: Sequence[str] | None = None, *, percent: int = 80
+) -> DataFrame:
     """Group the documents whose fingerprints are at least ``percent`` alike, directly or in steps.
 
     Each distinct set is listed under its rarest signatures, in its length partition and the next.
@@ -114,6 +130,9 @@ def fingerprint_classes(documents: DataFrame, *, percent: int = 80) -> DataFrame
     copies at linear cost. After that only sets of different classes are compared, and only where
     sizes and positions leave a match possible. No match is lost.
 
+    Args:
+        anchors: By default, what `learn_anchors` finds in the documents.
+
     Returns:
         For each input row ``doc_id``, ``n_signatures`` and ``class_id``, the least id of its class.
         Null and wordless texts match nothing, and neither do rows without an id. Rows that share an
@@ -121,9 +140,10 @@ def fingerprint_classes(documents: DataFrame, *, percent: int = 80) -> DataFrame
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
+    signatures = spot_signatures("text", learn_anchors(documents) if anchors is None else anchors)
     with staging_area(documents.sparkSession) as stage:
         signed = stage(
-            documents.select("doc_id", spot_signatures("text").alias("signatures")).withColumns(
+            documents.select("doc_id", signatures.alias("signatures")).withColumns(
                 {"size": F.size("signatures").cast("long"), "digest": F.xxhash64("signatures")}
             )
         )
@@ -148,6 +168,19 @@ def fingerprint_classes(documents: DataFrame, *, percent: int = 80) -> DataFrame
         )
 
 
+def _words(text: Column | str) -> Column:
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _lacks_anchors(anchors: list[str]) -> Column:
+    def is_sparse(words: Column) -> Column:
+        found = F.filter(words, lambda word: word.isin(anchors))
+        return F.size(found) < F.size(words) * _SPARSE_SHARE
+
+    return _let(_words("text"), is_sparse)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once per row, however often an expression uses it."""
     return F.transform(F.array(value), use)[0]

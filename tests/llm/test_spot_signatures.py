@@ -1,12 +1,14 @@
 """Spot signatures against a plain scan of the words, and their classes against all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 import regex
 
-from starspan.llm.spot_signatures import COMMON_WORDS, compare_fingerprints, fingerprint_classes
+from starspan.llm.jobs import corpus_table
+from starspan.llm.spot_signatures import compare_fingerprints, fingerprint_classes, learn_anchors
 from starspan.sources.tables import literal_table
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -18,16 +20,21 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_rows, final_plan
 
+ANCHORS = ["the", "of", "la", "a", "on", "it"]
 
-def spots(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    content = [(place, word) for place, word in enumerate(words) if word not in COMMON_WORDS]
-    anchored = {
-        (words[place - 1], *(word for _, word in content[number : number + 2]))
+
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
+def spots(text, anchors=ANCHORS):
+    words = ["", *words_of(text), None]
+    content = [(place, word) for place, word in enumerate(words) if place and word not in anchors]
+    return {
+        (words[place - 1], *filter(None, (word for _, word in content[number : number + 2])))
         for number, (place, _) in enumerate(content)
-        if place and words[place - 1] in COMMON_WORDS
+        if words[1] and (place == 1 or words[place - 1] in anchors)
     }
-    return anchored or {("", *words[place : place + 3]) for place in range(len(words))}
 
 
 def prose(rng, size):
@@ -42,7 +49,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_spots(spark):
     pairs += [(text, other) for text in ODD_TEXTS for other in (text, "the of", "The cat of a dog")]
     pairs.append((" ".join(prose(rng, 20_000)),) * 2)
     rows = with_clashes(literal_table(spark, pairs, "text string, other string"))
-    found = compare_fingerprints(rows, {"copy": "other"})
+    found = compare_fingerprints(rows, {"copy": "other"}, ANCHORS)
     assert "Python" not in final_plan(found)
     for row in found.collect():
         one, other = spots(row.text), spots(row.other)
@@ -55,12 +62,38 @@ def test_likeness_is_the_jaccard_similarity_of_the_spots(spark):
 def test_menus_leave_a_fingerprint_alone_and_distant_sizes_are_not_compared(spark):
     story = "The cat sat on a mat while it rained hard"
     longer = f"{story} {' '.join(prose(random.Random(9), 3_000))}"
-    pairs = [(story, f"Home | News | {story} | Contact"), (story, longer)]
+    menus = "Home | News | {}", "Home | News | Sport | Weather | {} | Contact"
+    pairs = [tuple(menu.format(story) for menu in menus), (story, longer)]
     rows = literal_table(spark, pairs, "text string, other string")
-    found = compare_fingerprints(rows, {"copy": "other"}).collect()
+    found = compare_fingerprints(rows, {"copy": "other"}, ANCHORS).collect()
     assert [row.near_copy for row in found] == [1, 0]
 
 
+def test_sample_documents_are_anchored_at_their_commonest_words(spark, sample_dir):
+    documents = corpus_table(spark, sample_dir, "documents")
+    anchors = learn_anchors(documents)
+    rows = documents.selectExpr("text", "substr(text, 200) AS rest")
+    found = compare_fingerprints(rows, {"rest": "rest"}, anchors).collect()
+    counts = Counter(word for row in found for word in words_of(row.text))
+    assert [counts[word] for word in anchors[:30]] == [n for _, n in counts.most_common(30)]
+    for row in found:
+        one, other = spots(row.text, {*anchors}), spots(row.rest, {*anchors})
+        assert len(row.fingerprint) == 16 * len(one)
+        if 10 * len(other) > len(one):
+            assert row.near_rest == pytest.approx(len(one & other) / len(one | other))
+
+
+def test_a_language_with_few_texts_gets_anchors_of_its_own(spark):
+    rng = random.Random(11)
+    one, other = (" ".join(invented_words(rng, 1_000, "абвгдежз")) for _ in range(2))
+    pairs = [(f"{one} the New York", f"{other} the New York"), (other, f"{other} a b")]
+    pairs += [(" ".join(rng.choices(prose(random.Random(1), 200), k=500)), "") for _ in range(40)]
+    rows = literal_table(spark, pairs, "text string, other string")
+    unrelated, extended, *_ = compare_fingerprints(rows, {"copy": "other"}).collect()
+    assert unrelated.near_copy < 0.1 and extended.near_copy > 0.9
+    assert learn_anchors(rows.limit(0)) == []
+
+
 def test_classes_equal_those_of_all_pairs(spark, for_each):
     rng = random.Random(10)
     base, passage, link = (prose(rng, size) for size in (120, 80, 60))
@@ -80,4 +113,4 @@ def test_classes_equal_those_of_all_pairs(spark, for_each):
             if one and 100 * len(one & other) >= 80 * len(one | other)
         )
         expected = [(doc_id, len(own), least.get(doc_id, doc_id)) for doc_id, own in sets]
-        assert_rows(fingerprint_classes(texts_table(spark, rows[:size])), expected)
+        assert_rows(fingerprint_classes(texts_table(spark, rows[:size]), ANCHORS), expected)
