@@ -14,7 +14,7 @@ from unicodedata import category
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starspan.llm.arrays import (
@@ -36,8 +36,8 @@ MOST_LANGUAGES = 10_000
 
 # The level of whole words. Level n is that of character n-grams.
 _WORDS = 0
-# The log10 frequency assumed for a feature in a language in which it was not seen.
-_UNSEEN = -7.0
+# The frequency assumed for a feature that a language lacks, unless half a sighting is less.
+_UNSEEN = 1e-7
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,7 @@ class LanguageProfiles:
 
 
 def learn_languages(
-    labelled: DataFrame,
-    *,
-    sample_size: int = 2_000,
-    longest_gram: int = 4,
-    most_features: int = 500_000,
+    labelled: DataFrame, *, sample_size: int = 2_000, longest_gram: int = 4
 ) -> LanguageProfiles:
     """Count words and character n-grams per language, from the columns ``text`` and ``lang``.
 
@@ -68,14 +64,15 @@ def learn_languages(
     profiles know no language.
 
     Args:
-        sample_size: Bounds the training. A language with more rows is learned from about this
-            many, chosen by a hash of their text.
+        sample_size: A language with more distinct texts is learned from about this many, chosen by
+            their hash. The profiles keep every feature of the sample and go to every executor, at
+            about 50 bytes a feature, so this is also what bounds their size.
         longest_gram: The n-gram length at which backing off starts.
-        most_features: Bounds the model, which is sent to every executor. Each level keeps this
-            many entries, shared equally among the languages, the most frequent first.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    copies = labelled.groupBy("lang", F.xxhash64("text")).count()
+    sizes = copies.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("count").alias("rows"))
+    sizes = sizes.orderBy(F.desc("rows"), "lang").select("lang", "texts")
     sizes = sizes.head(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
@@ -99,17 +96,7 @@ def learn_languages(
         .groupBy("level", "language", "feature")
         .agg(F.sum("count").alias("count"))
     )
-    profile = Window.partitionBy("level", "language")
-    rank = F.row_number().over(profile.orderBy(F.desc("count"), "feature"))
-    gain = F.log10(F.col("count") / F.sum("count").over(profile)) - _UNSEEN
-    entries = (
-        counts.withColumns({"rank": rank, "gain": gain.cast("float")})
-        .where((F.col("rank") * len(sizes) <= most_features) & (F.col("gain") > 0))
-        .select("level", "feature", F.col("language").cast("short"), "gain")
-        .toArrow()
-        .to_pandas()
-        .sort_values(["feature", "language"])
-    )
+    entries = counts.toArrow().to_pandas().sort_values(["feature", "language"])
     levels = [_indexed(entries[entries["level"] == level]) for level in range(longest_gram + 1)]
     return LanguageProfiles([lang for lang, _ in sizes], levels)
 
@@ -121,7 +108,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     which the profiles know anything. Ties go to the language that was more frequent in training, so
     a text in an unknown script gets that one with a score of 0. A null text, a text without a
     letter, and any text under profiles without languages get ``und`` and 0. Columns with those two
-    names are replaced, all others are kept, and nothing is shuffled.
+    names are replaced, all others are kept, and nothing is shuffled. A task takes a very long text
+    whole, and needs about 100 bytes for each of its characters.
     """
     shared = documents.sparkSession.sparkContext.broadcast((profiles.languages, profiles.levels))
 
@@ -190,7 +178,10 @@ def _count_features(
 
 def _indexed(entries: pd.DataFrame) -> tuple:
     """One level of the profiles, from its entries in feature order."""
-    features, languages, gains = (entries[name].to_numpy() for name in entries.columns[1:])
+    totals = entries.groupby("language")["count"].transform("sum").to_numpy()
+    unseen = min(_UNSEEN, 0.5 / totals.max(initial=1))
+    gains = np.log10(entries["count"].to_numpy() / totals / unseen, dtype=np.float32)
+    features, languages = entries["feature"].to_numpy(), entries["language"].to_numpy(np.int16)
     starts, sizes = runs(begins_run(features))
     return pd.Index(features[starts]), starts, sizes, languages, gains
 

@@ -2,8 +2,11 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from starspan.llm.jobs import corpus_table, document_languages
@@ -29,6 +32,46 @@ def test_held_out_sample_documents_are_recognised(spark, sample_dir):
     assert tested > 20 and right >= 0.95 * tested
 
 
+def features_of(word, level):
+    padded = f" {word} " if level > 1 else word
+    return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+
+
+def test_sample_predictions_equal_backing_off_through_dictionaries(spark, sample_dir):
+    documents = corpus_table(spark, sample_dir, "documents")
+    found = document_languages(spark, sample_dir).join(documents, "doc_id").collect()
+    words = {row.text: regex.findall(r"[\p{L}\p{M}]+", row.text.lower()) for row in found}
+    training = [row for row in found if not row.held_out]
+    languages = [lang for lang, _ in Counter(sorted(row.lang for row in training)).most_common()]
+    counts = [defaultdict(lambda: np.zeros(len(languages))) for _ in range(5)]
+    for lang, text in {(row.lang, row.text) for row in training}:
+        for level, table in enumerate(counts):
+            own = Counter(feature for word in words[text] for feature in features_of(word, level))
+            for feature, count in own.items():
+                table[feature][languages.index(lang)] += count
+    totals = [sum(table.values()) for table in counts]
+
+    def log_frequencies(word):
+        for level in (0, 4, 3, 2, 1):
+            if known := [counts[level][f] for f in features_of(word, level) if f in counts[level]]:
+                return [np.log10(np.maximum(known / totals[level], 1e-7)).mean(axis=0)]
+        return []
+
+    for row in (row for row in found if row.held_out and words[row.text]):
+        known = [own for word in words[row.text] for own in log_frequencies(word)]
+        size, scores = len(words[row.text]), sum(known, np.zeros(len(languages)))
+        odds = 10 ** ((scores - scores.max()) / math.sqrt(size))
+        assert row.lang_pred == languages[scores.argmax()]
+        assert row.score == pytest.approx(len(known) / size / odds.sum(), abs=1e-4)
+
+
+def test_a_language_of_few_texts_is_learned_however_often_they_repeat(spark):
+    copies = spark.range(200_000).selectExpr("'ru' AS lang", "repeat('да ', id % 10 + 1) AS text")
+    others = literal_table(spark, [("en", "yes")], "lang string, text string")
+    [(lang, score)] = predictions(spark, learn_languages(copies.union(others)), ["да да"])
+    assert lang == "ru" and score > 0.99
+
+
 def test_unseen_words_are_judged_by_their_letters(spark):
     rng, alphabets = random.Random(5), {"one": "abcdefgh", "two": "efghijkl", "three": "абвгдabc"}
     rows = [
@@ -36,8 +79,7 @@ def test_unseen_words_are_judged_by_their_letters(spark):
         for _ in range(60)
         for lang, letters in alphabets.items()
     ]
-    profiles = learn(spark, rows[30:], sample_size=20, most_features=600)
-    assert all(len(languages) <= 600 for *_, languages, _ in profiles.levels)
+    profiles = learn(spark, rows[30:], sample_size=20)
     found = predictions(spark, profiles, [text.upper() for _, text in rows[:30]])
     assert [lang for lang, _ in found] == [lang for lang, _ in rows[:30]]
 
