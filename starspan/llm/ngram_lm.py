@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starspan.llm.arrays import (
@@ -31,6 +31,7 @@ from starspan.llm.arrays import (
     from_lists,
     octets,
     offsets_of,
+    owners,
     sums,
     to_binary,
     to_lists,
@@ -47,13 +48,16 @@ _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # Within its shard, which its high bits choose, an n-gram is known by this many low bytes.
 _KEY_BYTES = 6
 _COUNT_CLASSES = 64
+# The low bits of ``monotonically_increasing_id`` that count the rows of one task.
+_BITS_PER_TASK = 33
+_TASKS_PER_PARTITION = 8
 
 
 class _Corpus(NamedTuple):
-    """The size of the documents that were counted."""
+    """The size of the documents that were counted. The tokens may differ by scored document."""
 
     documents: int
-    tokens: int
+    tokens: int | np.ndarray
     types: int
 
 
@@ -81,7 +85,8 @@ def score_documents(
     Returns:
         For each input row ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (tokens seen in
         training), ``train_tokens``, ``base_score`` (the log10 probability under add-one unigrams),
-        ``score`` (that under the model) and ``perplexity``.
+        ``score`` (that under the model) and ``perplexity``. For the perplexity a training row's own
+        n-grams are left out of the counts, so that it ranks all rows alike.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -99,6 +104,7 @@ def score_documents(
                 "vocabulary binary, numbers binary",
             ).withColumn("block", F.monotonically_increasing_id())
         )
+        blocks, n_blocks = _densely_numbered(blocks)
         sizes = blocks.groupBy("use").agg(F.sum(F.size("sizes")), F.sum("tokens")).collect()
         shards = max(shuffle_partitions(spark), sum(row[2] for row in sizes) // block_tokens)
         counts = union_all(stage(_count(blocks, n, shards)) for n in range(1, order + 1))
@@ -112,19 +118,19 @@ def score_documents(
         events = _with_counts(
             *(rows.where(F.col("use") == _TUNING) for rows in (blocks, counts)),
             "without_tuning",
+            n_blocks,
         ).applyInArrow(
             lambda block, answers: _tuning_events(block, answers, counted),
             f"bucket long, {estimates}",
         )
         weights = fit_weights(stage(events.groupBy(*events.columns).count()), order)
 
-        scores = _with_counts(blocks, counts, "totals").applyInArrow(
+        scores = _with_counts(blocks, counts, "totals", n_blocks).applyInArrow(
             lambda block, answers: _score_block(block, answers, trained, weights),
             "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, "
-            "base_score double, score double",
+            "base_score double, score double, perplexity double",
         )
-        perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-        return cut_lineage(stage(scores)).withColumn("perplexity", perplexity)
+        return cut_lineage(stage(scores))
 
 
 def fit_weights(
@@ -172,27 +178,39 @@ def fit_weights(
     return weights
 
 
+def _densely_numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Close the gaps between the block numbers of different tasks, and count the blocks."""
+    task = F.shiftright("block", _BITS_PER_TASK)
+    made = dict(blocks.groupBy(task).count().collect())
+    firsts = offsets_of([made.get(number, 0) for number in range(max(made, default=0) + 1)])
+    first = F.expr(f"array({', '.join(map(str, firsts))})")[task]
+    number = first + F.col("block") % (1 << _BITS_PER_TASK)
+    return blocks.withColumn("block", number.cast("int")), int(firsts[-1])
+
+
+def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a dense number, and deal the groups to tasks in turn rather than by hash."""
+    tasks = min(max(count, 1), _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def _count(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     """Per block and shard, the training counts of the block's distinct n-grams in hash order."""
-    return (
-        blocks.drop("doc_ids")
-        .mapInArrow(
-            partial(_send_ngrams, n, shards),
-            "block long, use long, shard long, keys binary, counts binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(
-            _sum_shard,
-            "block long, use long, shard long, types long, "
-            "totals array<long>, without_tuning array<long>",
-        )
-        .withColumn("n", F.lit(n))
+    sent = blocks.drop("doc_ids").mapInArrow(
+        partial(_send_ngrams, n, shards),
+        "block int, use long, shard int, keys binary, counts binary",
+    )
+    summed = _dealt(sent, "shard", shards).applyInArrow(
+        _sum_shard,
+        "block int, use long, shard int, types long, "
+        "totals array<long>, without_tuning array<long>",
     )
+    return summed.withColumn("n", F.lit(n))
 
 
-def _with_counts(blocks: DataFrame, counts: DataFrame, column: str):
+def _with_counts(blocks: DataFrame, counts: DataFrame, column: str, n_blocks: int):
     answers = counts.select("block", "n", "shard", F.col(column).alias("counts"))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return _dealt(blocks, "block", n_blocks).cogroup(_dealt(answers, "block", n_blocks))
 
 
 def _pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +274,7 @@ def _send_ngrams(
         yield (
             block.select(["block", "use"])
             .take(np.zeros(len(shard), np.int64))
-            .append_column("shard", pa.array(shard.view(np.int64)))
+            .append_column("shard", pa.array(shard.astype(np.int32)))
             .append_column("keys", to_binary(short_keys, sizes * _KEY_BYTES))
             .append_column("counts", to_binary(counts.astype("<u4"), sizes * 4))
         )
@@ -283,29 +301,37 @@ def _sum_shard(sent: pa.Table) -> pa.Table:
     )
 
 
-def _estimates(
-    block: pa.Table, answers: pa.Table, corpus: _Corpus
-) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For each token of a block: its own count, its bucket, and its estimate of each order."""
-    sizes, _ = from_lists(block["sizes"])
+def _token_counts(block: pa.Table, answers: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each order and token, how often training has the n-gram, and how often its document."""
+    documents = owners(from_lists(block["sizes"])[0])
     answers = answers.sort_by("shard")
     orders = answers["n"].to_numpy()
-    contexts = np.full(sizes.sum(), corpus.tokens)
+    totals, own = [], []
+    for n, grams in zip(range(1, orders.max() + 1), _ngrams(block)):
+        numbers = np.unique(grams, return_inverse=True)[1]
+        totals.append(from_lists(answers["counts"].filter(orders == n))[0][numbers])
+        alike, _ = pd.factorize(documents * len(numbers) + numbers)
+        own.append(np.bincount(alike).astype(np.int32)[alike])
+    return totals, own
+
+
+def _estimates(
+    counts: list[np.ndarray], sizes: np.ndarray, corpus: _Corpus
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each token of a block: its bucket, and its estimate of each order."""
+    contexts = np.broadcast_to(corpus.tokens, len(sizes)).repeat(sizes)
     buckets = np.zeros(len(contexts), np.int64)
     estimates = [np.full(len(contexts), 1 / (corpus.types + 1))]
-    for n, grams in zip(range(1, orders.max() + 1), _ngrams(block)):
-        counts, _ = from_lists(answers["counts"].filter(orders == n))
-        counts = counts[np.unique(grams, return_inverse=True)[1]]
-        if n == 1:
-            own_counts = counts
-        estimates.append(counts / np.maximum(contexts, 1))
+    for n, seen in enumerate(counts, start=1):
+        estimates.append(seen / np.maximum(contexts, 1))
         buckets = np.where(contexts > 0, n * _COUNT_CLASSES + np.frexp(contexts)[1] - 1, buckets)
-        contexts = _previous(counts, sizes, corpus.documents)
-    return own_counts, buckets, estimates
+        contexts = _previous(seen, sizes, corpus.documents)
+    return buckets, estimates
 
 
 def _tuning_events(block: pa.Table, answers: pa.Table, corpus: _Corpus) -> pa.Table:
-    _, buckets, estimates = _estimates(block, answers, corpus)
+    counts, _ = _token_counts(block, answers)
+    buckets, estimates = _estimates(counts, from_lists(block["sizes"])[0], corpus)
     columns = {f"p{n}": estimate.astype(np.float32) for n, estimate in enumerate(estimates)}
     return pa.table({"bucket": buckets} | columns)
 
@@ -313,18 +339,27 @@ def _tuning_events(block: pa.Table, answers: pa.Table, corpus: _Corpus) -> pa.Ta
 def _score_block(
     block: pa.Table, answers: pa.Table, corpus: _Corpus, weights: np.ndarray
 ) -> pa.Table:
+    def log_probabilities(counts: list[np.ndarray], corpus: _Corpus) -> np.ndarray:
+        buckets, estimates = _estimates(counts, sizes, corpus)
+        mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
+        return sums(np.log10(mixed), sizes)
+
     sizes, _ = from_lists(block["sizes"])
-    counts, buckets, estimates = _estimates(block, answers, corpus)
-    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
-    add_one = (counts + 1) / (corpus.tokens + corpus.types + 1)
+    counts, own = _token_counts(block, answers)
+    score = by_others = log_probabilities(counts, corpus)
+    if is_trained := block["use"][0].as_py() != _NOTHING:
+        others = _Corpus(corpus.documents - 1, corpus.tokens - sizes, corpus.types)
+        by_others = log_probabilities([*map(np.subtract, counts, own)], others)
+    add_one = (counts[0] + 1) / (corpus.tokens + corpus.types + 1)
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
-            "trained": np.full(len(sizes), block["use"][0].as_py() != _NOTHING),
+            "trained": np.full(len(sizes), is_trained),
             "n_tokens": sizes,
-            "n_known": sums(counts > 0, sizes),
+            "n_known": sums(counts[0] > 0, sizes),
             "train_tokens": np.full(len(sizes), corpus.tokens),
             "base_score": sums(np.log10(add_one), sizes),
-            "score": sums(np.log10(mixed), sizes),
+            "score": score,
+            "perplexity": 10 ** (-by_others / sizes),
         }
     )

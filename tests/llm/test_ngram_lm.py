@@ -86,6 +86,14 @@ def test_tuning_events_and_scores_equal_those_of_dictionaries(spark, monkeypatch
     expected = [(own, is_trained(own), *model.score(text, fitted["weights"])) for own, text in rows]
     assert_rows(scores.drop("perplexity"), expected)
 
+    perplexities = dict(scores.select("doc_id", "perplexity").collect())
+    for left_out in (rows[0], rows[2], rows[3], rows[200]):
+        texts = [row[1] for row in rows if is_trained(row[0]) and row != left_out]
+        others = DictionaryModel(texts, order)
+        others.types = model.types
+        size, *_, score = others.score(left_out[1], fitted["weights"])
+        assert perplexities[left_out[0]] == pytest.approx(10 ** (-score / size))
+
     tunes = "pmod(xxhash64(coalesce(text, '')), 100) < 10"
     trained = table.where(training).selectExpr("text", tunes).collect()
     rest = DictionaryModel([text for text, tuning in trained if not tuning], order)
