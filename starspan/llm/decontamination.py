@@ -12,7 +12,6 @@ blanked. That loses no match, shuffles no text, and a passage that many document
 fingerprinted once.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -60,7 +59,8 @@ def find_benchmark_matches(
 
     Case and ASCII punctuation are ignored. An item with fewer than ``width`` words is one shingle
     and must occur whole. A window may hang over the ends of its document. Null and wordless texts
-    match nothing. Null ids are reported as they are, and repeated rows once.
+    match nothing. Null ids are reported as they are, and repeated rows once. A task takes a very
+    long text whole, and needs about 100 bytes for each of its words.
 
     Args:
         documents: ``doc_id`` and ``text``. Other columns are ignored.
@@ -191,13 +191,12 @@ def _verified(near: DataFrame, excerpts: DataFrame, items: DataFrame, percent: i
     start = F.greatest("offset", F.lit(0))
     inside = F.col("offset") + F.col("size") - start
     window = F.slice("shingles", (start + 1).cast("int"), inside.cast("int"))
-    count_shared = F.arrow_udf(_count_shared, "long").asNondeterministic()
     shared, either = F.col("shared"), 2 * F.col("size") - F.col("shared")
     return (
         near.join(excerpts, "excerpt")
         .withColumn("shingles", window)
         .join(items, ["size", "fingerprint"])
-        .withColumn("shared", count_shared("shingles", "item_shingles"))
+        .withColumn("shared", _count_shared(F.col("shingles"), F.col("item_shingles")))
         .where(shared * 100 >= either * percent)
         .withColumn("similarity", shared / either)
         .transform(_best, ["excerpt", "item_id"], "offset")
@@ -323,7 +322,16 @@ def _fingerprint_windows(
                     )
 
 
-def _count_shared(windows: pa.Array, items: pa.Array) -> pa.Array:
-    """The size of the intersection of each pair of multisets."""
-    pairs = zip(windows.to_pylist(), items.to_pylist())
-    return pa.array([(Counter(one) & Counter(other)).total() for one, other in pairs], pa.int64())
+def _count_shared(window: Column, item: Column) -> Column:
+    """The size of the intersection of two multisets. Repeats matter only if the item has some."""
+
+    def numbered(shingles: Column) -> Column:
+        """Tell the repeats of each value apart, by how far they stand behind the first."""
+        return F.transform(
+            shingles, lambda own, place: F.xxhash64(own, place - F.array_position(shingles, own))
+        )
+
+    sides = F.transform(F.array(F.sort_array(window), F.sort_array(item)), numbered)
+    has_repeats = F.size(F.array_distinct(item)) < F.size(item)
+    common = F.when(has_repeats, F.array_intersect(sides[0], sides[1]))
+    return F.size(common.otherwise(F.array_intersect(window, item)))

@@ -10,6 +10,7 @@ from starspan.llm.decontamination import (
     find_benchmark_matches,
     flag_contaminated,
 )
+from starspan.llm.jobs import corpus_table
 from starspan.sources.tables import literal_table
 from tests.llm.corpora import (
     CLASHING_NAMES,
@@ -72,6 +73,20 @@ def test_matches_equal_those_of_all_windows(spark, for_each):
         assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_the_radius_keeps_the_matches_of_edited_sample_items(spark, sample_dir):
+    rng, items = random.Random(7), corpus_table(spark, sample_dir, "benchmark")
+    documents, expected = [], set()
+    for item in items.collect():
+        for edits in range(1, 5):
+            words = item.text.split()
+            words = edited(rng, words, 1) if edits == 1 else words[edits:]
+            documents.append((len(documents), " ".join(words + invented_words(rng, 9))))
+            expected |= {own[:2] for own in try_every_window(documents[-1:], [item], 80)}
+    found = find_benchmark_matches(texts_table(spark, documents), items)
+    found = {tuple(row) for row in found.select("doc_id", "item_id").collect()}
+    assert len(found & expected) >= 0.99 * len(expected) > len(documents) / 2
+
+
 def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
     rng, fingerprint = random.Random(6), 0x0123456789ABCDEF
     flips = [sum(1 << bit for bit in rng.sample(range(64), 12 + n % 7)) for n in range(500)]
