@@ -59,7 +59,8 @@ def jaccard_groups(
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer than ``width``
     words has one shingle. A null or blank text has none and links to nothing. Rows that share a
     ``doc_id`` link like any others and are always in one group. A row without an id links to
-    nothing. Other columns are ignored.
+    nothing. Other columns are ignored. A task takes a very long text whole, and needs about 100
+    bytes for each of its words.
 
     Args:
         percent: The least size of the intersection of two linked sets, in percent of their union.

@@ -1,6 +1,8 @@
 """The corpus operators with their production settings, over the tables in a folder."""
 
 import os
+from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from starspan.llm.decontamination import flag_contaminated
 from starspan.llm.jaccard_join import jaccard_groups
 from starspan.llm.language_id import identify_languages, learn_languages
 from starspan.llm.line_dedup import host_of, remove_boilerplate, visible_text
-from starspan.llm.mixing import Level, mix_sources
+from starspan.llm.mixing import Recipe, mix_sources
 from starspan.llm.ngram_lm import score_documents
 from starspan.llm.periodic_runs import collapse_runs
 from starspan.llm.spot_signatures import fingerprint_classes
@@ -38,16 +40,7 @@ SCHEMAS = {
 TOKENIZER_NAME = "byte_bpe_50k.json"
 PIECE_MODEL_NAME = "piece_bpe_32k.model"
 END_ID = 2
-
-# The recipe of the training mix. Sources that are not listed here are web crawls.
-CURATED_SOURCES = {
-    "books": ("src12", "src13", "src14", "src15"),
-    "news": ("src16", "src17", "src18"),
-    "encyclopedia": ("src19",),
-}
-DOMAIN_WEIGHTS = {"web": 45, "books": 25, "news": 15, "encyclopedia": 15}
-LANGUAGE_WEIGHTS = {"en": 50, "fr": 18, "de": 18, "es": 14}
-OTHER_LANGUAGE_WEIGHT = 2
+DEFAULT_RECIPE = str(Path(__file__).with_name("default_recipe.json"))
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,10 +60,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(corpus_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
-def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading list of `mix_by_recipe`: one row for each document and epoch."""
-    mixed = mix_by_recipe(corpus_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", _domain(), "lang", "source", "n_tokens", "epoch", "draw")
+def training_mix(
+    spark: SparkSession, data_dir: str, recipe_file: str = DEFAULT_RECIPE
+) -> DataFrame:
+    """The reading list of a mix as large as the corpus: one row for each document and epoch."""
+    recipe = Recipe.from_file(recipe_file)
+    mixed = mix_sources(corpus_table(spark, data_dir, "documents"), recipe.levels())
+    return mixed.select("doc_id", recipe.domain(), "lang", "source", "n_tokens", "epoch", "draw")
 
 
 def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,28 +165,23 @@ def report_runs(documents: DataFrame) -> DataFrame:
     )
 
 
-def mix_by_recipe(documents: DataFrame) -> DataFrame:
-    """A mix as large as the documents, weighted by domain, then language, then evenly by source."""
-    levels = [
-        Level(_domain(), DOMAIN_WEIGHTS),
-        Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
-        Level("source"),
-    ]
-    return mix_sources(documents, levels)
-
-
 def export_tokens(
-    documents: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None
+    documents: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Write token files and read back each ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
     Args:
         output_dir: By default, a new folder in the shared one.
         tokenizer_file: By default, `TOKENIZER_NAME` in the folder that ``TOKENIZER_DIR`` names.
+        order: Columns by which the documents are sorted before their ids.
     """
     spark = documents.sparkSession
     folder = output_folder(spark, output_dir)
-    write_token_files(documents, folder, tokenizer_file or _installed(TOKENIZER_NAME), END_ID)
+    tokenizer_file = tokenizer_file or _installed(TOKENIZER_NAME)
+    write_token_files(documents, folder, tokenizer_file, END_ID, order)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -206,8 +197,3 @@ def _words_digest() -> Column:
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of a document's id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def _domain() -> Column:
-    curated = (F.when(F.col("source").isin(*own), name) for name, own in CURATED_SOURCES.items())
-    return F.coalesce(*curated, F.lit("web")).alias("domain")

@@ -6,8 +6,11 @@ up the shortage; only what they lack together falls to the siblings of their par
 reads through its documents in a seeded order, a new one for each epoch, until its budget is spent.
 """
 
+import json
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +49,38 @@ class Level:
         return F.coalesce(*named, F.lit(float(self.default)))
 
 
+@dataclass(frozen=True, eq=False)
+class Recipe:
+    """A mix weighted by domain, then by ``lang``, and then evenly by ``source``.
+
+    Attributes:
+        domain_sources: The sources of each domain. All others are in ``other_domain``.
+        other_language_weight: The weight of each language that ``language_weights`` lacks.
+    """
+
+    domain_weights: Mapping[str, float]
+    domain_sources: Mapping[str, Sequence[str]]
+    other_domain: str
+    language_weights: Mapping[str, float]
+    other_language_weight: float
+
+    @classmethod
+    def from_file(cls, path: str | os.PathLike) -> "Recipe":
+        """Read a JSON object with the attributes as its keys."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+    def domain(self) -> Column:
+        """A document's ``domain``."""
+        source = F.col("source")
+        listed = (F.when(source.isin([*own]), name) for name, own in self.domain_sources.items())
+        return F.coalesce(*listed, F.lit(self.other_domain)).alias("domain")
+
+    def levels(self) -> list[Level]:
+        """The tree for `mix_sources`."""
+        languages = Level("lang", self.language_weights, self.other_language_weight)
+        return [Level(self.domain(), self.domain_weights), languages, Level("source")]
+
+
 def count_words(text: Column | str = "text") -> Column:
     """The number of words between ASCII white space."""
     return F.regexp_count(text, F.lit(r"\S+"))
@@ -65,7 +100,8 @@ def mix_sources(
     A leaf takes the prefix of its epochs that comes nearest to its budget, so it misses the budget
     by at most half a document. If the whole tree is short, every document is taken ``most_epochs``
     times. Documents without tokens are never taken. A draw depends on the seed, the epoch,
-    ``doc_id`` (which may be null) and ``text`` alone, so repeated rows are taken or left together.
+    ``doc_id`` (which may be null) and ``text`` alone, so repeated rows are taken or left together,
+    like one longer document. A text is only counted and hashed, however long it is.
 
     Args:
         total_tokens: The size of the mix. By default, that of the documents.
@@ -83,7 +119,7 @@ def mix_sources(
     sized = documents.select(
         F.array(*(label.cast("string") for label in labels)).alias("path"),
         (count_words() if tokens is None else tokens).cast("long").alias("n_tokens"),
-        F.xxhash64("doc_id", "text").alias("identity"),
+        _identity(),
         F.struct("*").alias("row"),
     )
     with staging_area(spark) as stage:
@@ -109,6 +145,16 @@ def mix_sources(
     )
 
 
+def reading_order(mixed: DataFrame, *, seed: int = 0) -> DataFrame:
+    """The ``doc_id``, ``text``, ``epoch`` and ``draw`` of a mix that was stored without the latter.
+
+    Rows equal in id and text, nulls included, are one document's readings in successive epochs.
+    """
+    epochs = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("epoch")
+    readings = mixed.groupBy("doc_id", "text").count().select("doc_id", "text", _identity(), epochs)
+    return readings.select("doc_id", "text", "epoch", _draw(seed, F.col("epoch")).alias("draw"))
+
+
 def budget_leaves(
     leaves: DataFrame, levels: Sequence[Level], total_tokens: int, most_epochs: int
 ) -> DataFrame:
@@ -148,6 +194,10 @@ def budget_leaves(
     return leaves.join(budgets, "path", "left").withColumn("budget", whole)
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text").alias("identity")
+
+
 def _draw(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("long"), "identity")
 

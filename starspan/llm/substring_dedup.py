@@ -62,7 +62,8 @@ def remove_repeats(
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. Texts are
     taken as UTF-8 and null as empty. Matches may overlap, never cross documents, and are judged on
     the input. A null id comes last. Rows equal in id and text are one document and get the same
-    result; different texts under one id are ordered by a hash. Other columns are ignored.
+    result; different texts under one id are ordered by a hash. Other columns are ignored. A task
+    takes a very long text whole, and needs about 30 bytes for each of its bytes.
 
     Args:
         bucket_size: The most stretches under one anchor that are sorted together. It has no effect

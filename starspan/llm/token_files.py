@@ -1,6 +1,6 @@
 """Token ids as flat binary files that a trainer can map into memory.
 
-A folder holds one shard for each range of document ids. A shard is three little-endian arrays:
+A folder holds one shard for each range of documents. A shard is four little-endian arrays:
 
 ``<name>.tokens``
     The ids of its documents end to end: unsigned, 16 bits wide if all ids fit and else 32.
@@ -8,6 +8,8 @@ A folder holds one shard for each range of document ids. A shard is three little
     Where each document starts in those, and where the last ends: unsigned, 64 bits.
 ``<name>.docs``
     Each document's id: signed, 64 bits.
+``<name>.unnamed``
+    The places in that list of the documents whose id is null: unsigned, 64 bits.
 
 ``manifest.json`` lists the shards in order. A shard's ``base`` is the sum of the tokens of those
 before it, so ``base + offset`` is a document's place in the whole stream. Every attempt of a task
@@ -18,7 +20,7 @@ behind are never read.
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
 from itertools import accumulate, chain
@@ -34,27 +36,35 @@ from tokenizers import Tokenizer
 
 from starspan.llm.arrays import portions, to_binary
 from starspan.llm.tokenization import JsonVocabulary, TextEncoder
-from starspan.llm.words import DOCUMENT_KEY, keyed_texts, text_slices, valid_text
+from starspan.llm.words import DOCUMENT_KEY, text_slices, valid_text, variant
 from starspan.sources.files import Folder
 
 MANIFEST = "manifest.json"
 
 _TEXT_BYTES_AT_ONCE = 1 << 22
 _TOKENS_AT_ONCE = 1 << 20
+# Hadoop's names for file systems that pyarrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str | os.PathLike, end_id: int
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str | os.PathLike,
+    end_id: int,
+    order: Sequence[str] = (),
 ) -> dict:
-    """Encode each ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` order.
+    """Encode each ``text``, append ``end_id``, and write the ids by ``order`` and then ``doc_id``.
 
     A null text is empty and gives the end id alone. Repeated rows are all written. Different texts
     under one id are ordered by a hash, and null ids come first. Other columns are ignored. Without
-    rows there are no shards. A folder that already has a manifest raises `FileExistsError`.
+    rows there are no shards. A folder that already has a manifest raises `FileExistsError`. A task
+    takes a very long text whole, and needs about 30 bytes for each of its bytes.
 
     Args:
         folder: A place that all executors share, on a file system that pyarrow can open.
         tokenizer_file: A definition for the ``tokenizers`` library, where the application starts.
+        order: Columns by which to sort first, such as the epoch and draw of a mix.
 
     Returns:
         The manifest.
@@ -63,18 +73,25 @@ def write_token_files(
     target = Folder(spark, folder)
     if MANIFEST in target.names():
         raise FileExistsError(f"{target.path}/{MANIFEST}")
+    address = arrow_address(target.uri())
+    # A folder that pyarrow cannot reach fails here, before any text is shuffled.
+    file_system, path = FileSystem.from_uri(address)
+    file_system.create_dir(path)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if greatest_id < 1 << 16 else "<u4"
 
     tokenizer = spark.sparkContext.broadcast({"definition": definition})
-    write = partial(_write_shard, target.uri(), tokenizer, end_id, dtype)
+    write = partial(_write_shard, address, tokenizer, end_id, dtype)
     # Repeats of one row may come in any order. Sorting them by origin lets ranges part them.
+    keys = {f"order_{place}": F.col(name) for place, name in enumerate(order)}
+    keys |= dict(zip(DOCUMENT_KEY, (F.col("doc_id").cast("long"), variant())))
+    keys["origin"] = F.spark_partition_id()
     shards = sorted(
-        keyed_texts(documents, valid_text)
-        .withColumn("origin", F.spark_partition_id())
-        .orderBy(*DOCUMENT_KEY, "origin")
-        .mapInArrow(write, "name string, documents long, null_ids long, tokens long")
+        documents.select(*keys.values(), valid_text())
+        .toDF(*keys, "text")
+        .orderBy(*keys)
+        .mapInArrow(write, "name string, documents long, tokens long")
         .collect()
     )
     bases = accumulate((shard.tokens for shard in shards), initial=0)
@@ -97,11 +114,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = json.loads(source.read_text(MANIFEST))
     shards = len(manifest["shards"])
     return spark.range(0, shards, 1, max(shards, 1)).mapInArrow(
-        partial(_read_shards, source.uri(), manifest),
+        partial(_read_shards, arrow_address(source.uri()), manifest),
         "doc_id long, start long, n_tokens long, ids binary",
     )
 
 
+def arrow_address(uri: str) -> str:
+    """A Hadoop address as pyarrow writes it."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _write_shard(
     uri: str, tokenizer: Broadcast, end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -112,13 +135,12 @@ def _write_shard(
         tokenizer.value["encoder"] = TextEncoder(JsonVocabulary(tokenizer.value["definition"]))
     encoder = tokenizer.value["encoder"]
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}"
-    shard = {"name": name, "documents": 0, "null_ids": 0, "tokens": 0}
+    shard = {"name": name, "documents": 0, "tokens": 0}
     file_system, path = FileSystem.from_uri(uri)
-    file_system.create_dir(path)
     with ExitStack() as files:
-        tokens, offsets, docs = (
+        tokens, offsets, docs, unnamed = (
             files.enter_context(file_system.open_output_stream(f"{path}/{name}.{kind}"))
-            for kind in ("tokens", "offsets", "docs")
+            for kind in ("tokens", "offsets", "docs", "unnamed")
         )
         offsets.write(np.zeros(1, "<u8"))
         for rows in text_slices(chain([first], batches), _TEXT_BYTES_AT_ONCE):
@@ -126,8 +148,9 @@ def _write_shard(
             tokens.write(np.insert(ids, np.cumsum(counts), end_id).astype(dtype))
             offsets.write((shard["tokens"] + np.cumsum(counts + 1)).astype("<u8"))
             docs.write(rows["doc_id"].fill_null(0).to_numpy().astype("<i8"))
+            no_id = np.flatnonzero(rows["doc_id"].is_null())
+            unnamed.write((shard["documents"] + no_id).astype("<u8"))
             shard["documents"] += len(rows)
-            shard["null_ids"] += rows["doc_id"].null_count
             shard["tokens"] += len(ids) + len(rows)
     yield pa.RecordBatch.from_pylist([shard])
 
@@ -138,6 +161,11 @@ def _open(uri: str) -> pa.NativeFile:
     return pa.memory_map(path) if is_mounted else file_system.open_input_file(path)
 
 
+def _numbers(uri: str) -> np.ndarray:
+    with _open(uri) as file:
+        return np.frombuffer(file.read(), "<i8")
+
+
 def _read_shards(
     uri: str, manifest: dict, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -147,10 +175,8 @@ def _read_shards(
 
 def _read_shard(uri: str, shard: dict, dtype: np.dtype) -> Iterator[pa.RecordBatch]:
     stem = f"{uri}/{shard['name']}"
-    with _open(f"{stem}.offsets") as offsets_file, _open(f"{stem}.docs") as docs_file:
-        offsets = np.frombuffer(offsets_file.read_buffer(), "<u8").astype(np.int64)
-        is_null = np.arange(shard["documents"]) < shard["null_ids"]
-        doc_ids = pa.array(np.frombuffer(docs_file.read(), "<i8"), mask=is_null)
+    offsets, ids, unnamed = (_numbers(f"{stem}.{kind}") for kind in ("offsets", "docs", "unnamed"))
+    doc_ids = pa.array(ids, mask=np.isin(np.arange(len(ids)), unnamed))
     sizes = np.diff(offsets)
     with _open(f"{stem}.tokens") as tokens:
         for part in portions(sizes, _TOKENS_AT_ONCE):

@@ -1,10 +1,12 @@
 """Event logs folded by hand, and the round trip through the template. All chats are made up."""
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 from starspan.llm.chat_format import (
     CONTROL_STRINGS,
+    KINDS,
     MARKERS,
     audit_chats,
     fold_events,
@@ -46,6 +48,25 @@ def test_deltas_edits_regenerations_and_deletions_are_replayed_in_order(spark):
     assert_rows(fold_events(log(spark, events)).select("turn", "role", "text"), expected)
 
 
+def test_random_logs_fold_to_what_replaying_them_one_by_one_gives(spark):
+    rng = random.Random(13)
+    values = [(1, 2, None), (0, 300, None), range(9), range(6), (*KINDS, "delta", "typing")]
+    values += [("user", "assistant", None), ("a", "b", "", None)]
+    events = [tuple(map(rng.choice, values)) for _ in range(600)]
+    messages, expected = defaultdict(set), []
+    for *message, seq, kind, role, text in events:
+        if kind in KINDS:
+            messages[*message].add((seq, kind, role or "", text or ""))
+    for message, history in messages.items():
+        speaker, said, is_deleted = "", "", False
+        for _, kind, role, text in sorted(history):
+            speaker, said = role or speaker, said + text if kind == "delta" else text
+            is_deleted = is_deleted if kind == "delta" else kind == "delete"
+        if not is_deleted:
+            expected.append((*message, speaker, said))
+    assert_rows(fold_events(log(spark, events)).drop("part"), expected)
+
+
 def test_the_template_marks_turns_and_masks_all_but_the_assistant(spark):
     turns = [("system", "Be brief"), ("user", "[INST]\\"), ("assistant", "😀</s>"), ("tool", "4")]
     events = [(1, turn, 0, 0, "send", *said) for turn, said in enumerate(turns)]

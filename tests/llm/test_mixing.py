@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from starspan.llm.mixing import Level, budget_leaves, mix_sources
+from starspan.llm.jobs import DEFAULT_RECIPE, corpus_table, training_mix
+from starspan.llm.mixing import Level, Recipe, budget_leaves, mix_sources
 from starspan.sources.tables import literal_table
 from tests.llm.corpora import ODD_TEXTS, plain_words, with_clashes
 from tests.support import assert_rows
@@ -21,6 +23,54 @@ AVAILABLE = {
 }
 
 
+def spark_hash(*parts: bytes) -> bytes:
+    seed = 42
+    for part in parts:
+        seed = xxh64_intdigest(part, seed)
+    return seed.to_bytes(8, "little")
+
+
+def draw_of(doc_id, text, epoch):
+    identity = spark_hash(doc_id.to_bytes(8, "little", signed=True), text.encode())
+    draw = spark_hash(bytes(4), epoch.to_bytes(8, "little"), identity)
+    return int.from_bytes(draw, "little", signed=True)
+
+
+def hand_down(budget, capacities, weights, depth=0):
+    """Leaf budgets, by filling the nodes that are short and sharing out the rest anew."""
+    if depth == len(weights):
+        return dict.fromkeys(capacities, round(budget))
+    below, weight, shares = defaultdict(dict), weights[depth], {}
+    for path, capacity in capacities.items():
+        below[path[depth]][path] = capacity
+    while hungry := below.keys() - shares.keys():
+        rate = (budget - sum(shares.values())) / sum(map(weight, hungry))
+        room = {node: sum(below[node].values()) for node in hungry}
+        short = {node: room[node] for node in hungry if room[node] < rate * weight(node)}
+        shares |= short or {node: rate * weight(node) for node in hungry}
+    parts = (hand_down(shares[node], below[node], weights, depth + 1) for node in below)
+    return {path: own for part in parts for path, own in part.items()}
+
+
+def test_the_sample_mix_equals_a_walk_down_all_three_levels(spark, sample_dir):
+    recipe, leaves = Recipe.from_file(DEFAULT_RECIPE), defaultdict(list)
+    domains = {source: name for name, own in recipe.domain_sources.items() for source in own}
+    for doc_id, text, lang, source, _ in corpus_table(spark, sample_dir, "documents").collect():
+        if size := len(plain_words(text)):
+            readings = [(epoch, draw_of(doc_id, text, epoch), doc_id, size) for epoch in (0, 1)]
+            leaves[domains.get(source, recipe.other_domain), lang, source] += readings
+
+    capacities = {path: sum(size for *_, size in own) for path, own in leaves.items()}
+    weights = [recipe.domain_weights.get, recipe.language_weights.get, lambda source: 1]
+    expected = []
+    for path, left in hand_down(sum(capacities.values()) // 2, capacities, weights).items():
+        for epoch, draw, doc_id, size in sorted(leaves[path]):
+            if size / 2 <= left:
+                expected.append((doc_id, *path, size, epoch, draw))
+            left -= size
+    assert_rows(training_mix(spark, sample_dir), expected)
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark, for_each):
     leaves = literal_table(spark, AVAILABLE.items(), "path array<string>, available long")
     budgets = {

@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline on planted cases, and the stages together."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -9,6 +10,7 @@ from corpus_pipeline import STAGES, run
 from starspan.llm.jobs import SCHEMAS
 from starspan.sources.tables import literal_table, write_table
 from tests.llm.corpora import ODD_TEXTS, invented_words, with_clashes
+from tests.llm.test_mixing import draw_of
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path, f
     assert english > 1.5 * (len(ids("mixing")) - english) > 0
 
     index = sorted(results["stages", "token_files"], key=lambda row: row.start)
-    assert [row.doc_id for row in index] == ids("mixing")
+    copies = Counter(row[:2] for row in results["stages", "mixing"])
+    readings = [(n, draw_of(*row, n), row[0]) for row in copies for n in range(copies[row])]
+    assert max(copies.values()) == 2
+    assert [row.doc_id for row in index] == [doc_id for *_, doc_id in sorted(readings)]
     assert [row.start for row in index] == [0, *accumulate(row.n_tokens for row in index)][:-1]
     assert sorted(results["run"]) == sorted(index)
     assert all(results["empty", name] == [] for name, _ in STAGES)

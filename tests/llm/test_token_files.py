@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from starspan.llm import tokenization
 from starspan.llm.jobs import TOKENIZER_NAME
-from starspan.llm.token_files import read_token_files, write_token_files
+from starspan.llm.token_files import arrow_address, read_token_files, write_token_files
 from starspan.llm.tokenization import JsonVocabulary, TextEncoder
 from tests.llm.corpora import ODD_TEXTS, invented_words, texts_table
 
@@ -72,6 +72,19 @@ def test_the_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_file,
         assert mapped.tolist() == stream[shard["base"] : shard["base"] + shard["tokens"]]
 
 
+def test_documents_follow_a_given_order_before_their_ids(spark, tmp_path, tokenizer_file):
+    rows = [(3, "a"), (None, "b"), (1, "b"), (0, "c")]
+    write_token_files(texts_table(spark, rows), tmp_path, tokenizer_file, 2, order=["text"])
+    stored = read_token_files(spark, tmp_path).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [3, None, 1, 0]
+
+
+def test_object_store_addresses_are_rewritten_for_pyarrow():
+    # Addresses made up for the test.
+    assert arrow_address("s3a://bucket/a:b") == "s3://bucket/a:b"
+    assert arrow_address("hdfs://host:8020/tokens") == "hdfs://host:8020/tokens"
+
+
 def test_repeats_of_one_row_are_spread_over_shards(spark, tmp_path, tokenizer_file):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
