@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from starspan.llm.decontamination import drop_contaminated
 from starspan.llm.jaccard_join import drop_near_duplicates
-from starspan.llm.jobs import corpus_table, export_tokens, mix_by_recipe
+from starspan.llm.jobs import DEFAULT_RECIPE, corpus_table, export_tokens
 from starspan.llm.language_id import identify_languages, learn_languages
+from starspan.llm.mixing import Recipe, mix_sources, reading_order
 from starspan.sources.scratch import output_folder, staging_area
 from starspan.sources.tables import write_table
 
 LEAST_LANGUAGE_SCORE = 0.5
+RECIPE_SETTING = "spark.starspan.recipe"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +47,20 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document one row for each time that the training mix reads it, which may be none.
 
-    A null language or source is a branch of its own. Texts without words are not read.
+    The session may name the file of the `Recipe` in `RECIPE_SETTING`. A null language or source is
+    a branch of its own, repeated rows are read together, and texts without words are not read.
     """
-    return mix_by_recipe(_wrapped(docs, "doc_id", "text", "lang", "source")).select("row.*")
+    levels = Recipe.from_file(spark.conf.get(RECIPE_SETTING, DEFAULT_RECIPE)).levels()
+    return mix_sources(_wrapped(docs, "doc_id", "text", "lang", "source"), levels).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in the shared folder, and return their index."""
-    return export_tokens(docs)
+    """Write every row to token files in the shared folder, and return their index.
+
+    They follow the seeded order of the mix: a row's first repeat is read in the second epoch, and
+    so on. A null text is empty, and a null id is kept.
+    """
+    return export_tokens(reading_order(docs), order=["epoch", "draw"])
 
 
 STAGES = [
