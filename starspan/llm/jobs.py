@@ -26,7 +26,7 @@ from starspan.llm.token_alignment import (
 )
 from starspan.llm.token_files import read_token_files, write_token_files
 from starspan.llm.window_dedup import remove_repeated_windows
-from starspan.llm.words import single_spaced
+from starspan.llm.words import single_spaced, small_batches
 from starspan.sources.scratch import cut_lineage, output_folder, staging_area
 from starspan.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def tokenizer_agreement(
     )
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
     figures = {name: entry_count(column) for name, column in sizes.items()}
-    with staging_area(spark) as stage:
+    with staging_area(spark) as stage, small_batches(spark):
         alignments = stage(align_tokens(corpus_table(spark, data_dir, "documents"), tokenizers))
         described = alignments.withColumns(figures | {"groups_sha256": groups_digest(tokenizers)})
         scored = cut_lineage(stage(score_links(described, tokenizers)))

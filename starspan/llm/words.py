@@ -1,10 +1,11 @@
 """Cutting the texts of a task into words and shingles, as 64-bit hashes."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.llm.arrays import (
@@ -23,6 +24,7 @@ from starspan.llm.arrays import (
 
 SPACE = 0x20
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Byte translations that put A-Z in lower case and a space in place of every separator.
 BETWEEN_SPACES = bytes(SPACE if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
@@ -69,6 +71,20 @@ def text_slices(
             yield batch[rows]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand wide rows to Python two slices at a time.
+
+    It copies each batch several times outside the heap, where its own accounting does not reach.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def word_spans(inside: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of marked places within each text, and their counts."""
     offsets = offsets_of(sizes)
