@@ -17,6 +17,7 @@ from starspan.llm.ngram_lm import score_documents
 from starspan.llm.periodic_runs import collapse_runs
 from starspan.llm.spot_signatures import fingerprint_classes
 from starspan.llm.substring_dedup import remove_repeats
+from starspan.llm.tasks import small_batches
 from starspan.llm.token_alignment import (
     TokenizerPair,
     align_tokens,
@@ -26,7 +27,7 @@ from starspan.llm.token_alignment import (
 )
 from starspan.llm.token_files import read_token_files, write_token_files
 from starspan.llm.window_dedup import remove_repeated_windows
-from starspan.llm.words import single_spaced, small_batches
+from starspan.llm.words import single_spaced
 from starspan.sources.scratch import cut_lineage, output_folder, staging_area
 from starspan.sources.tables import read_table
 

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starspan.llm.arrays import (
@@ -36,6 +36,7 @@ from starspan.llm.arrays import (
     to_binary,
     to_lists,
 )
+from starspan.llm.tasks import dealt
 from starspan.llm.words import hash_words, text_bytes, text_slices
 from starspan.session import shuffle_partitions
 from starspan.sources.scratch import cut_lineage, staging_area
@@ -50,7 +51,6 @@ _KEY_BYTES = 6
 _COUNT_CLASSES = 64
 # The low bits of ``monotonically_increasing_id`` that count the rows of one task.
 _BITS_PER_TASK = 33
-_TASKS_PER_PARTITION = 8
 
 
 class _Corpus(NamedTuple):
@@ -188,19 +188,13 @@ def _densely_numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
     return blocks.withColumn("block", number.cast("int")), int(firsts[-1])
 
 
-def _dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group rows by a dense number, and deal the groups to tasks in turn rather than by hash."""
-    tasks = min(max(count, 1), _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    return rows.repartitionById(tasks, number).groupBy(number)
-
-
 def _count(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     """Per block and shard, the training counts of the block's distinct n-grams in hash order."""
     sent = blocks.drop("doc_ids").mapInArrow(
         partial(_send_ngrams, n, shards),
         "block int, use long, shard int, keys binary, counts binary",
     )
-    summed = _dealt(sent, "shard", shards).applyInArrow(
+    summed = dealt(sent, "shard", shards).applyInArrow(
         _sum_shard,
         "block int, use long, shard int, types long, "
         "totals array<long>, without_tuning array<long>",
@@ -210,7 +204,7 @@ def _count(blocks: DataFrame, n: int, shards: int) -> DataFrame:
 
 def _with_counts(blocks: DataFrame, counts: DataFrame, column: str, n_blocks: int):
     answers = counts.select("block", "n", "shard", F.col(column).alias("counts"))
-    return _dealt(blocks, "block", n_blocks).cogroup(_dealt(answers, "block", n_blocks))
+    return dealt(blocks, "block", n_blocks).cogroup(dealt(answers, "block", n_blocks))
 
 
 def _pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starspan.llm.arrays import (
     begins_run,
+    chain,
     from_binary,
     from_lists,
     ranges,
@@ -30,6 +31,7 @@ from starspan.llm.arrays import (
     to_binary,
     to_lists,
 )
+from starspan.llm.tasks import dealt
 from starspan.llm.words import ExactWords, keyed_texts, text_slices
 from starspan.session import shuffle_partitions
 from starspan.sources.scratch import cut_lineage, staging_area
@@ -39,6 +41,7 @@ from starspan.sources.tables import union_all
 _SHARD_BASE, _KEY_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 _DOCUMENT = ["rank", "variant"]
 _WINDOW = np.dtype([("key", "<u8"), ("start", "<i4"), ("variant", "<i4"), ("rank", "<i8")])
+_PARCEL = "shard int, is_repeat boolean, windows binary"
 _BLOCK_BYTES = 1 << 22
 _WINDOWS_AT_ONCE = 1 << 21
 
@@ -76,16 +79,16 @@ def remove_repeated_windows(
 
     def repeats_of(turn: int) -> DataFrame:
         send = partial(_send_windows, width, range(turn * shards, (turn + 1) * shards), passes)
-        return (
-            texts.mapInArrow(send, "shard int, is_repeat boolean, windows binary")
-            .repartitionById(tasks, "shard")
-            .groupBy("shard")
-            .applyInArrow(_find_repeats, "rank long, variant int, starts array<int>")
-        )
+        sent = dealt(texts.mapInArrow(send, _PARCEL), "shard", shards)
+        return sent.applyInArrow(find_repeats, _PARCEL)
+
+    def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_sent_home(repeats, shards) for repeats in _repeats_in_shard(batches))
 
     with staging_area(spark) as stage:
-        found = union_all(stage(repeats_of(turn)) for turn in range(passes)).groupBy(*_DOCUMENT)
-        repeats = cut_lineage(stage(found.agg(F.flatten(F.collect_list("starts")).alias("starts"))))
+        found = dealt(union_all(stage(repeats_of(turn)) for turn in range(passes)), "shard", shards)
+        repeats = found.applyInArrow(_by_document, "rank long, variant int, starts array<int>")
+        repeats = cut_lineage(stage(repeats))
     cut = texts.join(repeats, _DOCUMENT, "left").mapInArrow(
         partial(_cut_texts, width),
         "doc_id long, n_words long, n_removed long, "
@@ -132,7 +135,7 @@ def _send_windows(
             windows[name] = rows[name].to_numpy()[text]
         earliest, repeats = _sift(windows)
         yield _packed(windows[earliest], owner[earliest], is_repeat=False)
-        yield _packed(windows[repeats], windows["rank"][repeats] % len(shards), is_repeat=True)
+        yield _sent_home(windows[repeats], len(shards))
 
 
 def _sift(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,14 +164,20 @@ def _packed(windows: np.ndarray, shard: np.ndarray, is_repeat: bool) -> pa.Recor
     )
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sent_home(repeats: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Repeats in one row for each shard of documents."""
+    document = chain(*(repeats[name].astype(np.uint64) for name in _DOCUMENT))
+    return _packed(repeats, (document % shards).view(np.int64), is_repeat=True)
+
+
+def _repeats_in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Read through one shard, keeping no more than the earliest window of each key so far."""
     held, unsifted = [], 0
     for batch in batches:
         data, sizes = from_binary(batch["windows"])
         windows = data.view(_WINDOW)
         is_repeat = np.repeat(batch["is_repeat"], sizes // _WINDOW.itemsize)
-        yield _by_document(windows[is_repeat])
+        yield windows[is_repeat]
         held.append(windows[~is_repeat])
         if (unsifted := unsifted + len(held[-1])) >= _WINDOWS_AT_ONCE:
             yield _take_repeats(held)
@@ -176,19 +185,21 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _take_repeats(held)
 
 
-def _take_repeats(held: list[np.ndarray]) -> pa.RecordBatch:
+def _take_repeats(held: list[np.ndarray]) -> np.ndarray:
     """Leave only the earliest windows in the list, and return the others."""
     windows = np.concatenate(held)
     earliest, repeats = _sift(windows)
     held[:] = [windows[earliest]]
-    return _by_document(windows[repeats])
+    return windows[repeats]
 
 
-def _by_document(windows: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of windows from the same document."""
+def _by_document(parcels: pa.Table) -> pa.Table:
+    """One row with the starts of each document's repeats."""
+    windows = from_binary(parcels["windows"])[0].view(_WINDOW)
+    windows = windows[np.lexsort([windows[name] for name in _DOCUMENT])]
     first, sizes = runs(begins_run(windows["rank"]) | begins_run(windows["variant"]))
     starts = to_lists(np.ascontiguousarray(windows["start"]), sizes)
-    return pa.record_batch({name: windows[name][first] for name in _DOCUMENT} | {"starts": starts})
+    return pa.table({name: windows[name][first] for name in _DOCUMENT} | {"starts": starts})
 
 
 def _cut_texts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
