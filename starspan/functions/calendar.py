@@ -59,6 +59,16 @@ def time_key(time: Column) -> Column:
     return F.coalesce(hhmmss, F.lit(UNKNOWN_KEY))
 
 
+def time_of_keys(day: Column, time: Column) -> Column:
+    """The instant that a date key and a time key stand for; null if the date is unknown."""
+    fields = (
+        field.cast("int")
+        for key in (day, F.greatest(time, F.lit(0)))
+        for field in (quotient(key, 10_000), quotient(key, 100) % 100, key % 100)
+    )
+    return F.when(day != UNKNOWN_KEY, F.make_timestamp_ntz(*fields))
+
+
 def week_start(day: Column) -> Column:
     """The Sunday on or before a date."""
     return F.date_sub(day, F.dayofweek(day) - 1)

@@ -4,6 +4,7 @@ Spark's ``date_trunc``, ``timestampdiff`` and ``unix_seconds`` pass through the
 so shift wall-clock times around daylight-saving changes. Nothing in this module does.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def instant(value: date | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def instants(values: Iterable[date]) -> Column:
+    """Any number of dates or naive datetimes as an array of ``timestamp_ntz``."""
+    return F.array(*map(instant, values)).cast("array<timestamp_ntz>")
+
+
 def midnight(day: Column) -> Column:
     """The instant at which a date begins."""
     return day.cast("timestamp_ntz")

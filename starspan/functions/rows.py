@@ -50,6 +50,18 @@ def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column
     return F.expr(f"xxhash64({values})")
 
 
+def checksum(rows: DataFrame) -> Column:
+    """A hash of a row that can be summed exactly over any number of rows.
+
+    It depends neither on the order of the columns nor on those that are null, so it stays the same
+    when a table gains a column.
+    """
+    names = sorted(rows.columns)
+    labelled = zip(names, hashable(rows, names), strict=True)
+    parts = (part for name, own in labelled for part in (F.when(own.isNotNull(), name), own))
+    return F.xxhash64(*parts).cast("decimal(20, 0)")
+
+
 def comparable(rows: DataFrame, columns: Sequence[str], ignore_case: bool = True) -> Column:
     """The columns as one struct, which is equal for two rows when they count as unchanged.
 

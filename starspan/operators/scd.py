@@ -7,14 +7,16 @@ as merging them one by one. A key's timeline is no longer than twice the number
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starspan.functions.clock import instant
 from starspan.functions.rows import any_of, comparable, first_label, quoted
 from starspan.functions.text import names_where
 from starspan.operators.numbering import KeysInUse, with_new_keys
-from starspan.operators.updates import unknown_rows, update_where, upsert
+from starspan.operators.updates import differences, unknown_rows, update_where, upsert
 from starspan.sources.schemas import BATCH
 from starspan.sources.tables import union_all
 
@@ -75,7 +77,8 @@ def dimension_changes(
     """The versions that merging the source adds to the target or alters in it.
 
     In the target, a member's versions must follow on without gaps and end in an open one, as merges
-    leave them. Members that the source lacks are left alone, and no version is ever removed.
+    leave them. Members that the source lacks are left alone, and no version is ever removed. An
+    attribute that the target lacks is null in all its versions.
 
     A batch older than those already merged is fitted in, splitting and re-dating versions but
     keeping their keys, provided that the source also repeats the batches after it.
@@ -84,22 +87,46 @@ def dimension_changes(
         used: The surrogate keys given out so far, if known; else the target is scanned for them.
     """
     timeline = _with_latest_overwrite(_timeline(target, source, spec), spec)
-    if target is not None:
-        timeline = _with_inherited_keys(timeline, spec)
-
-    valid_to = F.lead("valid_from").over(_in_order(spec))
-    versions = timeline.where("_opens").withColumns(
-        {"valid_to": valid_to, "current_flag": F.col("opened_current") & valid_to.isNull()}
-    )
-    if target is not None:
+    if target is None:
+        versions = _versions(timeline, spec)
+    else:
         tracked = (quoted(name) for name in spec.columns if name not in spec.untracked)
-        versions = versions.where(" OR ".join(f"NOT {name} <=> _stored.{name}" for name in tracked))
+        altered = " OR ".join(f"NOT {name} <=> _stored.{name}" for name in tracked)
+        versions = _versions(_with_inherited_keys(timeline, spec), spec).where(altered)
     versions = versions.select(*(name for name in versions.columns if name in spec.columns))
     order = ["valid_from", *spec.business_key]
     used = used or KeysInUse.of(target, spec.surrogate_key)
     return with_new_keys(versions, spec.surrogate_key, order, used).select(*spec.columns)
 
 
+def restate_members(
+    stored: DataFrame, source: DataFrame, spec: DimensionSpec, since: datetime, used: KeysInUse
+) -> DataFrame:
+    """The `differences` that make some members' versions those of their rows, late ones included.
+
+    Unlike a merge this can take versions away, as when a late row contradicts the one that opened
+    a version. Every version whose member and ``valid_from`` remain keeps its surrogate key.
+
+    Args:
+        stored: All versions of the members. Those from before ``since`` are taken as given.
+        source: All their rows in the batches from ``since`` on.
+    """
+    stored = with_declared_columns(stored, source, spec).select(*spec.columns)
+    given = stored.where(F.col("valid_from") < instant(since))
+    timeline = _with_latest_overwrite(_marked(given, source, spec), spec)
+    versions = _versions(timeline, spec).select(*spec.columns).drop(spec.surrogate_key)
+    order = ["valid_from", *spec.business_key]
+    changes = differences(stored, versions, order)
+    changes = changes.withColumn(spec.surrogate_key, F.col("before")[spec.surrogate_key])
+    return with_new_keys(changes, spec.surrogate_key, order, used)
+
+
+def with_declared_columns(target: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Stored versions with null, in the source's type, for each attribute declared after them."""
+    added = [name for name in spec.attributes if name not in target.columns]
+    return target.withColumns({own: F.lit(None).cast(source.schema[own].dataType) for own in added})
+
+
 def classify_changes(target: DataFrame | None, source: DataFrame, spec: DimensionSpec) -> DataFrame:
     """What each source row changes: its ``change_kind`` and its ``changed_columns``.
 
@@ -239,17 +266,23 @@ def _differs_from_previous(
 
 def _timeline(target: DataFrame | None, source: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Source rows and the stored versions of their members, marked with what each row does."""
-    key = [*spec.business_key]
+    if target is not None:
+        key = [*spec.business_key]
+        target = with_declared_columns(target, source, spec).join(source.select(*key), key, "semi")
+    return _marked(target, source, spec)
+
+
+def _marked(stored: DataFrame | None, source: DataFrame, spec: DimensionSpec) -> DataFrame:
     is_current = F.col("current_flag") if "current_flag" in source.columns else F.lit(True)
-    timeline = source.dropna(subset=key).select(
-        *key,
+    timeline = source.dropna(subset=[*spec.business_key]).select(
+        *spec.business_key,
         *spec.attributes,
         F.col(BATCH).alias("valid_from"),
         is_current.alias("opened_current"),
         F.lit(True).alias("_arrived"),
     )
-    if target is not None:
-        stored = target.join(timeline.select(*key), key, "semi").select(
+    if stored is not None:
+        stored = stored.select(
             *spec.columns, F.struct(*spec.columns).alias("_stored"), F.lit(False).alias("_arrived")
         )
         timeline = union_all([timeline, stored])
@@ -265,6 +298,14 @@ def _timeline(target: DataFrame | None, source: DataFrame, spec: DimensionSpec)
     )
 
 
+def _versions(timeline: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The rows of a timeline that open a version, each lasting until the next."""
+    valid_to = F.lead("valid_from").over(_in_order(spec))
+    return timeline.where("_opens").withColumns(
+        {"valid_to": valid_to, "current_flag": F.col("opened_current") & valid_to.isNull()}
+    )
+
+
 def _with_latest_overwrite(timeline: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Copy the values of a member's last overwrite to all rows before it."""
     if not spec.overwritten:

@@ -39,7 +39,10 @@ def snapshots(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def unusable_rows(
-    rows: DataFrame, key: Sequence[str], faults: dict[str, Column] | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    faults: dict[str, Column] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows that `snapshots` leaves out or that have a named fault, with their ``reason``."""
     conflicts = screen(rows, key).where("is_conflict").select(*key, BATCH, "is_conflict")
@@ -49,7 +52,7 @@ def unusable_rows(
         **(faults or {}),
     }
     return (
-        lookup(rows, conflicts, [*key, BATCH], hot=HotKeys.of(rows, *key))
+        lookup(rows, conflicts, [*key, BATCH], hot=HotKeys.of(rows, *key) if hot is None else hot)
         .select(*rows.columns, first_label(reasons).alias("reason"))
         .dropna(subset="reason")
     )

@@ -39,16 +39,35 @@ class HotKeys:
 
         The threshold is relative to the rows per task, so there are at most four per task.
         """
-        key = ", ".join(map(quoted, columns))
-        if [kind for _, kind in rows.select(*columns).dtypes] not in (["int"], ["bigint"]):
-            key = f"xxhash64({key})"
+        return cls.of_each(rows, [columns])[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list["HotKeys"]:
+        """Find the hot keys of several sets of columns from one sample."""
+        keys = [_as_integer(rows, columns) for columns in keys]
         shares = round(shuffle_partitions(rows.sparkSession) / _SHARE_OF_A_TASK)
-        sample = rows.selectExpr(f"{key} AS key").sample(_PROBE_FRACTION, seed=0)
-        counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping_id().alias("all"))
-        counts = counts.where(F.col("rows") >= _LEAST_SIGHTINGS)
-        total, *heaviest = counts.orderBy(F.desc("all"), F.desc("rows")).head(shares + 1) or [None]
-        held = ((row.key, row.rows * shares // total.rows) for row in heaviest)
-        return cls(key, tuple((value, 4 << own.bit_length()) for value, own in held if own))
+        sample = rows.selectExpr(*(f"{key} AS _{n}" for n, key in enumerate(keys)))
+        # Beside its keys each row is counted once under -1, which gives the size of the sample.
+        listed = "".join(f", {n}, bigint(_{n})" for n in range(len(keys)))
+        counts = (
+            sample.sample(_PROBE_FRACTION, seed=0)
+            .selectExpr(f"stack({len(keys) + 1}, -1, 0L{listed}) AS (number, key)")
+            .groupBy("number", "key")
+            .count()
+            .where(f"count >= {_LEAST_SIGHTINGS}")
+            .orderBy(F.desc("count"), "number")
+        )
+        total, *heaviest = keys and counts.head(shares * len(keys) + 1) or [None]
+        routes = [[] for _ in keys]
+        for number, value, count in heaviest:
+            if held := count * shares // total["count"]:
+                routes[number].append((value, 4 << held.bit_length()))
+        return [cls(key, tuple(own)) for key, own in zip(keys, routes)]
+
+    @staticmethod
+    def can_show_in(row_count: int) -> bool:
+        """Whether a sample of so many rows is large enough to show any hot key."""
+        return row_count * _PROBE_FRACTION >= _LEAST_SIGHTINGS
 
     def __bool__(self) -> bool:
         return bool(self.routes)
@@ -117,3 +136,9 @@ def lookup(
         table, match if where is None else match & where, how
     )
     return joined.drop("_route", "_salt", *matched.values())
+
+
+def _as_integer(rows: DataFrame, columns: Sequence[str]) -> str:
+    key = ", ".join(map(quoted, columns))
+    is_integer = [kind for _, kind in rows.select(*columns).dtypes] in (["int"], ["bigint"])
+    return key if is_integer else f"xxhash64({key})"

@@ -4,7 +4,7 @@ A source may deliver a span many times, open or closed, in any order. Deliveries
 ``min`` and ``max`` only, so the spans do not depend on how the rows are batched or replayed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from starspan.functions.clock import instant, round_to_second
 from starspan.functions.rows import all_present
 from starspan.operators.numbering import KeysInUse, with_new_keys
 from starspan.operators.screening import best_rows
-from starspan.operators.skew import HotKeys, lookup
-from starspan.operators.updates import upsert
+from starspan.operators.sieve import Sieve
+from starspan.operators.skew import HotKeys
+from starspan.operators.updates import differences, upsert
 from starspan.operators.windows import SlicedWindow
 from starspan.sources.scratch import cut_lineage
 from starspan.sources.tables import union_all
@@ -74,6 +75,10 @@ class TimespanSpec:
         timing = ("reported_end_ts", "next_start_ts", "end_ts", "is_current")
         return (*delivered, *self.first_delivery, *timing)
 
+    def source_grain(self) -> list[Column | str]:
+        """The `grain` of the span that a source row delivers."""
+        return [*self.entity, round_to_second(F.col(self.start)), self.state]
+
     def order(self) -> list[Column | str]:
         """Ascending sort keys for the spans of one entity."""
         ties = [F.isnull(self.tiebreak), self.tiebreak] if self.tiebreak else []
@@ -146,10 +151,21 @@ def merge_timespan(
     target: DataFrame | None, source: DataFrame, spec: TimespanSpec, hot: HotKeys | None = None
 ) -> DataFrame:
     """The whole fact after a merge. See `timespan_changes`."""
-    changes = timespan_changes(target, source, spec, hot)
+    affected = None if target is None else affected_by(source, spec)(target)
+    changes = timespan_changes(affected, source, spec, hot, _row_ids(target, spec))
     return upsert(target, changes.select(*spec.columns), spec.grain)
 
 
+def affected_by(source: DataFrame, spec: TimespanSpec) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the stored spans that a source can affect, which needs no shuffle of the fact.
+
+    It keeps each delivered entity's spans from the one before its earliest arrival onwards. What
+    else passes the sieve is also the tail of some entity's spans, and chains to what it was.
+    """
+    sieve = Sieve.of(deliveries(source, spec), spec.entity, least="start_ts")
+    return lambda spans: sieve.keep(spans, spec.entity, reaching=F.col("next_start_ts"))
+
+
 def timespan_changes(
     target: DataFrame | None,
     source: DataFrame,
@@ -167,18 +183,17 @@ def timespan_changes(
     ``old_loaded_at``.
 
     Args:
+        target: The stored spans. It is enough to pass those `affected_by` the source.
         hot: The hot entities of source and target, if known.
         used: The row ids given out so far, if known; else the target is scanned for them.
     """
-    arriving = HotKeys.of(source, *spec.entity) if hot is None else hot
     arrivals = deliveries(source, spec)
     values = F.struct(*(name for name in spec.columns if name not in (*spec.grain, spec.row_id)))
 
     if target is None:
-        spans = _chain(_combine(arrivals, spec), _in_order(spec, arriving))
-        changes = spans.withColumn("_stored", F.when(F.lit(False), values))
+        changes = build_spans(source, spec, hot).withColumn("_stored", F.when(F.lit(False), values))
     else:
-        stored = _affected_spans(target, arrivals, spec, arriving).withColumn("_stored", values)
+        stored = target.select(*spec.columns).withColumn("_stored", values)
         spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_optional(spec.row_id)])
         if hot is None or hot:
             # Chaining reads the spans of hot entities a second time.
@@ -187,19 +202,46 @@ def timespan_changes(
         in_order = _in_order(spec, HotKeys.of(spans, *spec.entity) if hot is None else hot)
         changes = _chain(spans, in_order).where(~values.eqNullSafe(F.col("_stored")))
 
-    before = {"old_end_ts": "end_ts", "was_current": "is_current"}
-    before |= {"old_loaded_at": "first_loaded_at"} if spec.batch else {}
     action = F.when(F.isnull("_stored"), "INSERT").otherwise("UPDATE")
-    changes = changes.withColumns(
-        {"merge_action": action} | {new: F.col("_stored")[old] for new, old in before.items()}
-    ).drop("_stored")
+    changes = changes.withColumn("merge_action", action).withColumnRenamed("_stored", "before")
+    return _as_changes(changes, spec, used or _row_ids(target, spec))
+
+
+def restate_spans(
+    stored: DataFrame, standing: DataFrame, source: DataFrame, spec: TimespanSpec, used: KeysInUse
+) -> DataFrame:
+    """Like `timespan_changes`, but make some spans anew from all their deliveries.
+
+    Unlike a merge this can take back what a delivery once brought. A span that is left without any
+    has the action ``DELETE``, and its neighbours close up.
+
+    Args:
+        stored: The spans that the change can affect.
+        standing: Those of them that are not made anew.
+        source: All deliveries of the others.
+    """
+    spans = cut_lineage(_combine(union_all([deliveries(source, spec), standing]), spec))
+    chained = _chain(spans, _in_order(spec, HotKeys.of(spans, *spec.entity)))
+    changes = differences(stored.select(*spec.columns), chained, spec.grain)
+    kept = {name: F.col("before")[name] for name in _optional(spec.row_id)}
+    return _as_changes(changes.withColumns(kept), spec, used)
+
+
+def _as_changes(changes: DataFrame, spec: TimespanSpec, used: KeysInUse) -> DataFrame:
+    """Take the old values out of each row ``before``, and number the new spans."""
+    old = {"old_end_ts": "end_ts", "was_current": "is_current"}
+    old |= {"old_loaded_at": "first_loaded_at"} if spec.batch else {}
+    changes = changes.withColumns({name: F.col("before")[old[name]] for name in old}).drop("before")
     if spec.row_id is None:
         return changes
     order = [*_optional(spec.batch and "first_loaded_at"), *spec.grain]
-    used = used or KeysInUse.of(target, spec.row_id)
     return with_new_keys(changes, spec.row_id, order, used, spec.grain)
 
 
+def _row_ids(target: DataFrame | None, spec: TimespanSpec) -> KeysInUse:
+    return KeysInUse.of(target, spec.row_id) if spec.row_id else KeysInUse()
+
+
 def _optional(name: str | None) -> tuple[str, ...]:
     return (name,) if name else ()
 
@@ -232,21 +274,3 @@ def _chain(spans: DataFrame, in_order: SlicedWindow, look_ahead: Sequence[str] =
             "is_current": F.isnull("next_start_ts"),
         }
     )
-
-
-def _affected_spans(
-    target: DataFrame, arrivals: DataFrame, spec: TimespanSpec, hot: HotKeys
-) -> DataFrame:
-    """Per delivered entity, its stored spans from the one before its earliest arrival onwards.
-
-    Spans that were succeeded before the earliest arrival of all are dropped at the scan, so settled
-    history is never shuffled.
-    """
-
-    def reaches(start: Column) -> Column:
-        return F.isnull("next_start_ts") | (F.col("next_start_ts") >= start)
-
-    since = F.min("start_ts").alias("_since")
-    unsettled = target.select(*spec.columns).where(reaches(arrivals.agg(since).scalar()))
-    earliest = arrivals.groupBy(*spec.entity).agg(since)
-    return lookup(unsettled, earliest, spec.entity, "semi", where=reaches(F.col("_since")), hot=hot)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starspan.functions.rows import first_label
 from starspan.operators.skew import lookup
 
 
@@ -20,6 +21,28 @@ def upsert(target: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> Dat
     return rows if target is None else unknown_rows(rows, target, key).unionByName(rows)
 
 
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What turns one state of a table into another, in the columns that ``after`` has.
+
+    Null equals null, in the key too. Each row has its ``merge_action`` (``INSERT``, ``UPDATE`` or
+    ``DELETE``), its new values or else its last ones, and the whole row ``before``, if any.
+    """
+    values = [name for name in after.columns if name not in key]
+    old = before.select(F.struct(*key).alias("_key"), F.struct("*").alias("before"))
+    new = after.select(F.struct(*key).alias("_key"), F.struct(*values).alias("_after"))
+    was = F.struct(*(F.col("before")[name].alias(name) for name in values))
+    actions = {
+        "INSERT": F.isnull("before"),
+        "DELETE": F.isnull("_after"),
+        "UPDATE": was != F.col("_after"),
+    }
+    changed = old.join(new, "_key", "full").withColumns(
+        {"merge_action": first_label(actions), "_after": F.coalesce("_after", was)}
+    )
+    changed = changed.dropna(subset="merge_action")
+    return changed.select("_key.*", "_after.*", "merge_action", "before")
+
+
 def update_where(
     rows: DataFrame, condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:

@@ -9,19 +9,16 @@ from starspan.operators import scd
 from starspan.operators.scd import DimensionSpec
 from starspan.operators.screening import earliest_snapshots, snapshots
 from starspan.operators.updates import unknown_rows
-from starspan.plans.consumption import consume_batches
-from starspan.plans.dimension_load import (
-    DimensionLoad,
-    dimension_table,
-    keys_in_use,
-    load_dimensions,
-)
+from starspan.plans.consumption import consume_batches, in_any_order
+from starspan.plans.dimension_load import load_dimensions
+from starspan.plans.dimension_merge import DimensionLoad, dimension_table, keys_in_use
 from starspan.plans.dimensions import versions
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_KEY
+from starspan.sources.layout import Table, month_of
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import staging_area
-from starspan.sources.store import Table, TableStore, month_of
+from starspan.sources.store import TableStore
 
 ITEM_ASSIGNMENT = DimensionLoad(
     DimensionSpec(
@@ -129,7 +126,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output_dir: str | None =
         store.append(ASSIGNMENT_KEYS, mappings)
 
     raw = Extracts.in_folder(spark, data_dir)
-    store = consume_batches(raw, "raw_work_item", output_dir, extend, any_order=["raw_work_item"])
+    store = consume_batches(raw, "raw_work_item", output_dir, extend, repair=in_any_order(extend))
     return store.read(ASSIGNMENT_KEYS)
 
 

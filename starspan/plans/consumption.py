@@ -1,26 +1,30 @@
 """Feeding landed batches to a store, so that every row counts exactly once over any number of runs.
 
-A store records how many rows of each table and batch it has consumed. A run compares that with
-what has landed, and so finds new batches, batches that were completed late, and further files for
-batches that were already loaded. Landed files must not be changed in place.
+A run first enters what has landed in the store's `ledger`, which only ever grows. The store records
+how far it has got in each table and batch. What lies beyond that is a new batch, a batch that was
+completed late, or a further delivery for a batch that was already loaded.
 """
 
 import logging
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from starspan.plans.extracts import Extracts
+from starspan.plans.ledger import Received, receive
 from starspan.sources.scratch import output_folder
 from starspan.sources.store import BatchSizes, TableStore
 
-Apply = Callable[[TableStore, Extracts], object]
+# Loads whole batches: ``apply(store, batches)``.
+Apply = Callable[[TableStore, Received], object]
+# Fits late rows in: ``repair(store, all rows of the consumed batches, the late ones among them)``.
+Repair = Callable[[TableStore, Received, Received], object]
 
 _log = logging.getLogger(__name__)
 
 
 class MissingRowsError(RuntimeError):
-    """A batch has to be read again, but rows that were consumed from it are no longer there."""
+    """A store has consumed rows that its ledger lacks, so new rows cannot be told from old ones."""
 
 
 def consume_batches(
@@ -31,6 +35,11 @@ def consume_batches(
     return take_in(store, raw, [table], apply, **options)
 
 
+def in_any_order(apply: Apply) -> Repair:
+    """The repair of work for which it is enough to apply late rows like any others."""
+    return lambda store, _, late: apply(store, late)
+
+
 def take_in(
     store: TableStore,
     raw: Extracts,
@@ -40,44 +49,50 @@ def take_in(
     also_reads: Sequence[str] = (),
     wait_for_all: bool = False,
     batches_per_load: int | None = None,
-    any_order: Collection[str] = (),
-    fits_in: bool = False,
+    repair: Repair | None = None,
+    after: datetime = datetime.min,
 ) -> TableStore:
     """Hand whole batches to ``apply``, oldest first, until the store has taken in all that landed.
 
     What a load writes is published together with the note of what it consumed. If a load of several
     batches fails, its halves are tried in turn. So everything before a bad batch is published
-    before that batch's error is raised.
-
-    Rows that come out of turn send the store back to before their batch, from where it loads again.
-    The result is that of a single run, and readers keep the old tables until it has caught up.
+    before that batch's error is raised. The result is always that of a single run.
 
     Args:
         tables: The tables whose rows make a batch.
         also_reads: Other tables that ``apply`` reads, whose late rows matter too.
         wait_for_all: Whether a batch waits, without blocking others, for rows in all ``tables``.
         batches_per_load: How many batches go at a time; by default all.
-        any_order: Tables for whose late rows it is enough to apply their batch, or to do so again.
-        fits_in: Whether for a missed batch it is enough to apply it along with all later ones.
+        repair: Deals with rows that come out of turn. Without it they send the store back to before
+            their batch, and readers keep the old tables until it has caught up.
+        after: Batches up to this time are never loaded.
 
     Raises:
-        MissingRowsError: If files were removed from a batch that has to be read. Batches whose
-            files are all gone are otherwise left alone.
+        MissingRowsError: If the store's ledger was lost. Nothing is changed.
     """
-    raw, sizes = raw.once_each([*dict.fromkeys([*tables, *also_reads])], store.consumed)
-    enough = all if wait_for_all else any
+    names = [*tables, *also_reads]
+    raw = receive(store, raw, names).where(lambda delivery: delivery.batch > after)
+    sizes, enough = raw.inventory(names), all if wait_for_all else any
+    for batch, consumed in store.consumed.items():
+        received = sizes.get(batch, {})
+        if lost := {name for name in names if received.get(name, 0) < consumed.get(name, 0)}:
+            raise MissingRowsError(f"the ledger lacks rows of {sorted(lost)} in batch {batch}")
     wanted = store.consumed | {
-        batch: rows
-        for batch, rows in sizes.items()
-        if batch in store.consumed or enough(table in rows for table in tables)
+        batch: rows for batch, rows in sizes.items() if enough(table in rows for table in tables)
     }
-    published = dict(store.consumed)
-    pending = _pending(store, wanted, any_order, fits_in)
-    for batch in pending:
-        for table, rows in published.get(batch, {}).items():
-            if sizes.get(batch, {}).get(table, 0) < rows:
-                raise MissingRowsError(f"{table} no longer has all {rows} rows of batch {batch}")
 
+    published, latest = set(store.consumed), max(store.consumed, default=after)
+    overtaken = raw.only(batch for batch in wanted if batch <= latest)
+    if (late := overtaken.beyond(store.consumed)).batches:
+        if repair:
+            with store.all_or_nothing():
+                store.consumed |= {batch: wanted[batch] for batch in late.batches}
+                repair(store, overtaken, late)
+            store.publish()
+        else:
+            store.return_to(_last_state_in_turn(store, wanted))
+
+    pending = sorted(wanted.keys() - store.consumed.keys())
     size = batches_per_load or max(len(pending), 1)
     loads = deque(pending[first : first + size] for first in range(0, len(pending), size))
     if not loads and not store.version:
@@ -89,29 +104,23 @@ def take_in(
                 store.consumed |= {batch: wanted[batch] for batch in batches}
                 apply(store, raw.only(batches))
         except Exception as error:
-            is_being_fitted_in = fits_in and not store.consumed.keys().isdisjoint(batches)
-            if len(batches) < 2 or is_being_fitted_in:
+            if len(batches) < 2:
                 raise
             _log.warning("%d batches failed together and go on in halves: %s", len(batches), error)
             half = (len(batches) + 1) // 2
             loads.extendleft([batches[half:], batches[:half]])
         else:
-            if store.consumed.keys() >= published.keys():
+            if store.consumed.keys() >= published:
                 store.publish()
     return store
 
 
-def _pending(
-    store: TableStore, wanted: BatchSizes, any_order: Collection[str], fits_in: bool
-) -> list[datetime]:
-    """The batches to apply, after rewinding the store if some of them need that."""
-    consumed = store.consumed
-    pending = sorted(batch for batch in wanted if wanted[batch] != consumed.get(batch))
-    late = [batch for batch in pending if consumed and batch <= max(consumed)]
-    changes = (wanted[batch].items() ^ consumed.get(batch, {}).items() for batch in late)
-    if all(table in any_order for changed in changes for table, _ in changed):
-        return pending
-    if fits_in and consumed.keys().isdisjoint(late):
-        return sorted(batch for batch in wanted if batch >= late[0])
-    store.rewind(wanted)
-    return sorted(wanted.keys() - store.consumed.keys())
+def _last_state_in_turn(store: TableStore, wanted: BatchSizes) -> TableStore:
+    """The latest version of a store that had consumed just the oldest of the wanted batches."""
+    oldest_first = sorted(wanted.items())
+    versions = (TableStore(store.spark, store.folder, own) for own in range(store.version, -1, -1))
+    return next(
+        earlier
+        for earlier in versions
+        if sorted(earlier.consumed.items()) == oldest_first[: len(earlier.consumed)]
+    )

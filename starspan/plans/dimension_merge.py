@@ -1,23 +1,26 @@
-"""Loading any set of declared dimensions from raw extracts into a store."""
+"""Declaring where dimensions come from, and merging whole batches into their stored tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
+from starspan.functions.clock import instant
 from starspan.operators.numbering import KeysInUse
 from starspan.operators.scd import DimensionSpec, dimension_changes
 from starspan.operators.screening import snapshots, unusable_rows
-from starspan.operators.skew import NO_HOT_KEYS, HotKeys
+from starspan.operators.skew import NO_HOT_KEYS
 from starspan.operators.star import Link, with_version_keys
-from starspan.plans.consumption import take_in
 from starspan.plans.extracts import Extracts
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.scratch import output_folder
-from starspan.sources.store import Table, TableStore
+from starspan.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,9 @@ class DimensionLoad:
         shape: Turns trustworthy raw rows into dimension rows, if they need it.
         links: The dimensions to which its rows point. They are merged first.
         faults: Names the conditions under which ``shape`` rejects a raw row.
-        also_reads: The other raw tables that ``shape`` reads.
+        also_reads: The other raw tables that ``shape`` reads, each with the source's columns by
+            which it finds their rows of the same batch, mapped to that table's. A late row there
+            bears only on the source rows that it matches; without columns, on its whole batch.
         columns: The columns of the source that describe a member; by default all. A member whose
             rows in one batch differ in them is skipped there.
     """
@@ -40,7 +45,7 @@ class DimensionLoad:
     shape: Callable[[DataFrame, Extracts], DataFrame] | None = None
     links: tuple[Link, ...] = ()
     faults: Callable[[], dict[str, Column]] = dict
-    also_reads: tuple[str, ...] = ()
+    also_reads: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     columns: tuple[str, ...] = ("*",)
 
     @property
@@ -64,70 +69,83 @@ def keys_in_use(store: TableStore, table: Table) -> KeysInUse:
     return KeysInUse(store.greatest_number(table), store.superseded and store.superseded.get(table))
 
 
-def load_dimensions(
-    raw: Extracts, loads: Sequence[DimensionLoad], output_dir: str | None = None
-) -> TableStore:
-    """Bring the stored dimensions up to date with every batch that they lack, and publish them.
+def follow_declarations(store: TableStore, raw: Extracts, loads: Sequence[DimensionLoad]) -> None:
+    """Publish the columns and dimensions that have been declared since a store's last run.
 
-    A batch is taken as it stands, complete or not. Only the warehouse load waits for all tables.
+    No row is written: stored versions read null in a new column. So that they stay null when late
+    rows have them made anew, the last batch that was loaded without the column is noted.
     """
-    store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
-    return take_in(
-        store,
-        raw,
-        [load.source for load in loads],
-        partial(merge_dimensions, loads=loads),
-        also_reads=[name for load in loads for name in load.also_reads],
-        fits_in=True,
-    )
+    added = {
+        load.table.name: {*load.spec.attributes} - {*store[load.table].columns}
+        for load in loads
+        if load.table in store
+    }
+    behind = [own for own in loads if added.get(own.table.name) or own.quarantine not in store]
+    if not (store.version and behind):
+        return
+    with store.all_or_nothing():
+        for batch in store.batches[-1:]:
+            late = {f"{table}.{own}": batch.isoformat() for table in added for own in added[table]}
+            store.notes["added_after"] = store.notes.get("added_after", {}) | late
+        merge_dimensions(store, raw.only([]), behind)
+    store.publish()
 
 
 def merge_dimensions(
     store: TableStore, raw: Extracts, loads: Sequence[DimensionLoad]
 ) -> dict[Table, DataFrame]:
-    """Merge whole batches into the store's dimensions and quarantine their unusable rows.
-
-    Dimensions that do not depend on each other are merged at the same time.
+    """Merge whole new batches into the store's dimensions and quarantine their unusable rows.
 
     Returns:
         The versions that were added or altered in each dimension.
     """
-    changed = {}
 
-    def merge_in_turn(family: Sequence[DimensionLoad]) -> None:
-        for load in family:
-            changed[load.table] = _merge(store, raw, load)
+    def merge(load: DimensionLoad) -> DataFrame:
+        stored, used = store.get(load.table), keys_in_use(store, load.table)
+        changes = dimension_changes(stored, staged_members(store, raw, load), load.spec, used)
+        return store.upsert(load.table, changes)
 
-    linked = _parents_first(loads)
-    families = [linked, *([load] for load in loads if load not in linked)]
-    run_together(
-        store.spark,
-        *(partial(merge_in_turn, family) for family in families),
-        *(partial(_quarantine, store, raw, load) for load in loads),
-    )
-    return changed
+    def set_aside(load: DimensionLoad) -> None:
+        store.append(load.quarantine, skipped_rows(raw, load))
 
+    merges = partial(in_dependency_order, store.spark, loads, merge)
+    return run_together(store.spark, merges, *(partial(set_aside, load) for load in loads))[0]
 
-def _parents_first(loads: Sequence[DimensionLoad]) -> list[DimensionLoad]:
-    """The loads that link to others or are linked to, each after those that it links to."""
-    by_spec = {load.spec: load for load in loads}
-    parents = {load.spec: [link.dimension for link in load.links] for load in loads if load.links}
-    return [by_spec[spec] for spec in TopologicalSorter(parents).static_order() if spec in by_spec]
 
+def in_dependency_order(
+    spark: SparkSession, loads: Sequence[DimensionLoad], work: Callable[[DimensionLoad], object]
+) -> dict:
+    """The result of some work by table. A load waits for the dimensions that it links to."""
+    named = {load.spec.name: load for load in loads}
+    parents = {name: [link.dimension.name for link in load.links] for name, load in named.items()}
+    order = TopologicalSorter({name: own for name, own in parents.items() if own}).static_order()
+    linked = [named[name] for name in order if name in named]
 
-def _merge(store: TableStore, raw: Extracts, load: DimensionLoad) -> DataFrame:
+    def in_turn(family: Sequence[DimensionLoad]) -> dict:
+        return {load.table: work(load) for load in family}
+
+    families = [linked, *([load] for load in loads if load not in linked)]
+    return dict(ChainMap(*run_together(spark, *(partial(in_turn, family) for family in families))))
+
+
+def staged_members(store: TableStore, raw: Extracts, load: DimensionLoad) -> DataFrame:
+    """The source of a dimension's merge: trustworthy rows, shaped and linked to stored versions."""
     source = raw[load.source].select(*load.columns)
     staged = snapshots(source, load.spec.business_key)
     if load.shape:
         staged = load.shape(staged, raw)
     for link in load.links:
-        hot = HotKeys.of(source, *link.by) if set(link.by) <= set(source.columns) else NO_HOT_KEYS
+        is_delivered = set(link.by) <= set(source.columns)
+        hot = raw.hot_keys(load.source, *link.by) if is_delivered else NO_HOT_KEYS
         staged = with_version_keys(staged, store.read(dimension_table(link.dimension)), link, hot)
-    stored, used = store.get(load.table), keys_in_use(store, load.table)
-    return store.upsert(load.table, dimension_changes(stored, staged, load.spec, used))
+    for name in load.spec.attributes:
+        if batch := store.notes.get("added_after", {}).get(f"{load.table.name}.{name}"):
+            is_declared = F.col(BATCH) > instant(datetime.fromisoformat(batch))
+            staged = staged.withColumn(name, F.when(is_declared, F.col(name)))
+    return staged
 
 
-def _quarantine(store: TableStore, raw: Extracts, load: DimensionLoad) -> None:
-    source = raw[load.source].select(*load.columns)
-    rejected = unusable_rows(source, load.spec.business_key, load.faults())
-    store.replace_parts(load.quarantine, rejected)
+def skipped_rows(raw: Extracts, load: DimensionLoad) -> DataFrame:
+    """The raw rows that `staged_members` cannot use, each with its ``reason``."""
+    source, key = raw[load.source].select(*load.columns), load.spec.business_key
+    return unusable_rows(source, key, load.faults(), raw.hot_keys(load.source, *key))

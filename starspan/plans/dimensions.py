@@ -9,7 +9,8 @@ from starspan.operators.scd import DimensionSpec
 from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.star import Link
 from starspan.plans import staging
-from starspan.plans.dimension_load import DimensionLoad, load_dimensions
+from starspan.plans.dimension_load import load_dimensions
+from starspan.plans.dimension_merge import DimensionLoad
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_DATES, ITEM_KEY
 from starspan.sources.schemas import BATCH
@@ -19,6 +20,7 @@ from starspan.sources.tables import union_all
 _STAFF_DETAILS = ("staff_name", "role_name", "start_date", "end_date")
 _STAFF_COLUMNS = ("staff_sk", "staff_id", "staff_name", "role_name", "image_url")
 _VALIDITY = ("valid_from", "valid_to", "current_flag")
+_ROLES = {"raw_staff_role": {"role_id": "role_id"}}
 
 WORK_ITEM = DimensionLoad(
     DimensionSpec(
@@ -29,7 +31,7 @@ WORK_ITEM = DimensionLoad(
     ),
     source="raw_work_item",
     shape=staging.shape_work_items,
-    also_reads=("raw_priority",),
+    also_reads={"raw_priority": {"priority_id": "priority_id"}},
 )
 MANAGER = DimensionLoad(
     DimensionSpec(
@@ -41,7 +43,7 @@ MANAGER = DimensionLoad(
     ),
     source="raw_manager",
     shape=staging.shape_staff,
-    also_reads=("raw_staff_role",),
+    also_reads=_ROLES,
     faults=staging.staff_faults,
 )
 EMPLOYEE = DimensionLoad(
@@ -54,7 +56,7 @@ EMPLOYEE = DimensionLoad(
     ),
     source="raw_employee",
     shape=staging.shape_employees,
-    also_reads=("raw_staff_role", "raw_work_item"),
+    also_reads=_ROLES | {"raw_work_item": {"staff_id": "assigned_to"}},
     links=(Link(MANAGER.spec, by=("manager_id",), key="manager_sk"),),
     faults=staging.staff_faults,
 )

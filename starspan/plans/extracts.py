@@ -1,32 +1,24 @@
 """The landed source tables, and the batches and files in which they arrived."""
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import cache, partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
-from starspan.functions.rows import any_of, fingerprint
 from starspan.operators.skew import HotKeys
+from starspan.sources.catalog import qualified
+from starspan.sources.files import Folder
 from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
 from starspan.sources.store import BatchSizes
-from starspan.sources.tables import read_table, stack
+from starspan.sources.tables import as_declared, literal_table, read_table, stack, union_all
 
-FILE = "_metadata.file_path"
-
-
-class Delivery(NamedTuple):
-    """The rows of one batch that one file brought to one table."""
-
-    batch: datetime
-    table: str
-    rows: int
-    file: str
+# What identifies a landed file. One that is written again under the same name is another file.
+FILE_IDENTITY = "table string, path string, size bigint, modified bigint"
 
 
 def in_batches(batches: Iterable[datetime]) -> Column:
@@ -34,11 +26,16 @@ def in_batches(batches: Iterable[datetime]) -> Column:
     return F.col(BATCH).isin([instant(batch) for batch in batches])
 
 
+def file_of_row() -> list[Column]:
+    """The ``path``, ``size`` and ``modified`` of the file that a row is being read from."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _file_columns(path, "_metadata.file_size", "_metadata.file_modification_time")
+
+
 class Extracts:
     """The source tables of one job, opened on first use: ``extracts["raw_status"]``.
 
     Attributes:
-        from_files: Whether the tables come straight from files, so that a row's file is known.
         batches: The batches to which `only` has narrowed the tables, oldest first.
     """
 
@@ -46,104 +43,122 @@ class Extracts:
         self,
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
-        from_files: bool = False,
         batches: Iterable[datetime] = (),
     ):
-        self.spark, self.from_files, self.batches = spark, from_files, sorted(batches)
+        self.spark, self.batches = spark, sorted(batches)
         self._table = cache(open_table)
-        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
+        self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
 
     @staticmethod
-    def in_folder(spark: SparkSession, folder: str) -> "Extracts":
+    def in_folder(
+        spark: SparkSession, folder: str, schemas: Mapping[str, str] = SCHEMAS
+    ) -> "LandedFiles":
         """The tables ``<folder>/<name>.parquet``: files, or folders that may be split by batch."""
+        return LandedFiles(spark, folder, schemas)
+
+    @staticmethod
+    def in_catalog(
+        spark: SparkSession, namespace: str, schemas: Mapping[str, str] = SCHEMAS
+    ) -> "Extracts":
+        """The tables of a namespace, by name. Nobody may write to them while a job reads them."""
 
         def open_table(name: str) -> DataFrame:
-            return read_table(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
+            spark.catalog.refreshTable(table := qualified(namespace, name))
+            return as_declared(spark.table(table), schemas[name], table)
 
-        return Extracts(spark, open_table, from_files=True)
+        return Extracts(spark, open_table)
 
     @staticmethod
     def of(**tables: DataFrame) -> "Extracts":
-        """Tables from anywhere else, such as a catalog, other file formats or a micro-batch."""
+        """Tables from anywhere else, such as other file formats or a micro-batch."""
         return Extracts(next(iter(tables.values())).sparkSession, tables.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
 
+    def opened(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables, opened side by side."""
+        jobs = {name: partial(self._table, name) for name in tables}
+        return dict(zip(jobs, run_together(self.spark, *jobs.values())))
+
     def only(self, batches: Iterable[datetime]) -> "Extracts":
         """The same tables with just the rows of the given batches."""
         batches = list(batches)
         wanted = in_batches(batches)
-        return Extracts(self.spark, lambda name: self[name].where(wanted), self.from_files, batches)
+        return Extracts(self.spark, lambda name: self[name].where(wanted), batches)
 
     def latest(self, name: str) -> DataFrame:
         """The rows of a table's own latest batch."""
         return self[name].where(F.col(BATCH) == self[name].agg(F.max(BATCH)).scalar())
 
-    def deliveries(self, tables: Sequence[str]) -> list[Delivery]:
-        """What has landed, by file and batch. Only the batch column is read."""
-        opened = run_together(self.spark, *(partial(self._table, name) for name in tables))
-        file = (F.col(FILE) if self.from_files else F.lit("")).alias("file")
-        sources = {name: rows.select(BATCH, file) for name, rows in zip(tables, opened)}
-        return [*map(Delivery._make, count_deliveries(stack("table", sources)).collect())]
-
     def inventory(self, tables: Sequence[str] = RAW_TABLES) -> BatchSizes:
         """For each batch, oldest first, its number of rows in each table that has any."""
-        return _sizes(self.deliveries(tables))
+        batches = {name: rows.select(BATCH) for name, rows in self.opened(tables).items()}
+        rows, sizes = stack("table", batches), {}
+        for batch, table, count in sorted(rows.groupBy(BATCH, "table").count().collect()):
+            sizes.setdefault(batch, {})[table] = count
+        return sizes
+
+    def hot_keys(self, table: str, *columns: str) -> HotKeys:
+        """The hot values of some columns, looked for once."""
+        if (table, *columns) not in self._hot_keys:
+            self._hot_keys[table, *columns] = HotKeys.of(self[table], *columns)
+        return self._hot_keys[table, *columns]
+
+
+class LandedFiles(Extracts):
+    """Tables that land as Parquet files, which can be listed and read one by one.
+
+    Args:
+        listing: The files that count as landed, if not all that are there.
+    """
 
-    def once_each(self, tables: Sequence[str], known: BatchSizes) -> tuple["Extracts", BatchSizes]:
-        """These tables and their `inventory`, without deliveries that merely repeat another.
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, str] = SCHEMAS,
+        listing: DataFrame | None = None,
+    ):
+        super().__init__(spark, lambda name: read_table(spark, self._path(name), schemas[name]))
+        self._folder, self._schemas, self._listing = Folder(spark, folder), schemas, listing
+
+    def files(self, tables: Sequence[str], optional: Iterable[str] = ()) -> DataFrame:
+        """The `FILE_IDENTITY` of each file of the tables. None of them is opened.
 
-        A delivery repeats one of the same table and batch that has the very same rows. Only those
-        of equal size are read to find that out, and only where the total is not the ``known`` one.
+        Args:
+            optional: The tables whose folder may be absent.
         """
-        deliveries = self.deliveries(tables)
-        landed, alike = _sizes(deliveries), Counter(delivery[:3] for delivery in deliveries)
-        copies = self._copies(
-            delivery
-            for delivery in deliveries
-            if alike[delivery[:3]] > 1 and landed[delivery.batch] != known.get(delivery.batch)
+        if self._listing is not None:
+            return self._listing.where(F.col("table").isin(*tables))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        absent = {*optional} - {name.removesuffix(".parquet") for name in self._folder.names()}
+        columns = _file_columns(F.col("path"), "length", "modificationTime")
+        listings = (
+            reader.load(self._path(name)).select(F.lit(name).alias("table"), *columns)
+            for name in tables
+            if name not in absent
         )
-        if not copies:
-            return self, landed
-        rest = Extracts(self.spark, lambda name: self[name].where(~_brought_by(copies, name)), True)
-        return rest, _sizes(set(deliveries) - copies)
-
-    def hot_keys(self, table: str, column: str) -> HotKeys:
-        """The hot values of a column, looked for once."""
-        if (table, column) not in self._hot_keys:
-            self._hot_keys[table, column] = HotKeys.of(self[table], column)
-        return self._hot_keys[table, column]
-
-    def _copies(self, suspects: Iterable[Delivery]) -> set[Delivery]:
-        """All but the first of the deliveries that agree in batch, table, size and checksum."""
-        suspects, originals = set(suspects), {}
-        for name in {delivery.table for delivery in suspects}:
-            rows = self[name].where(_brought_by(suspects, name))
-            checksum = F.sum(fingerprint(rows).cast("decimal(38, 0)"))
-            found = rows.groupBy(BATCH, FILE).agg(F.count("*"), checksum).collect()
-            for batch, file, size, total in sorted(found):
-                originals.setdefault((batch, name, size, total), Delivery(batch, name, size, file))
-        return suspects - set(originals.values())
-
-
-def count_deliveries(rows: DataFrame) -> DataFrame:
-    """The columns of `Delivery`, given each row's batch, ``table`` and ``file``."""
-    counted = rows.groupBy(BATCH, "table", "file").agg(F.count("*").alias("rows"))
-    return counted.select(BATCH, "table", "rows", "file")
-
-
-def _sizes(deliveries: Iterable[Delivery]) -> BatchSizes:
-    sizes = defaultdict(Counter)
-    for batch, table, rows, _ in sorted(deliveries):
-        sizes[batch][table] += rows
-    return {batch: dict(rows) for batch, rows in sizes.items()}
-
-
-def _brought_by(deliveries: Iterable[Delivery], table: str) -> Column:
-    """Whether a row of the table came with one of the deliveries."""
-    files = defaultdict(list)
-    for delivery in deliveries:
-        if delivery.table == table:
-            files[delivery.batch].append(delivery.file)
-    return any_of(in_batches([batch]) & F.col(FILE).isin(own) for batch, own in files.items())
+        return union_all([literal_table(self.spark, [], FILE_IDENTITY), *listings])
+
+    def within(self, files: Iterable[Sequence]) -> Extracts:
+        """The same tables with just the rows of some of their `files`."""
+        paths = {}
+        for name, path, *_ in files:
+            paths.setdefault(name, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+
+        def open_table(name: str) -> DataFrame:
+            if name not in paths:
+                return literal_table(self.spark, [], self._schemas[name])
+            return read_table(self.spark, paths[name], self._schemas[name], self._folder.path)
+
+        return Extracts(self.spark, open_table)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}.parquet"
+
+
+def _file_columns(path: Column, size: str, modified: str) -> list[Column]:
+    """Spark writes an address without a host with one slash or with three."""
+    path = F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
+    return [path, F.col(size).alias("size"), F.unix_millis(modified).alias("modified")]

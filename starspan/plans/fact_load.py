@@ -1,25 +1,28 @@
 """Loading a declared fact: pointing its rows at dimensions, setting rejects aside, and merging."""
 
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
-from starspan.functions.clock import instant
+from starspan.functions.clock import instant, instants
 from starspan.functions.rows import first_label
 from starspan.operators.skew import NO_HOT_KEYS, HotKeys
 from starspan.operators.star import Link, with_date_time_keys, with_version_keys
-from starspan.operators.timespan import TimespanSpec, timespan_changes
+from starspan.operators.timespan import TimespanSpec, affected_by, timespan_changes
 from starspan.operators.transactions import TransactionSpec, as_transactions, new_transactions
 from starspan.operators.updates import unknown_rows
-from starspan.plans.dimension_load import dimension_table, keys_in_use
+from starspan.plans.dimension_merge import dimension_table, keys_in_use
 from starspan.plans.extracts import Extracts
+from starspan.sources.layout import SHELF, Table, month_of, shelf_of
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import Stage, cut_lineage, staging_area
-from starspan.sources.store import Table, TableStore, month_of
+from starspan.sources.store import TableStore
 
 # Adds a link's key to some rows: ``point(rows, link)``, or ``point(rows, link, hot_keys)``.
 Pointer = Callable[..., DataFrame]
@@ -37,7 +40,7 @@ class FactLoad:
         columns: The columns of the source that the load uses; by default all.
         shape: Adds what the links need from other tables, without adding or dropping rows. It may
             resolve links itself where they concern fewer rows.
-        also_reads: Those other tables.
+        also_reads: Those other tables, with their matching columns as in `DimensionLoad`.
         faults: Names further conditions under which a row is rejected. They are tested first.
         retry: Whether a rejected row is tried again in every later batch, until one accepts it.
     """
@@ -48,7 +51,7 @@ class FactLoad:
     links: tuple[Link, ...]
     columns: tuple[str, ...] = ("*",)
     shape: Callable[[DataFrame, Extracts, Pointer], DataFrame] | None = None
-    also_reads: tuple[str, ...] = ()
+    also_reads: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     faults: Callable[[], dict[str, Column]] = dict
     retry: bool = False
 
@@ -75,10 +78,27 @@ class FactLoad:
 
 
 def fact_table(spec: TimespanSpec | TransactionSpec) -> Table:
-    """How a fact is stored: by the month of each span's start, or of each transaction."""
+    """How a fact is stored: by the month of each transaction, or of a span's start and of its end.
+
+    It is bucketed by its whole grain, since the durable key alone would leave a hot entity to one
+    bucket and so to one task.
+    """
     if isinstance(spec, TransactionSpec):
-        return Table("fact", spec.grain, f"{spec.dates[0][0]} div 100")
-    return Table("fact", spec.grain, month_of("start_ts"), spec.row_id)
+        return Table("fact", spec.grain, f"{spec.dates[0][0]} div 100", bucketed=True)
+    months = {"part_by": month_of("start_ts"), "shelf_by": _last_month("end_ts")}
+    return Table("fact", spec.grain, numbered_by=spec.row_id, bucketed=True, **months)
+
+
+def spans_between(store: TableStore, fact: Table, first: date, last: date) -> DataFrame:
+    """The stored spans that are in force at some time on the days from ``first`` to ``last``.
+
+    The files of spans that start in a later month, or end in an earlier one, are not opened.
+    """
+    stored, months = store[fact], [day.replace(day=1).isoformat() for day in (first, last)]
+    folders = stored.folders(part for part in stored.parts if part <= months[1])
+    spans = stored.read([folder for folder in folders if shelf_of(folder) >= months[0]])
+    lasts = F.isnull("end_ts") | (F.col("end_ts") > instant(first))
+    return spans.where(lasts & (F.to_date("start_ts") <= last))
 
 
 def link_rows(
@@ -116,28 +136,48 @@ def rejected_rows(load: FactLoad, raw: Extracts, linked: DataFrame) -> DataFrame
     return linked.where(F.isnotnull("reason")).select(*delivered, "reason")
 
 
-def load_fact(store: TableStore, raw: Extracts, load: FactLoad) -> tuple[DataFrame, Counter]:
-    """Link whole batches, merge what is accepted and quarantine the rest. Repeating it is harmless.
-
-    Returns:
-        The fact rows that were written, and by how many rows the share of each batch has grown:
-        a row belongs to the first batch that brought it.
-    """
+def load_fact(store: TableStore, raw: Extracts, load: FactLoad) -> DataFrame:
+    """Link whole new batches, quarantine what is rejected, and `merge_accepted` the rest."""
     with staging_area(store.spark) as stage:
         unused = {link.valid_from for link in load.links} - {None, *load.spec.attributes}
         linked = stage(link_rows(load, raw, store).drop(*unused))
-
-        def set_aside() -> None:
-            store.replace_parts(load.quarantine, rejected_rows(load, raw, linked))
-
+        accepted = accepted_rows(linked)
+        set_aside = partial(store.append, load.quarantine, rejected_rows(load, raw, linked))
         if not load.retry:
-            merged, _ = run_together(
-                store.spark, lambda: _merge(store, accepted_rows(linked), load.spec), set_aside
-            )
-            return merged
+            merge = partial(merge_accepted, store, accepted, load.spec)
+            return run_together(store.spark, merge, set_aside)[0]
         set_aside()
         recovered = _recover(store, raw, load, stage).drop(*unused)
-        return _merge(store, accepted_rows(linked).unionByName(recovered), load.spec)
+        return merge_accepted(store, accepted.unionByName(recovered), load.spec)
+
+
+def merge_accepted(
+    store: TableStore, source: DataFrame, spec: TimespanSpec | TransactionSpec
+) -> DataFrame:
+    """Merge linked rows into the store's fact.
+
+    Returns:
+        The changed rows, each with its ``merge_action`` and its ``old_loaded_at``.
+    """
+    if isinstance(spec, TransactionSpec):
+        table, arrivals = fact_table(spec), as_transactions(source, spec)
+        added = store.append(table, new_transactions(store.beside(table, arrivals), arrivals, spec))
+        return added.withColumns({"merge_action": F.lit("INSERT"), "old_loaded_at": instant(None)})
+    changes = fact_changes(store, source, spec)
+    # Numbering has already saved the rows that it numbered.
+    changes = changes if spec.row_id else cut_lineage(changes)
+    apply_changes(store, changes, spec)
+    return changes
+
+
+def fact_growth(changes: DataFrame) -> Counter:
+    """By how many rows each batch's share grows. A row belongs to the first that brought it."""
+    kept_by = F.when(F.col("merge_action") != "DELETE", F.col("first_loaded_at"))
+    growth = Counter()
+    for old_batch, batch, rows in changes.groupBy("old_loaded_at", kept_by).count().collect():
+        growth[batch] += rows
+        growth[old_batch] -= rows
+    return growth
 
 
 def merge_fact(
@@ -152,44 +192,31 @@ def fact_changes(
 ) -> DataFrame:
     """The `timespan_changes` that a source makes to the store's fact."""
     table = fact_table(spec)
-    return timespan_changes(store.get(table), source, spec, hot, keys_in_use(store, table))
+    affected = store.get(table, narrow=affected_by(source, spec))
+    return timespan_changes(affected, source, spec, hot, keys_in_use(store, table))
 
 
 def apply_changes(store: TableStore, changes: DataFrame, spec: TimespanSpec) -> DataFrame:
-    """Write `fact_changes` and nothing else: new spans as they are, altered ones as corrections."""
-    is_new = (F.col("merge_action") == "INSERT").alias("is_new")
-    rows = with_date_time_keys(changes.select(*spec.columns, is_new))
-    return store.upsert(fact_table(spec), rows, is_new="is_new")
+    """Write `fact_changes` and nothing else: new spans as they are, altered ones as corrections.
 
+    A correction is shelved by the later of its own end and the one that it replaces. So whoever
+    reads a span for having lasted until some month also reads the correction that ends it sooner.
+    """
+    replaced = F.when(F.col("merge_action") != "INSERT", F.expr(_last_month("old_end_ts")))
+    shelf = F.greatest(F.expr(_last_month("end_ts")), replaced).alias(SHELF)
+    rows = with_date_time_keys(changes.select(*spec.columns, "merge_action", shelf))
+    return store.upsert(fact_table(spec), rows)
 
-def _merge(
-    store: TableStore, source: DataFrame, spec: TimespanSpec | TransactionSpec
-) -> tuple[DataFrame, Counter]:
-    if isinstance(spec, TransactionSpec):
-        table, arrivals = fact_table(spec), as_transactions(source, spec)
-        added = store.append(table, new_transactions(store.beside(table, arrivals), arrivals, spec))
-        return added, Counter(dict(added.groupBy("first_loaded_at").count().collect()))
 
-    changes = fact_changes(store, source, spec)
-    # Numbering has already saved the rows that it numbered.
-    changes = changes if spec.row_id else cut_lineage(changes)
-    moves = changes.groupBy("old_loaded_at", "first_loaded_at").count()
-    written, moves = run_together(
-        store.spark, lambda: apply_changes(store, changes, spec), moves.collect
-    )
-    growth = Counter()
-    for old_batch, batch, rows in moves:
-        growth[batch] += rows
-        if old_batch:
-            growth[old_batch] -= rows
-    return written, growth
+def _last_month(end: str) -> str:
+    """The month of an end; the last of all while there is none."""
+    return f"least({month_of(end)}, DATE '9999-12-01')"
 
 
 def _recover(store: TableStore, raw: Extracts, load: FactLoad, stage: Stage) -> DataFrame:
     """Mark the waiting rejects that one of these batches accepts, and return them as its rows."""
     rejected = store.read(load.quarantine).select(F.struct("*").alias("rejected")).distinct()
-    batches = F.array(*map(instant, raw.batches)).cast("array<timestamp_ntz>")
-    later = F.filter(batches, lambda batch: batch > F.col("rejected")[BATCH])
+    later = F.filter(instants(raw.batches), lambda batch: batch > F.col("rejected")[BATCH])
     attempts = (
         unknown_rows(store.get(load.recoveries), rejected, ["rejected"])
         .select("rejected", "rejected.*")

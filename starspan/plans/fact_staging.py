@@ -9,15 +9,17 @@ from starspan.functions.clock import round_to_second
 from starspan.operators.screening import screen
 from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.star import END_KEYS, START_KEYS, Link, flag_current, with_date_time_keys
-from starspan.plans.consumption import Apply, consume_batches
+from starspan.plans.consumption import Apply, take_in
 from starspan.plans.dimension_load import load_dimensions
 from starspan.plans.dimensions import DIMENSIONS, EMPLOYEE, LOCATION, STATUS, WORK_ITEM
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import FactLoad, Pointer, accepted_rows, link_rows, rejected_rows
+from starspan.plans.ledger import Received, receive
 from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.scratch import output_folder
-from starspan.sources.store import Table, TableStore
+from starspan.sources.store import TableStore
 
 TO_ITEM = Link(WORK_ITEM.spec, ITEM_KEY, "work_item_sk", "item_valid_from", current_only=True)
 TO_STAFF = Link(EMPLOYEE.spec, ("assigned_to",), "staff_sk", "staff_valid_from", current_only=True)
@@ -85,14 +87,20 @@ HISTORY = FactLoad(
     links=FACT_LINKS,
     columns=HISTORY_COLUMNS,
     shape=shape_history,
-    also_reads=("raw_work_item",),
+    also_reads={"raw_work_item": {"work_item_id": "work_item_id"}},
     faults=history_faults,
 )
 
 
+def receive_with_dimensions(raw: Extracts, folder: str) -> tuple[Received, TableStore]:
+    """Enter all raw tables in one ledger for the stores under a folder, and load the dimensions."""
+    raw = receive(TableStore(raw.spark, folder), raw, RAW_TABLES)
+    return raw, load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+
+
 def consume_history(raw: Extracts, folder: str, apply: Apply, **options) -> TableStore:
     """Consume batches of history for work whose result depends on the dimensions too."""
-    return consume_batches(raw, HISTORY.source, folder, apply, also_reads=RAW_TABLES, **options)
+    return take_in(TableStore(raw.spark, folder), raw, RAW_TABLES, apply, **options)
 
 
 def with_reported_keys(history: DataFrame) -> DataFrame:
@@ -122,14 +130,14 @@ def staged_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame
 def fact_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dimensions, then stage each batch of history as fact rows that point into them."""
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+    raw, dimensions = receive_with_dimensions(raw, folder)
     return staged_fact(raw, dimensions, f"{folder}/staged").drop(*SURROGATE_KEYS)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the history rows that staging discards, so that none disappears unexplained."""
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+    raw, dimensions = receive_with_dimensions(raw, folder)
 
     def quarantine(store: TableStore, batches: Extracts) -> None:
         linked = link_rows(HISTORY, batches, dimensions)

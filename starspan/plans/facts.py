@@ -7,15 +7,17 @@ from starspan.functions.clock import instant
 from starspan.functions.rows import first_label
 from starspan.operators.scd import new_key_mappings
 from starspan.operators.screening import earliest_snapshots, snapshot_periods
-from starspan.operators.skew import lookup
+from starspan.operators.skew import HotKeys, lookup
 from starspan.operators.timespan import TimespanSpec
-from starspan.plans.consumption import consume_batches
+from starspan.plans.consumption import consume_batches, in_any_order, take_in
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import apply_changes, fact_changes, fact_table, merge_fact
+from starspan.plans.ledger import Received, receive
 from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items, stay_starts
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.scratch import cut_lineage
-from starspan.sources.store import Table, TableStore
+from starspan.sources.scratch import cut_lineage, output_folder
+from starspan.sources.store import TableStore
 
 # The same merge on a plain event log: each event puts its user in a state until their next one.
 USER_STATES = TimespanSpec(entity=("user_id",), state="event_type", start="ts", tiebreak="event_id")
@@ -31,15 +33,14 @@ def fact_merge_timespan(
 ) -> DataFrame:
     """Merge each new batch of history into the stored fact of stays, and return the fact.
 
-    A batch that has gained files since it was merged is merged again, which doubles nothing.
+    Rows that land after their batch was merged are merged on their own.
     """
-    raw = Extracts.in_folder(spark, data_dir)
+    store, raw, hot = _receive_history(spark, data_dir, output_dir)
 
     def merge(store: TableStore, batch: Extracts) -> None:
-        merge_fact(store, batch[_HISTORY], STAYS, hot_items(raw))
+        merge_fact(store, batch[_HISTORY], STAYS, hot)
 
-    options = {"batches_per_load": 1, "any_order": [_HISTORY]}
-    store = consume_batches(raw, _HISTORY, output_dir, merge, **options)
+    take_in(store, raw, [_HISTORY], merge, batches_per_load=1, repair=in_any_order(merge))
     return store.read(fact_table(STAYS)).drop("history_id", "first_loaded_at", "next_start_ts")
 
 
@@ -51,10 +52,10 @@ def fact_change_feed(
     Consumers that apply the feed in order hold the same stays as the fact. After late files the
     feed is written anew from their batch on.
     """
-    raw = Extracts.in_folder(spark, data_dir)
+    store, raw, hot = _receive_history(spark, data_dir, output_dir)
 
     def merge(store: TableStore, batch: Extracts) -> None:
-        changes = cut_lineage(fact_changes(store, batch[_HISTORY], STAYS, hot_items(raw)))
+        changes = cut_lineage(fact_changes(store, batch[_HISTORY], STAYS, hot))
         apply_changes(store, changes, STAYS)
         visible = changes.where("NOT (old_end_ts <=> end_ts AND was_current <=> is_current)")
         feed = visible.select(
@@ -68,8 +69,7 @@ def fact_change_feed(
         )
         store.append(FACT_FEED, feed)
 
-    store = consume_batches(raw, _HISTORY, output_dir, merge, batches_per_load=1)
-    return store.read(FACT_FEED)
+    return take_in(store, raw, [_HISTORY], merge, batches_per_load=1).read(FACT_FEED)
 
 
 def fact_ordered_ids(
@@ -83,7 +83,7 @@ def fact_ordered_ids(
         store.append(STAY_NUMBERS, numbered)
 
     raw = Extracts.in_folder(spark, data_dir)
-    store = consume_batches(raw, _HISTORY, output_dir, number, any_order=[_HISTORY])
+    store = consume_batches(raw, _HISTORY, output_dir, number, repair=in_any_order(number))
     return store.read(STAY_NUMBERS)
 
 
@@ -133,3 +133,12 @@ def fact_event_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "assigned_to",
         "priority_id",
     )
+
+
+def _receive_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[TableStore, Received, HotKeys | None]:
+    """A job's store, its history and, in a first run, the hot items for all its merges."""
+    store = TableStore(spark, output_folder(spark, output_dir))
+    raw = receive(store, Extracts.in_folder(spark, data_dir), [_HISTORY])
+    return store, raw, None if store.consumed else hot_items(raw)

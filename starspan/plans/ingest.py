@@ -2,11 +2,12 @@
 
 from starspan.concurrency import run_together
 from starspan.operators.constraints import broken_rules
-from starspan.plans.consumption import consume_batches
+from starspan.plans.consumption import consume_batches, in_any_order
 from starspan.plans.extracts import Extracts
 from starspan.plans.rules import COLUMN_RULES
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore
+from starspan.sources.store import TableStore
 
 
 def raw_table(name: str) -> Table:
@@ -22,8 +23,8 @@ def misfit_table(name: str) -> Table:
 def ingest(landed: Extracts, name: str, output_dir: str | None = None) -> TableStore:
     """Append each new batch of a landed table. A batch that was ingested before adds nothing.
 
-    A row that does not fit is set aside whole; no value is ever cut to fit. A batch that gains
-    files later is written anew.
+    A row that does not fit is set aside whole; no value is ever cut to fit. Rows that land
+    later are added to their batch.
     """
     broken = broken_rules(COLUMN_RULES.get(name, ()))
 
@@ -31,8 +32,8 @@ def ingest(landed: Extracts, name: str, output_dir: str | None = None) -> TableS
         misfits = batches[name].withColumn("broken_rules", broken).dropna(subset="broken_rules")
         run_together(
             store.spark,
-            lambda: store.replace_parts(raw_table(name), batches[name].where(broken.isNull())),
-            lambda: store.replace_parts(misfit_table(name), misfits),
+            lambda: store.append(raw_table(name), batches[name].where(broken.isNull())),
+            lambda: store.append(misfit_table(name), misfits),
         )
 
-    return consume_batches(landed, name, output_dir, append, any_order=[name])
+    return consume_batches(landed, name, output_dir, append, repair=in_any_order(append))

@@ -1,20 +1,23 @@
 """Moving over from a warehouse that was loaded by the legacy rules.
 
 First reproduce its fact row for row, to show that the inputs agree. Then list where those rules go
-wrong, which accounts for every figure that changes with the timespan merge.
+wrong, which accounts for every figure that changes with the timespan merge. Then hand the star to
+`adoption.adopt_star`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.functions.calendar import UNKNOWN_KEY
 from starspan.functions.rows import first_label
-from starspan.operators.skew import HotKeys, lookup
+from starspan.operators.sieve import Sieve
+from starspan.operators.skew import HotKeys
 from starspan.operators.star import END_KEYS, START_KEYS, flag_current_as_text, with_date_time_keys
 from starspan.operators.three_step import ThreeStepSpec, merge_three_step
 from starspan.operators.timespan import build_spans
-from starspan.plans.dimension_load import load_dimensions
-from starspan.plans.dimensions import DIMENSIONS
+from starspan.plans.dimensions import DIMENSIONS, versions
 from starspan.plans.extracts import Extracts, in_batches
 from starspan.plans.fact_load import accepted_rows, link_rows
 from starspan.plans.fact_staging import (
@@ -22,12 +25,15 @@ from starspan.plans.fact_staging import (
     STAGED_ENTITY,
     SURROGATE_KEYS,
     consume_history,
+    receive_with_dimensions,
     staged_fact,
 )
 from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage, output_folder
-from starspan.sources.store import Table, TableStore
+from starspan.sources.store import TableStore
+from starspan.sources.tables import write_table
 
 LEGACY_RULES = ThreeStepSpec(
     identity=("staff_sk", "work_item_sk", *START_KEYS, "status_sk"),
@@ -36,7 +42,7 @@ LEGACY_RULES = ThreeStepSpec(
 )
 
 # No step changes a row's identity, though the rules may leave several rows with the same one.
-LEGACY_FACT = Table("legacy_fact", LEGACY_RULES.identity)
+LEGACY_FACT = Table("legacy_fact", LEGACY_RULES.identity, bucketed=True)
 
 
 def fact_merge_three_step(
@@ -44,7 +50,7 @@ def fact_merge_three_step(
 ) -> DataFrame:
     """Build the fact by the legacy rules, one batch at a time, to match a warehouse built so."""
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    return _legacy_fact(raw, load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions"), folder)
+    return _distinct_periods(*receive_with_dimensions(raw, folder), folder)
 
 
 def legacy_merge_drift(
@@ -56,10 +62,10 @@ def legacy_merge_drift(
     outside the calendar are all ``undated``, since the legacy keys cannot hold their date.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+    raw, dimensions = receive_with_dimensions(raw, folder)
     stay, end = [*ITEM_KEY, "status_id", *START_KEYS], F.struct(*END_KEYS)
     legacy = (
-        _legacy_fact(raw, dimensions, folder)
+        _distinct_periods(raw, dimensions, folder)
         .groupBy(*stay)
         .agg(
             F.count("*").alias("legacy_rows"),
@@ -94,7 +100,7 @@ def fact_flag_current(
     staging rejects take part in neither.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    dimensions = load_dimensions(raw, DIMENSIONS, f"{folder}/dimensions")
+    raw, dimensions = receive_with_dimensions(raw, folder)
     periods = [*STAGED_ENTITY, "status_id", *START_KEYS, *END_KEYS]
     return (
         staged_fact(raw, dimensions, f"{folder}/staged")
@@ -105,17 +111,37 @@ def fact_flag_current(
     )
 
 
-def _legacy_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
-    """All three steps match within one item version, so only a batch's versions are merged."""
+def write_legacy_star(raw: Extracts, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write the dimensions and the fact as the plain tables that a legacy warehouse exports."""
+    raw, store = receive_with_dimensions(raw, f"{folder}/merged")
+    fact = legacy_fact(raw, store, f"{folder}/merged")
+    fact = fact.select(*SURROGATE_KEYS, *START_KEYS, *END_KEYS, "is_current").distinct()
+    dimensions = {
+        load.spec.name: write_table(versions(store, load), f"{folder}/{load.table.name}")
+        for load in DIMENSIONS
+    }
+    return dimensions, write_table(fact, f"{folder}/fact")
+
+
+def legacy_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
+    """The stored fact of the legacy rules, after merging each new batch.
+
+    All three steps match within one item version, so only a batch's versions pass the scan.
+    """
     staged, version = staged_fact(raw, dimensions, f"{folder}/staged"), ["work_item_sk"]
     hot = HotKeys.of(staged, *version)
 
     def merge(store: TableStore, batch: Extracts) -> None:
-        source = staged.where(in_batches(batch.batches)).drop(BATCH)
-        if (stored := store.get(LEGACY_FACT)) is not None:
-            delivered = source.select(*version).distinct()
-            stored = cut_lineage(lookup(stored, delivered, version, "semi", hot=hot))
+        source, stored = staged.where(in_batches(batch.batches)).drop(BATCH), None
+        if LEGACY_FACT in store:
+            if not batch.inventory([HISTORY.source]):
+                return
+            delivered = partial(Sieve.of(source, version).keep, key=version)
+            stored = cut_lineage(store.read(LEGACY_FACT, narrow=delivered))
         store.upsert(LEGACY_FACT, merge_three_step(stored, source, LEGACY_RULES, hot))
 
-    store = consume_history(raw, f"{folder}/fact", merge, batches_per_load=1)
-    return store.read(LEGACY_FACT).drop(*SURROGATE_KEYS).distinct()
+    return consume_history(raw, f"{folder}/fact", merge, batches_per_load=1).read(LEGACY_FACT)
+
+
+def _distinct_periods(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
+    return legacy_fact(raw, dimensions, folder).drop(*SURROGATE_KEYS).distinct()

@@ -1,26 +1,53 @@
 """Deriving a first set of raw tables from operational ones, for a warehouse without extracts."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspan.concurrency import run_together
 from starspan.defaults import RUN_TIME
 from starspan.functions.clock import instant
 from starspan.functions.numbers import first_digit
 from starspan.functions.text import concat_present, fold, initials
 from starspan.operators.numbering import outer_percents, with_row_numbers
 from starspan.operators.skew import HotKeys, lookup
+from starspan.plans.dimensions import WORK_ITEM
 from starspan.plans.extracts import Extracts
-from starspan.sources.schemas import BATCH, SCHEMAS
-from starspan.sources.scratch import output_folder
-from starspan.sources.tables import conform, stack, write_table
+from starspan.plans.fact_staging import HISTORY, TO_LOCATION, TO_STAFF, TO_STATUS
+from starspan.plans.star_load import with_labels
+from starspan.plans.tracker import ITEM_KEY
+from starspan.plans.warehouse import FACT, run_load
+from starspan.sources.files import TemporaryFolder
+from starspan.sources.schemas import BATCH, RAW_KEYS, SCHEMAS
+from starspan.sources.scratch import output_folder, shared_folder
+from starspan.sources.store import TableStore
+from starspan.sources.tables import conform, literal_table, stack, union_all, write_table
 
 # The wording of a product's review item, and the product id from which reviews are more urgent.
 _REVIEW_DESCRIPTION = "Review manuals for: "
 _REVIEW_SUBJECT = "Manual Review"
 _FIRST_URGENT_PRODUCT = 50
 
+# The code lists with which a new warehouse starts: the column of each, and its values from id 1 on.
+_FIRST_CODES = {
+    "raw_status": (
+        "description",
+        ("Not Started", "In Progress", "Completed", "Paused", "Cancelled"),
+    ),
+    "raw_priority": ("description", ("Low", "Medium", "High")),
+    "raw_location": (
+        "office_name",
+        "Zurich Quebec Tokyo Sydney London Washington Malmo Copenhagen Oslo Frankfurt".split(),
+    ),
+}
+_FIRST_LABELS = {
+    TO_STAFF: ("staff_name", "role_name"),
+    TO_LOCATION: ("office_name",),
+    TO_STATUS: ("status_name",),
+}
+
 
 def number_codes(rows: DataFrame, column: str, id_column: str) -> DataFrame:
     """A code list of a column's values, numbered in order of their ``folded`` form.
@@ -120,6 +147,49 @@ def derive_initial_state(
     return _write_raw(history, output_folder(spark, output_dir), "raw_state_history", run_time)
 
 
+def bootstrap_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Derive all eight raw tables as one batch, load it, and account for every item.
+
+    An item is shown with its stay and that stay's labels, or with the reason why its history was
+    quarantined. If a derived table is empty the batch is not ready, and nothing loads.
+    """
+    store = TableStore(spark, output_folder(spark, output_dir))
+    if run_time not in store.consumed:
+        with TemporaryFolder(spark, shared_folder(spark), "derived") as landing:
+            _derive_batch(spark, data_dir, landing.path, run_time)
+            store = run_load(Extracts.in_folder(spark, landing.path), store.folder)
+
+    history = (*ITEM_KEY, "status_id", "location_id")
+    stays = store.read(FACT).select(*history, "start_ts", *(link.key for link in _FIRST_LABELS))
+    stays = with_labels(stays, store, _FIRST_LABELS)
+    fates = union_all([stays, store.read(HISTORY.quarantine).select(*history, "reason")])
+    items = store.read(WORK_ITEM.table).where(F.col("valid_from") == instant(run_time))
+    return fates.join(items, [*ITEM_KEY]).select(
+        *history, "priority", "target_date", *fates.drop(*history).columns
+    )
+
+
+def _derive_batch(spark: SparkSession, data_dir: str, landing: str, run_time: datetime) -> None:
+    def items_and_history() -> None:
+        derive_work_items(spark, data_dir, landing, run_time)
+        derive_initial_state(spark, landing, landing, run_time)
+
+    def code_list(table: str) -> None:
+        column, names = _FIRST_CODES[table]
+        schema = f"{RAW_KEYS[table]} bigint, {column} string"
+        _write_raw(literal_table(spark, enumerate(names, 1), schema), landing, table, run_time)
+
+    run_together(
+        spark,
+        items_and_history,
+        partial(derive_lookup, spark, data_dir, landing, run_time),
+        partial(derive_staff, spark, data_dir, landing, run_time),
+        *(partial(code_list, table) for table in _FIRST_CODES),
+    )
+
+
 def _write_raw(rows: DataFrame, folder: str, table: str, run_time: datetime) -> DataFrame:
     """Write the rows as one batch of a raw table, where a load can pick them up."""
     batch = conform(rows, SCHEMAS[table], {BATCH: instant(run_time)})

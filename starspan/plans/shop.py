@@ -12,7 +12,7 @@ from starspan.operators.skew import lookup
 from starspan.operators.star import Link
 from starspan.operators.timespan import TimespanSpec
 from starspan.operators.transactions import TransactionSpec
-from starspan.plans.dimension_load import DimensionLoad
+from starspan.plans.dimension_merge import DimensionLoad
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import FactLoad, Pointer
 from starspan.plans.star_load import Star, with_labels
@@ -65,7 +65,7 @@ VISITOR = DimensionLoad(
     ),
     source="customer",
     shape=shape_visitors,
-    also_reads=("nation", "events"),
+    also_reads={"nation": {"c_nationkey": "n_nationkey"}, "events": {"c_custkey": "user_id"}},
 )
 EVENT_TYPE = DimensionLoad(
     DimensionSpec("event_type", "event_type_sk", ("event_type",)),
@@ -115,7 +115,7 @@ SALES_STAR = Star(
         source="lineitem",
         links=(TO_BUYER, TO_PART, TO_SUPPLIER),
         shape=shape_sales,
-        also_reads=("orders",),
+        also_reads={"orders": {"l_orderkey": "o_orderkey"}},
         faults=lambda: {"order_unknown": F.isnull("has_order")},
     ),
 )

@@ -1,7 +1,8 @@
 """Staging: shaping raw extracts as the rows of their dimensions.
 
 Each transform takes the rows to shape and the extracts in which it looks things up. Lookups stay
-within a row's own batch and never add or drop a row.
+within a row's own batch and never add or drop a row. Other raw columns pass through unchanged, so
+a dimension gains one by declaring it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,9 @@ from starspan.operators.skew import lookup
 from starspan.plans.consumption import consume_batches
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_DATES
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore
+from starspan.sources.store import TableStore
 from starspan.sources.tables import conform
 
 STAGED_WORK_ITEMS = Table("stg_work_item")
@@ -24,22 +26,17 @@ _STAGED_WORK_ITEM = """
     source_work_item_id string, start_date date, target_date date, completed_date date, sla int,
     priority string, valid_from timestamp_ntz, valid_to timestamp_ntz, current_flag boolean
 """
-_STAGED_LOCATION = f"""
-    {BATCH} timestamp_ntz, location_id bigint, office_name string, city string, county string,
-    office_postcode string
-"""
+# The columns that the staging jobs show.
+_ITEM_COLUMNS = (BATCH, "work_item_id", *ITEM_DATES, "sla", "priority")
+_PERSON = ("staff_id", "staff_name", "role_name", "image_url", "start_date", "end_date")
+_STAFF_COLUMNS = (BATCH, *_PERSON, "manager_id", "current_flag")
 
 
 def shape_work_items(items: DataFrame, raw: Extracts) -> DataFrame:
     """Cut an item's times to dates and spell out its priority."""
     priorities = _code_names(raw["raw_priority"], "priority_id", "description", "priority")
-    return lookup(items, priorities, ["priority_id", BATCH]).select(
-        BATCH,
-        "work_item_id",
-        *(F.to_date(name).alias(name) for name in ITEM_DATES),
-        "sla",
-        "priority",
-    )
+    dates = {name: F.to_date(name) for name in ITEM_DATES}
+    return lookup(items, priorities, ["priority_id", BATCH]).withColumns(dates)
 
 
 def shape_staff(staff: DataFrame, raw: Extracts) -> DataFrame:
@@ -48,16 +45,14 @@ def shape_staff(staff: DataFrame, raw: Extracts) -> DataFrame:
     Placeholder entries, whose names have no Latin letter, are dropped.
     """
     roles = _code_names(raw["raw_staff_role"], "role_id", "role_name", "role_name")
-    return lookup(staff.where(has_latin_letter(staff_name())), roles, ["role_id", BATCH]).select(
-        BATCH,
-        "staff_id",
-        staff_name().alias("staff_name"),
-        "role_name",
-        "image_url",
-        F.to_date("start_date").alias("start_date"),
-        F.to_date("end_date").alias("end_date"),
-        "manager_id",
-        (F.coalesce("end_date", instant(UNKNOWN_DAY)) > F.col(BATCH)).alias("current_flag"),
+    named = lookup(staff.where(has_latin_letter(staff_name())), roles, ["role_id", BATCH])
+    return named.withColumns(
+        {
+            "staff_name": staff_name(),
+            "start_date": F.to_date("start_date"),
+            "end_date": F.to_date("end_date"),
+            "current_flag": F.coalesce("end_date", instant(UNKNOWN_DAY)) > F.col(BATCH),
+        }
     )
 
 
@@ -68,16 +63,15 @@ def shape_employees(staff: DataFrame, raw: Extracts) -> DataFrame:
 
 
 def shape_locations(locations: DataFrame, raw: Extracts) -> DataFrame:
-    """Keep an office's name and city. The source has no county or postcode, so they stay null."""
-    return conform(locations, _STAGED_LOCATION)
+    """Give offices a county and a postcode, which stay null as long as the source has none."""
+    absent = (name for name in ("county", "office_postcode") if name not in locations.columns)
+    return locations.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
 def shape_statuses(statuses: DataFrame, raw: Extracts) -> DataFrame:
     """Use a status's description as its name too."""
     text = F.col("description")
-    return statuses.select(
-        BATCH, "status_id", text.alias("status_name"), text.alias("status_description")
-    )
+    return statuses.withColumns({"status_name": text, "status_description": text})
 
 
 def staff_name() -> Column:
@@ -93,19 +87,19 @@ def staff_faults() -> dict[str, Column]:
 def stage_work_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every raw work item as its dimension would receive it."""
     raw = Extracts.in_folder(spark, data_dir)
-    return shape_work_items(raw["raw_work_item"], raw)
+    return shape_work_items(raw["raw_work_item"], raw).select(*_ITEM_COLUMNS)
 
 
 def stage_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every raw manager as the manager dimension would receive them."""
     raw = Extracts.in_folder(spark, data_dir)
-    return shape_staff(raw["raw_manager"], raw)
+    return shape_staff(raw["raw_manager"], raw).select(*_STAFF_COLUMNS)
 
 
 def stage_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every raw employee who holds work as the employee dimension would receive them."""
     raw = Extracts.in_folder(spark, data_dir)
-    return shape_employees(raw["raw_employee"], raw)
+    return shape_employees(raw["raw_employee"], raw).select(*_STAFF_COLUMNS)
 
 
 def truncate_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,25 @@ from starspan.functions.calendar import FIRST_DAY
 from starspan.functions.clock import instant
 from starspan.operators.calendars import date_dimension, time_dimension
 from starspan.operators.constraints import dense_keys_hold, key_violations
+from starspan.operators.sieve import Sieve
 from starspan.operators.skew import HotKeys, lookup
-from starspan.operators.star import END_KEYS, START_KEYS, Link
+from starspan.operators.star import END_KEYS, START_KEYS, Link, with_date_time_keys
 from starspan.operators.timespan import TimespanSpec
 from starspan.plans.consumption import take_in
-from starspan.plans.dimension_load import DimensionLoad, dimension_table, merge_dimensions
+from starspan.plans.dimension_merge import (
+    DimensionLoad,
+    dimension_table,
+    follow_declarations,
+    merge_dimensions,
+)
 from starspan.plans.extracts import Extracts
-from starspan.plans.fact_load import FactLoad, load_fact
+from starspan.plans.fact_load import FactLoad, fact_growth, load_fact
+from starspan.plans.ledger import Received, receive
+from starspan.plans.repair import LateRows
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore
+from starspan.sources.scratch import staging_area
+from starspan.sources.store import TableStore
 from starspan.sources.tables import literal_table, stack, union_all
 
 DIM_DATE = Table("dim_date")
@@ -34,6 +45,7 @@ _LOG_ENTRY = f"{BATCH} timestamp_ntz, run_no int, raw_rows bigint, fact_rows big
 _VIOLATIONS_SHOWN = 10
 
 StepListener = Callable[[str, Sequence[datetime]], None]
+ChangeListener = Callable[[Mapping[Table, DataFrame]], None]
 
 _log = logging.getLogger(__name__)
 
@@ -57,19 +69,27 @@ class Star:
     fact: FactLoad | None = None
 
     def __post_init__(self):
-        specs = {load.spec for load in self.dimensions}
+        names = {load.spec.name for load in self.dimensions}
         for load in filter(None, (*self.dimensions, self.fact)):
-            if not _can_load(load, self.tables, specs):
+            if not _can_load(load, self.tables, names):
                 raise ValueError(f"the star lacks a table or dimension that {load.source} needs")
 
     def within(self, tables: Collection[str]) -> "Star":
         """The star that waits for the given tables and holds whatever can be made from them."""
-        dimensions, specs = self.dimensions, None
-        while specs != (specs := {load.spec for load in dimensions}):
-            dimensions = tuple(load for load in dimensions if _can_load(load, tables, specs))
-        has_fact = self.fact and _can_load(self.fact, tables, specs)
+        dimensions, names = self.dimensions, None
+        while names != (names := {load.spec.name for load in dimensions}):
+            dimensions = tuple(load for load in dimensions if _can_load(load, tables, names))
+        has_fact = self.fact and _can_load(self.fact, tables, names)
         return Star(tuple(sorted(tables)), dimensions, self.fact if has_fact else None)
 
+    def with_columns(self, dimension: str, **roles: Sequence[str]) -> "Star":
+        """Declare more ``versioned``, ``overwritten`` or ``untracked`` columns for a dimension."""
+        loads = {load.spec.name: load for load in self.dimensions}
+        spec = loads[dimension].spec
+        columns = {role: (*getattr(spec, role), *added) for role, added in roles.items()}
+        loads[dimension] = replace(loads[dimension], spec=replace(spec, **columns))
+        return replace(self, dimensions=tuple(loads.values()))
+
 
 def log_step(step: str, batches: Sequence[datetime]) -> None:
     """Report the progress of a load to the Python logger."""
@@ -83,84 +103,155 @@ def load_star(
     *,
     batches_per_load: int | None = None,
     run_no: int | None = None,
+    replay: bool = False,
     on_step: StepListener = log_step,
+    on_change: ChangeListener | None = None,
 ) -> TableStore:
     """Load and publish whatever has landed of the star's ready batches, oldest first.
 
     Batches that lack a table wait and block nothing. Late batches and late files leave the star as
-    if they had come on time; a version or span that remains keeps its number. If a batch fails, the
-    ones before it are published, the error is raised, and the next run starts from there. See
-    `consumption.take_in`.
+    if they had come on time. They correct only what they bear on, and a version or span that
+    remains keeps its number. If a batch fails, the ones before it are published, the error is
+    raised, and the next run starts from there. Columns that a dimension's declaration has gained
+    are added first. See `consumption.take_in`, `repair` and `follow_declarations`.
 
     Args:
         batches_per_load: How many batches are merged and published together. By default all pending
             ones are, which is fastest. The result is the same.
         run_no: The run's number in the load log; by default one more than the greatest there.
+        replay: Whether late rows have all batches loaded again from theirs on. They always do for
+            a fact that retries its rejects.
         on_step: Called with the batches before each step: ``dimensions``, ``fact``, ``checks`` and
             ``log``.
+        on_change: Called with the changed rows of each table, before they are published.
     """
+    raw = receive(store, raw, star.tables)
+    follow_declarations(store, raw, star.dimensions)
     runs = {entry[BATCH]: entry.run_no for entry in _log_entries(store)}
     run_no = run_no or max(runs.values(), default=0) + 1
 
-    def load(store: TableStore, raw: Extracts) -> None:
-        sizes = {entry[BATCH]: entry.fact_rows for entry in _log_entries(store)}
-        on_step("dimensions", raw.batches)
-        changed = _merge_all_dimensions(store, raw.only(set(raw.batches) - sizes.keys()), star)
-        on_step("fact", raw.batches)
-        growth = Counter()
-        if star.fact:
-            changed[star.fact.table], growth = load_fact(store, raw, star.fact)
-        on_step("checks", raw.batches)
-        check_keys(store, star, changed)
-        on_step("log", raw.batches)
-        _write_log(store, dict.fromkeys(store.batches, run_no) | runs, sizes, growth)
-
-    # Late rows that only the fact reads change nothing else, and its merge takes them in any order.
-    read = {name for own in star.dimensions for name in (own.source, *own.also_reads)}
-    any_order = {star.fact.source} - read if star.fact and not star.fact.retry else ()
-    options = {"batches_per_load": batches_per_load, "any_order": any_order}
-    return take_in(store, raw, star.tables, load, wait_for_all=True, **options)
-
-
-def check_keys(store: TableStore, star: Star, changed: Mapping[Table, DataFrame]) -> None:
+    def run(batches: Sequence[datetime], dimensions: Callable, fact: Callable) -> None:
+        on_step("dimensions", batches)
+        changed = dimensions(star.dimensions)
+        on_step("fact", batches)
+        changed |= fact(star.fact) if star.fact else {}
+        on_step("checks", batches)
+        spans = changed.get(star.fact and star.fact.table)
+        grow = Counter if spans is None else partial(fact_growth, spans)
+        _, growth = run_together(store.spark, partial(check_keys, store, star, changed), grow)
+        on_step("log", batches)
+        write_log(store, dict.fromkeys(store.batches, run_no) | runs, growth)
+        if on_change:
+            on_change(changed)
+
+    def load(_: TableStore, raw: Received) -> None:
+        def dimensions(loads: Sequence[DimensionLoad]) -> dict[Table, DataFrame]:
+            merge = partial(merge_dimensions, store, raw, loads)
+            return run_together(store.spark, merge, partial(write_calendars, store, star))[0]
+
+        run(raw.batches, dimensions, lambda fact: {fact.table: load_fact(store, raw, fact)})
+
+    def repair(_: TableStore, raw: Received, late: Received) -> None:
+        with staging_area(store.spark) as stage:
+            rows = LateRows(store, raw, late, stage)
+            run(late.batches, rows.repair_dimensions, rows.repair_fact)
+
+    return take_in(
+        store,
+        raw,
+        star.tables,
+        load,
+        wait_for_all=True,
+        batches_per_load=batches_per_load,
+        repair=None if replay or (star.fact and star.fact.retry) else repair,
+        after=adopted_at(store),
+    )
+
+
+def adopted_at(store: TableStore) -> datetime:
+    """The time up to which a star was built elsewhere; the earliest of all if it never was."""
+    return datetime.fromisoformat(store.notes.get("adopted_at", datetime.min.isoformat()))
+
+
+def tables_of(star: Star) -> list[Table]:
+    """What a load of the star publishes."""
+    loads = [*filter(None, (star.fact, *star.dimensions))]
+    calendars = dict.fromkeys(_calendar_roles(star).values())
+    return [*(own.table for own in loads), *calendars, *(own.quarantine for own in loads), LOAD_LOG]
+
+
+def check_keys(
+    store: TableStore,
+    star: Star,
+    changed: Mapping[Table, DataFrame],
+    other_fact: DataFrame | None = None,
+) -> None:
     """Raise `IntegrityError` unless the given rows of the star's tables fit in with the rest.
 
     Their keys must be unique, their members must not have two open versions, and their foreign keys
-    must match. The stored fact is not read, and of the dimensions only the keys.
+    must match. Nothing may point to those whose ``merge_action`` is ``DELETE``. Only for that is
+    the stored fact read, and of the dimensions only the keys are.
+
+    Args:
+        other_fact: Fact rows from elsewhere, of which just the foreign keys are checked.
     """
     fact, loads = star.fact, [load for load in star.dimensions if load.table in changed]
+    held = {table: _without_deleted(rows) for table, rows in changed.items()}
     keys = {load.table: load.spec.surrogate_key for load in star.dimensions}
     checks = [_open_version_violations(store, loads, changed)] if loads else []
     pointers = [
-        _pointers(changed[load.table], {keys[load.table]: load.table} | _targets(load.links))
+        _pointers(held[load.table], {keys[load.table]: load.table} | _targets(load.links))
         for load in loads
     ]
-    if fact and fact.table in changed:
-        rows, roles = changed[fact.table], _calendar_roles(star)
+    pointers += _pointers_to_deleted(store, star, changed)
+    if fact and (rows := held.get(fact.table, other_fact)) is not None:
+        roles = _calendar_roles(star)
         keys |= {table: _CALENDAR_KEYS[table] for table in roles.values()}
+        rows = rows if roles.keys() <= set(rows.columns) else with_date_time_keys(rows)
         pointers.append(_pointers(rows, _targets(fact.links) | roles))
-        checks.append(key_violations(stack("table", {"fact": rows.select(*fact.spec.grain)})))
+        if fact.table in held:
+            checks.append(key_violations(stack("table", {"fact": rows.select(*fact.spec.grain)})))
     if not checks:
         return
 
-    held = {table.name: store.read(table).select(key).toDF("key") for table, key in keys.items()}
-    held = stack("table", held)
+    known = {table.name: store.read(table).select(key).toDF("key") for table, key in keys.items()}
+    known = stack("table", known)
     examples, keys_hold = run_together(
-        store.spark, lambda: _examples(checks), lambda: dense_keys_hold(held, union_all(pointers))
+        store.spark, lambda: _examples(checks), lambda: dense_keys_hold(known, union_all(pointers))
     )
     if not keys_hold:
-        examples += _examples([key_violations(held, pointers)])
+        examples += _examples([key_violations(known, pointers)])
     if examples:
         raise IntegrityError("; ".join(examples))
 
 
+def write_calendars(store: TableStore, star: Star) -> None:
+    """Write the calendars that the fact points to, with offsets from the latest batch."""
+    as_of = store.batches[-1].date() if store.batches else FIRST_DAY
+    calendars, jobs = _calendar_roles(star).values(), []
+    if DIM_DATE in calendars:
+        jobs.append(lambda: store.replace(DIM_DATE, date_dimension(store.spark, as_of)))
+    if DIM_TIME in calendars and DIM_TIME not in store:
+        jobs.append(lambda: store.replace(DIM_TIME, time_dimension(store.spark)))
+    run_together(store.spark, *jobs)
+
+
+def write_log(store: TableStore, runs: Mapping[datetime, int], growth: Counter) -> None:
+    """Log each batch with the size of the fact right after it, from the sizes logged so far."""
+    sizes = {entry[BATCH]: entry.fact_rows for entry in _log_entries(store)}
+    entries, logged, grown = [], 0, 0
+    for batch in store.batches:
+        logged, grown = sizes.get(batch, logged), grown + growth[batch]
+        entries.append((batch, runs[batch], sum(store.consumed[batch].values()), logged + grown))
+    store.replace(LOAD_LOG, literal_table(store.spark, entries, _LOG_ENTRY).coalesce(1))
+
+
 def with_labels(
     rows: DataFrame, store: TableStore, labels: Mapping[Link, Sequence[str]]
 ) -> DataFrame:
     """Replace surrogate keys by columns, or SQL expressions, of the versions that they name."""
-    jobs = (lambda link=link: HotKeys.of(rows, link.key) for link in labels)
-    labelled = rows
-    for (link, columns), hot in zip(labels.items(), run_together(store.spark, *jobs)):
+    labelled, hot_keys = rows, HotKeys.of_each(rows, [[link.key] for link in labels])
+    for (link, columns), hot in zip(labels.items(), hot_keys):
         spec = link.dimension
         versions = store.read(dimension_table(spec))
         versions = versions.selectExpr(f"{spec.surrogate_key} AS {link.key}", *columns)
@@ -184,9 +275,9 @@ def table_sizes(store: TableStore, star: Star) -> DataFrame:
     return stack("table_name", sizes).withColumn("last_loaded_at", latest)
 
 
-def _can_load(load: DimensionLoad | FactLoad, tables: Collection[str], specs: set) -> bool:
+def _can_load(load: DimensionLoad | FactLoad, tables: Collection[str], names: set) -> bool:
     has_tables = {load.source, *load.also_reads}.issubset(tables)
-    return has_tables and all(link.dimension in specs for link in load.links)
+    return has_tables and all(link.dimension.name in names for link in load.links)
 
 
 def _calendar_roles(star: Star) -> dict[str, Table]:
@@ -227,30 +318,24 @@ def _open_version_violations(
     return key_violations(union_all(map(open_versions, loads)))
 
 
-def _merge_all_dimensions(store: TableStore, raw: Extracts, star: Star) -> dict[Table, DataFrame]:
-    """Merge the dimensions, and bring the calendar's offsets up to the latest batch."""
-    if not raw.batches and store.get(LOAD_LOG) is not None:
-        return {}
-    as_of = store.batches[-1].date() if store.batches else FIRST_DAY
-    calendars = _calendar_roles(star).values()
-    jobs = [lambda: merge_dimensions(store, raw, star.dimensions)]
-    if DIM_DATE in calendars:
-        jobs.append(lambda: store.replace(DIM_DATE, date_dimension(store.spark, as_of)))
-    if DIM_TIME in calendars and store.get(DIM_TIME) is None:
-        jobs.append(lambda: store.replace(DIM_TIME, time_dimension(store.spark)))
-    return run_together(store.spark, *jobs)[0]
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where("merge_action != 'DELETE'") if "merge_action" in rows.columns else rows
 
 
-def _log_entries(store: TableStore) -> list:
-    return [] if (log := store.get(LOAD_LOG)) is None else log.collect()
+def _pointers_to_deleted(
+    store: TableStore, star: Star, changed: Mapping[Table, DataFrame]
+) -> Iterator[DataFrame]:
+    """The foreign keys of the stored rows that may name a version which was taken away."""
+    for load in filter(None, (*star.dimensions, star.fact)):
+        for link in load.links:
+            parents = changed.get(dimension_table(link.dimension))
+            if parents is None or "merge_action" not in parents.columns:
+                continue
+            if not (gone := parents.where("merge_action = 'DELETE'")).isEmpty():
+                sieve = Sieve.of(gone, [link.dimension.surrogate_key])
+                rows = store.read(load.table, narrow=partial(sieve.keep, key=[link.key]))
+                yield _pointers(rows, _targets([link]))
 
 
-def _write_log(
-    store: TableStore, runs: dict[datetime, int], sizes: dict[datetime, int], growth: Counter
-) -> None:
-    """Log each batch with the size of the fact right after it, from the sizes logged so far."""
-    entries, logged, grown = [], 0, 0
-    for batch in store.batches:
-        logged, grown = sizes.get(batch, logged), grown + growth[batch]
-        entries.append((batch, runs[batch], sum(store.consumed[batch].values()), logged + grown))
-    store.replace(LOAD_LOG, literal_table(store.spark, entries, _LOG_ENTRY).coalesce(1))
+def _log_entries(store: TableStore) -> list:
+    return [] if (log := store.get(LOAD_LOG)) is None else log.collect()

@@ -1,24 +1,27 @@
 """One warehouse for each downstream system, loaded when the raw tables mapped to it have landed."""
 
 import re
+from collections.abc import Mapping
 from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
 from starspan.functions.text import fold
 from starspan.plans.extracts import Extracts
-from starspan.plans.star_load import Star, load_star, log_step, table_sizes
+from starspan.plans.ledger import receive
+from starspan.plans.star_load import Star, load_star, log_step
 from starspan.plans.warehouse import WORK_ITEM_STAR
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.scratch import output_folder
-from starspan.sources.store import Table, TableStore
-from starspan.sources.tables import literal_table, union_all
+from starspan.sources.store import TableStore
+from starspan.sources.tables import literal_table, stack, union_all
 
-SIZE_LOG = Table("size_log")
+GROWTH_LOG = Table("growth_log")
 
 _REPORT = f"""
     system_name string, table_name string, {BATCH} timestamp_ntz, row_count bigint,
@@ -33,6 +36,7 @@ def load_mapped_systems(
 
     A system holds the tables of the work-item star whose inputs ``system_table_map`` gives it. The
     result has the rows and open rows of each of them right after each batch that the system loaded.
+    All systems share one ledger, so a landed file is read once however many of them need it.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
     stars = {
@@ -41,6 +45,7 @@ def load_mapped_systems(
         if set(needed) <= set(RAW_TABLES)
     }
     holders = [name for name, star in stars.items() if star.dimensions]
+    raw = receive(TableStore(spark, folder), raw, [own for n in holders for own in stars[n].tables])
     loads = (partial(_load, raw, folder, name, stars[name]) for name in holders)
     return union_all([literal_table(spark, [], _REPORT), *run_together(spark, *loads)])
 
@@ -62,14 +67,37 @@ def system_folder(folder: str, system: str) -> str:
 
 
 def _load(raw: Extracts, folder: str, system: str, star: Star) -> DataFrame:
+    """Each batch logs what it adds. Late rows change that for later batches, which are replayed."""
     store = TableStore(raw.spark, system_folder(folder, system))
 
-    def note_sizes(step: str, batches: list) -> None:
-        log_step(f"{system} {step}", batches)
-        if step == "log":
-            sizes = table_sizes(store, star).withColumnRenamed("last_loaded_at", BATCH)
-            store.append(SIZE_LOG, sizes.dropna(subset=BATCH))
-
-    load_star(store, raw, star, batches_per_load=1, on_step=note_sizes)
+    def log_growth(changed: Mapping[Table, DataFrame]) -> None:
+        batch = instant(max(store.batches, default=None))
+        growth = {table.name: _growth(rows, batch) for table, rows in changed.items()}
+        store.append(GROWTH_LOG, stack("table_name", growth).withColumn(BATCH, batch).dropna())
+
+    load_star(
+        store,
+        raw,
+        star,
+        batches_per_load=1,
+        replay=True,
+        on_step=lambda step, batches: log_step(f"{system} {step}", batches),
+        on_change=log_growth,
+    )
+    so_far = Window.partitionBy("table_name").orderBy(BATCH)
+    sizes = {name: F.sum(name).over(so_far) for name in ("row_count", "open_rows")}
     is_last = F.col(BATCH) == instant(max(store.batches, default=None))
-    return store.read(SIZE_LOG).withColumns({"system_name": F.lit(system), "is_last": is_last})
+    labels = {"system_name": F.lit(system), "is_last": is_last}
+    return store.read(GROWTH_LOG).withColumns(sizes | labels)
+
+
+def _growth(changed: DataFrame, batch: Column) -> DataFrame:
+    """By how many rows and open rows one batch's changes grow a dimension or the fact."""
+    if "valid_from" in changed.columns:
+        added = opened = F.col("valid_from") == batch
+        closed = F.col("valid_to") == batch
+    else:
+        added, opened = F.col("merge_action") == "INSERT", F.isnull("end_ts")
+        closed = ~added & F.isnull("old_end_ts")
+    open_rows = F.count_if(opened) - F.count_if(closed)
+    return changed.agg(F.count_if(added).alias("row_count"), open_rows.alias("open_rows"))

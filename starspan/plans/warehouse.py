@@ -1,15 +1,16 @@
 """The work-item warehouse: five dimensions, two calendars and the fact of stays."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspan.functions.clock import round_to_second
+from starspan.functions.calendar import FIRST_DAY, UNKNOWN_DAY
+from starspan.functions.clock import instant, round_to_second
 from starspan.operators.skew import lookup
 from starspan.plans.dimensions import DIMENSIONS, WORK_ITEM
-from starspan.plans.extracts import Extracts
+from starspan.plans.extracts import Extracts, LandedFiles
 from starspan.plans.fact_staging import (
     HISTORY,
     SURROGATE_KEYS,
@@ -18,7 +19,8 @@ from starspan.plans.fact_staging import (
     TO_STAFF,
     TO_STATUS,
 )
-from starspan.plans.star_load import LOAD_LOG, Star, load_star, with_labels
+from starspan.plans.ledger import Received, ledger_of
+from starspan.plans.star_load import LOAD_LOG, Star, adopted_at, load_star, with_labels
 from starspan.plans.tracker import STAYS
 from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.scratch import output_folder
@@ -82,6 +84,12 @@ def ready_batches(raw: Extracts, star: Star = WORK_ITEM_STAR) -> list[datetime]:
     return [batch for batch, rows in landed.items() if len(rows) == len(star.tables)]
 
 
+def last_closed_day(store: TableStore) -> date:
+    """The last day of the calendar that had closed when the latest batch was extracted."""
+    latest = store.batches[-1].date() if store.batches else FIRST_DAY
+    return min(latest, UNKNOWN_DAY) - timedelta(days=1)
+
+
 def labelled_stays(
     store: TableStore, fact: DataFrame | None = None, labels: dict = STAY_LABELS
 ) -> DataFrame:
@@ -91,6 +99,17 @@ def labelled_stays(
     return with_labels(stays, store, labels)
 
 
+def stays_with_origin(store: TableStore) -> DataFrame:
+    """The stays with the start of each version that they point to, and whether each was adopted."""
+    was_adopted = (F.col("first_loaded_at") <= instant(adopted_at(store))).alias("was_adopted")
+    labels = {
+        link: (*ids, f"valid_from AS {link.valid_from}")
+        for link, *ids in ([TO_ITEM], [TO_STAFF, "staff_id"], [TO_LOCATION, "location_id"])
+    }
+    shown = (*STAYS.grain, "end_ts", "is_current", was_adopted, *(link.key for link in labels))
+    return with_labels(store.read(FACT).select(*shown), store, labels)
+
+
 def batch_status(raw: Extracts, store: TableStore) -> DataFrame:
     """Every landed batch, ``loaded`` or ``pending``, with what the load log says about it."""
     last = max(store.batches, default=None)
@@ -117,3 +136,29 @@ def batch_accounts(store: TableStore) -> DataFrame:
         per_batch = store.read(table).groupBy(F.col(batch).alias(BATCH)).agg(*map(F.expr, totals))
         accounts = accounts.join(per_batch, BATCH, "left")
     return accounts.fillna(0)
+
+
+def landing_accounts(landing: LandedFiles, store: TableStore) -> DataFrame:
+    """Every batch received, ``loaded`` or ``pending``, with its `batch_accounts` (0 while pending).
+
+    ``waiting_rows`` counts its rows that are in the landing area at this moment.
+    """
+    waiting = landing.within(landing.files(RAW_TABLES, RAW_TABLES).collect()).inventory()
+    batches = [
+        (own, "loaded" if own in store.consumed else "pending", sum(waiting.get(own, {}).values()))
+        for own in Received(ledger_of(store)).batches
+    ]
+    schema = f"{BATCH} timestamp_ntz, outcome string, waiting_rows bigint"
+    received = literal_table(store.spark, batches, schema)
+    return received.join(batch_accounts(store), BATCH, "left").fillna(0)
+
+
+def item_versions_in_use(store: TableStore) -> DataFrame:
+    """Every item version, in whatever columns it has by now, with its ``stay_count``."""
+    versions, validity = store.read(WORK_ITEM.table), ("valid_from", "valid_to", "current_flag")
+    linked = store.read(FACT).groupBy(TO_ITEM.key).count()
+    return versions.join(linked, TO_ITEM.key, "left").select(
+        *versions.drop(*validity, "opened_current").columns,
+        *validity,
+        F.coalesce("count", F.lit(0)).alias("stay_count"),
+    )

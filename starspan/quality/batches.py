@@ -1,15 +1,13 @@
-"""Checks of whole batches: whether they are complete, and how they differ from earlier ones."""
+"""Checks of whole batches: their totals, and how they differ from earlier ones."""
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starspan.functions.clock import instant
 from starspan.functions.rows import first_label
 from starspan.operators.skew import lookup
 from starspan.plans.extracts import Extracts
-from starspan.plans.systems import system_needs
 from starspan.plans.tracker import ITEM_KEY, hot_items
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage
@@ -18,25 +16,6 @@ from starspan.sources.tables import literal_table, union_all
 _POSTING = ("staff_id", "role_id", "location_id", "manager_id", "end_date")
 
 
-def source_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each downstream system and batch whether all tables that it needs have landed."""
-    raw = Extracts.in_folder(spark, data_dir)
-    batches = F.array(
-        *(F.struct(instant(batch), F.lit([*tables])) for batch, tables in raw.inventory().items())
-    ).cast(f"array<struct<{BATCH}: timestamp_ntz, landed: array<string>>>")
-    missing = F.sort_array(F.array_except("needed", "landed"))
-    is_ready = F.size(missing) == 0
-    needs = system_needs(raw).select("*", F.inline(batches))
-    return needs.select(
-        "system_name",
-        BATCH,
-        F.size("needed").alias("mapped_tables"),
-        (F.size("needed") - F.size(missing)).alias("filled_tables"),
-        is_ready.alias("is_ready"),
-        F.when(~is_ready, F.array_join(missing, ",")).alias("missing_tables"),
-    )
-
-
 def batch_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each history batch's totals, to tick off against the sender's, and its late records.
 

@@ -11,8 +11,9 @@ from starspan.plans.consumption import consume_batches
 from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import stays
 from starspan.reports.lifecycles import stay_length
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore
+from starspan.sources.store import TableStore
 from starspan.sources.tables import union_all
 
 ITEM_SKETCHES = Table("item_sketches")

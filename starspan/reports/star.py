@@ -1,30 +1,21 @@
 """Reports read from the published star rather than from raw extracts."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.defaults import LOOK_BACK_TO
-from starspan.functions.calendar import FIRST_DAY, UNKNOWN_DAY
-from starspan.functions.deadlines import days_over_sla, is_overdue
-from starspan.operators.periods import (
-    DailyAmount,
-    closing_days,
-    daily_totals,
-    in_force_at,
-    overnight,
-)
+from starspan.operators.periods import DailyAmount, daily_totals, in_force_at, overnight
 from starspan.operators.skew import lookup
 from starspan.plans.dimensions import STATUS, WORK_ITEM
 from starspan.plans.extracts import Extracts
+from starspan.plans.fact_load import spans_between
 from starspan.plans.star_load import DIM_DATE
 from starspan.plans.tracker import ITEM_KEY
-from starspan.plans.warehouse import FACT, labelled_stays, run_load
-from starspan.sources.files import Folder
+from starspan.plans.warehouse import FACT, labelled_stays, last_closed_day, run_load
 from starspan.sources.scratch import output_folder
 from starspan.sources.store import TableStore
-from starspan.sources.tables import write_table
 
 
 def warehouse_daily_report(
@@ -46,54 +37,13 @@ def warehouse_state_as_of(
     return stays_in_force(run_load(raw, output_folder(spark, output_dir)), moment)
 
 
-def warehouse_item_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Bring the warehouse up to date, and write its `item_daily` table in one folder per day.
-
-    Late rows and new deadlines change past days, so each version of the warehouse gets a table of
-    its own, ``item_daily/<version>-<attempt>``. One that is complete is not written again.
-    """
-    raw = Extracts.in_folder(spark, data_dir)
-    warehouse = run_load(raw, output_folder(spark, output_dir))
-    days, folder = item_daily(warehouse), f"{warehouse.folder}/item_daily"
-    prefix = f"{warehouse.version}-"
-    attempts = [name for name in Folder(spark, folder).names() if name.startswith(prefix)]
-    for path in (f"{folder}/{name}" for name in attempts):
-        if "_SUCCESS" in Folder(spark, path).names():
-            return spark.read.schema(days.schema).parquet(path).select(*days.columns)
-    return write_table(days, f"{folder}/{prefix}{len(attempts)}", "report_date")
-
-
-def item_daily(warehouse: TableStore) -> DataFrame:
-    """Each item at the close of each day: its stay, holder and office, and how overdue it was.
-
-    It runs to the same day as `daily_report`, and judges items by the same dates. Stays are
-    labelled before they are cut into days, so no join sees a row per day.
-    """
-    through = _last_closed_day(warehouse)
-    deadlines = warehouse.read(WORK_ITEM.table).where(F.isnull("valid_to"))
-    dates = ("target_date", "completed_date")
-    stays = labelled_stays(warehouse, overnight(warehouse.read(FACT), through))
-    stays = stays.join(deadlines.select(*ITEM_KEY, *dates), [*ITEM_KEY], "left")
-    judged_by = [F.col(name) for name in ("report_date", *dates)]
-    labels = ("status_name", "priority", "staff_id", "staff_name", "location_id", "office_name")
-    return (
-        closing_days(stays, through)
-        .where(F.col("report_date") >= FIRST_DAY)
-        .select(*ITEM_KEY, "report_date", "start_ts", "status_id", *labels, *dates)
-        .withColumn("is_overdue", is_overdue(*judged_by))
-        .withColumn("days_over_sla", days_over_sla(*judged_by))
-    )
-
-
 def daily_report(warehouse: TableStore) -> DataFrame:
     """Per day, office and status: the items at close of play, those overdue, and by how much.
 
     It runs to the last day that had closed when the latest batch was extracted. Items are judged
     by the dates of their open version.
     """
-    through = _last_closed_day(warehouse)
+    through = last_closed_day(warehouse)
     deadlines = warehouse.read(WORK_ITEM.table).where(F.isnull("valid_to"))
     stays = overnight(warehouse.read(FACT), through).join(deadlines, [*ITEM_KEY], "left")
 
@@ -122,11 +72,9 @@ def daily_report(warehouse: TableStore) -> DataFrame:
 
 
 def stays_in_force(warehouse: TableStore, moment: datetime) -> DataFrame:
-    """The stay that each item was in at an instant, with the dimension versions it points to."""
-    return labelled_stays(warehouse, in_force_at(warehouse.read(FACT), moment))
+    """The stay that each item was in at an instant, with the dimension versions it points to.
 
-
-def _last_closed_day(warehouse: TableStore) -> date:
-    """The last day of the calendar that had closed when the latest batch was extracted."""
-    latest = warehouse.batches[-1].date() if warehouse.batches else FIRST_DAY
-    return min(latest, UNKNOWN_DAY) - timedelta(days=1)
+    Only the files of stays that span the instant's month are read.
+    """
+    that_day = spans_between(warehouse, FACT, moment.date(), moment.date())
+    return labelled_stays(warehouse, in_force_at(that_day, moment))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+BUCKETS_SETTING = "spark.starspan.buckets"
+
 SETTINGS = {
     # Size shuffles, choose broadcasts and split skewed joins from measured sizes.
     "spark.sql.adaptive.enabled": "true",
@@ -33,3 +35,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets a new table gets: `BUCKETS_SETTING`, or one for four shuffle partitions."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or max(shuffle_partitions(spark) // 4, 1))

@@ -9,11 +9,14 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.spark, self.path = spark, str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._to_path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
@@ -45,14 +48,22 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named subfolder that lasts for one ``with`` block."""
+class OwnFolder(Folder):
+    """A new, uniquely named subfolder. Nothing is ever removed outside such a folder."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the folder's maker has written."""
+        self._file_system.delete(self._to_path(f"{self.path}/{name}"), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An `OwnFolder` that lasts for one ``with`` block."""
 
     def __enter__(self) -> "TemporaryFolder":
-        self._file_system.mkdirs(self._location)
         return self
 
     def __exit__(self, *error) -> None:

@@ -7,118 +7,86 @@ and never see the writes of a job that failed. Nothing is ever overwritten or de
 """
 
 import json
-import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import copy, deepcopy
-from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starspan.functions.rows import quoted
 from starspan.sources.files import Folder
-
-# A subfolder is named for its part, after one letter that says whether it holds corrections.
-_FOLDER = "table_part"
-_ADDED, _CORRECTED = "A", "C"
-_WRITE_NO = "_write_no"
+from starspan.sources.layout import ADDED, CORRECTED, REMOVED, SHELF, StoredTable, Table, part_of
 
 # For each batch, its number of rows in each source table that has any.
 BatchSizes = dict[datetime, dict[str, int]]
 
 
-@dataclass(frozen=True)
-class Table:
-    """How a table is laid out.
-
-    Attributes:
-        name: The table's name in its store.
-        key: The non-null columns by which a correction finds the rows that it replaces.
-        part_by: A SQL expression that divides the table into parts, which can be read on their own.
-            A key's value is never null and never changes.
-        numbered_by: A column of permanent numbers, whose greatest the store remembers.
-    """
-
-    name: str
-    key: tuple[str, ...] = ()
-    part_by: str | None = None
-    numbered_by: str | None = None
-
-    def part(self) -> Column:
-        """The name of the part in which a row lies."""
-        return F.expr(f"CAST({self.part_by or 0} AS STRING)")
-
-
-def month_of(column: str) -> str:
-    """A `Table.part_by` expression that gives each month of a timestamp column its own part."""
-    return f"trunc(CAST({column} AS DATE), 'month')"
-
-
-def id_range_of(column: str) -> str:
-    """A `Table.part_by` expression that keeps neighbouring ids together, in at most 256 parts."""
-    return f"pmod(shiftright({column}, 24), 256)"
-
-
 class TableStore:
-    """The tables last published in a folder, together with this object's unpublished writes.
+    """The tables published in a folder, by default the last, and this object's unpublished writes.
 
     A folder has one writer at a time, whose threads may write different tables at once.
 
     Attributes:
-        version: How often the folder has been published; 0 if never.
+        version: How often the folder had been published; 0 if never.
         consumed: The batches that the tables have taken in, with their sizes.
-        epoch: The last micro-batch of a stream that they have taken in; -1 if none.
-        superseded: After `rewind`, the store as it was before.
+        notes: Whatever else a job publishes with its tables, as JSON values.
+        superseded: After `return_to`, the store as it was before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
+        self.spark, self.folder = spark, str(folder).rstrip("/")
         self._published = Folder(spark, f"{self.folder}/_published")
-        latest = next(self._publications(), {})
-        self.version: int = latest.get("version", 0)
-        self.consumed: BatchSizes = latest.get("consumed", {})
-        self.epoch: int = latest.get("epoch", -1)
+        if version is None:
+            names = (name.partition(".")[0] for name in self._published.names())
+            version = max(map(int, filter(str.isdigit, names)), default=0)
+        state = json.loads(self._published.read_text(f"{version:010d}.json")) if version else {}
+        consumed = state.get("consumed", {})
+        self.version, self.notes = version, state.get("notes", {})
+        self.consumed: BatchSizes = {datetime.fromisoformat(own): consumed[own] for own in consumed}
         self.superseded: TableStore | None = None
-        self._tables: dict[str, dict] = latest.get("tables", {})
-        self._greatest: dict[str, int] = latest.get("greatest", {})
+        self._tables: dict[str, dict] = state.get("tables", {})
+        self._greatest: dict[str, int] = state.get("greatest", {})
 
     @property
     def batches(self) -> list[datetime]:
         """The consumed batches, oldest first."""
         return sorted(self.consumed)
 
-    def get(self, table: Table) -> DataFrame | None:
-        """The table's rows, or None if it has never been written."""
-        return self.read(table) if table.name in self._tables else None
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._tables
 
-    def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table that exists, or of some of its parts, with corrections applied."""
-        if table.name not in self._tables:
+    def __getitem__(self, table: Table) -> StoredTable:
+        if table not in self:
             raise KeyError(f"{self.folder} has no table {table.name}")
-        stored, key = (self._tables[table.name][name] for name in ("parts", "key"))
-        chosen = stored if parts is None else parts
-        paths = [path for part in chosen for path in stored.get(part, [])]
-        rows = self._scan(table, paths)
-        if corrections := [path for path in paths if f"/{_FOLDER}={_CORRECTED}" in path]:
-            same_key = (f"old.{name} = new.{name}" for name in map(quoted, key))
-            replaced = F.expr(" AND ".join([*same_key, f"old.{_WRITE_NO} < new.{_WRITE_NO}"]))
-            newer = self._scan(table, corrections).select(*key, _WRITE_NO)
-            rows = rows.alias("old").join(newer.alias("new"), replaced, "anti")
-        return rows.drop(_WRITE_NO)
+        return StoredTable(self.spark, f"{self.folder}/{table.name}", **self._tables[table.name])
+
+    def get(self, table: Table, **options) -> DataFrame | None:
+        """The table's rows, or None if it has never been written."""
+        return self.read(table, **options) if table in self else None
+
+    def read(
+        self,
+        table: Table,
+        parts: Iterable[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows of a table that exists, or of some of its parts. See `StoredTable.read`."""
+        return self[table].read(self[table].folders(parts), narrow)
+
+    def written_since(self, earlier: "TableStore", table: Table) -> DataFrame:
+        """The rows that only one of two versions stores. Every key that changed is among them."""
+        return self[table].scan({*earlier[table].folders()} ^ {*self[table].folders()})
 
     def create_views(self) -> None:
-        """Make each table available to ``spark.sql`` under its name."""
+        """Make each table available to this session's ``spark.sql`` under its name."""
         for name in self._tables:
             self.read(Table(name)).createOrReplaceTempView(name)
 
     def beside(self, table: Table, rows: DataFrame) -> DataFrame | None:
         """The stored rows of the parts in which the given rows would lie, if the table exists."""
-        if table.name not in self._tables:
+        if table not in self:
             return None
         parts = rows.select(table.part()).distinct().collect()
         return self.read(table, [part for (part,) in parts])
@@ -129,69 +97,59 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        written = self._write(table, rows)
-        self._tables[table.name]["parts"] = {}
-        return self._add(table, written)
+        return self.replace_parts(table, rows, [*self[table].parts] if table in self else [])
 
-    def replace_parts(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole content of the parts in which they lie; return them as stored."""
-        written = self._write(table, rows)
-        self._tables[table.name]["parts"] |= {part: [] for part in written.values()}
-        return self._add(table, written)
+    def replace_parts(self, table: Table, rows: DataFrame, parts: Iterable[str]) -> DataFrame:
+        """Make the rows the whole content of the given parts, and return them as stored."""
+        return self._write(table, rows, F.lit(ADDED), parts)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, and return them as stored."""
-        return self._add(table, self._write(table, rows))
+        return self._write(table, rows, F.lit(ADDED))
 
-    def upsert(self, table: Table, rows: DataFrame, is_new: str | None = None) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write just these rows, in place of any with the same key, and return them as stored.
 
-        Args:
-            is_new: An extra column that marks rows whose key is known to be absent. Readers need
-                not look for what those replace. Rows with a new number are recognised anyway.
+        An extra column ``merge_action`` may say that a key is to go (``DELETE``), or that it is
+        known to be absent (``INSERT``), so that readers need not look for what it replaces. Rows
+        with a new number are recognised anyway.
         """
-        corrects = F.lit(bool(self._tables.get(table.name, {}).get("parts")))
-        if is_new:
-            return self._add(table, self._write(table, rows, corrects & ~F.col(is_new), is_new))
+        corrects = F.lit(table in self and bool(self[table].folders()))
+        if "merge_action" in rows.columns:
+            corrects &= F.col("merge_action") != "INSERT"
+            kind = F.when(F.col("merge_action") == "DELETE", REMOVED).when(corrects, CORRECTED)
+            return self._write(table, rows, kind.otherwise(ADDED), extra=["merge_action"])
         if table.numbered_by:
             corrects &= F.col(table.numbered_by) <= self.greatest_number(table)
-        return self._add(table, self._write(table, rows, corrects))
+        return self._write(table, rows, F.when(corrects, CORRECTED).otherwise(ADDED))
 
     def compact(self, least_writes: int = 2) -> None:
-        """Fold corrections in: rewrite each part that is spread over at least this many folders."""
-        for name, stored in self._tables.items():
-            table = Table(name, tuple(stored["key"]), stored["part_by"])
-            if parts := [part for part, own in stored["parts"].items() if len(own) >= least_writes]:
-                self.replace_parts(table, self.read(table, parts))
+        """Fold corrections in: rewrite each part that at least this many writes have added to."""
+        for name in [*self._tables]:
+            stored = self[Table(name)]
+            if parts := [part for part in stored.parts if stored.writes_to(part) >= least_writes]:
+                self.replace_parts(stored.table, self.read(stored.table, parts), parts)
 
-    def rewind(self, sizes: Mapping[datetime, Mapping[str, int]]) -> None:
-        """Return to the latest published tables that had consumed just the oldest of these batches.
-
-        Readers notice nothing until the next `publish`, and no number is given out a second time.
-        """
-        self.superseded, oldest_first = copy(self), sorted(sizes.items())
-        self.consumed, self._tables = {}, {}
-        for state in self._publications():
-            if sorted(state["consumed"].items()) == oldest_first[: len(state["consumed"])]:
-                self.consumed, self._tables = state["consumed"], state["tables"]
-                return
+    def return_to(self, earlier: "TableStore") -> None:
+        """Go on from an earlier version's tables. No number is given out a second time."""
+        self.superseded = copy(self)
+        self.consumed, self._tables = earlier.consumed, earlier._tables
 
     @contextmanager
     def all_or_nothing(self) -> Iterator[None]:
-        """Forget what a ``with`` block wrote and consumed if it fails."""
-        before = deepcopy((self.consumed, self._tables, self._greatest))
+        """Forget what a ``with`` block wrote, noted and consumed if it fails."""
+        before = deepcopy((self.consumed, self.notes, self._tables, self._greatest))
         try:
             yield
         except Exception:
-            self.consumed, self._tables, self._greatest = before
+            self.consumed, self.notes, self._tables, self._greatest = before
             raise
 
     def publish(self) -> None:
         """Show readers all writes so far, in one step."""
         state = {
-            "version": self.version + 1,
             "consumed": {batch.isoformat(): sizes for batch, sizes in self.consumed.items()},
-            "epoch": self.epoch,
+            "notes": self.notes,
             "tables": self._tables,
             "greatest": self._greatest,
         }
@@ -200,53 +158,28 @@ class TableStore:
         self.superseded = None
 
     def live_paths(self) -> list[str]:
-        """The folders that readers use. The others only serve `rewind`."""
-        parts = (paths for table in self._tables.values() for paths in table["parts"].values())
-        return sorted(f"{self.folder}/{path}" for paths in parts for path in paths)
-
-    def _publications(self) -> Iterator[dict]:
-        """The published states, newest first."""
-        for name in sorted(self._published.names(), reverse=True):
-            if name.endswith(".json"):
-                state = json.loads(self._published.read_text(name))
-                batches = map(datetime.fromisoformat, state["consumed"])
-                yield state | {"consumed": dict(zip(batches, state["consumed"].values()))}
+        """The folders that readers use."""
+        tables = [self[Table(name)] for name in self._tables]
+        return sorted(f"{stored.path}/{own}" for stored in tables for own in stored.folders())
 
     def _write(
-        self, table: Table, rows: DataFrame, corrects: Column | bool = False, *extra: str
-    ) -> dict[str, str]:
-        """Write the rows, less any extra columns, to a new subfolder. Return each path's part."""
-        letter = F.when(F.lit(corrects), _CORRECTED).otherwise(_ADDED)
-        placed = rows.withColumn(_FOLDER, F.concat(letter, table.part())).drop(*extra)
-        schema = StructType(placed.schema.fields[:-1])
-        layout = {"schema": schema.jsonValue(), "key": table.key, "part_by": table.part_by}
-        stored = self._tables.get(table.name) or layout | {"writes": 0, "parts": {}}
-        expected = StructType.fromJson(stored["schema"])
-        if differing := {f.simpleString() for f in expected} ^ {f.simpleString() for f in schema}:
-            raise ValueError(f"{table.name} and its new rows differ in {sorted(differing)}")
-
-        subfolder = f"{table.name}/{uuid.uuid4().hex}"
-        target = Folder(self.spark, f"{self.folder}/{subfolder}")
-        placed = placed.hint("rebalance", _FOLDER) if table.part_by else placed
-        numbered = placed.withColumn(_WRITE_NO, F.lit(stored["writes"] + 1))
-        numbered.write.partitionBy(_FOLDER).parquet(target.path)
-        stored["writes"] += 1
-        self._tables[table.name] = stored
-        return {
-            f"{subfolder}/{name}": unquote(name.removeprefix(f"{_FOLDER}=")[1:])
-            for name in target.names()
-            if name.startswith(f"{_FOLDER}=")
-        }
-
-    def _add(self, table: Table, written: dict[str, str]) -> DataFrame:
-        for path, part in written.items():
-            self._tables[table.name]["parts"].setdefault(part, []).append(path)
-        rows = self._scan(table, written).drop(_WRITE_NO)
-        if table.numbered_by and written:
-            (greatest,) = rows.agg(F.max(table.numbered_by)).first()
-            self._greatest[table.name] = max(greatest, self.greatest_number(table))
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: Column,
+        emptied: Iterable[str] = (),
+        extra: Iterable[str] = (),
+    ) -> DataFrame:
+        schema = StructType([own for own in rows.schema if own.name not in (SHELF, *extra)])
+        empty = StoredTable.empty(self.spark, f"{self.folder}/{table.name}", table, schema)
+        stored = (self[table] if table in self else empty).ready_for(schema)
+        written = stored.write(rows, kind)
+        stored.parts.update((part, []) for part in emptied)
+        for folder in written:
+            stored.parts.setdefault(part_of(folder), []).append(folder)
+        self._tables[table.name] = stored.description()
+        rows = stored.scan(written, kinds=(ADDED, CORRECTED))
+        if (number := table.numbered_by) and written:
+            for (greatest,) in rows.select(number).orderBy(F.desc(number)).head(1):
+                self._greatest[table.name] = max(greatest, self.greatest_number(table))
         return rows
-
-    def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table.name]["schema"]).add(_WRITE_NO, "integer")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in paths))

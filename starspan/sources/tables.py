@@ -14,17 +14,28 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that its declaration names."""
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str | list[str], schema: str, root: str | None = None
+) -> DataFrame:
     """Read Parquet with a declared schema.
 
     Spark would read an absent column as nulls, which a merge takes for a change to every row, so
     that raises `MissingColumnsError` instead.
+
+    Args:
+        root: For a list of files, the folder below which their paths may hold column values.
     """
-    rows = spark.read.schema(schema).parquet(path)
-    found = {name.lower() for name in spark.read.parquet(path).columns}
-    if missing := [name for name in rows.columns if name.lower() not in found]:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows
+    options = {"basePath": root} if root else {}
+    rows = spark.read.load(path, "parquet", schema, **options)
+    declared = StructType.fromDDL(schema).names
+    _require(spark.read.load(path, "parquet", **options), declared, root or path)
+    return rows if rows.columns == declared else rows.select(*declared)
+
+
+def as_declared(rows: DataFrame, schema: str, name: str) -> DataFrame:
+    """Just the declared columns of a named table, in their declared types. None may be absent."""
+    _require(rows, StructType.fromDDL(schema).names, name)
+    return rows.to(StructType.fromDDL(schema))
 
 
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -78,3 +89,9 @@ def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all tables, with each table's name in a new first column."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def _require(rows: DataFrame, columns: Iterable[str], name: str) -> None:
+    found = {column.lower() for column in rows.columns}
+    if missing := [column for column in columns if column.lower() not in found]:
+        raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")

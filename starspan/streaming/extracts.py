@@ -15,11 +15,12 @@ from starspan.concurrency import run_together
 from starspan.functions.rows import fingerprint
 from starspan.operators.screening import snapshots
 from starspan.operators.skew import HotKeys, lookup
-from starspan.plans.dimension_load import DimensionLoad, merge_dimensions
+from starspan.plans.dimension_merge import DimensionLoad, merge_dimensions
 from starspan.plans.extracts import Extracts, in_batches
 from starspan.plans.tracker import ITEM_KEY
+from starspan.sources.layout import Table, month_of
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore, month_of
+from starspan.sources.store import TableStore
 from starspan.sources.tables import union_all
 from starspan.streaming.upkeep import append_unseen, keep_up
 

@@ -10,8 +10,9 @@ from starspan.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, floor
 from starspan.operators.timespan import TimespanSpec
 from starspan.plans.fact_load import merge_fact
 from starspan.plans.tracker import ITEM_KEY, STAYS
+from starspan.sources.layout import Table, id_range_of, month_of
 from starspan.sources.schemas import BATCH
-from starspan.sources.store import Table, TableStore, id_range_of, month_of
+from starspan.sources.store import TableStore
 from starspan.sources.tables import union_all
 from starspan.streaming.upkeep import append_unseen, keep_up
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starspan.operators.updates import unknown_rows
-from starspan.sources.store import Table, TableStore
+from starspan.sources.layout import Table
+from starspan.sources.store import TableStore
 
 # A stream is its store's only writer, so it compacts a part itself after this many writes.
 _WRITES_PER_PART = 64
@@ -31,9 +32,9 @@ def keep_up(
 
     def apply_once(rows: DataFrame, epoch: int) -> None:
         store = TableStore(rows.sparkSession, folder)
-        if epoch < store.epoch:
+        if epoch < (applied := store.notes.get("epoch", -1)):
             raise RuntimeError(f"{folder} is ahead of its stream, whose saved progress was lost")
-        if epoch == store.epoch:
+        if epoch == applied:
             # Stateful steps upstream save their state only when their output is read.
             rows.write.format("noop").mode("append").save()
             return
@@ -42,7 +43,7 @@ def keep_up(
         finally:
             rows.unpersist()
         store.compact(_WRITES_PER_PART)
-        store.epoch = epoch
+        store.notes["epoch"] = epoch
         store.publish()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)

@@ -1,22 +1,13 @@
 """Loading the whole warehouse from a landing area that is read as a stream."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starspan.plans.extracts import FILE, Delivery, Extracts, count_deliveries
-from starspan.plans.star_load import Star, load_star
-from starspan.plans.warehouse import WORK_ITEM_STAR
-from starspan.sources.schemas import BATCH, SCHEMAS
-from starspan.sources.store import Table, TableStore
+from starspan.plans.extracts import LandedFiles, file_of_row
+from starspan.plans.star_load import Star
+from starspan.plans.warehouse import WORK_ITEM_STAR, run_load
+from starspan.sources.schemas import SCHEMAS
 from starspan.sources.tables import stack, stream_table
-from starspan.streaming.upkeep import keep_up
-
-# One row for each file and batch that the stream has brought.
-DELIVERIES = Table("deliveries")
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
@@ -29,31 +20,18 @@ def keep_warehouse(
 ) -> DataStreamWriter:
     """Keep the warehouse that `load_star` would build from the same landing area.
 
-    A batch's files may land in any order, late, or twice. The stream only lists what has arrived,
-    in ``<folder>/_arrivals``; the rows stay in the landing area until their batch is complete.
+    Each micro-batch is one run of that load over the files that it brings. The warehouse's ledger
+    recognises a micro-batch that Spark repeats after a crash, so streams and single runs may take
+    turns on one folder. A batch's tables may land in any order, and late. A redelivery is known
+    in any split, provided that one micro-batch brings all its files: move their folder in whole.
     """
 
-    def load(arrivals: TableStore, rows: DataFrame) -> None:
-        arrivals.append(DELIVERIES, count_deliveries(rows))
-        load_star(TableStore(arrivals.spark, folder), _Arrived(arrivals.read(DELIVERIES)), star)
+    def load(files: DataFrame, _: int) -> None:
+        arrived = LandedFiles(files.sparkSession, landing_dir, listing=files.distinct())
+        run_load(arrived, folder, star)
 
     streams = {
-        name: landed_stream(spark, landing_dir, name).select(BATCH, F.col(FILE).alias("file"))
-        for name in star.tables
+        name: landed_stream(spark, landing_dir, name).select(*file_of_row()) for name in star.tables
     }
-    return keep_up(stack("table", streams), f"{folder}/_arrivals", load, reads_once=True)
-
-
-class _Arrived(Extracts):
-    """Just the files that a list of deliveries names."""
-
-    def __init__(self, listed: DataFrame):
-        super().__init__(listed.sparkSession, self._open, from_files=True)
-        self._listed = [*map(Delivery._make, listed.collect())]
-
-    def deliveries(self, tables: Sequence[str]) -> list[Delivery]:
-        return [delivery for delivery in self._listed if delivery.table in tables]
-
-    def _open(self, name: str) -> DataFrame:
-        files = {unquote(delivery.file) for delivery in self.deliveries([name])}
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*sorted(files))
+    writer = stack("table", streams).writeStream.foreachBatch(load)
+    return writer.option("checkpointLocation", f"{folder}/_stream")

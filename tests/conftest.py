@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -70,6 +71,17 @@ def for_each(subtests):
     return lambda cases: partial(run, cases)
 
 
+@pytest.fixture
+def run_cases(spark, tmp_path, for_each):
+    """Run functions of a session and a folder side by side, each as a subtest of its own name."""
+
+    def run(*cases):
+        named = {case.__name__: case for case in cases}
+        for_each(named)(lambda name: named[name](spark, tmp_path / name))
+
+    return run
+
+
 @pytest.fixture
 def eager_splitting(monkeypatch):
     """Make small tables take the paths of large, skewed ones."""

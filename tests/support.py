@@ -76,9 +76,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple | dict] | DataFrame)
         assert one == close, f"{one} instead of {other}"
 
 
-def rows_on_disk(folder: Path) -> int:
-    """The number of rows in all Parquet files under a folder, whether or not they are in use."""
-    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+def rows_on_disk(folder: Path, but: str | None = None) -> int:
+    """The rows in the Parquet files under a folder, in use or not, of all tables but one."""
+    files = (file for file in folder.rglob("*.parquet") if file.is_file() and but not in file.parts)
+    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in files)
 
 
 def final_plan(rows: DataFrame) -> str:

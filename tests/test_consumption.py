@@ -15,7 +15,8 @@ NAME = "raw_status"
 class Runs:
     """A landing area and a store. Each file is given as pairs of a day and an id."""
 
-    def __init__(self, spark, folder: Path, **options):
+    def __init__(self, spark, folder: Path, repairs: bool = False, **options):
+        self.repairs = repairs
         self.spark, self.folder, self.options, self.bad_day = spark, folder, options, None
 
     def after(self, *files: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -30,8 +31,13 @@ class Runs:
                 raise ConnectionError("made up for the test")
             loads.append(sorted((row.loaded_at.day, row.status_id) for row in raw[NAME].collect()))
 
+        def repair(store, raw: Extracts, late: Extracts) -> None:
+            apply(store, raw)
+            apply(store, late)
+
         raw = Extracts.in_folder(self.spark, self.folder)
-        consume_batches(raw, NAME, self.folder, apply, **self.options)
+        options = self.options | {"repair": repair if self.repairs else None}
+        consume_batches(raw, NAME, self.folder, apply, **options)
         return loads
 
     def published(self) -> dict[int, int]:
@@ -50,16 +56,20 @@ def test_a_late_file_or_batch_sends_the_store_back_to_the_last_state_before_it(s
     assert runs.after() == []
 
 
-def test_work_that_takes_rows_in_any_order_gets_only_the_amended_batch(spark, tmp_path):
-    runs = Runs(spark, tmp_path, any_order=[NAME])
+def test_a_repair_gets_all_rows_of_the_consumed_batches_and_then_the_late_ones(spark, tmp_path):
+    runs = Runs(spark, tmp_path, repairs=True)
     runs.after([(1, 1), (3, 1)])
-    assert runs.after([(1, 2), (2, 1)]) == [[(1, 1), (1, 2), (2, 1)]]
+    everything, late, new = runs.after([(1, 2), (2, 1), (4, 1)])
+    assert everything == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    assert (late, new) == ([(1, 2), (2, 1)], [(4, 1)])
 
 
 def test_a_repeated_delivery_counts_once_but_repeated_rows_all_count(spark, tmp_path):
     runs, rows = Runs(spark, tmp_path), [(1, 1), (1, 1), (1, 2)]
     others = [(1, 1), (1, 2), (1, 2)]
-    assert runs.after(rows, rows[::-1] + [(2, 1)], others) == [sorted([*rows, *others, (2, 1)])]
+    assert runs.after(rows) == [rows]
+    assert runs.after(rows[::-1] + [(2, 1)]) == [[(2, 1)]]
+    assert runs.after(others) == [sorted([*rows, *others, (2, 1)])]
     assert runs.after(others) == []
     assert runs.published() == {1: 6, 2: 1}
 
@@ -83,23 +93,25 @@ def test_readers_lose_no_batch_when_loading_again_fails(spark, tmp_path):
     assert runs.published() == {1: 1, 2: 1}
 
 
-def test_a_missed_batch_is_never_fitted_in_without_the_later_ones(spark, tmp_path):
-    runs = Runs(spark, tmp_path, fits_in=True)
+def test_a_failed_repair_leaves_its_rows_to_the_next_run(spark, tmp_path):
+    runs = Runs(spark, tmp_path, repairs=True)
     runs.after([(1, 1), (3, 1)])
     runs.bad_day = 3
     with pytest.raises(ConnectionError):
         runs.after([(2, 1)])
+    assert runs.published() == {1: 1, 3: 1}
     runs.bad_day = None
-    assert runs.after() == [[(2, 1), (3, 1)]]
+    assert runs.after() == [[(1, 1), (2, 1), (3, 1)], [(2, 1)]]
 
 
-def test_archived_batches_are_left_alone_until_they_are_needed(spark, tmp_path):
+def test_archived_batches_are_loaded_again_from_the_ledger_unless_that_is_lost(spark, tmp_path):
     def run(landing: str, *days: int) -> list:
-        rows = [{"loaded_at": june(day)} for day in days]
+        rows, sizes = [{"loaded_at": june(day)} for day in days], []
         raw = Extracts.in_folder(spark, write_extracts(tmp_path / landing, {NAME: rows}))
-        return consume_batches(raw, NAME, tmp_path, lambda store, batches: None).batches
+        consume_batches(raw, NAME, tmp_path, lambda _, own: sizes.append(own[NAME].count()))
+        return sizes
 
-    run("old", 1, 1)
-    assert run("new", 2) == [june(1), june(2)]
-    with pytest.raises(MissingRowsError, match="all 2 rows"):
-        run("new", 1)
+    assert [run("old", 1, 1), run("new", 2), run("late", 1)] == [[2], [1], [4]]
+    (tmp_path / "ledger").rename(tmp_path / "mislaid")
+    with pytest.raises(MissingRowsError, match=NAME):
+        run("later", 3)

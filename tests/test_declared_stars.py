@@ -97,6 +97,13 @@ def sales_count_equal_lines_once(spark, folder):
     assert_rows(store.read(LOAD_LOG), [(FIRST, 1, 11, 1), (SECOND, 2, 8, 3)])
     assert store.read(DIM_DATE).where("date_key = -1").count() == 1
 
+    # A missing supplier turns up late, and so does a row that contradicts an order.
+    late = {"supplier": ([(9, "Late")], []), "orders": ([], [(1, 7, june(2))])}
+    landed = extracts(spark, **dict.fromkeys(SALES_STAR.tables, ()) | late)
+    store = run_load(landed, folder, SALES_STAR)
+    assert_rows(labelled_sales(store).select("s_name"), [("Acme",), ("Late",)])
+    assert_rows(store.read(LOAD_LOG), [(FIRST, 1, 12, 2), (SECOND, 2, 9, 2)])
+
 
 def each_mapped_system_loads_what_it_can(spark, folder):
     needs = {
@@ -121,21 +128,24 @@ def each_mapped_system_loads_what_it_can(spark, folder):
                 if only in (None, name):
                     expected.append((system, name, batch, rows, open_rows, batch == batches[-1]))
 
-    load_mapped_systems(spark, landing, folder / "systems")
+    history = tables.pop("raw_state_history")
+    late = [row for row in history if row["loaded_at"] == ready[0] and row["status_id"] == 2]
+    on_time = tables | {"raw_state_history": [row for row in history if row not in late]}
+    for landed in (on_time, {"raw_state_history": late}):
+        landing = write_extracts(folder / "in_turn", landed)
+        load_mapped_systems(spark, landing, folder / "systems")
     written = rows_on_disk(folder / "systems")
     assert_rows(load_mapped_systems(spark, landing, folder / "systems"), expected)
     assert rows_on_disk(folder / "systems") == written
-    assert len(list((folder / "systems").iterdir())) == 3
+    assert len(list((folder / "systems").glob("system-*"))) == 3
 
 
-def test_declared_stars_load(spark, tmp_path, for_each):
-    cases = [
+def test_declared_stars_load(run_cases):
+    run_cases(
         activity_over_two_runs_and_a_failure,
         sales_count_equal_lines_once,
         each_mapped_system_loads_what_it_can,
-    ]
-    cases = {case.__name__: case for case in cases}
-    for_each(cases)(lambda name: cases[name](spark, tmp_path / name))
+    )
 
 
 def test_a_declaration_must_be_complete():

@@ -1,5 +1,6 @@
 """Reading, writing and publishing tables."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from starspan.cli import main
 from starspan.concurrency import run_together
+from starspan.sources.catalog import create_namespace, publish_views
+from starspan.sources.layout import Table, month_of
 from starspan.sources.scratch import output_folder, shared_folder, staging_area
-from starspan.sources.store import Table, TableStore, month_of
+from starspan.sources.store import TableStore
 from starspan.sources.tables import (
     MissingColumnsError,
     conform,
@@ -19,7 +22,7 @@ from starspan.sources.tables import (
     read_table,
     write_table,
 )
-from tests.support import assert_rows, june, rows_on_disk
+from tests.support import assert_rows, final_plan, june, rows_on_disk
 
 EVENTS = Table("events", ("id",), month_of("at"))
 SCHEMA = "id int, at timestamp_ntz, note string"
@@ -111,6 +114,25 @@ def test_rows_must_have_the_stored_columns(spark, tmp_path):
         store.append(EVENTS, events(spark).drop("note"))
 
 
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_keys_can_go_and_come_back_and_columns_can_be_added(spark, tmp_path, bucketed):
+    store, table = TableStore(spark, tmp_path / "it's here"), replace(EVENTS, bucketed=bucketed)
+    store.upsert(table, events(spark, (1, MAY, "a"), (2, MAY, "b"), (3, JUNE, "c")))
+    gone = events(spark, (1, MAY, None), (2, MAY, None)).withColumn("merge_action", F.lit("DELETE"))
+    assert_rows(store.upsert(table, gone), [])
+    back = events(spark, (2, MAY, "again")).selectExpr("7 AS size", "'INSERT' AS merge_action", "*")
+    store.upsert(table, back)
+    assert_rows(store.read(table), [(2, MAY, "again", 7), (3, JUNE, "c", None)])
+
+
+def test_a_view_reads_only_its_own_branch_of_those_published_together(spark):
+    create_namespace(spark, "together")
+    for few in ("FROM range(3)", "SELECT *, 1 AS one FROM range(2)"):
+        publish_views(spark, "together", {"few": few, "many": "FROM range(999)"})
+    assert_rows(spark.table("together.few"), [(0, 1), (1, 1)])
+    assert final_plan(spark.table("together.few")).count("Range") == 1
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     first.publish()

@@ -1,5 +1,6 @@
 """Jobs that keep tables: what they store, and that a later run carries on from it."""
 
+from dataclasses import replace
 from datetime import date
 
 from starspan.jobs import all_jobs
@@ -11,6 +12,7 @@ from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import fact_table, merge_fact
 from starspan.plans.facts import USER_STATES
 from starspan.plans.ingest import ingest, misfit_table, raw_table
+from starspan.plans.ledger import SEEN_FILES
 from starspan.plans.tracker import STAYS
 from starspan.reports.backlog import close_of_play
 from starspan.sources.schemas import SCHEMAS
@@ -56,9 +58,9 @@ def test_a_second_file_for_a_consumed_batch_is_loaded_once(spark, tmp_path, for_
     def check(name):
         for landed in (on_time, late, late):
             landing = write_extracts(tmp_path / name / "landing", landed)
-            written = rows_on_disk(tmp_path / name / "tables")
+            written = rows_on_disk(tmp_path / name / "tables", but=SEEN_FILES.name)
             result = all_jobs()[name](spark, landing, output_dir=tmp_path / name / "tables")
-        assert rows_on_disk(tmp_path / name / "tables") == written
+        assert rows_on_disk(tmp_path / name / "tables", but=SEEN_FILES.name) == written
         assert_rows(result, run_sql(sql_text(name), write_extracts(tmp_path / name, tables)))
 
 
@@ -97,6 +99,25 @@ def test_a_missed_extract_splits_and_redates_versions(spark, tmp_path):
     )
 
 
+def test_an_added_column_stays_null_in_old_versions_even_when_they_are_made_anew(spark, tmp_path):
+    def load(declared, *postings):
+        rows = [
+            {"loaded_at": june(day), "staff_id": 1, "role_id": role, "location_id": 5}
+            for day, role in postings
+        ]
+        landed = Extracts.in_folder(spark, write_extracts(tmp_path, {"raw_employee": rows}))
+        return load_dimensions(landed, [declared], tmp_path).read(declared.table)
+
+    spec, shown = REPORTING_LINE.spec, ("staff_sk", "valid_from", "location_id")
+    wider = replace(REPORTING_LINE, spec=replace(spec, versioned=(*spec.versioned, "location_id")))
+    load(REPORTING_LINE, (1, 10), (3, 10))
+    assert_rows(load(wider).select(*shown), [(1, june(1), None)])
+    assert_rows(
+        load(wider, (2, 20), (4, 10)).select(*shown),
+        [(1, june(1), None), (2, june(2), None), (3, june(3), None), (4, june(4), 5)],
+    )
+
+
 def test_an_event_log_becomes_a_fact_by_declaration(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     first = [(9, june(3), 1, "view"), (8, june(1), 1, "view"), (7, june(4), None, "view")]

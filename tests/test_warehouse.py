@@ -1,5 +1,6 @@
 """The whole load: over several runs, after failures, and from a stream."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -25,6 +26,8 @@ from starspan.plans.warehouse import (
     labelled_stays,
     run_load,
 )
+from starspan.reports.corrections import corrections
+from starspan.reports.item_daily import ITEM_DAILY, refresh_daily
 from starspan.sources.schemas import RAW_TABLES
 from starspan.sources.scratch import shared_folder
 from starspan.sources.store import TableStore
@@ -64,22 +67,25 @@ def complete_a_batch_late(spark, folder: Path) -> tuple[TableStore, TableStore]:
 
 
 def land_files_late(spark, folder: Path) -> list[TableStore]:
-    """The warehouse after each run, as old items and then old history land late, and again."""
-    on_time, late = hold_back(["raw_work_item", "raw_state_history"], BATCHES[1:3])
-    deliveries = (on_time, *({name: rows} for name, rows in late.items()), late)
-    return [run_load(land(spark, folder, tables), folder) for tables in deliveries]
+    """The warehouse after each run, as other rows and then history land late, and again.
+
+    Each run finds only its own files in the landing area.
+    """
+    on_time, late = hold_back(RAW_TABLES, BATCHES[1:3])
+    history = {"raw_state_history": late.pop("raw_state_history")}
+    deliveries = enumerate((on_time, late, history, late | history))
+    return [run_load(land(spark, folder / str(run), tables), folder) for run, tables in deliveries]
 
 
 def stream_in_pieces(spark, folder: Path) -> TableStore:
-    """The warehouse after batches came in halves, twice before loading, and again after it."""
+    """The warehouse after batches came in halves, and again in other files."""
     history, others = RAW_TABLES[:1], RAW_TABLES[1:]
-    write_extracts(folder / "landing", awkward_batches(BATCHES[1:2]))
-    deliveries = (
-        awkward_batches(BATCHES[:3], history) | awkward_batches(BATCHES[:2], others),
-        awkward_batches(BATCHES[:1]),
-        awkward_batches(BATCHES[2:], history) | awkward_batches(BATCHES[2:], others),
-    )
-    return stream(spark, folder, deliveries)
+    first = awkward_batches(BATCHES[:3], history) | awkward_batches(BATCHES[:2], others)
+    stream(spark, folder, [first])
+    halves = [{name: rows[half::2] for name, rows in first.items()} for half in (0, 1)]
+    write_extracts(folder / "landing", halves[0])
+    rest = awkward_batches(BATCHES[2:], history) | awkward_batches(BATCHES[2:], others)
+    return stream(spark, folder, [halves[1], rest])
 
 
 def stream_files_late(spark, folder: Path) -> TableStore:
@@ -87,7 +93,7 @@ def stream_files_late(spark, folder: Path) -> TableStore:
     return stream(spark, folder, hold_back(["raw_state_history"], BATCHES[:1]))
 
 
-def hold_back(names: list[str], batches: tuple) -> tuple[dict, dict]:
+def hold_back(names: Sequence[str], batches: tuple) -> tuple[dict, dict]:
     """All raw tables less every third row of some tables in some batches, and those rows."""
     on_time, late = awkward_batches(BATCHES), {}
     for name, rows in awkward_batches(batches, names).items():
@@ -199,6 +205,25 @@ def test_late_files_are_loaded_and_their_redelivery_is_not(eventful, at_once, aw
     assert_rows(batch_accounts(loaded), run_sql(sql_text("batch_accounts"), awkward_dir))
 
 
+def test_the_corrections_of_late_rows_are_those_between_two_clean_loads(eventful, tmp_path):
+    before, _, after, _ = eventful[land_files_late].result()
+    states = {}
+    for name, tables in zip(("earlier", "later"), hold_back(RAW_TABLES, BATCHES[1:3])):
+        file, landed = tmp_path / f"{name}.states", write_extracts(tmp_path, tables)
+        run_sql(f"COPY ({sql_text('member_states')}) TO '{file}' (FORMAT parquet)", landed)
+        states[name] = f"{name} AS (FROM read_parquet('{file}'))"
+    expected = run_sql(f"WITH {', '.join(states.values())} FROM ({sql_text('corrections')})")
+    assert {row["effect"] for row in expected} == {"added", "changed", "removed"}
+    assert_rows(corrections(before, after), expected)
+
+
+def test_the_daily_table_follows_late_rows_of_every_table(eventful, awkward_dir):
+    before, _, after, _ = eventful[land_files_late].result()
+    refresh_daily(before)
+    expected = run_sql(sql_text("warehouse_item_daily"), awkward_dir)
+    assert_rows(refresh_daily(after).read(ITEM_DAILY), expected)
+
+
 def test_late_history_is_merged_without_loading_anything_else_again(eventful):
     _, before, after, _ = eventful[land_files_late].result()
     replaced = {Path(path).parts[-3] for path in {*before.live_paths()} - {*after.live_paths()}}
