@@ -29,7 +29,7 @@ from starspan.plans.dimension_merge import (
     skipped_rows,
     staged_members,
 )
-from starspan.plans.extracts import Extracts
+from starspan.plans.extracts import Extracts, in_batches
 from starspan.plans.fact_load import (
     FactLoad,
     accepted_rows,
@@ -82,7 +82,7 @@ class LateRows:
         changes, _ = run_together(
             self._store.spark,
             partial(restate, load, touched, linked),
-            partial(self._restate_rejects, load.quarantine, touched, key, rejected),
+            partial(self._restate_rejects, load.quarantine, touched, key, rejected, self._raw),
         )
         return {load.table: changes}
 
@@ -104,7 +104,7 @@ class LateRows:
             return changes
 
         def set_aside() -> None:
-            self._restate_rejects(load.quarantine, touched, key, skipped_rows(raw, load))
+            self._restate_rejects(load.quarantine, touched, key, skipped_rows(raw, load), replayed)
 
         return run_together(store.spark, restate, set_aside)[0]
 
@@ -170,15 +170,18 @@ class LateRows:
         store.upsert(load.table, changes.drop("before"))
         return changes.withColumn("old_loaded_at", F.col("before.first_loaded_at"))
 
-    def _restate_rejects(self, table: Table, touched: Sieve, key: Key, rejected: DataFrame) -> None:
-        """Give some keys their new rejects. Only batches in which those differ are written."""
+    def _restate_rejects(
+        self, table: Table, touched: Sieve, key: Key, rejected: DataFrame, replayed: Received
+    ) -> None:
+        """Give some keys their new rejects, writing only the replayed batches where they differ."""
 
         def totals(rows: DataFrame, sign: int) -> DataFrame:
             signed = rows.select(table.part(), F.lit(sign), sign * checksum(rows))
             return signed.toDF("part", "rows", "total")
 
         store, rejected = self._store, self._stage(rejected)
-        balance = totals(rejected, 1).union(totals(touched.keep(store.read(table), key), -1))
+        former = touched.keep(store.read(table).where(in_batches(replayed.batches)), key)
+        balance = totals(rejected, 1).union(totals(former, -1))
         balance = balance.groupBy("part").agg(F.expr("sum(rows) != 0 OR sum(total) != 0"))
         if parts := [part for part, differs in balance.collect() if differs]:
             others = touched.drop(store.read(table, parts), key)
