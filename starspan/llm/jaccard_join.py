@@ -40,6 +40,7 @@ from starspan.llm.words import (
     variant,
 )
 from starspan.operators.graphs import connected_components
+from starspan.operators.sieve import Sieve
 from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.scratch import Stage, cut_lineage, staging_area
 
@@ -105,16 +106,18 @@ def drop_near_duplicates(documents: DataFrame, *, width: int = 5, percent: int =
     Rows without an id all stay, and so does one row for each id whose text is null or blank.
     """
     groups = jaccard_groups(documents, width=width, percent=percent)
-    followers = groups.where("doc_id != component_id").select("doc_id")
-    repeats = Window.partitionBy("doc_id").orderBy("variant")
+    fates = groups.groupBy("doc_id", F.expr("doc_id = component_id AS leads")).count()
+    unusual = cut_lineage(fates.where("doc_id IS NOT NULL AND (NOT leads OR count > 1)"))
+    # Only the texts of ids that go or repeat, and a few others, pass the sieve and are shuffled.
+    sieve, key = Sieve.of(unusual, ["doc_id"]), ["doc_id"]
+    rows = documents.select("doc_id", variant().alias("variant"), F.struct("*").alias("row"))
     leaders = (
-        documents.where("doc_id IS NOT NULL")
-        .select("doc_id", variant().alias("variant"), F.struct("*").alias("row"))
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where("repeat = 1")
-        .join(followers, "doc_id", "anti")
+        sieve.keep(rows, key)
+        .withColumn("repeat", F.row_number().over(Window.partitionBy(*key).orderBy("variant")))
+        .where("repeat = 1 OR doc_id IS NULL")
+        .join(unusual.where("NOT leads"), key, "anti")
     )
-    return leaders.select("row.*").union(documents.where("doc_id IS NULL"))
+    return sieve.drop(rows, key).select("row.*").union(leaders.select("row.*"))
 
 
 def _profiles(texts: DataFrame, width: int, percent: int, stage: Stage) -> DataFrame:
