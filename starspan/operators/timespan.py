@@ -195,12 +195,11 @@ def timespan_changes(
     else:
         stored = target.select(*spec.columns).withColumn("_stored", values)
         spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_optional(spec.row_id)])
-        if hot is None or hot:
-            # Chaining reads the spans of hot entities a second time.
+        if hot is None:
+            # One late row can stir up a long history, so an entity may be hot only now.
             spans = cut_lineage(spans)
-        # One late row can stir up a long history, so an entity may be hot only now.
-        in_order = _in_order(spec, HotKeys.of(spans, *spec.entity) if hot is None else hot)
-        changes = _chain(spans, in_order).where(~values.eqNullSafe(F.col("_stored")))
+            hot = HotKeys.of(spans, *spec.entity)
+        changes = _chain(spans, _in_order(spec, hot)).where(~values.eqNullSafe(F.col("_stored")))
 
     action = F.when(F.isnull("_stored"), "INSERT").otherwise("UPDATE")
     changes = changes.withColumn("merge_action", action).withColumnRenamed("_stored", "before")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
-from starspan.operators.skew import HotKeys
+from starspan.operators.skew import NO_HOT_KEYS, HotKeys
 from starspan.sources.catalog import qualified
 from starspan.sources.files import Folder
 from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
@@ -101,9 +101,14 @@ class Extracts:
 
     def hot_keys(self, table: str, *columns: str) -> HotKeys:
         """The hot values of some columns, looked for once."""
-        if (table, *columns) not in self._hot_keys:
-            self._hot_keys[table, *columns] = HotKeys.of(self[table], *columns)
-        return self._hot_keys[table, *columns]
+        self.probe(table, [columns])
+        return self._hot_keys.get((table, *columns), NO_HOT_KEYS)
+
+    def probe(self, table: str, keys: Iterable[Sequence[str]]) -> None:
+        """Find the `hot_keys` of several sets of a table's columns from one sample."""
+        if unknown := [key for key in keys if (table, *key) not in self._hot_keys]:
+            found = HotKeys.of_each(self[table], unknown)
+            self._hot_keys |= {(table, *key): hot for key, hot in zip(unknown, found)}
 
 
 class LandedFiles(Extracts):

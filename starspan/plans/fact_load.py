@@ -116,10 +116,14 @@ def link_rows(
         return with_version_keys(rows, dimensions.read(dimension_table(link.dimension)), link, hot)
 
     rows = raw[load.source].select(*load.columns) if rows is None else rows
+    delivered = [link.by for link in load.links if set(link.by) <= set(rows.columns)]
+    raw.probe(load.source, delivered)
     rows = load.shape(rows, raw, point) if load.shape else rows
     reasons = load.faults()
     for link in load.links:
-        rows = rows if link.key in rows.columns else point(rows, link)
+        if link.key not in rows.columns:
+            hot = raw.hot_keys(load.source, *link.by) if link.by in delivered else NO_HOT_KEYS
+            rows = point(rows, link, hot)
         reasons[f"{link.dimension.name}_unknown"] = F.isnull(link.key)
     reasons |= {f"no_{name}": F.isnull(name) for name in load.spec.required}
     return rows.withColumn("reason", first_label(reasons))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
 from starspan.functions.rows import checksum
-from starspan.operators.skew import NO_HOT_KEYS, HotKeys
+from starspan.operators.skew import HotKeys
 from starspan.plans.extracts import FILE_IDENTITY, Extracts, LandedFiles, in_batches
 from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
@@ -81,9 +81,10 @@ class Received(Extracts):
                 sizes[batch][table] = sizes.setdefault(batch, {}).get(table, 0) + rows
         return sizes
 
-    def hot_keys(self, table: str, *columns: str) -> HotKeys:
+    def probe(self, table: str, keys: Iterable[Sequence[str]]) -> None:
         rows = sum(own.rows for own in self.deliveries.values() if own.table == table)
-        return super().hot_keys(table, *columns) if HotKeys.can_show_in(rows) else NO_HOT_KEYS
+        if HotKeys.can_show_in(rows):
+            super().probe(table, keys)
 
     def _open(self, name: str) -> DataFrame:
         numbers = [str(number) for number, own in self.deliveries.items() if own.table == name]

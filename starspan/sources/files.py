@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on the cluster's own file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,14 @@ class Folder:
         finally:
             stream.close()
 
+    def parquet_columns(self, name: str) -> list[str]:
+        """The columns of a Parquet file."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        path = self._to_path(f"{self.path}/{name}")
+        file = parquet.util.HadoopInputFile.fromPath(path, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+
     def create_text(self, name: str, text: str) -> None:
         """Make a small text file appear whole, or raise `FileExistsError` if the name is taken."""
         final = self._to_path(self._location, name)

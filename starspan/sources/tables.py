@@ -1,7 +1,9 @@
 """Plain Parquet tables with declared schemas."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starspan.sources.files import Folder
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its declaration names."""
@@ -28,13 +32,13 @@ def read_table(
     options = {"basePath": root} if root else {}
     rows = spark.read.load(path, "parquet", schema, **options)
     declared = StructType.fromDDL(schema).names
-    _require(spark.read.load(path, "parquet", **options), declared, root or path)
+    _require(_stored_columns(rows) or declared, declared, root or path)
     return rows if rows.columns == declared else rows.select(*declared)
 
 
 def as_declared(rows: DataFrame, schema: str, name: str) -> DataFrame:
     """Just the declared columns of a named table, in their declared types. None may be absent."""
-    _require(rows, StructType.fromDDL(schema).names, name)
+    _require(rows.columns, StructType.fromDDL(schema).names, name)
     return rows.to(StructType.fromDDL(schema))
 
 
@@ -91,7 +95,16 @@ def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def _require(rows: DataFrame, columns: Iterable[str], name: str) -> None:
-    found = {column.lower() for column in rows.columns}
+def _stored_columns(rows: DataFrame) -> list[str]:
+    """The columns in the footer and the path of a scan's first file, read without a Spark job."""
+    if not (files := rows._jdf.inputFiles()):
+        return []
+    folder, _, name = files[0].rpartition("/")
+    folder = Folder(rows.sparkSession, unquote(folder))
+    return [*folder.parquet_columns(unquote(name)), *re.findall(r"/(\w+)=", folder.path)]
+
+
+def _require(present: Iterable[str], columns: Iterable[str], name: str) -> None:
+    found = {column.lower() for column in present}
     if missing := [column for column in columns if column.lower() not in found]:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
