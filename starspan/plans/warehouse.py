@@ -19,6 +19,7 @@ from starspan.plans.fact_staging import (
     TO_STAFF,
     TO_STATUS,
 )
+from starspan.plans.landing import spent_files
 from starspan.plans.ledger import Received, ledger_of
 from starspan.plans.star_load import LOAD_LOG, Star, adopted_at, load_star, with_labels
 from starspan.plans.tracker import STAYS
@@ -46,7 +47,8 @@ def load_warehouse(
 ) -> DataFrame:
     """Load every complete batch that the warehouse lacks, and return its stays with their labels.
 
-    Running it again on the same folders loads what has landed since, late files included.
+    Running it again on the same folders reads only the files that have landed since, late ones
+    included. The landing area may be emptied between runs.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
     return labelled_stays(run_load(raw, folder, batches_per_load=batches_per_load))
@@ -73,6 +75,18 @@ def recover_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def removable_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the warehouse, and list each landed file with whether it may now be archived or removed.
+
+    A file ``is_spent`` unless it has rows of a batch that still waits. No file is touched.
+    """
+    raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
+    spent = spent_files(raw, run_load(raw, folder)).withColumn("is_spent", F.lit(True))
+    files = raw.files(RAW_TABLES, optional=RAW_TABLES)
+    listed = files.join(spent, files.columns, "left").fillna(False)
+    return listed.select(F.col("table").alias("table_name"), "path", "size", "is_spent")
+
+
 def run_load(raw: Extracts, folder: str, star: Star = WORK_ITEM_STAR, **options) -> TableStore:
     """`load_star` into the warehouse in a folder; by default, the work-item star."""
     return load_star(TableStore(raw.spark, folder), raw, star, **options)

@@ -24,6 +24,7 @@ from starspan.plans.warehouse import (
     batch_accounts,
     batch_status,
     labelled_stays,
+    removable_files,
     run_load,
 )
 from starspan.reports.corrections import corrections
@@ -157,6 +158,11 @@ def test_incomplete_batches_wait_and_a_second_run_changes_nothing(spark, awkward
     )
 
 
+def test_only_files_without_rows_of_the_waiting_batch_are_spent(spark, awkward_dir, at_once):
+    listed = removable_files(spark, awkward_dir, at_once.folder).select("table_name", "is_spent")
+    assert_rows(listed, [(name, name in RAW_TABLES[:4]) for name in RAW_TABLES])
+
+
 def test_a_load_writes_the_calendars_numbers_the_fact_and_empties_staging(spark, at_once):
     today = at_once.read(DIM_DATE).where("day_offset = 0 OR date_key = -1")
     assert_rows(today.select("date_key"), [(20240701,), (-1,)])
