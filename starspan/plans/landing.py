@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +18,30 @@ from starspan.sources.store import TableStore
 _LANDING = "landing"
 
 
-def spent_files(
+def file_states(
     raw: LandedFiles, store: TableStore, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
-    """The landed files that a store needs no longer, for their owner to archive or remove.
+    """Each landed file with whether it ``is_spent``, so that its owner may archive or remove it.
 
     A file is spent once the store has published every batch that it has rows of, whether those rows
-    counted or were a redelivery. Files of waiting batches and of a failed load are not.
+    counted or were a redelivery. New files, and those of waiting batches or a failed load, are not.
     """
     ledger, files = ledger_of(store), raw.files(tables, optional=tables)
-    if SEEN_FILES not in ledger:
-        return files.limit(0)
-    spent = files.join(ledger.read(SEEN_FILES), files.columns, "semi")
+    spent = files.intersect(ledger.read(SEEN_FILES)) if SEEN_FILES in ledger else files.limit(0)
     published = TableStore(store.spark, store.folder).consumed
-    if waiting := Received(ledger).beyond(published).batches:
-        listed = spent.collect()
-        rows = raw.within(listed).only(waiting)
-        for name in {file.table for file in listed}:
+    if waiting := Received(ledger).beyond(published).inventory(tables):
+        suspects = spent.where(F.col("table").isin([*chain(*waiting.values())])).collect()
+        rows = raw.within(suspects).only(waiting)
+        for name in {file.table for file in suspects}:
             spent = spent.join(rows[name].select(*file_of_row()).distinct(), "path", "anti")
-    return spent.select(*files.columns)
+    marks = spent.withColumn("is_spent", F.lit(True))
+    return files.join(marks, files.columns, "left").fillna(False)
 
 
 class LandingArea(LandedFiles):
     """A new folder in which a job lands extracts itself, and which it can therefore empty itself.
 
-    Only what this object has written is ever removed. For any other folder, see `spent_files`.
+    Only what this object has written is ever removed. For any other folder, see `file_states`.
     """
 
     def __init__(self, spark: SparkSession, parent: str, schemas: Mapping[str, str] = SCHEMAS):
@@ -68,10 +68,11 @@ class LandingArea(LandedFiles):
         run_together(self.spark, *(partial(write, name) for name in tables))
 
     def clear(self, store: TableStore) -> None:
-        """Remove each folder that `land` wrote and that holds nothing but `spent_files`."""
+        """Remove each folder that `land` wrote and that holds nothing but spent files."""
         tables = sorted({own.partition(".parquet/")[0] for own in self._written})
-        kept = self.files(tables).subtract(spent_files(self, store, tables))
         folder = F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
-        for spent in self._written - {own for (own,) in kept.select(folder).distinct().collect()}:
+        states = file_states(self, store, tables).groupBy(folder).agg(F.bool_and("is_spent"))
+        is_spent = dict(states.collect())
+        for spent in [own for own in self._written if is_spent.get(own)]:
             self._own.remove(spent)
             self._written.remove(spent)

@@ -19,7 +19,7 @@ from starspan.plans.fact_staging import (
     TO_STAFF,
     TO_STATUS,
 )
-from starspan.plans.landing import spent_files
+from starspan.plans.landing import file_states
 from starspan.plans.ledger import Received, ledger_of
 from starspan.plans.star_load import LOAD_LOG, Star, adopted_at, load_star, with_labels
 from starspan.plans.tracker import STAYS
@@ -81,10 +81,8 @@ def removable_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     A file ``is_spent`` unless it has rows of a batch that still waits. No file is touched.
     """
     raw, folder = Extracts.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    spent = spent_files(raw, run_load(raw, folder)).withColumn("is_spent", F.lit(True))
-    files = raw.files(RAW_TABLES, optional=RAW_TABLES)
-    listed = files.join(spent, files.columns, "left").fillna(False)
-    return listed.select(F.col("table").alias("table_name"), "path", "size", "is_spent")
+    files = file_states(raw, run_load(raw, folder))
+    return files.select(F.col("table").alias("table_name"), "path", "size", "is_spent")
 
 
 def run_load(raw: Extracts, folder: str, star: Star = WORK_ITEM_STAR, **options) -> TableStore:

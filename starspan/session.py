@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes a plan anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -9,7 +9,7 @@ import pytest
 from starspan.plans.change_tracking import scd_merge
 from starspan.plans.consumption import take_in
 from starspan.plans.extracts import Extracts
-from starspan.plans.landing import LandingArea, spent_files
+from starspan.plans.landing import LandingArea, file_states
 from starspan.plans.ledger import receive
 from starspan.quality.readiness import landed_batches
 from starspan.sources.schemas import SCHEMAS
@@ -123,7 +123,7 @@ def only_files_of_published_batches_are_cleared_and_only_by_their_maker(spark, f
     store = run(lambda store, raw: None)
     area.clear(store)
     assert days_left() == [2]
-    (spent,) = spent_files(area, store, [NAME, OTHER]).collect()
+    (spent,) = file_states(area, store, [NAME, OTHER]).where("is_spent").collect()
     assert Path(urlparse(spent.path).path).parent == Path(foreign)
 
     area.land({NAME: codes(spark, (1, 2))})
