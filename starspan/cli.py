@@ -7,9 +7,11 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starspan.jobs import all_jobs
+from starspan.plans.named_tables import load_named_star
+from starspan.plans.star_load import LOAD_LOG
 from starspan.session import build_session
 from starspan.sources.store import TableStore
 from starspan.sources.tables import write_table
@@ -45,6 +47,11 @@ def compact(spark: SparkSession, store_dir: str) -> None:
     store.publish()
 
 
+def load_named(spark: SparkSession, raw_namespace: str, warehouse_namespace: str) -> DataFrame:
+    """Load the warehouse from named raw tables, publish it under names, and show its load log."""
+    return load_named_star(spark, raw_namespace, warehouse_namespace).read(LOAD_LOG)
+
+
 def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starspan", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
@@ -56,9 +63,11 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of source tables")
         command.add_argument("--save-to", help="a new folder for the result, instead of showing it")
         _add_parameters(command, job)
-    command = commands.add_parser("compact", help=compact.__doc__, description=compact.__doc__)
-    command.set_defaults(job=compact)
-    command.add_argument("store_dir", help="the folder in which a job keeps its tables")
+    for task in (compact, load_named):
+        command = commands.add_parser(task.__name__, help=task.__doc__, description=task.__doc__)
+        command.set_defaults(job=task)
+        for name in list(inspect.signature(task).parameters)[1:]:
+            command.add_argument(name)
     return parser
 
 

@@ -15,6 +15,7 @@ from starspan.functions.clock import instant
 from starspan.operators.numbering import KeysInUse
 from starspan.operators.scd import DimensionSpec, dimension_changes
 from starspan.operators.screening import snapshots, unusable_rows
+from starspan.operators.sieve import Sieve
 from starspan.operators.skew import NO_HOT_KEYS
 from starspan.operators.star import Link, with_version_keys
 from starspan.plans.extracts import Extracts
@@ -22,6 +23,9 @@ from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
 from starspan.sources.store import TableStore
 
+# Fewer are joined more quickly than a sieve for them is built.
+_VERSIONS_WORTH_SIEVING = 1_000_000
+
 
 @dataclass(frozen=True)
 class DimensionLoad:
@@ -30,7 +34,8 @@ class DimensionLoad:
     Attributes:
         spec: The dimension.
         source: Its raw table, which has the business key's columns.
-        shape: Turns trustworthy raw rows into dimension rows, if they need it.
+        shape: Turns trustworthy raw rows into dimension rows, if they need it. It leaves the
+            business key as delivered, and so too the columns of links.
         links: The dimensions to which its rows point. They are merged first.
         faults: Names the conditions under which ``shape`` rejects a raw row.
         also_reads: The other raw tables that ``shape`` reads, each with the source's columns by
@@ -61,7 +66,24 @@ class DimensionLoad:
 
 def dimension_table(spec: DimensionSpec) -> Table:
     """How a dimension is stored."""
-    return Table(f"dim_{spec.name}", (spec.surrogate_key,), numbered_by=spec.surrogate_key)
+    key = spec.surrogate_key
+    return Table(f"dim_{spec.name}", (key,), numbered_by=key, bucketed=True)
+
+
+def versions_for(
+    store: TableStore, spec: DimensionSpec, by: Sequence[str], *tables: DataFrame
+) -> DataFrame:
+    """A stored dimension's versions, of at least the members that some rows name.
+
+    Args:
+        by: The columns that hold a member's business key.
+        tables: The first of these that has those columns holds the rows. Without one, or while the
+            dimension is small, all versions are read.
+    """
+    table, holders = dimension_table(spec), [rows for rows in tables if {*by} <= {*rows.columns}]
+    if not holders or store.greatest_number(table) < _VERSIONS_WORTH_SIEVING:
+        return store.read(table)
+    return store.read(table, narrow=partial(Sieve.of(holders[0], by).keep, key=spec.business_key))
 
 
 def keys_in_use(store: TableStore, table: Table) -> KeysInUse:
@@ -101,7 +123,9 @@ def merge_dimensions(
     """
 
     def merge(load: DimensionLoad) -> DataFrame:
-        stored, used = store.get(load.table), keys_in_use(store, load.table)
+        stored, used = None, keys_in_use(store, load.table)
+        if load.table in store:
+            stored = versions_for(store, load.spec, load.spec.business_key, raw[load.source])
         changes = dimension_changes(stored, staged_members(store, raw, load), load.spec, used)
         return store.upsert(load.table, changes)
 
@@ -137,7 +161,8 @@ def staged_members(store: TableStore, raw: Extracts, load: DimensionLoad) -> Dat
     for link in load.links:
         is_delivered = set(link.by) <= set(source.columns)
         hot = raw.hot_keys(load.source, *link.by) if is_delivered else NO_HOT_KEYS
-        staged = with_version_keys(staged, store.read(dimension_table(link.dimension)), link, hot)
+        parents = versions_for(store, link.dimension, link.by, source)
+        staged = with_version_keys(staged, parents, link, hot)
     for name in load.spec.attributes:
         if batch := store.notes.get("added_after", {}).get(f"{load.table.name}.{name}"):
             is_declared = F.col(BATCH) > instant(datetime.fromisoformat(batch))

@@ -17,7 +17,7 @@ from starspan.operators.star import Link, with_date_time_keys, with_version_keys
 from starspan.operators.timespan import TimespanSpec, affected_by, timespan_changes
 from starspan.operators.transactions import TransactionSpec, as_transactions, new_transactions
 from starspan.operators.updates import unknown_rows
-from starspan.plans.dimension_merge import dimension_table, keys_in_use
+from starspan.plans.dimension_merge import keys_in_use, versions_for
 from starspan.plans.extracts import Extracts
 from starspan.sources.layout import SHELF, Table, month_of, shelf_of
 from starspan.sources.schemas import BATCH
@@ -38,8 +38,8 @@ class FactLoad:
         source: Its raw table.
         links: A row that finds no version through one is rejected as ``<dimension>_unknown``.
         columns: The columns of the source that the load uses; by default all.
-        shape: Adds what the links need from other tables, without adding or dropping rows. It may
-            resolve links itself where they concern fewer rows.
+        shape: Adds what the links need from other tables, without adding or dropping rows or
+            changing delivered keys. It may resolve links itself where they concern fewer rows.
         also_reads: Those other tables, with their matching columns as in `DimensionLoad`.
         faults: Names further conditions under which a row is rejected. They are tested first.
         retry: Whether a rejected row is tried again in every later batch, until one accepts it.
@@ -113,9 +113,11 @@ def link_rows(
     """
 
     def point(rows: DataFrame, link: Link, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        return with_version_keys(rows, dimensions.read(dimension_table(link.dimension)), link, hot)
+        versions = versions_for(dimensions, link.dimension, link.by, *tables)
+        return with_version_keys(rows, versions, link, hot)
 
     rows = raw[load.source].select(*load.columns) if rows is None else rows
+    tables = [rows, *(raw[name] for name in load.also_reads)]
     delivered = [link.by for link in load.links if set(link.by) <= set(rows.columns)]
     raw.probe(load.source, delivered)
     rows = load.shape(rows, raw, point) if load.shape else rows

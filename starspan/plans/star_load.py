@@ -25,6 +25,7 @@ from starspan.plans.dimension_merge import (
     dimension_table,
     follow_declarations,
     merge_dimensions,
+    versions_for,
 )
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import FactLoad, fact_growth, load_fact
@@ -311,8 +312,9 @@ def _open_version_violations(
 
     def open_versions(load: DimensionLoad) -> DataFrame:
         key, name = [*load.spec.business_key], F.lit(f"open {load.table.name}")
-        versions = store.read(load.table).where("valid_to IS NULL").select(*key)
-        touched = versions.join(changed[load.table].select(*key), key, "semi")
+        members = changed[load.table].select(*key)
+        versions = versions_for(store, load.spec, key, members).where("valid_to IS NULL")
+        touched = versions.join(members, key, "semi")
         return touched.select(name.alias("table"), F.to_json(F.struct(*key)).alias("key"))
 
     return key_violations(union_all(map(open_versions, loads)))

@@ -23,13 +23,9 @@ OFFICE_AND_STATUS = ("location_id", "status_id")
 def daily_backlog(spark: SparkSession, data_dir: str, through: date = REPORT_DAY) -> DataFrame:
     """Count the items in each status at the close of every day."""
     raw = Extracts.in_folder(spark, data_dir)
-    names = (
-        raw["raw_status"]
-        .groupBy("status_id", BATCH)
-        .agg(F.min("description").alias("description"))
-        .groupBy("status_id")
-        .agg(F.max_by("description", BATCH).alias("status_name"))
-    )
+    latest_then_least = F.struct(instant(date.max) - F.col(BATCH), "description")
+    status_name = F.min_by("description", latest_then_least).alias("status_name")
+    names = raw["raw_status"].groupBy("status_id").agg(status_name)
     return (
         periods.daily_counts(stays(raw), ["status_id"], through)
         .join(names, "status_id", "left")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starspan.operators import skew
+from starspan.plans import dimension_merge
 from starspan.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -31,7 +32,8 @@ def june(day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
 
 
 def split_small_keys(patch: pytest.MonkeyPatch) -> None:
-    """Treat every key with a dozen rows as hot."""
+    """Treat every key with a dozen rows as hot, and every dimension with a hundred as large."""
+    patch.setattr(dimension_merge, "_VERSIONS_WORTH_SIEVING", 100)
     patch.setattr(skew, "_PROBE_FRACTION", 1.0)
     patch.setattr(skew, "_LEAST_SIGHTINGS", 12)
     patch.setattr(skew, "_SHARE_OF_A_TASK", 0.05)

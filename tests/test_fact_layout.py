@@ -1,4 +1,4 @@
-"""Reading and merging the stored fact cost what they touch."""
+"""Reading and merging stored facts and dimensions cost what they touch."""
 
 from datetime import date, datetime
 
@@ -9,12 +9,17 @@ from starspan.functions.clock import instant
 from starspan.operators.periods import in_force_at
 from starspan.operators.sieve import Sieve
 from starspan.operators.timespan import affected_by, deliveries
+from starspan.plans.dimension_load import load_dimensions
+from starspan.plans.dimension_merge import versions_for
+from starspan.plans.dimensions import WORK_ITEM, versions
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import fact_table, merge_fact, spans_between
 from starspan.plans.tracker import STAYS
 from starspan.sources.layout import ADDED
 from starspan.sources.store import TableStore
-from tests.support import assert_rows, final_plan
+from starspan.sql_text import sql_text
+from tests.awkward_extracts import BATCHES, awkward_batches
+from tests.support import assert_rows, final_plan, run_sql, write_extracts
 
 NAME, FACT = "raw_state_history", fact_table(STAYS)
 
@@ -80,3 +85,18 @@ def test_a_look_back_opens_no_file_of_stays_outside_its_month(corrected, moment,
     outside = (F.col("end_ts") < first) | (F.col("start_ts") >= following)
     assert_rows(store[FACT].scan(opened, [ADDED]).where(outside), [])
     assert store[FACT].scan(opened).count() < store.read(FACT).count() / 2
+
+
+@pytest.mark.usefixtures("eager_splitting")
+def test_a_large_dimension_is_merged_and_read_without_shuffling_its_other_members(
+    corrected, tmp_path
+):
+    session = corrected[0].spark
+    for batches in (BATCHES[:3], BATCHES[3:]):
+        raw = Extracts.in_folder(session, write_extracts(tmp_path, awkward_batches(batches)))
+        store = load_dimensions(raw, [WORK_ITEM], tmp_path / "store")
+    assert_rows(versions(store, WORK_ITEM), run_sql(sql_text("load_dim_work_item"), tmp_path))
+    plan = final_plan(store.read(WORK_ITEM.table))
+    assert "LeftAnti" in plan and "Exchange" not in plan
+    picked = versions_for(store, WORK_ITEM.spec, ["id"], session.range(5, 6))
+    assert_rows(picked, store.read(WORK_ITEM.table).where("work_item_id = 5"))

@@ -53,7 +53,7 @@ def fail_and_restart(spark, folder: Path) -> tuple[TableStore, TableStore]:
         if step == "checks" and BATCHES[-1] in batches:
             raise ConnectionError("made up for the test")
 
-    run_load(land(spark, folder, awkward_batches(BATCHES[:2])), folder)
+    run_load(land(spark, folder, awkward_batches(BATCHES[:2]), files=32), folder)
     raw = land(spark, folder, awkward_batches(BATCHES[2:]))
     with pytest.raises(ConnectionError):
         run_load(raw, folder, on_step=fail_in_last_batch)
@@ -110,8 +110,10 @@ def stream(spark, folder: Path, deliveries) -> TableStore:
     return TableStore(spark, folder)
 
 
-def land(spark, folder: Path, tables: dict) -> Extracts:
-    return Extracts.in_folder(spark, write_extracts(folder / "landing", tables))
+def land(spark, folder: Path, tables: dict, files: int = 1) -> Extracts:
+    for first in range(files):
+        write_extracts(folder / "landing", {name: tables[name][first::files] for name in tables})
+    return Extracts.in_folder(spark, folder / "landing")
 
 
 @pytest.fixture(scope="module")
