@@ -347,6 +347,6 @@ def test_one_day_of_the_item_table_can_be_read_alone_and_is_written_once(spark,
     landing = write_extracts(tmp_path, three_closed_days())
     for _ in range(2):
         assert all_jobs()["warehouse_item_daily"](spark, landing, tmp_path).count() == 6
-    (table,) = (tmp_path / "item_daily").iterdir()
-    one_day = spark.read.parquet(f"{table}/report_date=2024-06-01")
+    (table,) = (tmp_path / "daily/item_daily").iterdir()
+    one_day = spark.read.parquet(f"{table}/table_part=A2024-06-01")
     assert_rows(one_day.select("work_item_id", "is_overdue"), [(1, True), (2, False)])
