@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
+from operator import eq
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from starspan.plans.extracts import FILE_IDENTITY, Extracts, LandedFiles, in_bat
 from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.store import BatchSizes, TableStore
-from starspan.sources.tables import literal_table, stack
+from starspan.sources.tables import literal_table, stack, union_all
 
 SEEN_FILES = Table("seen_files")
 
@@ -101,8 +102,9 @@ def receive(store: TableStore, raw: Extracts, tables: Sequence[str]) -> Received
 
     Of `LandedFiles`, only the files that the ledger lacks are read; a file must land whole and not
     change. Any other table is compared with the ledger by its content. A batch that differs from
-    what was received then delivers its rows less those, so it may be added to or refilled. Tables
-    that have been received already are passed on as they are.
+    what was received then delivers its rows less those, so it may be added to or refilled. A
+    redelivery that is left standing in such a table is remembered, and is no part of what is added
+    later. Tables that have been received already are passed on as they are.
 
     Raises:
         ValueError: If a row has no batch. Nothing is received.
@@ -114,6 +116,7 @@ def receive(store: TableStore, raw: Extracts, tables: Sequence[str]) -> Received
 
 def _enter(ledger: TableStore, raw: Extracts, tables: Sequence[str]) -> Received:
     known, writes = Received(ledger), []
+    standing = stood = ledger.notes.get("standing_redeliveries", [])
     if isinstance(raw, LandedFiles):
         files = _unseen_files(ledger, raw, tables).collect()
         fresh = raw.within(files)
@@ -122,7 +125,7 @@ def _enter(ledger: TableStore, raw: Extracts, tables: Sequence[str]) -> Received
             seen = literal_table(ledger.spark, files, FILE_IDENTITY).coalesce(1)
             writes.append(partial(ledger.append, SEEN_FILES, seen))
     else:
-        fresh, arrived = _beyond_content(known, raw, tables)
+        fresh, arrived, standing = _beyond_content(known, raw, tables, stood)
 
     earlier = set(known.deliveries.values())
     counted = dict(enumerate(sorted(set(arrived) - earlier), start=len(earlier)))
@@ -131,10 +134,11 @@ def _enter(ledger: TableStore, raw: Extracts, tables: Sequence[str]) -> Received
         if numbers or _record_of(name) not in ledger:
             rows = fresh[name].where(in_batches(numbers)).withColumn(_DELIVERY_NO, _of(numbers))
             writes.append(partial(ledger.append, _record_of(name), rows))
-    if writes:
+    if writes or standing != stood:
         run_together(ledger.spark, *writes)
         noted = ([batch.isoformat(), *rest] for batch, *rest in counted.values())
         ledger.notes["deliveries"] = [*ledger.notes.get("deliveries", []), *noted]
+        ledger.notes["standing_redeliveries"] = standing
         ledger.publish()
     return Received(ledger)
 
@@ -172,28 +176,49 @@ def _deliveries(raw: Extracts, tables: Iterable[str]) -> list[Delivery]:
     return found
 
 
-def _beyond_content(
-    known: Received, raw: Extracts, tables: Sequence[str]
-) -> tuple[Extracts, list[Delivery]]:
-    """The rows that tables without files hold beyond those received, and their deliveries."""
+def _totals(deliveries: Iterable[Delivery]) -> dict[tuple[datetime, str], Delivery]:
+    """All deliveries of each batch and table, taken as one."""
     totals = {}
-    for batch, table, rows, total in known.deliveries.values():
+    for batch, table, rows, total in deliveries:
         before = totals.get((batch, table), Delivery(batch, table, 0, 0))
         totals[batch, table] = Delivery(batch, table, before.rows + rows, before.checksum + total)
-    changed = set(_deliveries(raw, tables)) - {*known.deliveries.values(), *totals.values()}
-    amended = {own for own in changed if own[:2] in totals}
+    return totals
+
+
+def _beyond_content(
+    known: Received, raw: Extracts, tables: Sequence[str], stood: Sequence[int]
+) -> tuple[Extracts, list[Delivery], list[int]]:
+    """What tables without files hold beyond the rows received.
+
+    Args:
+        stood: The number of each delivery that they held a further time when last looked at.
+
+    Returns:
+        The further rows, their deliveries, and the redeliveries that stand in the tables now.
+    """
+    held, counted = _totals(_deliveries(raw, tables)), known.deliveries
+    expected = _totals(counted[number] for number in (*counted, *stood))
+    repeats = {*counted.values(), *_totals(counted.values()).values(), *expected.values()}
+    changed = set(held.values()) - repeats
+    amended = {own for own in changed if own[:2] in expected}
+    # A batch with fewer rows than before was emptied, and its redeliveries went with it.
+    kept = {key for key in held.keys() & expected.keys() if held[key].rows >= expected[key].rows}
+    kept |= {(batch, table) for batch, table in expected if table not in tables}
+    standing = [number for number in stood if counted[number][:2] in kept]
 
     def additions(name: str) -> DataFrame:
         batches = [own.batch for own in amended if own.table == name]
         rows = raw.only(batches)[name]
         if not batches:
             return rows
-        received = rows.limit(0).unionByName(known.only(batches)[name], allowMissingColumns=True)
-        return rows.exceptAll(received)
+        earlier = known.only(batches)
+        again = (earlier.where(partial(eq, counted[number]))[name] for number in standing)
+        return rows.exceptAll(union_all([rows.limit(0), earlier[name], *again]))
 
     def fresh(name: str) -> DataFrame:
         batches = [own.batch for own in changed - amended if own.table == name]
         return raw.only(batches)[name].unionByName(additions(name))
 
     added = _deliveries(Extracts(raw.spark, additions), {own.table for own in amended})
-    return Extracts(raw.spark, fresh), [*changed - amended, *added]
+    redelivered = [number for number, own in counted.items() if own in added]
+    return Extracts(raw.spark, fresh), [*changed - amended, *added], [*standing, *redelivered]

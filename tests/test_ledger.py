@@ -92,6 +92,19 @@ def a_table_without_files_may_be_added_to_or_refilled(spark, folder):
     assert counted(refilled, folder) == sorted([*everything, (1, 3), (1, 4), (1, 5)])
 
 
+def a_redelivery_left_in_a_table_does_not_count_with_later_rows(spark, folder):
+    first, late, later = [(1, 1), (1, 2)], [(1, 3)], [(1, 1), (1, 4)]
+    for held, expected in (
+        (first, first),
+        (first * 2, first),
+        (first * 3, first),
+        (first * 3 + late, first + late),
+        ([], first + late),
+        (first + late + later, first + late + later),
+    ):
+        assert counted(Extracts.of(raw_status=codes(spark, *held)), folder) == sorted(expected)
+
+
 def a_table_may_gain_a_column_but_not_lack_one(spark, folder):
     counted(Extracts.of(raw_status=codes(spark, (1, 1))), folder)
     wider = codes(spark, (1, 1), (2, 2)).selectExpr("nullif(status_id, 1) AS colour", "*")
@@ -160,6 +173,7 @@ def test_landed_rows_count_exactly_once(run_cases):
         a_redelivery_adds_nothing_in_any_split,
         old_files_are_not_read_but_a_new_one_under_an_old_name_is,
         a_table_without_files_may_be_added_to_or_refilled,
+        a_redelivery_left_in_a_table_does_not_count_with_later_rows,
         a_table_may_gain_a_column_but_not_lack_one,
         readiness_opens_one_file_of_a_batch_folder_and_no_file_twice,
     )
