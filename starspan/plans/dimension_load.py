@@ -14,6 +14,14 @@ from starspan.sources.store import TableStore
 
 def load_dimensions(
     raw: Extracts, loads: Sequence[DimensionLoad], output_dir: str | None = None
+) -> TableStore:
+    """`update_dimensions` in a folder; by default a new one."""
+    store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
+    return update_dimensions(store, raw, loads)
+
+
+def update_dimensions(
+    store: TableStore, raw: Extracts, loads: Sequence[DimensionLoad]
 ) -> TableStore:
     """Bring the stored dimensions up to date with every row that they lack, and publish them.
 
@@ -25,7 +33,6 @@ def load_dimensions(
         with staging_area(store.spark) as stage:
             LateRows(store, raw, late, stage).repair_dimensions(loads)
 
-    store = TableStore(raw.spark, output_folder(raw.spark, output_dir))
     sources = [load.source for load in loads]
     others = [name for load in loads for name in load.also_reads]
     raw = receive(store, raw, [*sources, *others])

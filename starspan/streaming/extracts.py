@@ -1,59 +1,49 @@
 """Streams of staff and item extracts.
 
-`keep_dimension` and `keep_sla_alerts` judge an id by all its rows in a batch, so each batch must
-land whole: write its files elsewhere and move their folder into the landing area. New rows for a
-batch that they have already taken in are set aside in `LATE_ROWS`.
+`keep_dimension` and `keep_sla_alerts` receive each micro-batch through their store's ledger, just
+as a single run would. So batches may arrive in any order and in any number of pieces, and late rows
+correct only the members or alerts that they bear on. Rows that were received before do nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starspan.concurrency import run_together
-from starspan.functions.rows import fingerprint
-from starspan.operators.screening import snapshots
 from starspan.operators.skew import HotKeys, lookup
-from starspan.plans.dimension_merge import DimensionLoad, merge_dimensions
-from starspan.plans.extracts import Extracts, in_batches
+from starspan.plans.alerts import ITEMS, update_alerts
+from starspan.plans.dimension_load import update_dimensions
+from starspan.plans.dimension_merge import DimensionLoad
+from starspan.plans.extracts import Extracts
 from starspan.plans.tracker import ITEM_KEY
-from starspan.sources.layout import Table, month_of
+from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
 from starspan.sources.store import TableStore
 from starspan.sources.tables import union_all
 from starspan.streaming.upkeep import append_unseen, keep_up
 
-SLA_ALERTS = Table("sla_alerts", ITEM_KEY, month_of("raised_at"))
 ASSIGNED_CHANGES = Table("assigned_changes", part_by=BATCH)
-LATE_ROWS = Table("late_rows")
 
-_SEEN_ROWS = Table("seen_rows", (BATCH, "content"), BATCH)
 _CHANGES = Table("changes", (BATCH, *ITEM_KEY, "start_date", "status_id"), BATCH)
 _HOLDERS = Table("holders", (BATCH, *ITEM_KEY, "assigned_to", "priority_id"), BATCH)
 
 
-class LateBatchError(RuntimeError):
-    """A stream that needs its batches oldest first got an unknown one after a later one."""
-
-
 def keep_dimension(source: DataFrame, folder: str, load: DimensionLoad) -> DataStreamWriter:
     """Keep a dimension that needs no other table. Batches that arrive together each count."""
 
-    def merge(store: TableStore, raw: Extracts) -> None:
-        merge_dimensions(store, raw, [load])
+    def merge(store: TableStore, rows: DataFrame) -> None:
+        update_dimensions(store, Extracts.of(**{load.source: rows}), [load])
 
-    return _keep_by_batch(source, load.source, folder, merge)
+    return keep_up(source, folder, merge)
 
 
 def keep_sla_alerts(items: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep `SLA_ALERTS`: when an extract first showed each item overdue, and when that ended."""
+    """Keep `alerts.SLA_ALERTS`: when an extract first showed each item overdue, and until when."""
 
-    def review(store: TableStore, raw: Extracts) -> None:
-        arrivals = snapshots(raw["raw_work_item"], ITEM_KEY)
-        store.upsert(SLA_ALERTS, _alert_changes(store.get(SLA_ALERTS), arrivals))
+    def review(store: TableStore, rows: DataFrame) -> None:
+        update_alerts(store, Extracts.of(**{ITEMS: rows}))
 
-    return _keep_by_batch(items, "raw_work_item", folder, review)
+    return keep_up(items, folder, review)
 
 
 def keep_assigned_changes(history: DataFrame, items: DataFrame, folder: str) -> DataStreamWriter:
@@ -87,49 +77,5 @@ def keep_assigned_changes(history: DataFrame, items: DataFrame, folder: str) ->
     return keep_up(union_all([changes, holders]), folder, attach)
 
 
-def _keep_by_batch(
-    source: DataFrame, table: str, folder: str, apply: Callable[[TableStore, Extracts], None]
-) -> DataStreamWriter:
-    """Apply each micro-batch's new batches together. Rows that were delivered before do nothing."""
-
-    def take(store: TableStore, rows: DataFrame) -> None:
-        raw, consumed = Extracts.of(**{table: rows}), store.batches
-        new = {batch: own for batch, own in raw.inventory([table]).items() if batch not in consumed}
-        if consumed and new and min(new) < consumed[-1]:
-            raise LateBatchError(f"batch {min(new)} of {table} came after {consumed[-1]}")
-
-        marked = rows.withColumn("content", fingerprint(rows))
-        unseen = append_unseen(store, _SEEN_ROWS, marked)
-        late = lookup(marked.where(in_batches(consumed)), unseen, _SEEN_ROWS.key, "semi")
-        store.append(LATE_ROWS, late.drop("content"))
-        if new or not store.version:
-            apply(store, raw.only(new))
-            store.consumed |= new
-
-    return keep_up(source, folder, take)
-
-
 def _old_and_new(old: DataFrame | None, new: DataFrame, flag: str) -> DataFrame:
     return union_all([old, new.withColumn(flag, F.lit(True))])
-
-
-def _alert_changes(alerts: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-    """The alerts that the arrivals raise or clear. An item has one arrival per batch at most."""
-    days_over = F.datediff(BATCH, "target_date").alias("days_over_sla")
-    is_overdue = F.coalesce(F.isnull("completed_date") & (days_over > 0), F.lit(False))
-    alert = F.struct(F.col(BATCH).alias("raised_at"), "assigned_to", days_over)
-    seen = arrivals.groupBy(*ITEM_KEY).agg(
-        F.min(F.when(is_overdue, alert)).alias("alert"),
-        F.collect_list(F.when(~is_overdue, F.col(BATCH))).alias("in_time"),
-    )
-    cleared_at = F.array_min(F.filter("in_time", lambda batch: batch > F.col("alert.raised_at")))
-    if alerts is not None:
-        stored = F.struct("raised_at", "assigned_to", "days_over_sla")
-        raised = F.when(F.isnotnull("raised_at"), stored)
-        seen = (
-            seen.join(alerts, [*ITEM_KEY], "left")
-            .where(F.isnull("cleared_at"))
-            .withColumn("alert", F.coalesce(raised, "alert"))
-            .where(raised.isNull() | cleared_at.isNotNull())
-        )
-    return seen.dropna(subset="alert").select(*ITEM_KEY, "alert.*", cleared_at.alias("cleared_at"))

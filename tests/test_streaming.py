@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starspan.plans.alerts import SLA_ALERTS
 from starspan.plans.change_tracking import STAFF_POSTING
 from starspan.plans.dimensions import versions
 from starspan.plans.fact_load import fact_table
@@ -118,6 +119,23 @@ def test_a_streamed_dimension_equals_a_loaded_one(deliver, awkward_dir):
     assert_rows(versions(store, STAFF_POSTING), run_sql(sql_text("scd_type2"), awkward_dir))
 
 
+def test_late_rows_of_a_stream_split_and_withdraw_versions_but_move_no_key(deliver):
+    def posting(day: int, staff: int, role: int) -> dict:
+        return {"staff_id": staff, "role_id": role, "loaded_at": june(day)}
+
+    job = partial(extracts.keep_dimension, load=STAFF_POSTING)
+    first = [posting(day, staff, role=day) for day in (1, 3) for staff in (1, 2, 3)]
+    before = deliver(job, raw_employee=first)
+    after = deliver(job, raw_employee=[posting(2, 1, role=2), posting(3, 2, role=9), first[2]])
+    assert_rows(
+        versions(after, STAFF_POSTING).select("staff_sk", "staff_id", "role_id", "valid_to"),
+        [(1, 1, 1, june(2)), (7, 1, 2, june(3)), (4, 1, 3, None), (2, 2, 1, None)]
+        + [(3, 3, 1, june(3)), (6, 3, 3, None)],
+    )
+    assert after.written_since(before, STAFF_POSTING.table).where("staff_id = 3").isEmpty()
+    assert_rows(after.read(STAFF_POSTING.quarantine).select("role_id"), [(3,), (9,)])
+
+
 def test_an_alert_is_raised_once_and_cleared_once(deliver):
     due = {"target_date": june(2, 23)}
     first = [
@@ -136,12 +154,26 @@ def test_an_alert_is_raised_once_and_cleared_once(deliver):
     deliver(extracts.keep_sla_alerts, raw_work_item=[*first, *second])
     third = [extract(june(7), **due), extract(june(8)), extract(june(4), item=4, **due)]
     store = deliver(extracts.keep_sla_alerts, raw_work_item=third)
-    alerts = store.read(extracts.SLA_ALERTS)
-    assert_rows(alerts, [(1, june(4), 7, 2, june(6)), (2, june(6), 7, 4, None)])
-    assert_rows(store.read(extracts.LATE_ROWS).select("work_item_id"), [(4,)])
+    assert_rows(
+        store.read(SLA_ALERTS),
+        [(1, june(4), 7, 2, june(6)), (2, june(6), 7, 4, None), (4, june(4), 7, 2, None)],
+    )
+
 
-    with pytest.raises(StreamingQueryException, match="LateBatchError"):
-        deliver(extracts.keep_sla_alerts, raw_work_item=[extract(june(3))])
+def test_late_rows_redate_reopen_and_withdraw_only_their_own_alerts(deliver):
+    due, july = {"target_date": june(2)}, june(1).replace(month=7)
+    first = [
+        extract(july, **due),
+        *(extract(june(5), item, **due) for item in (2, 3, 4)),
+        extract(july, item=3),
+    ]
+    before = deliver(extracts.keep_sla_alerts, raw_work_item=first)
+    # A missed batch for item 1, and rows that contradict those of items 2 and 3.
+    late = [extract(june(3), **due), extract(june(5), item=2), extract(july, item=3, **due)]
+    after = deliver(extracts.keep_sla_alerts, raw_work_item=late)
+    expected = [(1, june(3), 7, 1, None), (3, june(5), 7, 3, None), (4, june(5), 7, 3, None)]
+    assert_rows(after.read(SLA_ALERTS), expected)
+    assert after.written_since(before, SLA_ALERTS).where("work_item_id = 4").isEmpty()
 
 
 def test_changes_meet_their_assignee_whichever_arrives_first(deliver):
