@@ -6,10 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StringType
 
 from starspan.functions.text import fold
 
+_MOST_DIGITS = 38
+
 
 def quoted(name: str) -> str:
     """A column name as it is written in a SQL expression."""
@@ -50,15 +52,25 @@ def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column
     return F.expr(f"xxhash64({values})")
 
 
+def widest(kind: DataType) -> DataType:
+    """The last type that a column of the given one can be widened to."""
+    if isinstance(kind, DecimalType):
+        return DecimalType(_MOST_DIGITS, kind.scale)
+    return LongType() if isinstance(kind, IntegralType) else kind
+
+
 def checksum(rows: DataFrame) -> Column:
     """A hash of a row that can be summed exactly over any number of rows.
 
-    It depends neither on the order of the columns nor on those that are null, so it stays the same
-    when a table gains a column.
+    It depends neither on the order of the columns nor on those that are null, and takes numbers in
+    their `widest` type. So it stays the same when a table gains or widens a column.
     """
     names = sorted(rows.columns)
-    labelled = zip(names, hashable(rows, names), strict=True)
-    parts = (part for name, own in labelled for part in (F.when(own.isNotNull(), name), own))
+    values = dict(zip(names, hashable(rows, names), strict=True))
+    for field in rows.schema:
+        if (kind := widest(field.dataType)) != field.dataType:
+            values[field.name] = values[field.name].cast(kind)
+    parts = (part for name, own in values.items() for part in (F.when(own.isNotNull(), name), own))
     return F.xxhash64(*parts).cast("decimal(20, 0)")
 
 

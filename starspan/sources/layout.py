@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from starspan.functions.rows import quoted
 from starspan.session import bucket_count
 from starspan.sources.catalog import PART, WRITE, ExternalTable
+from starspan.sources.evolution import evolved
 from starspan.sources.files import Folder
 
 ADDED, CORRECTED, REMOVED = KINDS = "A", "C", "R"
@@ -162,12 +163,8 @@ class StoredTable:
         return f"SELECT {', '.join(map(quoted, self.columns))} FROM ({rows})"
 
     def ready_for(self, schema: StructType) -> "StoredTable":
-        """A copy for the next write. Its rows may add columns, but must have all stored ones."""
-        stored = StructType.fromJson(self.schema)
-        needed, given = ({field.simpleString() for field in own} for own in (stored, schema))
-        if lacking := needed - given:
-            raise ValueError(f"the new rows of {self.table.name} lack {sorted(lacking)}")
-        wider = StructType([*stored, *(own for own in schema if own.name not in stored.names)])
+        """A copy for the next write, whose rows may add or widen columns. See `evolved`."""
+        wider = evolved(StructType.fromJson(self.schema), schema, self.table.key, self.table.name)
         changes = {"schema": wider.jsonValue(), "parts": deepcopy(self.parts)}
         return replace(self, writes=self.writes + 1, **changes)
 

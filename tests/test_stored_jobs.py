@@ -33,6 +33,7 @@ INCREMENTAL_JOBS = (
     "scd_insert_new",
     "scd_merge",
     "scd_type1",
+    "sla_alerts",
     "surrogate_keys",
     "truncate_reload",
 )
