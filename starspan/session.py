@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Leave a small batch on all cores, where Spark would merge it into tasks of a megabyte.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every sort and aggregation of every task clears a page first, by default of up to 64 MB.
+    # A task can address 8,192 pages, so raise this only where one task has over 16 GB.
+    "spark.buffer.pageSize": "2m",
     # Let Spark remove a checkpoint once nothing reads it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state on disk rather than on the heap.
