@@ -100,3 +100,14 @@ def test_a_large_dimension_is_merged_and_read_without_shuffling_its_other_member
     assert "LeftAnti" in plan and "Exchange" not in plan
     picked = versions_for(store, WORK_ITEM.spec, ["id"], session.range(5, 6))
     assert_rows(picked, store.read(WORK_ITEM.table).where("work_item_id = 5"))
+
+
+@pytest.mark.usefixtures("eager_splitting")
+@pytest.mark.parametrize(("members", "read", "is_broadcast"), [(10, 10, True), (500, 1_000, False)])
+def test_a_sieve_is_broadcast_only_for_few_members(spark, tmp_path, members, read, is_broadcast):
+    store = TableStore(spark, tmp_path)
+    stored = spark.range(1_000).selectExpr("id + 1 AS work_item_sk", "id AS work_item_id")
+    store.append(WORK_ITEM.table, stored)
+    picked = versions_for(store, WORK_ITEM.spec, ["id"], spark.range(members))
+    assert ("BroadcastExchange" in final_plan(picked)) == is_broadcast
+    assert_rows(picked, [(n + 1, n) for n in range(read)])
