@@ -66,16 +66,27 @@ def with_date_time_keys(spans: DataFrame) -> DataFrame:
 
 
 def flag_current(
-    rows: DataFrame, entity: Sequence[str], tiebreak: str, hot: HotKeys = NO_HOT_KEYS
+    rows: DataFrame,
+    entity: Sequence[str],
+    tiebreak: str,
+    hot: HotKeys = NO_HOT_KEYS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Mark exactly one row per entity as ``is_current``.
 
     It is the one with the greatest start keys, then end keys (an open end is greatest), then
     tiebreak.
+
+    Args:
+        distinct: Whether copies are dropped first. That takes no further shuffle, and leaves the
+            rows in ranges of the entity's columns.
     """
     order = [*START_KEYS, *map(_open_last, END_KEYS), tiebreak]
     in_order = SlicedWindow.cutting(hot, entity, order, F.col("start_date_key"))
-    followed = in_order.with_next(rows, {"_next_date": "start_date_key"})
+    if distinct:
+        followed = in_order.reduced_with_next(rows, lambda own, _: own.distinct(), "_next_date")
+    else:
+        followed = in_order.with_next(rows, {"_next_date": "start_date_key"})
     return followed.withColumn("is_current", F.isnull("_next_date")).drop("_next_date")
 
 

@@ -1,14 +1,16 @@
 """Ordered computations over groups that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starspan.operators.skew import HotKeys
+from starspan.sources.scratch import cut_lineage
 
 _SLICE = "_slice"
+_MOST_SLICES_BROADCAST = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,6 +65,39 @@ class SlicedWindow:
             .select(*rows.columns, *(next_row[old].alias(new) for new, old in columns.items()))
         )
 
+    def reduced_with_next(
+        self, rows: DataFrame, reduce: Callable[[DataFrame, list[str]], DataFrame], name: str
+    ) -> DataFrame:
+        """Reduce repeated rows, and add the first sort key of the group's next row as ``name``.
+
+        Both share one shuffle, which leaves the rows in consecutive ranges of groups and slices.
+        Groups that are cut are reduced once before it too, so that repeats cannot swell a slice.
+
+        Args:
+            reduce: Groups rows by at least the given columns and the first sort key. It must
+                accept its own results among them.
+        """
+        sliced, leading = self.with_slices(rows), self.order[0]
+        by, thinned = [*self.keys], sliced
+        if self.slice_by is not None:
+            by.append(_SLICE)
+            whole = sliced.where(F.isnull(_SLICE))
+            thinned = whole.unionByName(reduce(self._cut(sliced), by), allowMissingColumns=True)
+        reduced = reduce(thinned.repartitionByRange(*by), by)
+        led = reduced.withColumn(name, F.lead(leading).over(self._within_slice()))
+        if self.slice_by is None:
+            return led
+
+        heads = self._summary(sliced, F.min(leading))
+        following = heads.withColumn("_summary", F.lead("_summary").over(self._across_slices()))
+        following = cut_lineage(following)
+        if following.count() <= _MOST_SLICES_BROADCAST:
+            joined = led.join(F.broadcast(following), by, "left")
+        else:
+            joined = led.join(following, by, "left").repartitionByRange(*by)
+        joined = joined.withColumn(name, F.coalesce(name, "_summary"))
+        return joined.select(*led.drop(_SLICE).columns)
+
     def with_running_sum(self, rows: DataFrame, name: str, column: str) -> DataFrame:
         """Add the sum of a non-null column over the group's rows up to and including this one."""
         sliced = self.with_slices(rows)
@@ -85,9 +120,11 @@ class SlicedWindow:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(_SLICE).isNotNull() if self.cut_if is None else self.cut_if)
+
     def _summary(self, rows: DataFrame, aggregate: Column) -> DataFrame:
-        cut = rows.where(F.col(_SLICE).isNotNull() if self.cut_if is None else self.cut_if)
-        return cut.groupBy(*self.keys, _SLICE).agg(aggregate.alias("_summary"))
+        return self._cut(rows).groupBy(*self.keys, _SLICE).agg(aggregate.alias("_summary"))
 
     def _first(self, column: str) -> Column:
         """A column's value in a slice's first row. The leading sort key needs no sort for it."""

@@ -18,7 +18,7 @@ from starspan.plans.ledger import Received, receive
 from starspan.plans.tracker import ITEM_KEY, STAYS, hot_items
 from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
-from starspan.sources.scratch import output_folder
+from starspan.sources.scratch import output_folder, staging_area
 from starspan.sources.store import TableStore
 
 TO_ITEM = Link(WORK_ITEM.spec, ITEM_KEY, "work_item_sk", "item_valid_from", current_only=True)
@@ -33,7 +33,8 @@ SURROGATE_KEYS = tuple(link.key for link in FACT_LINKS)
 # Staging flags one row as current for each of these.
 STAGED_ENTITY = (BATCH, *ITEM_KEY, "location_id")
 
-STAGED_FACT = Table("stg_fact", part_by=BATCH)
+# Flagging leaves the rows of each batch together already.
+STAGED_FACT = Table("stg_fact", part_by=BATCH, gathered=False)
 
 # Each version that a staged row points to, in the source's terms rather than by surrogate key.
 _VERSIONS = (
@@ -114,15 +115,16 @@ def staged_rows(linked: DataFrame, hot: HotKeys) -> DataFrame:
     keyed = with_reported_keys(accepted_rows(linked)).select(
         BATCH, *_VERSIONS, *SURROGATE_KEYS, *START_KEYS, *END_KEYS
     )
-    return flag_current(keyed.distinct(), STAGED_ENTITY, "status_id", hot)
+    return flag_current(keyed, STAGED_ENTITY, "status_id", hot, distinct=True)
 
 
 def staged_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
     """The stored `staged_rows` of all batches, after adding those of any new ones."""
 
     def stage(store: TableStore, batches: Extracts) -> None:
-        linked = link_rows(HISTORY, batches, dimensions)
-        store.append(STAGED_FACT, staged_rows(linked, hot_items(batches)))
+        with staging_area(store.spark) as keep:
+            linked = keep(accepted_rows(link_rows(HISTORY, batches, dimensions)).drop("history_id"))
+            store.append(STAGED_FACT, staged_rows(linked, hot_items(batches)))
 
     return consume_history(raw, folder, stage).read(STAGED_FACT)
 

@@ -65,7 +65,7 @@ def legacy_merge_drift(
     raw, dimensions = receive_with_dimensions(raw, folder)
     stay, end = [*ITEM_KEY, "status_id", *START_KEYS], F.struct(*END_KEYS)
     legacy = (
-        _distinct_periods(raw, dimensions, folder)
+        _distinct_periods(raw, dimensions, folder, *stay)
         .groupBy(*stay)
         .agg(
             F.count("*").alias("legacy_rows"),
@@ -143,5 +143,7 @@ def legacy_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame
     return consume_history(raw, f"{folder}/fact", merge, batches_per_load=1).read(LEGACY_FACT)
 
 
-def _distinct_periods(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
-    return legacy_fact(raw, dimensions, folder).drop(*SURROGATE_KEYS).distinct()
+def _distinct_periods(raw: Extracts, dimensions: TableStore, folder: str, *by: str) -> DataFrame:
+    """The legacy fact's distinct rows. Grouping or joining them ``by`` needs no further shuffle."""
+    periods = legacy_fact(raw, dimensions, folder).drop(*SURROGATE_KEYS)
+    return (periods.repartition(*by) if by else periods).distinct()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starspan.operators import windows
 from starspan.operators.numbering import (
     KeysInUse,
     exact_percentiles,
@@ -15,6 +16,7 @@ from starspan.operators.numbering import (
     with_row_numbers,
 )
 from starspan.operators.skew import HotKeys, lookup
+from starspan.operators.star import flag_current
 from starspan.operators.timespan import TimespanSpec, build_spans
 from starspan.operators.windows import SlicedWindow
 from starspan.sources.tables import literal_table
@@ -155,3 +157,20 @@ def test_percentiles_are_values_that_occur(spark):
         exact_percentiles(frequencies, ["key"], "value", "n", percents),
         [(1, 10, 70_000, 70_000, 9_000_000), (2, 3, 3, 3, 3)],
     )
+
+
+@pytest.mark.parametrize("few_slices", [True, False])
+def test_rows_are_made_distinct_and_flagged_in_one_shuffle(like_a_cluster, monkeypatch, few_slices):
+    monkeypatch.setattr(windows, "_MOST_SLICES_BROADCAST", 100 if few_slices else 1)
+    rows = like_a_cluster.range(900).selectExpr(
+        "id % 3 AS key",
+        "int(id % 7) - 1 AS start_date_key",
+        "int(id % 5) AS start_time_key",
+        "-1 AS end_date_key",
+        "-1 AS end_time_key",
+        "id % 2 AS state",
+    )
+    flagged = flag_current(rows, ["key"], "state", HotKeys("key", ((0, 4),)), distinct=True)
+    assert_rows(flagged, flag_current(rows.distinct(), ["key"], "state"))
+    assert ("BroadcastExchange" in final_plan(flagged)) == few_slices
+    assert final_plan(flag_current(rows, ["key"], "state", distinct=True)).count("Exchange") == 1
