@@ -90,6 +90,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Run a DataFrame of a session without adaptive execution, and sum a metric of its shuffles."""
+
+    def total(node) -> int:
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def _values(row: tuple | dict, columns: list[str]) -> tuple:
     if not isinstance(row, dict):
         return tuple(row)

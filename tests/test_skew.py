@@ -20,7 +20,7 @@ from starspan.operators.star import flag_current
 from starspan.operators.timespan import TimespanSpec, build_spans
 from starspan.operators.windows import SlicedWindow
 from starspan.sources.tables import literal_table
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, shuffled
 
 
 @pytest.fixture
@@ -174,3 +174,10 @@ def test_rows_are_made_distinct_and_flagged_in_one_shuffle(like_a_cluster, monke
     assert_rows(flagged, flag_current(rows.distinct(), ["key"], "state"))
     assert ("BroadcastExchange" in final_plan(flagged)) == few_slices
     assert final_plan(flag_current(rows, ["key"], "state", distinct=True)).count("Exchange") == 1
+
+
+def test_a_lookup_shuffles_little_more_than_a_plain_join(like_a_cluster):
+    like_a_cluster.conf.set("spark.sql.adaptive.enabled", False)
+    rows, table = (like_a_cluster.range(50_000).selectExpr(f"id * {n} AS key") for n in (2, 3))
+    plain = shuffled(rows.join(table, "key", "anti"), "shuffleBytesWritten")
+    assert shuffled(lookup(rows, table, ["key"], "anti"), "shuffleBytesWritten") < 1.9 * plain
