@@ -1,14 +1,16 @@
 """The physical plans read and shuffle no more than they need."""
 
 import re
+from datetime import date
 
+from starspan.operators.periods import closing_days, closing_days_by_date
 from starspan.plans.extracts import Extracts
 from starspan.reports.backlog import daily_backlog, state_as_of
 from starspan.reports.service_levels import backlog_ageing
 from starspan.sources.schemas import BATCH
 from starspan.sources.tables import write_table
 from tests.awkward_extracts import BATCHES
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, shuffled
 
 
 def test_the_backlog_reads_five_columns_and_filters_at_the_scan(spark, sample_dir):
@@ -43,3 +45,18 @@ def test_a_landing_area_split_by_batch_is_read_by_batch(spark, awkward_dir, tmp_
     new_rows = Extracts.in_folder(spark, tmp_path).only(BATCHES[-1:])[name]
     assert re.search(r"PartitionFilters: \[[^]]*loaded_at", final_plan(new_rows))
     assert_rows(new_rows, flat.latest(name))
+
+
+def test_closing_days_are_gathered_without_shuffling_a_row_for_each(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    spans = session.range(120).selectExpr(
+        "id",
+        "TIMESTAMP_NTZ '2023-12-20 09:00' + id * INTERVAL 23 HOURS AS start_ts",
+        "if(id % 3 = 0, NULL, start_ts + id % 50 * INTERVAL 21 HOURS) AS end_ts",
+    )
+    through, since = date(2024, 4, 1), date(2024, 1, 1)
+    days = closing_days_by_date(spans, through, since, ["id"])
+    assert 0 < shuffled(days, "shuffleRecordsWritten") < days.count() / 8
+    assert_rows(days, closing_days(spans, through, since))
+    assert_rows(closing_days_by_date(spans, since, through, ["id"]), [])
