@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starspan.functions.rows import all_of, any_of
+from starspan.operators.sieve import Sieve
 from starspan.operators.skew import NO_HOT_KEYS, HotKeys, lookup
 from starspan.operators.star import END_KEYS, START_KEYS
 from starspan.operators.updates import update_where
 from starspan.sources.scratch import cut_lineage
+from starspan.sources.tables import union_all
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,30 @@ def merge_three_step(
     return close_intervals(apply_transitions(fact, source, spec), source, spec)
 
 
+def three_step_changes(
+    target: DataFrame | None, source: DataFrame, spec: ThreeStepSpec, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """What `merge_three_step` leaves of each identity that the batch may add or alter.
+
+    A row that is not current, and shares its identity with no other, matches nothing in any step.
+    Such a row of the target stays as it is and is left out. One of the source is added unshuffled,
+    with the ``merge_action`` ``INSERT``. All others have ``UPDATE``, and replace their identity.
+    """
+    identity = F.xxhash64(*spec.identity)
+    counts = union_all([target, source]).groupBy(identity.alias("identity")).count()
+    shared = Sieve.of(counts.where("count > 1"), ["identity"]).saved(cut_lineage)
+
+    def involved(rows: DataFrame) -> DataFrame:
+        past = shared.keep(rows.where("NOT is_current"), [identity])
+        return cut_lineage(rows.where("is_current IS NOT FALSE").unionByName(past))
+
+    stored = None if target is None else involved(target)
+    merged = merge_three_step(stored, involved(source), spec, hot)
+    alone = shared.drop(source.where("NOT is_current"), [identity])
+    actions = {"UPDATE": merged, "INSERT": alone}
+    return union_all(rows.withColumn("merge_action", F.lit(own)) for own, rows in actions.items())
+
+
 def insert_new(
     target: DataFrame, source: DataFrame, spec: ThreeStepSpec, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from starspan.functions.rows import first_label
 from starspan.operators.sieve import Sieve
 from starspan.operators.skew import HotKeys
 from starspan.operators.star import END_KEYS, START_KEYS, flag_current_as_text, with_date_time_keys
-from starspan.operators.three_step import ThreeStepSpec, merge_three_step
+from starspan.operators.three_step import ThreeStepSpec, three_step_changes
 from starspan.operators.timespan import build_spans
 from starspan.plans.dimensions import DIMENSIONS, versions
 from starspan.plans.extracts import Extracts, in_batches
@@ -138,7 +138,7 @@ def legacy_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame
                 return
             delivered = partial(Sieve.of(source, version).keep, key=version)
             stored = cut_lineage(store.read(LEGACY_FACT, narrow=delivered))
-        store.upsert(LEGACY_FACT, merge_three_step(stored, source, LEGACY_RULES, hot))
+        store.upsert(LEGACY_FACT, three_step_changes(stored, source, LEGACY_RULES, hot))
 
     return consume_history(raw, f"{folder}/fact", merge, batches_per_load=1).read(LEGACY_FACT)
 
