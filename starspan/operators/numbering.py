@@ -12,6 +12,8 @@ from starspan.operators.windows import SlicedWindow
 from starspan.sources.scratch import cut_lineage
 
 _VALUES_PER_SLICE = 65_536
+# More offsets than these would weigh down a plan, and the rows are sorted instead.
+_MOST_OFFSETS = 20_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,11 +44,7 @@ def with_row_numbers(
     The rows are sorted into ranges and checkpointed, so that the ranges cannot shift when a task
     is retried. Only one count per range is collected, to find where each range's numbers begin.
     """
-    ranged = cut_lineage(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
+    ranged = _with_positions(rows.orderBy(*order))
     ranges = ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
 
     shifts = [0] * (1 + max((index for index, _, _ in ranges), default=0))
@@ -77,6 +75,42 @@ def with_new_keys(
     return numbered.withColumn(key, F.coalesce(key, "_number")).drop("_number")
 
 
+def with_new_keys_in_ranges(
+    rows: DataFrame, key: str, batch: Column, order: Sequence[str], after: int
+) -> DataFrame:
+    """`with_new_keys` by batch and then ``order``, without shuffling the rows.
+
+    Their partitions must be consecutive ranges of ``order``. One count per range and batch is
+    collected, to find where its numbers begin.
+    """
+    if key not in rows.columns:
+        rows = rows.withColumn(key, F.lit(None).cast("bigint"))
+    batched = rows.withColumn("_batch", batch)
+    ranged = _with_positions(batched.sortWithinPartitions("_batch", F.isnotnull(key), *order))
+    runs = (
+        ranged.where(F.isnull(key))
+        .groupBy("_batch", "_range")
+        .agg(F.min("_position").alias("first"), F.count("*").alias("size"))
+        .orderBy("_batch", "_range")
+        .select(F.xxhash64("_batch"), "_range", "first", "size")
+        .head(_MOST_OFFSETS + 1)
+    )
+    width = 1 + max((index for _, index, _, _ in runs), default=0)
+    shifts = {code: [0] * width for code in dict.fromkeys(code for code, *_ in runs)}
+    if len(shifts) * width > _MOST_OFFSETS:
+        unranged = ranged.drop("_range", "_position")
+        return with_new_keys(unranged, key, ["_batch", *order], KeysInUse(after)).drop("_batch")
+
+    for code, index, first_position, size in runs:
+        shifts[code][index] = after + 1 - first_position
+        after += size
+    if shifts:
+        listed = (f"{code}L, array({'L, '.join(map(str, own))}L)" for code, own in shifts.items())
+        number = F.expr(f"_position + get(map({', '.join(listed)})[xxhash64(_batch)], _range)")
+        ranged = ranged.withColumn(key, F.coalesce(key, number))
+    return ranged.select(*rows.columns)
+
+
 def outer_percents(
     rows: DataFrame, order: Sequence[Column | str], percent: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -127,3 +161,8 @@ def exact_percentiles(
     )
     compared = lookup(cumulative, totals, keys, hot=HotKeys.of(frequencies, *keys))
     return compared.groupBy(*keys).agg(*percentiles)
+
+
+def _with_positions(rows: DataFrame) -> DataFrame:
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return cut_lineage(rows.withColumns(places))

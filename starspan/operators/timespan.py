@@ -4,6 +4,7 @@ A source may deliver a span many times, open or closed, in any order. Deliveries
 ``min`` and ``max`` only, so the spans do not depend on how the rows are batched or replayed.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starspan.functions.clock import instant, round_to_second
 from starspan.functions.rows import all_present
-from starspan.operators.numbering import KeysInUse, with_new_keys
+from starspan.operators.numbering import KeysInUse, with_new_keys, with_new_keys_in_ranges
 from starspan.operators.screening import best_rows
 from starspan.operators.sieve import Sieve
 from starspan.operators.skew import HotKeys
@@ -191,19 +192,22 @@ def timespan_changes(
     values = F.struct(*(name for name in spec.columns if name not in (*spec.grain, spec.row_id)))
 
     if target is None:
-        changes = build_spans(source, spec, hot).withColumn("_stored", F.when(F.lit(False), values))
+        spans = _spans_in_ranges(arrivals, spec, hot)
+        changes = spans.withColumn("_stored", F.when(F.lit(False), values))
     else:
-        stored = target.select(*spec.columns).withColumn("_stored", values)
-        spans = _combine(union_all([arrivals, stored]), spec, ["_stored", *_optional(spec.row_id)])
-        if hot is None:
-            # One late row can stir up a long history, so an entity may be hot only now.
-            spans = cut_lineage(spans)
-            hot = HotKeys.of(spans, *spec.entity)
-        changes = _chain(spans, _in_order(spec, hot)).where(~values.eqNullSafe(F.col("_stored")))
+        stored = target.select(*spec.columns)
+        # They are read several times, and picking them takes a scan of the fact.
+        stored = cut_lineage(stored).withColumn("_stored", values)
+        # One late row can stir up a long history, so the stored spans too can make an entity hot.
+        rows, carried = union_all([arrivals, stored]), ["_stored", *_optional(spec.row_id)]
+        spans = _spans_in_ranges(rows, spec, hot, carried)
+        changes = spans.where(~values.eqNullSafe(F.col("_stored")))
 
     action = F.when(F.isnull("_stored"), "INSERT").otherwise("UPDATE")
     changes = changes.withColumn("merge_action", action).withColumnRenamed("_stored", "before")
-    return _as_changes(changes, spec, used or _row_ids(target, spec))
+    # Spark shuffles floating-point keys again to group them, and that undoes their ranges.
+    in_ranges = not re.search("float|double", arrivals.select(*spec.entity).schema.simpleString())
+    return _as_changes(changes, spec, used or _row_ids(target, spec), in_ranges)
 
 
 def restate_spans(
@@ -226,13 +230,18 @@ def restate_spans(
     return _as_changes(changes.withColumns(kept), spec, used)
 
 
-def _as_changes(changes: DataFrame, spec: TimespanSpec, used: KeysInUse) -> DataFrame:
+def _as_changes(
+    changes: DataFrame, spec: TimespanSpec, used: KeysInUse, in_ranges: bool = False
+) -> DataFrame:
     """Take the old values out of each row ``before``, and number the new spans."""
     old = {"old_end_ts": "end_ts", "was_current": "is_current"}
     old |= {"old_loaded_at": "first_loaded_at"} if spec.batch else {}
     changes = changes.withColumns({name: F.col("before")[old[name]] for name in old}).drop("before")
     if spec.row_id is None:
         return changes
+    if in_ranges and used.former is None:
+        batch = F.col("first_loaded_at") if spec.batch else F.lit(0)
+        return with_new_keys_in_ranges(changes, spec.row_id, batch, spec.grain, used.greatest)
     order = [*_optional(spec.batch and "first_loaded_at"), *spec.grain]
     return with_new_keys(changes, spec.row_id, order, used, spec.grain)
 
@@ -245,12 +254,29 @@ def _optional(name: str | None) -> tuple[str, ...]:
     return (name,) if name else ()
 
 
-def _combine(rows: DataFrame, spec: TimespanSpec, carried: Sequence[str] = ()) -> DataFrame:
-    """Reduce the deliveries of each span to one row. At most one has the ``carried`` columns."""
+def _spans_in_ranges(
+    rows: DataFrame, spec: TimespanSpec, hot: HotKeys | None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Combine and chain deliveries in one shuffle, which leaves them in ranges of the grain."""
+
+    def combine(own: DataFrame, shared: Sequence[str]) -> DataFrame:
+        return _combine(own, spec, carried, shared)
+
+    in_order = _in_order(spec, HotKeys.of(rows, *spec.entity) if hot is None else hot)
+    return _ended(in_order.reduced_with_next(rows, combine, "next_start_ts"))
+
+
+def _combine(
+    rows: DataFrame, spec: TimespanSpec, carried: Sequence[str] = (), shared: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce the deliveries of each span to one row.
+
+    At most one of them has the ``carried`` columns, and all agree in the ``shared`` ones.
+    """
     earliest = F.min(F.struct(*spec.first_delivery))
     # A plain minimum gives that struct's first field too, and needs no sort to do so.
     least = (*_optional(spec.tiebreak), *spec.first_delivery[:1])
-    return rows.groupBy(*spec.grain).agg(
+    return rows.groupBy(*dict.fromkeys((*spec.grain, *shared))).agg(
         *(F.min(name).alias(name) for name in least),
         *(earliest[name].alias(name) for name in spec.first_delivery[1:]),
         F.max("reported_end_ts").alias("reported_end_ts"),
@@ -266,8 +292,12 @@ def _in_order(spec: TimespanSpec, hot: HotKeys) -> SlicedWindow:
 def _chain(spans: DataFrame, in_order: SlicedWindow, look_ahead: Sequence[str] = ()) -> DataFrame:
     """End each span no later than the entity's next one starts."""
     ahead = {f"next_{name}": name for name in ("start_ts", *look_ahead)}
+    return _ended(in_order.with_next(spans, ahead))
+
+
+def _ended(spans: DataFrame) -> DataFrame:
     end = F.least("reported_end_ts", "next_start_ts")
-    return in_order.with_next(spans, ahead).withColumns(
+    return spans.withColumns(
         {
             "end_ts": F.when(end.isNotNull(), F.greatest(end, "start_ts")),
             "is_current": F.isnull("next_start_ts"),
