@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starspan.functions.rows import all_present, fingerprint, first_label, quoted
+from starspan.functions.rows import all_present, any_of, fingerprint, first_label, quoted
+from starspan.operators.sieve import Sieve
 from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.schemas import BATCH
 
@@ -44,15 +45,18 @@ def unusable_rows(
     faults: dict[str, Column] | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The rows that `snapshots` leaves out or that have a named fault, with their ``reason``."""
-    conflicts = screen(rows, key).where("is_conflict").select(*key, BATCH, "is_conflict")
-    reasons = {
-        "null_key": ~all_present(key),
-        "conflicting_rows": F.col("is_conflict"),
-        **(faults or {}),
-    }
+    """The rows that `snapshots` leaves out or that have a named fault, with their ``reason``.
+
+    Only rows that pass a sieve of the conflicts are shuffled whole, to be matched with them.
+    """
+    by, faults, has_no_key = [*key, BATCH], faults or {}, ~all_present(key)
+    conflicts = screen(rows, key).where("is_conflict").select(*by, "is_conflict")
+    reasons = {"null_key": has_no_key, "conflicting_rows": F.col("is_conflict"), **faults}
+    suspects, hot = Sieve.of(conflicts, by), HotKeys.of(rows, *key) if hot is None else hot
+    faulty = suspects.drop(rows.where(any_of([has_no_key, *faults.values()])), by)
     return (
-        lookup(rows, conflicts, [*key, BATCH], hot=HotKeys.of(rows, *key) if hot is None else hot)
+        lookup(suspects.keep(rows, by), conflicts, by, hot=hot)
+        .unionByName(faulty, allowMissingColumns=True)
         .select(*rows.columns, first_label(reasons).alias("reason"))
         .dropna(subset="reason")
     )

@@ -15,7 +15,8 @@ from starspan.operators.numbering import (
     with_rank,
     with_row_numbers,
 )
-from starspan.operators.skew import HotKeys, lookup
+from starspan.operators.screening import unusable_rows
+from starspan.operators.skew import NO_HOT_KEYS, HotKeys, lookup
 from starspan.operators.star import flag_current
 from starspan.operators.timespan import TimespanSpec, build_spans
 from starspan.operators.windows import SlicedWindow
@@ -181,3 +182,16 @@ def test_a_lookup_shuffles_little_more_than_a_plain_join(like_a_cluster):
     rows, table = (like_a_cluster.range(50_000).selectExpr(f"id * {n} AS key") for n in (2, 3))
     plain = shuffled(rows.join(table, "key", "anti"), "shuffleBytesWritten")
     assert shuffled(lookup(rows, table, ["key"], "anti"), "shuffleBytesWritten") < 1.9 * plain
+
+
+def test_only_the_text_of_conflicting_rows_is_shuffled_to_find_them(like_a_cluster):
+    like_a_cluster.conf.set("spark.sql.adaptive.enabled", False)
+    rows = like_a_cluster.range(10_000).selectExpr(
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE id END AS key",
+        "id div 5000 AS loaded_at",
+        "sha2(string(id), 512) AS text",
+    )
+    found = unusable_rows(rows, ["key"], {"low": F.col("key") < 4}, NO_HOT_KEYS)
+    assert shuffled(found, "shuffleBytesWritten") < 10_000 * 64
+    expected = [(None, "null_key"), (2, "conflicting_rows"), (2, "conflicting_rows"), (3, "low")]
+    assert_rows(found.select("key", "reason"), expected)
