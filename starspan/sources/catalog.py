@@ -13,6 +13,8 @@ from starspan.sources.files import Folder
 
 # The two levels of folders under a stored table, which Spark knows as its partition columns.
 WRITE, PART = "write_id", "table_part"
+# How the files of a stored table are compressed. Nothing stored is ever deleted, so size counts.
+CODEC = "zstd"
 
 _SWITCH = "published_together"
 
@@ -76,7 +78,7 @@ class ExternalTable:
         by = ", ".join(map(quoted, key))
         definition = f"""
             ({schema.toNullable().toDDL()}, {WRITE} string, {PART} string)
-            USING parquet PARTITIONED BY ({WRITE}, {PART})
+            USING parquet OPTIONS (compression '{CODEC}') PARTITIONED BY ({WRITE}, {PART})
             {f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS" if buckets else ""}
             LOCATION {_location(self._spark, folder.path)}
         """

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starspan.functions.rows import quoted
 from starspan.session import bucket_count
-from starspan.sources.catalog import PART, WRITE, ExternalTable
+from starspan.sources.catalog import CODEC, PART, WRITE, ExternalTable
 from starspan.sources.evolution import evolved
 from starspan.sources.files import Folder
 
@@ -183,7 +183,7 @@ class StoredTable:
             self._in_catalog().insert(placed, write_id)
         else:
             placed = placed.hint("rebalance", PART) if table.part_by and table.gathered else placed
-            placed.write.partitionBy(PART).parquet(target.path)
+            placed.write.partitionBy(PART).parquet(target.path, compression=CODEC)
         return [f"{WRITE}={write_id}/{own}" for own in target.names() if own.startswith(PART)]
 
     def _file_schema(self) -> StructType:

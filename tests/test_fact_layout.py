@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from starspan.plans.dimensions import WORK_ITEM, versions
 from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import fact_table, merge_fact, spans_between
 from starspan.plans.tracker import STAYS
-from starspan.sources.layout import ADDED
+from starspan.sources.layout import ADDED, Table
 from starspan.sources.store import TableStore
 from starspan.sql_text import sql_text
 from tests.awkward_extracts import BATCHES, awkward_batches
@@ -111,3 +112,11 @@ def test_a_sieve_is_broadcast_only_for_few_members(spark, tmp_path, members, rea
     picked = versions_for(store, WORK_ITEM.spec, ["id"], spark.range(members))
     assert ("BroadcastExchange" in final_plan(picked)) == is_broadcast
     assert_rows(picked, [(n + 1, n) for n in range(read)])
+
+
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_stored_files_are_compressed_with_zstandard(spark, tmp_path, bucketed):
+    table = Table("numbers", ("id",), bucketed=bucketed)
+    TableStore(spark, tmp_path).append(table, spark.range(99))
+    footers = map(pyarrow.parquet.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
