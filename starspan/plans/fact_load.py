@@ -210,8 +210,8 @@ def apply_changes(store: TableStore, changes: DataFrame, spec: TimespanSpec) ->
     """
     replaced = F.when(F.col("merge_action") != "INSERT", F.expr(_last_month("old_end_ts")))
     shelf = F.greatest(F.expr(_last_month("end_ts")), replaced).alias(SHELF)
-    rows = with_date_time_keys(changes.select(*spec.columns, "merge_action", shelf))
-    return store.upsert(fact_table(spec), rows)
+    rows = changes.select(*spec.columns, "merge_action", shelf)
+    return store.upsert(fact_table(spec), rows, derive=with_date_time_keys)
 
 
 def _last_month(end: str) -> str:

@@ -1,6 +1,6 @@
 """Tables and views in the session's catalog, which needs no server."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from hashlib import sha256
 from urllib.parse import unquote
 
@@ -16,6 +16,9 @@ WRITE, PART = "write_id", "table_part"
 # How the files of a stored table are compressed. Nothing stored is ever deleted, so size counts.
 CODEC = "zstd"
 
+# Adds to some rows the columns that follow from their others.
+Derive = Callable[[DataFrame], DataFrame]
+
 _SWITCH = "published_together"
 
 
@@ -86,11 +89,11 @@ class ExternalTable:
         self.name = qualified(namespace, f"files_of_{own_name}_{digest[:16]}")
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
-    def insert(self, rows: DataFrame, write_id: str) -> None:
+    def insert(self, rows: DataFrame, write_id: str, derive: Derive) -> None:
         """Write rows that name their `PART`, each bucket of a part from few tasks."""
         bucket = F.pmod(F.hash(*self._key), F.lit(self._buckets))
         gathered = rows.withColumn("_bucket", bucket).hint("rebalance", PART, "_bucket")
-        gathered.select(*self._columns, F.lit(write_id), PART).write.insertInto(self.name)
+        derive(gathered).select(*self._columns, F.lit(write_id), PART).write.insertInto(self.name)
 
     def select(self, folders: Iterable[str]) -> str:
         """A query for the rows in some folders, named as ``write_id=.../table_part=...``."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starspan.functions.rows import quoted
 from starspan.session import bucket_count
-from starspan.sources.catalog import CODEC, PART, WRITE, ExternalTable
+from starspan.sources.catalog import CODEC, PART, WRITE, Derive, ExternalTable
 from starspan.sources.evolution import evolved
 from starspan.sources.files import Folder
 
@@ -168,21 +168,20 @@ class StoredTable:
         changes = {"schema": wider.jsonValue(), "parts": deepcopy(self.parts)}
         return replace(self, writes=self.writes + 1, **changes)
 
-    def write(self, rows: DataFrame, kind: Column) -> list[str]:
+    def write(self, rows: DataFrame, kind: Column, derive: Derive) -> list[str]:
         """Write rows of the given `KINDS` to new folders, and return those."""
         table, write_id = self.table, uuid.uuid4().hex
         label = F.concat(kind, table.part())
         if table.shelf_by:
             shelf = F.expr(SHELF if SHELF in rows.columns else table.shelf_by)
             label = F.concat_ws("~", label, shelf)
-        placed = rows.select(
-            *map(quoted, self.columns), F.lit(self.writes).alias(_WRITE_NO), label.alias(PART)
-        )
+        placed = rows.withColumns({_WRITE_NO: F.lit(self.writes), PART: label})
         target = Folder(self.spark, f"{self.path}/{WRITE}={write_id}")
         if self.buckets:
-            self._in_catalog().insert(placed, write_id)
+            self._in_catalog().insert(placed, write_id, derive)
         else:
             placed = placed.hint("rebalance", PART) if table.part_by and table.gathered else placed
+            placed = derive(placed).select(*map(quoted, self.columns), _WRITE_NO, PART)
             placed.write.partitionBy(PART).parquet(target.path, compression=CODEC)
         return [f"{WRITE}={write_id}/{own}" for own in target.names() if own.startswith(PART)]
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starspan.sources.catalog import Derive
 from starspan.sources.files import Folder
 from starspan.sources.layout import ADDED, CORRECTED, REMOVED, SHELF, StoredTable, Table, part_of
 
@@ -23,6 +24,10 @@ from starspan.sources.layout import ADDED, CORRECTED, REMOVED, SHELF, StoredTabl
 BatchSizes = dict[datetime, dict[str, int]]
 
 
+def _as_given(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class TableStore:
     """The tables published in a folder, by default the last, and this object's unpublished writes.
 
@@ -107,21 +112,24 @@ class TableStore:
         """Add the rows to the table, and return them as stored."""
         return self._write(table, rows, F.lit(ADDED))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, derive: Derive = _as_given) -> DataFrame:
         """Write just these rows, in place of any with the same key, and return them as stored.
 
         An extra column ``merge_action`` may say that a key is to go (``DELETE``), or that it is
         known to be absent (``INSERT``), so that readers need not look for what it replaces. Rows
         with a new number are recognised anyway.
+
+        Args:
+            derive: Adds columns once the rows are gathered, so that those are not shuffled.
         """
         corrects = F.lit(table in self and bool(self[table].folders()))
         if "merge_action" in rows.columns:
             corrects &= F.col("merge_action") != "INSERT"
             kind = F.when(F.col("merge_action") == "DELETE", REMOVED).when(corrects, CORRECTED)
-            return self._write(table, rows, kind.otherwise(ADDED), extra=["merge_action"])
+            return self._write(table, rows, kind.otherwise(ADDED), (), ["merge_action"], derive)
         if table.numbered_by:
             corrects &= F.col(table.numbered_by) <= self.greatest_number(table)
-        return self._write(table, rows, F.when(corrects, CORRECTED).otherwise(ADDED))
+        return self._write(table, rows, F.when(corrects, CORRECTED).otherwise(ADDED), derive=derive)
 
     def compact(self, least_writes: int = 2) -> None:
         """Fold corrections in: rewrite each part that at least this many writes have added to."""
@@ -169,11 +177,12 @@ class TableStore:
         kind: Column,
         emptied: Iterable[str] = (),
         extra: Iterable[str] = (),
+        derive: Derive = _as_given,
     ) -> DataFrame:
-        schema = StructType([own for own in rows.schema if own.name not in (SHELF, *extra)])
+        schema = StructType([own for own in derive(rows).schema if own.name not in (SHELF, *extra)])
         empty = StoredTable.empty(self.spark, f"{self.folder}/{table.name}", table, schema)
         stored = (self[table] if table in self else empty).ready_for(schema)
-        written = stored.write(rows, kind)
+        written = stored.write(rows, kind, derive)
         stored.parts.update((part, []) for part in emptied)
         for folder in written:
             stored.parts.setdefault(part_of(folder), []).append(folder)

@@ -120,3 +120,12 @@ def test_stored_files_are_compressed_with_zstandard(spark, tmp_path, bucketed):
     TableStore(spark, tmp_path).append(table, spark.range(99))
     footers = map(pyarrow.parquet.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_derived_columns_are_added_after_the_rows_are_gathered(spark, tmp_path, bucketed):
+    store, table = TableStore(spark, tmp_path), Table("numbers", ("id",), "1", bucketed=bucketed)
+    rows = spark.range(0, 40, numPartitions=20)
+    store.upsert(table, rows, derive=lambda own: own.withColumn("task", F.spark_partition_id()))
+    assert_rows(store.read(table).select("id"), rows)
+    assert store.read(table).select("task").distinct().count() <= 2
