@@ -123,9 +123,11 @@ def lookup(
     if differing := [name for name in on if row_types[name] != table_types[name]]:
         raise TypeError(f"the key columns {differing} differ in type between the two sides")
 
-    # The key is shuffled too, so one bit will do. A whole hash would not compress.
-    route = table_route = F.xxhash64(*on).bitwiseAND(1)
+    # The key is shuffled too, so one bit will do. A whole hash compresses only if its key is hot.
+    hashed = F.xxhash64(*on)
+    route = table_route = hashed.bitwiseAND(1)
     if hot:
+        route = F.when(hot.hold_row(), hashed).otherwise(route)
         salt = F.pmod(F.hash(F.spark_partition_id(), *hashable(rows)), hot.route_count())
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.route_count() - 1)))
         route, table_route = route.bitwiseXOR(salt), route.bitwiseXOR(F.col("_salt"))
