@@ -1,6 +1,7 @@
 """Taking over a star that the legacy merge built, without the extracts that it was built from."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +13,7 @@ from starspan.functions.calendar import UNKNOWN_KEY, time_of_keys
 from starspan.functions.clock import instant
 from starspan.operators.star import END_KEYS, START_KEYS
 from starspan.plans.dimension_merge import DimensionLoad
-from starspan.plans.fact_load import FactLoad, fact_growth, merge_accepted
+from starspan.plans.fact_load import FactLoad, apply_changes, fact_changes, fact_growth
 from starspan.plans.star_load import (
     Star,
     adopted_at,
@@ -23,7 +24,7 @@ from starspan.plans.star_load import (
 )
 from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
-from starspan.sources.scratch import staging_area
+from starspan.sources.scratch import cut_lineage, staging_area
 from starspan.sources.store import TableStore
 from starspan.sources.tables import union_all
 
@@ -75,7 +76,12 @@ def adopt_star(
         is_dated = time_of_keys(*map(F.col, START_KEYS)).isNotNull()
         store.replace(UNDATED_ROWS, fact.where(~is_dated).withColumn("reason", F.lit("no_start")))
         deliveries = stage(_as_deliveries(store, star.fact, fact.where(is_dated), as_of))
-        spans = merge_accepted(store, deliveries, star.fact.spec)
+        # A span keeps its least attributes, so with their ages in front it keeps the oldest.
+        spec = star.fact.spec
+        by_age = tuple(dict.fromkeys((*_ages(star.fact), *spec.attributes)))
+        spans = fact_changes(store, deliveries, replace(spec, attributes=by_age))
+        spans = spans if spec.row_id else cut_lineage(spans)
+        apply_changes(store, spans, spec)
         write_log(store, {as_of: 1}, fact_growth(spans))
     store.publish()
     return store
@@ -88,10 +94,17 @@ def _copy(store: TableStore, load: DimensionLoad, versions: DataFrame) -> DataFr
     return store.replace(load.table, versions.select(*load.spec.columns))
 
 
+def _ages(load: FactLoad) -> list[str]:
+    """The columns of `_as_deliveries` that order the rows of one span, oldest versions first."""
+    starts = (f"from_{link.key}" for link in load.links)
+    members = (by for link in load.links for by in link.by if by not in load.spec.grain)
+    return [*starts, *members]
+
+
 def _as_deliveries(
     store: TableStore, load: FactLoad, fact: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """One source row for each span of a legacy fact."""
+    """The rows of a legacy fact as source rows, with the `_ages` of their versions."""
     spec, links = load.spec, load.links
     labels = {
         link: [
@@ -103,10 +116,8 @@ def _as_deliveries(
     }
     rows = with_labels(fact, store, labels)
     rows = rows.withColumnsRenamed({f"own_{link.key}": link.key for link in links})
-    age = F.struct(*(f"from_{link.key}" for link in links), *(by for own in links for by in own.by))
     start, end = (time_of_keys(*map(F.col, keys)) for keys in (START_KEYS, END_KEYS))
-    spans = rows.groupBy(*spec.entity, spec.state, start.alias(spec.start)).agg(
-        F.max(end).alias(spec.end or "end"), F.min_by(F.struct(*spec.attributes), age).alias("kept")
-    )
+    kept = dict.fromkeys((*spec.entity, spec.state, *_ages(load), *spec.attributes))
+    rows = rows.select(*kept, start.alias(spec.start), end.alias(spec.end or "end"))
     unknown = {spec.tiebreak: F.lit(None).cast("bigint")} if spec.tiebreak else {}
-    return spans.select("*", "kept.*").drop("kept").withColumns(unknown | {BATCH: instant(as_of)})
+    return rows.withColumns(unknown | {BATCH: instant(as_of)})

@@ -1,5 +1,6 @@
 """Fact staging: pointing each history row at the dimension versions of its batch."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +33,13 @@ SURROGATE_KEYS = tuple(link.key for link in FACT_LINKS)
 
 # Staging flags one row as current for each of these.
 STAGED_ENTITY = (BATCH, *ITEM_KEY, "location_id")
+_FLAGGED_BY = (*STAGED_ENTITY, "status_id")
 
 # Flagging leaves the rows of each batch together already.
 STAGED_FACT = Table("stg_fact", part_by=BATCH, gathered=False)
 
 # Each version that a staged row points to, in the source's terms rather than by surrogate key.
-_VERSIONS = (
+VERSIONS = (
     "work_item_id",
     "item_valid_from",
     "staff_id",
@@ -110,21 +112,28 @@ def with_reported_keys(history: DataFrame) -> DataFrame:
     return with_date_time_keys(history.withColumns({"start_ts": start, "end_ts": end}))
 
 
-def staged_rows(linked: DataFrame, hot: HotKeys) -> DataFrame:
-    """Distinct accepted rows with calendar keys, the latest per batch, item and office flagged."""
-    keyed = with_reported_keys(accepted_rows(linked)).select(
-        BATCH, *_VERSIONS, *SURROGATE_KEYS, *START_KEYS, *END_KEYS
-    )
-    return flag_current(keyed, STAGED_ENTITY, "status_id", hot, distinct=True)
+def staged_rows(linked: DataFrame, hot: HotKeys, labels: Sequence[str] = VERSIONS) -> DataFrame:
+    """Distinct accepted rows with calendar keys, the latest per batch, item and office flagged.
+
+    Args:
+        labels: Those of the `VERSIONS` to keep. They all follow from the surrogate keys.
+    """
+    kept = (BATCH, *labels, *SURROGATE_KEYS, *START_KEYS, *END_KEYS)
+    keyed = with_reported_keys(accepted_rows(linked)).select(*dict.fromkeys(kept + _FLAGGED_BY))
+    flagged = flag_current(keyed, STAGED_ENTITY, "status_id", hot, distinct=True)
+    return flagged.select(*kept, "is_current")
 
 
-def staged_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
+def staged_fact(
+    raw: Extracts, dimensions: TableStore, folder: str, labels: Sequence[str] = VERSIONS
+) -> DataFrame:
     """The stored `staged_rows` of all batches, after adding those of any new ones."""
+    unused = {"history_id", *VERSIONS} - {*labels, *_FLAGGED_BY}
 
     def stage(store: TableStore, batches: Extracts) -> None:
         with staging_area(store.spark) as keep:
-            linked = keep(accepted_rows(link_rows(HISTORY, batches, dimensions)).drop("history_id"))
-            store.append(STAGED_FACT, staged_rows(linked, hot_items(batches)))
+            linked = keep(accepted_rows(link_rows(HISTORY, batches, dimensions)).drop(*unused))
+            store.append(STAGED_FACT, staged_rows(linked, hot_items(batches), labels))
 
     return consume_history(raw, folder, stage).read(STAGED_FACT)
 

@@ -5,6 +5,7 @@ wrong, which accounts for every figure that changes with the timespan merge. The
 `adoption.adopt_star`.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from starspan.plans.fact_staging import (
     HISTORY,
     STAGED_ENTITY,
     SURROGATE_KEYS,
+    VERSIONS,
     consume_history,
     receive_with_dimensions,
     staged_fact,
@@ -114,7 +116,7 @@ def fact_flag_current(
 def write_legacy_star(raw: Extracts, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the dimensions and the fact as the plain tables that a legacy warehouse exports."""
     raw, store = receive_with_dimensions(raw, f"{folder}/merged")
-    fact = legacy_fact(raw, store, f"{folder}/merged")
+    fact = legacy_fact(raw, store, f"{folder}/merged", labels=())
     fact = fact.select(*SURROGATE_KEYS, *START_KEYS, *END_KEYS, "is_current").distinct()
     dimensions = {
         load.spec.name: write_table(versions(store, load), f"{folder}/{load.table.name}")
@@ -123,12 +125,17 @@ def write_legacy_star(raw: Extracts, folder: str) -> tuple[dict[str, DataFrame],
     return dimensions, write_table(fact, f"{folder}/fact")
 
 
-def legacy_fact(raw: Extracts, dimensions: TableStore, folder: str) -> DataFrame:
+def legacy_fact(
+    raw: Extracts, dimensions: TableStore, folder: str, labels: Sequence[str] = VERSIONS
+) -> DataFrame:
     """The stored fact of the legacy rules, after merging each new batch.
 
     All three steps match within one item version, so only a batch's versions pass the scan.
+
+    Args:
+        labels: What the rows carry beside their keys. The rules need none. See `staged_rows`.
     """
-    staged, version = staged_fact(raw, dimensions, f"{folder}/staged"), ["work_item_sk"]
+    staged, version = staged_fact(raw, dimensions, f"{folder}/staged", labels), ["work_item_sk"]
     hot = HotKeys.of(staged, *version)
 
     def merge(store: TableStore, batch: Extracts) -> None:
