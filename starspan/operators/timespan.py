@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspan.functions.clock import instant, round_to_second
@@ -210,6 +210,53 @@ def timespan_changes(
     return _as_changes(changes, spec, used or _row_ids(target, spec), in_ranges)
 
 
+def open_span_growth(target: DataFrame | None, source: DataFrame, spec: TimespanSpec) -> DataFrame:
+    """By how many ``open_spans`` each ``batch`` of a source would grow a fact, if merged in turn.
+
+    Only an entity's last span can be open, so of each batch only its latest starts are shuffled.
+
+    Args:
+        target: The stored spans. It is enough to pass those `affected_by` the source.
+    """
+    stored = None if target is None else target.drop("first_loaded_at")
+    rows = union_all([deliveries(source, spec), stored]).select(
+        F.struct(*spec.entity).alias("entity"),
+        F.col("first_loaded_at").alias("batch"),
+        F.col("start_ts").alias("start"),
+        F.col(spec.state).alias("state"),
+        (F.col(spec.tiebreak) if spec.tiebreak else F.lit(0)).alias("tie"),
+        F.isnull("reported_end_ts").alias("is_open"),
+    )
+    latest_first = Window.partitionBy("entity", "batch").orderBy(F.desc("start"))
+    latest = (
+        rows.withColumn("rank", F.rank().over(latest_first))
+        .where("rank = 1")
+        .groupBy("entity", "batch", "start", "state")
+        .agg(F.min("tie").alias("tie"), F.min("is_open").alias("is_open"))
+        .groupBy("entity", "batch", "start")
+        .agg(F.collect_list(F.struct("state", "tie", "is_open")).alias("reports"))
+    )
+
+    def as_span(one: Column) -> Column:
+        own = F.filter("reports", lambda other: other["state"] == one["state"])
+        tie, is_open = F.array_min(own["tie"]), F.array_min(own["is_open"])
+        return F.struct(tie.isNull(), tie, one["state"], is_open.alias("is_open"))
+
+    # Stored spans have no batch here, and so come first.
+    in_turn = Window.partitionBy("entity").orderBy("batch")
+    same_start = Window.partitionBy("entity", "start").orderBy("batch")
+    return (
+        latest.withColumn("reached", F.max("start").over(in_turn))
+        .where("start = reached")
+        .withColumn("reports", F.flatten(F.collect_set("reports").over(same_start)))
+        .withColumn("open", F.array_max(F.transform("reports", as_span))["is_open"].cast("int"))
+        .withColumn("step", F.col("open") - F.lag("open", default=0).over(in_turn))
+        .where(F.isnotnull("batch"))
+        .groupBy("batch")
+        .agg(F.sum("step").alias("open_spans"))
+    )
+
+
 def restate_spans(
     stored: DataFrame, standing: DataFrame, source: DataFrame, spec: TimespanSpec, used: KeysInUse
 ) -> DataFrame:

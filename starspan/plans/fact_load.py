@@ -26,6 +26,7 @@ from starspan.sources.store import TableStore
 
 # Adds a link's key to some rows: ``point(rows, link)``, or ``point(rows, link, hot_keys)``.
 Pointer = Callable[..., DataFrame]
+RowListener = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -142,19 +143,30 @@ def rejected_rows(load: FactLoad, raw: Extracts, linked: DataFrame) -> DataFrame
     return linked.where(F.isnotnull("reason")).select(*delivered, "reason")
 
 
-def load_fact(store: TableStore, raw: Extracts, load: FactLoad) -> DataFrame:
-    """Link whole new batches, quarantine what is rejected, and `merge_accepted` the rest."""
+def load_fact(
+    store: TableStore, raw: Extracts, load: FactLoad, on_accept: RowListener | None = None
+) -> DataFrame:
+    """Link whole new batches, quarantine what is rejected, and `merge_accepted` the rest.
+
+    Args:
+        on_accept: Called with the accepted rows, before they are merged.
+    """
+
+    def merge(accepted: DataFrame) -> DataFrame:
+        if on_accept:
+            on_accept(accepted)
+        return merge_accepted(store, accepted, load.spec)
+
     with staging_area(store.spark) as stage:
         unused = {link.valid_from for link in load.links} - {None, *load.spec.attributes}
         linked = stage(link_rows(load, raw, store).drop(*unused))
         accepted = accepted_rows(linked)
         set_aside = partial(store.append, load.quarantine, rejected_rows(load, raw, linked))
         if not load.retry:
-            merge = partial(merge_accepted, store, accepted, load.spec)
-            return run_together(store.spark, merge, set_aside)[0]
+            return run_together(store.spark, partial(merge, accepted), set_aside)[0]
         set_aside()
         recovered = _recover(store, raw, load, stage).drop(*unused)
-        return merge_accepted(store, accepted.unionByName(recovered), load.spec)
+        return merge(accepted.unionByName(recovered))
 
 
 def merge_accepted(

@@ -28,7 +28,7 @@ from starspan.plans.dimension_merge import (
     versions_for,
 )
 from starspan.plans.extracts import Extracts
-from starspan.plans.fact_load import FactLoad, fact_growth, load_fact
+from starspan.plans.fact_load import FactLoad, RowListener, fact_growth, load_fact
 from starspan.plans.ledger import Received, receive
 from starspan.plans.repair import LateRows
 from starspan.sources.layout import Table
@@ -106,6 +106,7 @@ def load_star(
     run_no: int | None = None,
     replay: bool = False,
     on_step: StepListener = log_step,
+    on_accept: RowListener | None = None,
     on_change: ChangeListener | None = None,
 ) -> TableStore:
     """Load and publish whatever has landed of the star's ready batches, oldest first.
@@ -124,6 +125,7 @@ def load_star(
             a fact that retries its rejects.
         on_step: Called with the batches before each step: ``dimensions``, ``fact``, ``checks`` and
             ``log``.
+        on_accept: Called with the fact's accepted rows of whole batches, before they are merged.
         on_change: Called with the changed rows of each table, before they are published.
     """
     raw = receive(store, raw, star.tables)
@@ -150,7 +152,10 @@ def load_star(
             merge = partial(merge_dimensions, store, raw, loads)
             return run_together(store.spark, merge, partial(write_calendars, store, star))[0]
 
-        run(raw.batches, dimensions, lambda fact: {fact.table: load_fact(store, raw, fact)})
+        def fact(own: FactLoad) -> dict[Table, DataFrame]:
+            return {own.table: load_fact(store, raw, own, on_accept)}
+
+        run(raw.batches, dimensions, fact)
 
     def repair(_: TableStore, raw: Received, late: Received) -> None:
         with staging_area(store.spark) as stage:

@@ -1,17 +1,21 @@
 """One warehouse for each downstream system, loaded when the raw tables mapped to it have landed."""
 
 import re
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
 from starspan.functions.text import fold
+from starspan.operators.timespan import affected_by, open_span_growth
 from starspan.plans.extracts import Extracts
+from starspan.plans.fact_load import fact_growth
 from starspan.plans.ledger import receive
 from starspan.plans.star_load import Star, load_star, log_step
 from starspan.plans.warehouse import WORK_ITEM_STAR
@@ -19,10 +23,11 @@ from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.scratch import output_folder
 from starspan.sources.store import TableStore
-from starspan.sources.tables import literal_table, stack, union_all
+from starspan.sources.tables import literal_table, union_all
 
 GROWTH_LOG = Table("growth_log")
 
+_GROWTH = f"table_name string, row_count bigint, open_rows bigint, {BATCH} timestamp_ntz"
 _REPORT = f"""
     system_name string, table_name string, {BATCH} timestamp_ntz, row_count bigint,
     open_rows bigint, is_last boolean
@@ -67,22 +72,35 @@ def system_folder(folder: str, system: str) -> str:
 
 
 def _load(raw: Extracts, folder: str, system: str, star: Star) -> DataFrame:
-    """Each batch logs what it adds. Late rows change that for later batches, which are replayed."""
+    """Merge all pending batches together, and log what each of them adds.
+
+    Late rows change that for later batches, which are replayed.
+    """
     store = TableStore(raw.spark, system_folder(folder, system))
+    loading, opened_spans = [], Counter()
+
+    def note_step(step: str, batches: Sequence[datetime]) -> None:
+        nonlocal loading
+        loading = batches
+        log_step(f"{system} {step}", batches)
+
+    def count_open(accepted: DataFrame) -> None:
+        nonlocal opened_spans
+        stored = store.get(star.fact.table, narrow=affected_by(accepted, star.fact.spec))
+        opened_spans = Counter(dict(open_span_growth(stored, accepted, star.fact.spec).collect()))
+
+    def entries(table: Table, changed: DataFrame) -> list[tuple]:
+        is_fact = star.fact and table == star.fact.table
+        added, opened = (fact_growth(changed), opened_spans) if is_fact else _growth(changed)
+        return [(table.name, added[batch], opened[batch], batch) for batch in loading]
 
     def log_growth(changed: Mapping[Table, DataFrame]) -> None:
-        batch = instant(max(store.batches, default=None))
-        growth = {table.name: _growth(rows, batch) for table, rows in changed.items()}
-        store.append(GROWTH_LOG, stack("table_name", growth).withColumn(BATCH, batch).dropna())
+        tables = run_together(raw.spark, *(partial(entries, *own) for own in changed.items()))
+        growth = [entry for own in tables for entry in own]
+        store.append(GROWTH_LOG, literal_table(raw.spark, growth, _GROWTH).coalesce(1))
 
     load_star(
-        store,
-        raw,
-        star,
-        batches_per_load=1,
-        replay=True,
-        on_step=lambda step, batches: log_step(f"{system} {step}", batches),
-        on_change=log_growth,
+        store, raw, star, replay=True, on_step=note_step, on_accept=count_open, on_change=log_growth
     )
     so_far = Window.partitionBy("table_name").orderBy(BATCH)
     sizes = {name: F.sum(name).over(so_far) for name in ("row_count", "open_rows")}
@@ -91,13 +109,11 @@ def _load(raw: Extracts, folder: str, system: str, star: Star) -> DataFrame:
     return store.read(GROWTH_LOG).withColumns(sizes | labels)
 
 
-def _growth(changed: DataFrame, batch: Column) -> DataFrame:
-    """By how many rows and open rows one batch's changes grow a dimension or the fact."""
-    if "valid_from" in changed.columns:
-        added = opened = F.col("valid_from") == batch
-        closed = F.col("valid_to") == batch
-    else:
-        added, opened = F.col("merge_action") == "INSERT", F.isnull("end_ts")
-        closed = ~added & F.isnull("old_end_ts")
-    open_rows = F.count_if(opened) - F.count_if(closed)
-    return changed.agg(F.count_if(added).alias("row_count"), open_rows.alias("open_rows"))
+def _growth(changed: DataFrame) -> tuple[Counter, Counter]:
+    """By how many versions, and how many open ones, each of a load's batches grows a dimension."""
+    bounds = changed.selectExpr("stack(2, valid_from, 1, valid_to, -1) AS (batch, step)")
+    added, opened = Counter(), Counter()
+    for batch, step, versions in bounds.groupBy("batch", "step").count().collect():
+        added[batch] += max(step, 0) * versions
+        opened[batch] += step * versions
+    return added, opened
