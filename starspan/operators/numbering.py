@@ -1,5 +1,6 @@
 """Gap-free numbers, ranks and exact percentiles without sending a table to one task."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -111,6 +112,11 @@ def with_new_keys_in_ranges(
     return ranged.select(*rows.columns)
 
 
+def stay_in_ranges(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether ranges of a key outlast grouping by it. Spark shuffles floating-point keys again."""
+    return not re.search("float|double", rows.select(*key).schema.simpleString())
+
+
 def outer_percents(
     rows: DataFrame, order: Sequence[Column | str], percent: int
 ) -> tuple[DataFrame, DataFrame]:

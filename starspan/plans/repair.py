@@ -152,13 +152,16 @@ class LateRows:
     def _restate_spans(self, load: FactLoad, touched: Sieve, linked: DataFrame) -> DataFrame:
         store, spec = self._store, load.spec
         stored = store.read(load.table, narrow=affected_by(linked, spec)).select(*spec.columns)
-        stored = self._stage(stored)
         # Spans from before all received batches were adopted, and are their own first delivery.
         is_adopted = F.col("first_loaded_at") < instant(self._raw.batches[0])
-        untouched = touched.drop(stored.where(~is_adopted), spec.grain)
-        standing = untouched.union(stored.where(is_adopted))
-        used = keys_in_use(store, load.table)
-        changes = cut_lineage(restate_spans(stored, standing, accepted_rows(linked), spec, used))
+        loaded = stored.where(~is_adopted)
+        standing = touched.drop(loaded, spec.grain).union(stored.where(is_adopted))
+        sides = (partial(self._stage, own) for own in (standing, touched.keep(loaded, spec.grain)))
+        standing, remade = run_together(store.spark, *sides)
+        refused, used = linked.where(F.isnotnull("reason")), keys_in_use(store, load.table)
+        changes = restate_spans(standing, remade, accepted_rows(linked), refused, spec, used)
+        # Numbering has already saved the rows that it numbered.
+        changes = changes if spec.row_id else cut_lineage(changes)
         apply_changes(store, changes, spec)
         return changes
 
