@@ -11,8 +11,10 @@ from starspan.sources.catalog import create_namespace, publish_views
 from starspan.sources.schemas import SCHEMAS
 from starspan.sources.store import TableStore
 
+# The calendars have a fixed size. Employees meet their managers before they meet the fact, and
+# come after the items, so that no stay is shuffled with their names.
 _STAYS_BY_NAME = """
-    SELECT
+    SELECT /*+ BROADCAST(first_day, last_day, start_time, end_time) */
         stay.work_item_id, start_ts, stay.status_id, end_ts, is_current,
         item.priority, item.valid_from AS item_valid_from,
         staff.staff_id, staff.staff_name, staff.valid_from AS staff_valid_from,
@@ -22,8 +24,10 @@ _STAYS_BY_NAME = """
         first_day.date AS start_day, last_day.date AS end_day
     FROM {0}.fact AS stay
     JOIN {0}.dim_work_item AS item ON item.work_item_sk = stay.work_item_sk
-    JOIN {0}.dim_employee AS staff ON staff.staff_sk = stay.staff_sk
-    LEFT JOIN {0}.dim_manager AS manager ON manager.staff_sk = staff.manager_sk
+    JOIN (
+        {0}.dim_employee AS staff
+        LEFT JOIN {0}.dim_manager AS manager ON manager.staff_sk = staff.manager_sk
+    ) ON staff.staff_sk = stay.staff_sk
     JOIN {0}.dim_location AS office ON office.location_sk = stay.location_sk
     JOIN {0}.dim_status AS status ON status.status_sk = stay.status_sk
     JOIN {0}.dim_date AS first_day ON first_day.date_key = start_date_key
