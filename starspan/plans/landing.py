@@ -14,6 +14,7 @@ from starspan.plans.ledger import SEEN_FILES, Received, ledger_of
 from starspan.sources.files import OwnFolder
 from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
 from starspan.sources.store import TableStore
+from starspan.sources.tables import COMPACT
 
 _LANDING = "landing"
 
@@ -61,7 +62,7 @@ class LandingArea(LandedFiles):
         def write(name: str) -> None:
             folder, leaf = self._own / f"{name}.parquet", f"{_LANDING}={landing}"
             rows = tables[name].withColumn(_LANDING, F.lit(landing))
-            rows.write.parquet(folder.path, "append", [BATCH, _LANDING])
+            rows.write.options(**COMPACT).parquet(folder.path, "append", [BATCH, _LANDING])
             batches = (own for own in folder.names() if leaf in (folder / own).names())
             self._written.update([f"{name}.parquet/{batch}/{leaf}" for batch in batches])
 

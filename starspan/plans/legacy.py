@@ -35,7 +35,7 @@ from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import cut_lineage, output_folder
 from starspan.sources.store import TableStore
-from starspan.sources.tables import write_table
+from starspan.sources.tables import COMPACT, write_table
 
 LEGACY_RULES = ThreeStepSpec(
     identity=("staff_sk", "work_item_sk", *START_KEYS, "status_sk"),
@@ -119,10 +119,10 @@ def write_legacy_star(raw: Extracts, folder: str) -> tuple[dict[str, DataFrame],
     fact = legacy_fact(raw, store, f"{folder}/merged", labels=())
     fact = fact.select(*SURROGATE_KEYS, *START_KEYS, *END_KEYS, "is_current").distinct()
     dimensions = {
-        load.spec.name: write_table(versions(store, load), f"{folder}/{load.table.name}")
+        load.spec.name: write_table(versions(store, load), f"{folder}/{load.table.name}", **COMPACT)
         for load in DIMENSIONS
     }
-    return dimensions, write_table(fact, f"{folder}/fact")
+    return dimensions, write_table(fact, f"{folder}/fact", **COMPACT)
 
 
 def legacy_fact(

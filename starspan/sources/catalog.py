@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 
 from starspan.functions.rows import quoted
 from starspan.sources.files import Folder
+from starspan.sources.tables import COMPACT
 
 # The two levels of folders under a stored table, which Spark knows as its partition columns.
 WRITE, PART = "write_id", "table_part"
-# How the files of a stored table are compressed. Nothing stored is ever deleted, so size counts.
-CODEC = "zstd"
 
 # Adds to some rows the columns that follow from their others.
 Derive = Callable[[DataFrame], DataFrame]
@@ -36,7 +35,8 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str | None = N
 
 def append_to_named(rows: DataFrame, namespace: str, name: str, *partition_by: str) -> None:
     """Add rows to a Parquet table of the catalog, which the first call creates."""
-    rows.write.saveAsTable(qualified(namespace, name), "parquet", "append", [*partition_by])
+    writer = rows.write.options(**COMPACT)
+    writer.saveAsTable(qualified(namespace, name), "parquet", "append", [*partition_by])
 
 
 def publish_views(spark: SparkSession, namespace: str, queries: Mapping[str, str]) -> None:
@@ -79,9 +79,10 @@ class ExternalTable:
         self._spark, self._columns = folder.spark, [*map(quoted, schema.names)]
         self._key, self._buckets = key, buckets
         by = ", ".join(map(quoted, key))
+        options = ", ".join(f"{_text(name)} {_text(own)}" for name, own in COMPACT.items())
         definition = f"""
             ({schema.toNullable().toDDL()}, {WRITE} string, {PART} string)
-            USING parquet OPTIONS (compression '{CODEC}') PARTITIONED BY ({WRITE}, {PART})
+            USING parquet OPTIONS ({options}) PARTITIONED BY ({WRITE}, {PART})
             {f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS" if buckets else ""}
             LOCATION {_location(self._spark, folder.path)}
         """

@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from starspan.functions.rows import quoted
 from starspan.session import bucket_count
-from starspan.sources.catalog import CODEC, PART, WRITE, Derive, ExternalTable
+from starspan.sources.catalog import PART, WRITE, Derive, ExternalTable
 from starspan.sources.evolution import evolved
 from starspan.sources.files import Folder
+from starspan.sources.tables import COMPACT
 
 ADDED, CORRECTED, REMOVED = KINDS = "A", "C", "R"
 # An extra column in which rows may name their shelf themselves.
@@ -182,7 +183,7 @@ class StoredTable:
         else:
             placed = placed.hint("rebalance", PART) if table.part_by and table.gathered else placed
             placed = derive(placed).select(*map(quoted, self.columns), _WRITE_NO, PART)
-            placed.write.partitionBy(PART).parquet(target.path, compression=CODEC)
+            placed.write.options(**COMPACT).partitionBy(PART).parquet(target.path)
         return [f"{WRITE}={write_id}/{own}" for own in target.names() if own.startswith(PART)]
 
     def _file_schema(self) -> StructType:

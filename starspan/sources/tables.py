@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from starspan.sources.files import Folder
 
+# Options for small files. Parquet's second version stores ids and times as their differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its declaration names."""
@@ -47,16 +50,16 @@ def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
     """Write the rows as a new table and return it as stored. An existing path is an error.
 
     A partitioned table is rebalanced first: each value gets a few full files, and a value with
-    very many rows is still written by many tasks.
+    very many rows is still written by many tasks. The options are the Parquet writer's.
     """
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    gathered = rows if partition_by is None else rows.hint("rebalance", partition_by)
+    gathered.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
