@@ -27,11 +27,14 @@ def keep_warehouse(
     """
 
     def load(files: DataFrame, _: int) -> None:
-        arrived = LandedFiles(files.sparkSession, landing_dir, listing=files.distinct())
+        arrived = LandedFiles(files.sparkSession, landing_dir, listing=files)
         run_load(arrived, folder, star)
 
-    streams = {
-        name: landed_stream(spark, landing_dir, name).select(*file_of_row()) for name in star.tables
-    }
+    def files_of(name: str) -> DataFrame:
+        """A file is named by its first row alone, so its address is decoded and passed on once."""
+        rows = landed_stream(spark, landing_dir, name)
+        return rows.where("_metadata.row_index = 0").select(*file_of_row())
+
+    streams = {name: files_of(name) for name in star.tables}
     writer = stack("table", streams).writeStream.foreachBatch(load)
     return writer.option("checkpointLocation", f"{folder}/_stream")
