@@ -1,14 +1,17 @@
 """The transaction fact: one row, with its measures, for each thing that happened."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspan.functions.calendar import date_key
 from starspan.functions.rows import fingerprint
+from starspan.operators.skew import HotKeys
 from starspan.operators.updates import unknown_rows
 from starspan.sources.schemas import BATCH
+from starspan.sources.tables import union_all
 
 
 @dataclass(frozen=True)
@@ -63,3 +66,33 @@ def new_transactions(
     first = F.min_by(F.struct(*others), "first_loaded_at").alias("first")
     distinct = arrivals.groupBy(*spec.grain).agg(first).select(*spec.grain, "first.*")
     return unknown_rows(target, distinct, spec.grain)
+
+
+def new_transactions_in_ranges(
+    target: DataFrame | None, arrivals: DataFrame, spec: TransactionSpec, places: Sequence[Column]
+) -> DataFrame:
+    """`new_transactions` from one shuffle, which leaves them in ranges of their places and keys.
+
+    Those of hot keys are reduced once before it too, so that repeats cannot swell a range.
+
+    Args:
+        places: Where a transaction is to be stored. They follow from its grain and first date key.
+    """
+    if hot := HotKeys.of(arrivals, *spec.key):
+        thinned = new_transactions(None, arrivals.where(hot.hold_row()), spec)
+        arrivals = arrivals.where(~hot.hold_row().eqNullSafe(True)).unionByName(thinned)
+    if target is not None:
+        target = target.select(*spec.grain, spec.dates[0][0], F.lit(True).alias("_stored"))
+    named = {f"_place_{number}": place for number, place in enumerate(places)}
+    in_turn = Window.partitionBy(*named, *spec.grain).orderBy(F.desc("_stored"), "first_loaded_at")
+    # A hash does not compress, so where the details travel it is computed again afterwards.
+    return (
+        union_all([arrivals.withColumn("_stored", F.lit(False)), target])
+        .withColumns(named)
+        .withColumn("details_hash", F.when(F.col("_stored"), F.col("details_hash")))
+        .repartitionByRange(*named, *spec.key)
+        .withColumn("details_hash", F.coalesce("details_hash", fingerprint(arrivals, spec.details)))
+        .withColumn("_turn", F.row_number().over(in_turn))
+        .where("_turn = 1 AND NOT _stored")
+        .select(*arrivals.columns)
+    )

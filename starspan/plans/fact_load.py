@@ -15,7 +15,11 @@ from starspan.functions.rows import first_label
 from starspan.operators.skew import NO_HOT_KEYS, HotKeys
 from starspan.operators.star import Link, with_date_time_keys, with_version_keys
 from starspan.operators.timespan import TimespanSpec, affected_by, timespan_changes
-from starspan.operators.transactions import TransactionSpec, as_transactions, new_transactions
+from starspan.operators.transactions import (
+    TransactionSpec,
+    as_transactions,
+    new_transactions_in_ranges,
+)
 from starspan.operators.updates import unknown_rows
 from starspan.plans.dimension_merge import keys_in_use, versions_for
 from starspan.plans.extracts import Extracts
@@ -179,7 +183,9 @@ def merge_accepted(
     """
     if isinstance(spec, TransactionSpec):
         table, arrivals = fact_table(spec), as_transactions(source, spec)
-        added = store.append(table, new_transactions(store.beside(table, arrivals), arrivals, spec))
+        stored = store.beside(table, arrivals)
+        added = new_transactions_in_ranges(stored, arrivals, spec, store.places(table))
+        added = store.append(table, added, gather=False)
         return added.withColumns({"merge_action": F.lit("INSERT"), "old_loaded_at": instant(None)})
     changes = fact_changes(store, source, spec)
     # Numbering has already saved the rows that it numbered.

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,11 @@ def publish_views(spark: SparkSession, namespace: str, queries: Mapping[str, str
             spark.sql(f"CREATE VIEW {view} WITH SCHEMA EVOLUTION AS {picked}")
 
 
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """The bucket to which Spark writes a row."""
+    return F.pmod(F.hash(*key), F.lit(buckets))
+
+
 class ExternalTable:
     """The folders of a stored table as a Parquet table of the catalog.
 
@@ -90,11 +95,12 @@ class ExternalTable:
         self.name = qualified(namespace, f"files_of_{own_name}_{digest[:16]}")
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
-    def insert(self, rows: DataFrame, write_id: str, derive: Derive) -> None:
+    def insert(self, rows: DataFrame, write_id: str, derive: Derive, gather: bool) -> None:
         """Write rows that name their `PART`, each bucket of a part from few tasks."""
-        bucket = F.pmod(F.hash(*self._key), F.lit(self._buckets))
-        gathered = rows.withColumn("_bucket", bucket).hint("rebalance", PART, "_bucket")
-        derive(gathered).select(*self._columns, F.lit(write_id), PART).write.insertInto(self.name)
+        if gather:
+            bucket = bucket_of(self._key, self._buckets)
+            rows = rows.withColumn("_bucket", bucket).hint("rebalance", PART, "_bucket")
+        derive(rows).select(*self._columns, F.lit(write_id), PART).write.insertInto(self.name)
 
     def select(self, folders: Iterable[str]) -> str:
         """A query for the rows in some folders, named as ``write_id=.../table_part=...``."""

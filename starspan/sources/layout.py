@@ -169,7 +169,7 @@ class StoredTable:
         changes = {"schema": wider.jsonValue(), "parts": deepcopy(self.parts)}
         return replace(self, writes=self.writes + 1, **changes)
 
-    def write(self, rows: DataFrame, kind: Column, derive: Derive) -> list[str]:
+    def write(self, rows: DataFrame, kind: Column, derive: Derive, gather: bool) -> list[str]:
         """Write rows of the given `KINDS` to new folders, and return those."""
         table, write_id = self.table, uuid.uuid4().hex
         label = F.concat(kind, table.part())
@@ -179,9 +179,10 @@ class StoredTable:
         placed = rows.withColumns({_WRITE_NO: F.lit(self.writes), PART: label})
         target = Folder(self.spark, f"{self.path}/{WRITE}={write_id}")
         if self.buckets:
-            self._in_catalog().insert(placed, write_id, derive)
+            self._in_catalog().insert(placed, write_id, derive, gather)
         else:
-            placed = placed.hint("rebalance", PART) if table.part_by and table.gathered else placed
+            if gather and table.part_by and table.gathered:
+                placed = placed.hint("rebalance", PART)
             placed = derive(placed).select(*map(quoted, self.columns), _WRITE_NO, PART)
             placed.write.options(**COMPACT).partitionBy(PART).parquet(target.path)
         return [f"{WRITE}={write_id}/{own}" for own in target.names() if own.startswith(PART)]

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starspan.sources.catalog import Derive
+from starspan.session import bucket_count
+from starspan.sources.catalog import Derive, bucket_of
 from starspan.sources.files import Folder
 from starspan.sources.layout import ADDED, CORRECTED, REMOVED, SHELF, StoredTable, Table, part_of
 
@@ -96,6 +97,11 @@ class TableStore:
         parts = rows.select(table.part()).distinct().collect()
         return self.read(table, [part for (part,) in parts])
 
+    def places(self, table: Table) -> list[Column]:
+        """The part and the bucket of a bucketed table in which a row would lie."""
+        buckets = self[table].buckets if table in self else bucket_count(self.spark)
+        return [table.part(), bucket_of(table.key, max(buckets, 1))]
+
     def greatest_number(self, table: Table) -> int:
         """The greatest value that `Table.numbered_by` has ever had; at least 0."""
         return self._greatest.get(table.name, 0)
@@ -108,9 +114,13 @@ class TableStore:
         """Make the rows the whole content of the given parts, and return them as stored."""
         return self._write(table, rows, F.lit(ADDED), parts)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows to the table, and return them as stored."""
-        return self._write(table, rows, F.lit(ADDED))
+    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Add the rows to the table, and return them as stored.
+
+        Args:
+            gather: False spares a shuffle for rows that lie together by their `places` already.
+        """
+        return self._write(table, rows, F.lit(ADDED), gather=gather)
 
     def upsert(self, table: Table, rows: DataFrame, derive: Derive = _as_given) -> DataFrame:
         """Write just these rows, in place of any with the same key, and return them as stored.
@@ -178,11 +188,12 @@ class TableStore:
         emptied: Iterable[str] = (),
         extra: Iterable[str] = (),
         derive: Derive = _as_given,
+        gather: bool = True,
     ) -> DataFrame:
         schema = StructType([own for own in derive(rows).schema if own.name not in (SHELF, *extra)])
         empty = StoredTable.empty(self.spark, f"{self.folder}/{table.name}", table, schema)
         stored = (self[table] if table in self else empty).ready_for(schema)
-        written = stored.write(rows, kind, derive)
+        written = stored.write(rows, kind, derive, gather)
         stored.parts.update((part, []) for part in emptied)
         for folder in written:
             stored.parts.setdefault(part_of(folder), []).append(folder)
