@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from starspan.functions.clock import instant
 from starspan.functions.rows import any_of, comparable, first_label, quoted
 from starspan.functions.text import names_where
-from starspan.operators.numbering import KeysInUse, with_new_keys
+from starspan.operators.numbering import (
+    KeysInUse,
+    stay_in_ranges,
+    with_new_keys,
+    with_new_keys_in_ranges,
+)
 from starspan.operators.updates import differences, unknown_rows, update_where, upsert
 from starspan.sources.schemas import BATCH
 from starspan.sources.tables import union_all
@@ -86,7 +91,9 @@ def dimension_changes(
     Args:
         used: The surrogate keys given out so far, if known; else the target is scanned for them.
     """
-    timeline = _with_latest_overwrite(_timeline(target, source, spec), spec)
+    key, used = spec.surrogate_key, used or KeysInUse.of(target, spec.surrogate_key)
+    in_ranges = used.former is None and stay_in_ranges(source, spec.business_key)
+    timeline = _with_latest_overwrite(_timeline(target, source, spec, in_ranges), spec)
     if target is None:
         versions = _versions(timeline, spec)
     else:
@@ -94,9 +101,12 @@ def dimension_changes(
         altered = " OR ".join(f"NOT {name} <=> _stored.{name}" for name in tracked)
         versions = _versions(_with_inherited_keys(timeline, spec), spec).where(altered)
     versions = versions.select(*(name for name in versions.columns if name in spec.columns))
-    order = ["valid_from", *spec.business_key]
-    used = used or KeysInUse.of(target, spec.surrogate_key)
-    return with_new_keys(versions, spec.surrogate_key, order, used).select(*spec.columns)
+    if in_ranges:
+        batch = F.col("valid_from")
+        numbered = with_new_keys_in_ranges(versions, key, batch, spec.business_key, used.greatest)
+    else:
+        numbered = with_new_keys(versions, key, ["valid_from", *spec.business_key], used)
+    return numbered.select(*spec.columns)
 
 
 def restate_members(
@@ -264,15 +274,23 @@ def _differs_from_previous(
     return F.coalesce(values != F.lag(values).over(_in_order(spec)), F.lit(False))
 
 
-def _timeline(target: DataFrame | None, source: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Source rows and the stored versions of their members, marked with what each row does."""
+def _timeline(
+    target: DataFrame | None, source: DataFrame, spec: DimensionSpec, in_ranges: bool = False
+) -> DataFrame:
+    """Source rows and the stored versions of their members, marked with what each row does.
+
+    Args:
+        in_ranges: Whether its shuffle leaves the members in ranges, where they can be numbered.
+    """
     if target is not None:
         key = [*spec.business_key]
         target = with_declared_columns(target, source, spec).join(source.select(*key), key, "semi")
-    return _marked(target, source, spec)
+    return _marked(target, source, spec, in_ranges)
 
 
-def _marked(stored: DataFrame | None, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _marked(
+    stored: DataFrame | None, source: DataFrame, spec: DimensionSpec, in_ranges: bool = False
+) -> DataFrame:
     is_current = F.col("current_flag") if "current_flag" in source.columns else F.lit(True)
     timeline = source.dropna(subset=[*spec.business_key]).select(
         *spec.business_key,
@@ -286,6 +304,8 @@ def _marked(stored: DataFrame | None, source: DataFrame, spec: DimensionSpec) ->
             *spec.columns, F.struct(*spec.columns).alias("_stored"), F.lit(False).alias("_arrived")
         )
         timeline = union_all([timeline, stored])
+    if in_ranges:
+        timeline = timeline.repartitionByRange(*spec.business_key)
 
     previous_arrived = F.lag("_arrived").over(_in_order(spec))
     both_stored = ~(previous_arrived | F.col("_arrived"))
