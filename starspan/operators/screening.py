@@ -12,6 +12,7 @@ from starspan.functions.rows import all_present, any_of, fingerprint, first_labe
 from starspan.operators.sieve import Sieve
 from starspan.operators.skew import HotKeys, lookup
 from starspan.sources.schemas import BATCH
+from starspan.sources.scratch import cut_lineage
 
 
 def screen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -50,7 +51,8 @@ def unusable_rows(
     Only rows that pass a sieve of the conflicts are shuffled whole, to be matched with them.
     """
     by, faults, has_no_key = [*key, BATCH], faults or {}, ~all_present(key)
-    conflicts = screen(rows, key).where("is_conflict").select(*by, "is_conflict")
+    # The sieve and the match both read them, and finding them takes a shuffle of every key.
+    conflicts = cut_lineage(screen(rows, key).where("is_conflict").select(*by, "is_conflict"))
     reasons = {"null_key": has_no_key, "conflicting_rows": F.col("is_conflict"), **faults}
     suspects, hot = Sieve.of(conflicts, by), HotKeys.of(rows, *key) if hot is None else hot
     faulty = suspects.drop(rows.where(any_of([has_no_key, *faults.values()])), by)
