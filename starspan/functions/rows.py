@@ -60,7 +60,12 @@ def widest(kind: DataType) -> DataType:
 
 
 def checksum(rows: DataFrame) -> Column:
-    """A hash of a row that can be summed exactly over any number of rows.
+    """The `content_hash` in a type that can be summed exactly over any number of rows."""
+    return content_hash(rows).cast("decimal(20, 0)")
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of a row.
 
     It depends neither on the order of the columns nor on those that are null, and takes numbers in
     their `widest` type. So it stays the same when a table gains or widens a column.
@@ -71,7 +76,7 @@ def checksum(rows: DataFrame) -> Column:
         if (kind := widest(field.dataType)) != field.dataType:
             values[field.name] = values[field.name].cast(kind)
     parts = (part for name, own in values.items() for part in (F.when(own.isNotNull(), name), own))
-    return F.xxhash64(*parts).cast("decimal(20, 0)")
+    return F.xxhash64(*parts)
 
 
 def comparable(rows: DataFrame, columns: Sequence[str], ignore_case: bool = True) -> Column:

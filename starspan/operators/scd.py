@@ -341,8 +341,11 @@ def _with_latest_overwrite(timeline: DataFrame, spec: DimensionSpec) -> DataFram
 
 
 def _with_inherited_keys(timeline: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Give all rows of a version the stored row that lies among them, if any, and its key."""
-    numbered = timeline.withColumn("_version", F.count_if("_opens").over(_in_order(spec)))
-    stored = F.first("_stored", True).over(Window.partitionBy(*spec.business_key, "_version"))
-    inherited = numbered.withColumn("_stored", stored)
+    """Give each row that opens a version the first stored row within it, if any, and its key.
+
+    Arrivals that open nothing go first. That row is then the same or the next, and needs no sort.
+    """
+    following = F.lead(F.when(~F.col("_opens"), F.col("_stored"))).over(_in_order(spec))
+    telling = timeline.where("_opens OR NOT _arrived")
+    inherited = telling.withColumn("_stored", F.coalesce("_stored", following))
     return inherited.withColumn(spec.surrogate_key, F.col("_stored")[spec.surrogate_key])

@@ -58,7 +58,8 @@ class Sieve:
 
     def _join(self, rows: DataFrame, key: Key, reaching: Column | None, how: str) -> DataFrame:
         block, bits = _place(key, self.types)
-        passes = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        # A join condition computes the key anew wherever it names it, so the bits are named once.
+        passes = (block == F.col("_block")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
         if reaching is not None:
             passes &= reaching.isNull() | (reaching >= F.col("_least"))
         return rows.join(F.broadcast(self.blocks), passes, how)

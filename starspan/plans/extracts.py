@@ -32,6 +32,14 @@ def file_of_row() -> list[Column]:
     return _file_columns(path, "_metadata.file_size", "_metadata.file_modification_time")
 
 
+def files_holding(rows: DataFrame) -> DataFrame:
+    """The distinct `file_of_row` of a scan's rows. A path is decoded once, not for each row."""
+    fields = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    files = rows.select(*fields).distinct().select(F.struct("*").alias("_metadata"))
+    # A join would test a nullable path for null at the scan, and decode it for each row after all.
+    return files.select(*file_of_row()).fillna({"path": ""})
+
+
 class Extracts:
     """The source tables of one job, opened on first use: ``extracts["raw_status"]``.
 

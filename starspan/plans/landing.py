@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
-from starspan.plans.extracts import LandedFiles, file_of_row
+from starspan.plans.extracts import LandedFiles, files_holding
 from starspan.plans.ledger import SEEN_FILES, Received, ledger_of
 from starspan.sources.files import OwnFolder
 from starspan.sources.schemas import BATCH, RAW_TABLES, SCHEMAS
 from starspan.sources.store import TableStore
-from starspan.sources.tables import COMPACT
+from starspan.sources.tables import COMPACT, union_all
 
 _LANDING = "landing"
 
@@ -33,8 +33,9 @@ def file_states(
     if waiting := Received(ledger).beyond(published).inventory(tables):
         suspects = spent.where(F.col("table").isin([*chain(*waiting.values())])).collect()
         rows = raw.within(suspects).only(waiting)
-        for name in {file.table for file in suspects}:
-            spent = spent.join(rows[name].select(*file_of_row()).distinct(), "path", "anti")
+        if names := {file.table for file in suspects}:
+            needed = union_all(map(files_holding, rows.opened(names).values()))
+            spent = spent.join(needed, "path", "anti")
     marks = spent.withColumn("is_spent", F.lit(True))
     return files.join(marks, files.columns, "left").fillna(False)
 

@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
-from operator import eq
+from operator import eq, lshift
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 
 from starspan.concurrency import run_together
 from starspan.functions.clock import instant
-from starspan.functions.rows import checksum
+from starspan.functions.rows import content_hash
 from starspan.operators.skew import HotKeys
 from starspan.plans.extracts import FILE_IDENTITY, Extracts, LandedFiles, in_batches
 from starspan.sources.layout import Table
 from starspan.sources.schemas import BATCH, RAW_TABLES
 from starspan.sources.store import BatchSizes, TableStore
-from starspan.sources.tables import literal_table, stack, union_all
+from starspan.sources.tables import literal_table, union_all
 
 SEEN_FILES = Table("seen_files")
 
 _DELIVERY_NO = "delivery_no"
+# A hash in pieces, by their lowest bit. They add up exactly over 2^41 rows without slow decimals.
+_HASH_PIECES = {0: "hash & 4194303", 22: "(hash >> 22) & 4194303", 44: "hash >> 44"}
 
 
 class Delivery(NamedTuple):
@@ -163,14 +165,18 @@ def _of(numbers: dict[datetime, int]) -> Column:
 
 def _deliveries(raw: Extracts, tables: Iterable[str]) -> list[Delivery]:
     """Each batch of each table, taken as one delivery."""
-    hashed = {
-        name: rows.select(BATCH, checksum(rows).alias("checksum"))
-        for name, rows in raw.opened(tables).items()
-    }
-    if not hashed:
+    if not (opened := raw.opened(tables)):
         return []
-    totals = stack("table", hashed).groupBy(BATCH, "table").agg(F.count("*"), F.sum("checksum"))
-    found = [Delivery(*known, int(total)) for *known, total in totals.collect()]
+    hashed = union_all(
+        rows.select(BATCH, F.lit(number).alias("table"), content_hash(rows).alias("hash"))
+        for number, rows in enumerate(opened.values())
+    )
+    sums = (F.sum(F.expr(piece)) for piece in _HASH_PIECES.values())
+    totals, names = hashed.groupBy(BATCH, "table").agg(F.count("*"), *sums), [*opened]
+    found = [
+        Delivery(batch, names[number], rows, sum(map(lshift, pieces, _HASH_PIECES)))
+        for batch, number, rows, *pieces in totals.collect()
+    ]
     if undated := sorted(own.table for own in found if own.batch is None):
         raise ValueError(f"rows of {', '.join(undated)} have no {BATCH}")
     return found

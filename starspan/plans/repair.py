@@ -75,7 +75,7 @@ class LateRows:
         has_spans = isinstance(load.spec, TimespanSpec)
         key = load.spec.source_grain() if has_spans else load.spec.key
         touched = Sieve.of(stirred, key).saved(self._stage)
-        raw = self._narrowed(self._raw, load, touched, key)
+        raw = self._narrowed(self._raw, load, touched, key, reread=True)
         linked = self._stage(link_rows(load, raw, self._store))
         restate = self._restate_spans if has_spans else self._restate_transactions
         rejected = rejected_rows(load, raw, linked)
@@ -139,14 +139,24 @@ class LateRows:
         return union_all(stirred) if stirred else None
 
     def _narrowed(
-        self, raw: Received, load: DimensionLoad | FactLoad, touched: Sieve, key: Key
+        self,
+        raw: Received,
+        load: DimensionLoad | FactLoad,
+        touched: Sieve,
+        key: Key,
+        reread: bool = False,
     ) -> Extracts:
-        """A load's tables with just the source rows of some keys, and the rows that shape them."""
+        """A load's tables with just the source rows of some keys, and the rows that shape them.
+
+        Args:
+            reread: Whether the latter are read several times, and so worth saving. Otherwise only
+                the columns that shaping asks for are ever read.
+        """
         rows = self._stage(touched.keep(raw[load.source], key))
         tables = {load.source: rows}
         for name, match in load.also_reads.items():
             needed = Sieve.of(rows, [*match, BATCH]).keep(raw[name], [*match.values(), BATCH])
-            tables[name] = self._stage(needed)
+            tables[name] = self._stage(needed) if reread else needed
         return Extracts.of(**tables)
 
     def _restate_spans(self, load: FactLoad, touched: Sieve, linked: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from starspan.plans.extracts import Extracts
 from starspan.plans.fact_load import FactLoad, RowListener, fact_growth, load_fact
 from starspan.plans.ledger import Received, receive
 from starspan.plans.repair import LateRows
-from starspan.sources.layout import Table
+from starspan.sources.layout import ADDED, CORRECTED, Table
 from starspan.sources.schemas import BATCH
 from starspan.sources.scratch import staging_area
 from starspan.sources.store import TableStore
@@ -137,11 +137,17 @@ def load_star(
         on_step("dimensions", batches)
         changed = dimensions(star.dimensions)
         on_step("fact", batches)
+        table, written, grow = star.fact and star.fact.table, {}, Counter
+        earlier = {*store[table].folders()} if table and table in store else set()
         changed |= fact(star.fact) if star.fact else {}
         on_step("checks", batches)
-        spans = changed.get(star.fact and star.fact.table)
-        grow = Counter if spans is None else partial(fact_growth, spans)
-        _, growth = run_together(store.spark, partial(check_keys, store, star, changed), grow)
+        if table in changed:
+            # The new files hold the calendar keys already, and can be read by column.
+            folders = (own for own in store[table].folders() if own not in earlier)
+            written[table] = store[table].scan(folders, kinds=(ADDED, CORRECTED))
+            grow = partial(fact_growth, changed[table])
+        check = partial(check_keys, store, star, changed | written)
+        _, growth = run_together(store.spark, check, grow)
         on_step("log", batches)
         write_log(store, dict.fromkeys(store.batches, run_no) | runs, growth)
         if on_change:
@@ -206,27 +212,32 @@ def check_keys(
     keys = {load.table: load.spec.surrogate_key for load in star.dimensions}
     checks = [_open_version_violations(store, loads, changed)] if loads else []
     pointers = [
-        _pointers(held[load.table], {keys[load.table]: load.table} | _targets(load.links))
-        for load in loads
+        (held[load.table], {keys[load.table]: load.table} | _targets(load.links)) for load in loads
     ]
     pointers += _pointers_to_deleted(store, star, changed)
     if fact and (rows := held.get(fact.table, other_fact)) is not None:
         roles = _calendar_roles(star)
         keys |= {table: _CALENDAR_KEYS[table] for table in roles.values()}
         rows = rows if roles.keys() <= set(rows.columns) else with_date_time_keys(rows)
-        pointers.append(_pointers(rows, _targets(fact.links) | roles))
+        pointers.append((rows, _targets(fact.links) | roles))
         if fact.table in held:
             checks.append(key_violations(stack("table", {"fact": rows.select(*fact.spec.grain)})))
     if not checks:
         return
 
-    known = {table.name: store.read(table).select(key).toDF("key") for table, key in keys.items()}
-    known = stack("table", known)
+    # A fact row has many foreign keys, and numbers are cheaper to group them by than names.
+    numbers = {table: number for number, table in enumerate(keys)}
+    known = union_all(
+        store.read(table).select(F.lit(numbers[table]), key).toDF("table", "key")
+        for table, key in keys.items()
+    )
+    wanted = [_pointers(rows, targets, numbers) for rows, targets in pointers]
     examples, keys_hold = run_together(
-        store.spark, lambda: _examples(checks), lambda: dense_keys_hold(known, union_all(pointers))
+        store.spark, lambda: _examples(checks), lambda: dense_keys_hold(known, union_all(wanted))
     )
     if not keys_hold:
-        examples += _examples([key_violations(known, pointers)])
+        name = F.lit([table.name for table in keys])[F.col("table")]
+        examples += _examples([key_violations(known, wanted).withColumn("table", name)])
     if examples:
         raise IntegrityError("; ".join(examples))
 
@@ -299,9 +310,9 @@ def _targets(links: Sequence[Link]) -> dict[str, Table]:
     return {link.key: dimension_table(link.dimension) for link in links}
 
 
-def _pointers(rows: DataFrame, targets: dict[str, Table]) -> DataFrame:
-    """The ``table`` and ``key`` to which each of the given columns points, from a single scan."""
-    pairs = ", ".join(f"'{table.name}', bigint({column})" for column, table in targets.items())
+def _pointers(rows: DataFrame, targets: dict[str, Table], numbers: dict[Table, int]) -> DataFrame:
+    """The numbered ``table`` and the ``key`` to which each given column points, from one scan."""
+    pairs = ", ".join(f"{numbers[table]}, bigint({column})" for column, table in targets.items())
     return rows.selectExpr(f"stack({len(targets)}, {pairs}) AS (table, key)")
 
 
@@ -331,8 +342,8 @@ def _without_deleted(rows: DataFrame) -> DataFrame:
 
 def _pointers_to_deleted(
     store: TableStore, star: Star, changed: Mapping[Table, DataFrame]
-) -> Iterator[DataFrame]:
-    """The foreign keys of the stored rows that may name a version which was taken away."""
+) -> Iterator[tuple[DataFrame, dict[str, Table]]]:
+    """The stored rows that may name a version which was taken away, with the columns that do."""
     for load in filter(None, (*star.dimensions, star.fact)):
         for link in load.links:
             parents = changed.get(dimension_table(link.dimension))
@@ -341,7 +352,7 @@ def _pointers_to_deleted(
             if not (gone := parents.where("merge_action = 'DELETE'")).isEmpty():
                 sieve = Sieve.of(gone, [link.dimension.surrogate_key])
                 rows = store.read(load.table, narrow=partial(sieve.keep, key=[link.key]))
-                yield _pointers(rows, _targets([link]))
+                yield rows, _targets([link])
 
 
 def _log_entries(store: TableStore) -> list:
